@@ -58,4 +58,5 @@ def voucher_sharing_groups(claims: DataFrame) -> DataFrame:
     groups = connected_components(contested.select("userid", "least")).toDF("userid", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     codes = contested.groupBy("userid").agg(F.count("*").alias("shared_codes"))
-    return skew_join(groups, sizes, "group_id").join(codes, "userid").select("userid", "group_id", "group_size", "shared_codes")
+    members = skew_join(groups, sizes, "group_id").join(codes, "userid")
+    return members.select("userid", "group_id", "group_size", "shared_codes")

@@ -98,4 +98,5 @@ def audience_overlap(claims: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("b").alias("users_b"),
         F.hll_sketch_estimate(F.hll_union("a", "b")).alias("users_either"),
     )
-    return sizes.withColumn("users_both", F.expr("greatest(0, least(users_a, users_b, users_a + users_b - users_either))"))
+    both = F.col("users_a") + F.col("users_b") - F.col("users_either")
+    return sizes.withColumn("users_both", F.greatest(F.lit(0), F.least("users_a", "users_b", both)))

@@ -17,7 +17,8 @@ from tillhouse.sources.scratch import materialize
 def daily_totals(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Totals by day, merchant and type. All apps that are not merchants form one pool with a null appid."""
     listed = lookup_join(transactions, merchants.select("appid", F.col("appid").alias("merchant")), "appid", "left")
-    totals = listed.groupBy(day_of("transactiontime").alias("trans_date"), F.col("merchant").alias("appid"), "transtype").agg(
+    keys = [day_of("transactiontime").alias("trans_date"), F.col("merchant").alias("appid"), "transtype"]
+    totals = listed.groupBy(*keys).agg(
         F.count("*").alias("transaction_count"),
         F.count_distinct("userid").alias("user_count"),
         as_total(F.sum("amount")).alias("total_amount"),
@@ -59,7 +60,9 @@ def common_sets(user_baskets: DataFrame, min_percent: int = 1, min_users: int =
     levels = []
     for _ in range(max_size):
         grown = growing.select("*", F.posexplode("rest").alias("at", "next")).select(
-            "users", F.array_append("members", F.col("next")).alias("members"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+            "users",
+            F.array_append("members", F.col("next")).alias("members"),
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
         )
         levels.append(materialize(grown.groupBy("members").agg(F.sum("users").alias("user_count")).where(enough)))
         growing = lookup_join(grown, levels[-1].select("members"), "members", "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_total
@@ -150,16 +150,16 @@ def weekly_retention(transactions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_users"))
     )
     # Every member is active in week 0, so no week has more.
-    size = F.expr("max(active_users) OVER (PARTITION BY cohort_week)")
-    return active.select(
-        "cohort_week", "week_no", size.alias("cohort_size"), "active_users", (F.col("active_users") / size).alias("retention")
-    )
+    size = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    retention = (F.col("active_users") / size).alias("retention")
+    return active.select("cohort_week", "week_no", size.alias("cohort_size"), "active_users", retention)
 
 
 def level_moves(level_records: DataFrame) -> DataFrame:
     """Moves between profile levels, with the median number of days spent at the old level before."""
     known = level_records.dropna(subset="profilelevel")
-    periods = value_periods(highest_levels(known).withColumnRenamed("profilelevel", "value"), find_hot_keys(known, "userid"))
+    levels = highest_levels(known).withColumnRenamed("profilelevel", "value")
+    periods = value_periods(levels, find_hot_keys(known, "userid"))
     moves = periods.dropna(subset="valid_to").select(
         "userid",
         F.col("value").alias("from_level"),
@@ -168,5 +168,7 @@ def level_moves(level_records: DataFrame) -> DataFrame:
     )
     # The exact median keeps one counter per distinct stay, of which the calendar allows few.
     return moves.groupBy("from_level", "to_level").agg(
-        F.count("*").alias("move_count"), F.count_distinct("userid").alias("user_count"), F.median("stay").alias("median_days")
+        F.count("*").alias("move_count"),
+        F.count_distinct("userid").alias("user_count"),
+        F.median("stay").alias("median_days"),
     )

@@ -29,7 +29,10 @@ def trailing_spend(transactions: DataFrame, span_hours: int = 24) -> DataFrame:
     time, payments, paid = F.col(_TIME), F.col("payments"), F.col("paid")
     enters = F.struct(time, payments, paid, time.alias("made_at"))
     leaves = F.struct(
-        (time + hours(span_hours)).alias(_TIME), (-payments).alias("payments"), (-paid).alias("paid"), F.lit(None).alias("made_at")
+        (time + hours(span_hours)).alias(_TIME),
+        (-payments).alias("payments"),
+        (-paid).alias("paid"),
+        F.lit(None).alias("made_at"),
     )
     count, amount = f"count_{span_hours}h", f"amount_{span_hours}h"
     measures = {count: total(payments), amount: total(paid), "previous_time": latest(F.col("made_at"), strict=True)}
@@ -44,7 +47,10 @@ def spend_around_vouchers(promotions: DataFrame, transactions: DataFrame, span_h
     voucher = ["vouchercode", "userid", "campaignid"]
     used = promotions.where(is_used(F.col("status")))
     edges = {"start": -span_hours, "use": 0, "end": span_hours}
-    points = [F.struct(F.lit(edge).alias("edge"), (F.col("promotime") + hours(shift)).alias(_TIME)) for edge, shift in edges.items()]
+    points = [
+        F.struct(F.lit(edge).alias("edge"), (F.col("promotime") + hours(shift)).alias(_TIME))
+        for edge, shift in edges.items()
+    ]
     so_far = as_of(
         used.select(*voucher, F.inline(F.array(*points))),
         _moments(transactions),

@@ -43,7 +43,9 @@ def _with_choice_surprise(rows: DataFrame, history: DataFrame, choice: str, name
     crowd_best = crowd.agg(F.max("crowd")).first()[0] or per_sighting
     best = lookup_join(own, crowd, choice).groupBy("userid").agg(F.max(F.col("own") + F.col("crowd")).alias("best"))
 
-    known = skew_join(skew_join(lookup_join(rows, crowd, choice, "left"), own, ["userid", choice], "left"), best, "userid", "left")
+    known = lookup_join(rows, crowd, choice, "left")
+    known = skew_join(known, own, ["userid", choice], "left")
+    known = skew_join(known, best, "userid", "left")
     weight = F.coalesce("own", F.lit(0)) + F.coalesce("crowd", F.lit(per_sighting))
     surprise = F.when(F.col(choice).isNotNull(), F.log(F.greatest("best", F.lit(crowd_best)) / weight))
     return known.withColumn(name, surprise).drop("own", "crowd", "best")
@@ -66,10 +68,11 @@ def score_transactions(incoming: DataFrame, history: DataFrame) -> DataFrame:
 
     surprises = {reason: F.col(f"{reason}_surprise") for reason in ("amount", "hour", "app")}
     greatest = F.greatest(*surprises.values())
+    main_reason = F.coalesce(*[F.when(surprise == greatest, reason) for reason, surprise in surprises.items()])
     return scored.select(
         *incoming.columns,
         F.coalesce("seen", F.lit(0)).alias("history_rows"),
         *surprises.values(),
         sum((F.coalesce(surprise, F.lit(0.0)) for surprise in surprises.values()), F.lit(0.0)).alias("score"),
-        F.coalesce(*[F.when(surprise == greatest, reason) for reason, surprise in surprises.items()]).alias("main_reason"),
+        main_reason.alias("main_reason"),
     )

@@ -36,7 +36,10 @@ def cluster_users(features: DataFrame, clusters: int = 5, starts: int = 3) -> Da
     moments = features.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
     if moments[0][0] is None:
         return features.withColumn("cluster_id", F.lit(0))
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(FEATURES, moments, strict=True)
+    ]
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:

@@ -5,7 +5,7 @@ The model has one row per pair of merchants, so the merchant table bounds it and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import first_rows
@@ -14,23 +14,29 @@ from tillhouse.sources.scratch import materialize
 
 
 def merchant_similarity(baskets: DataFrame) -> DataFrame:
-    """For each `known` merchant, its `neighbours`: every merchant with the cosine similarity of their users."""
+    """For each `known` merchant, its `neighbours`: every merchant with the cosine similarity of their users.
+
+    Merchants that share no user are listed too, at 0, so that every user has all candidates to choose from.
+    """
     distinct = baskets.groupBy("basket").agg(F.count("*").alias("users"))
-    together = materialize(
+    shared = materialize(
         distinct.select("users", "basket", F.explode("basket").alias("known"))
         .select("users", "known", F.explode("basket").alias("appid"))
         .groupBy("known", "appid")
         .agg(F.sum("users").alias("users"))
+        .groupBy("known")
+        .agg(F.map_from_entries(F.collect_list(F.struct("appid", "users"))).alias("with"))
+        .withColumn("audience", F.col("with")[F.col("known")])
     )
-    audiences = dict(together.where(F.col("known") == F.col("appid")).select("appid", "users").collect())
-    shared = together.groupBy("known").agg(F.map_from_entries(F.collect_list(F.struct("appid", "users"))).alias("shared"))
-    sizes = F.map_from_arrays(F.lit(list(audiences)).cast("array<bigint>"), F.lit(list(audiences.values())).cast("array<double>"))
+    everyone = shared.agg(F.collect_list(F.struct("known", "audience")).alias("everyone")).scalar()
 
-    def neighbour(appid):
-        both = F.coalesce(F.try_element_at("shared", appid), F.lit(0))
-        return F.struct(appid.alias("appid"), (both / F.sqrt(sizes[appid] * sizes[F.col("known")])).alias("similarity"))
+    def neighbour(other: Column) -> Column:
+        both = F.coalesce(F.try_element_at("with", other["known"]), F.lit(0))
+        similarity = both / F.sqrt(F.col("audience").cast("double") * other["audience"])
+        return F.struct(other["known"].alias("appid"), similarity.alias("similarity"))
 
-    return materialize(shared.select("known", F.transform(F.map_keys(sizes), neighbour).alias("neighbours")))
+    listed = shared.withColumn("everyone", everyone)
+    return materialize(listed.select("known", F.transform("everyone", neighbour).alias("neighbours")))
 
 
 def recommend(baskets: DataFrame, count: int = 3) -> DataFrame:

@@ -82,7 +82,10 @@ def voucher_uplift(users: DataFrame, promotions: DataFrame, transactions: DataFr
         effect = _fit_effect(lesson, outcome - expected, treated.cast("double") - propensity)
         baseline = F.greatest(expected - propensity * effect, F.lit(0.0))
     return _state_on(users, promotions, transactions, end, days).select(
-        "userid", propensity.alias("propensity"), (baseline * scale).alias("baseline_spend"), (effect * scale).alias("uplift")
+        "userid",
+        propensity.alias("propensity"),
+        (baseline * scale).alias("baseline_spend"),
+        (effect * scale).alias("uplift"),
     )
 
 

@@ -22,6 +22,10 @@ TableReader = Callable[[Table], DataFrame]
 _REASONS = {"not_finite": "bad_amount", "overflow": "bad_amount"}
 
 
+class ConstraintError(ValueError):
+    """A change was refused, and nothing of it written, because it would break a constraint."""
+
+
 @dataclass(frozen=True)
 class Rule:
     """A check on one column of a single row. `length` is the text length that it judges, if any."""
@@ -32,6 +36,11 @@ class Rule:
     length: Column | None = None
 
 
+def row_key(key: str) -> Column:
+    """A key as text, so that findings about different tables fit in one report."""
+    return F.col(key).cast("string").alias("row_key")
+
+
 def required_rules(rows: DataFrame, table: Table) -> list[Rule]:
     """Required columns are not null. Leaving one out altogether breaks the rule in every row."""
     given = set(rows.columns)
@@ -126,12 +135,8 @@ def violations(rows: DataFrame, table: Table, read: TableReader, stored: DataFra
     """
 
     def report(found: DataFrame, rule: Column, column: Column, key: str) -> DataFrame:
-        return found.select(
-            F.lit(table.name).alias("table_name"),
-            rule.alias("rule_name"),
-            column.alias("column_name"),
-            F.col(key).cast("string").alias("row_key"),
-        )
+        name = F.lit(table.name).alias("table_name")
+        return found.select(name, rule.alias("rule_name"), column.alias("column_name"), row_key(key))
 
     single = broken_rules(rows, required_rules(rows, table) + domain_rules(rows, table))
     reports = [report(single, F.col("rule_name"), F.col("column_name"), table.key)]
@@ -147,7 +152,3 @@ def violations(rows: DataFrame, table: Table, read: TableReader, stored: DataFra
                 taken = held_keys(stored, values.distinct(), field.name)
                 reports.append(report(taken, F.lit("already_stored"), name, field.name))
     return stack(reports)
-
-
-class ConstraintError(ValueError):
-    """A change was refused, and nothing of it written, because it would break a constraint."""

@@ -77,6 +77,6 @@ def refresh_lookups(
         rows = {file.table: lookup_rows(lines, file) for file in files}
         inserted = seed(change, rows, load_time or current_load_time())
         others = change.read(LOOKUP_ISSUES).where(~F.col("file_path").isin(paths))
-        change.replace(LOOKUP_ISSUES, stack([others, *[lookup_issues(lines, file) for file in files]]).hint("rebalance"))
+        change.replace(LOOKUP_ISSUES, stack([others, *[lookup_issues(lines, file) for file in files]]))
     log.info("Inserted lookup rows: %s", inserted)
     return inserted

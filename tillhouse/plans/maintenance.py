@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cascade import apply_new_keys, mark_deletions
-from tillhouse.operators.constraints import ConstraintError
+from tillhouse.operators.constraints import ConstraintError, row_key
 from tillhouse.operators.frames import stack
 from tillhouse.operators.newest import repeated_keys
 from tillhouse.schema import PROMOTIONS, USERS, Feed, Table
@@ -37,7 +37,7 @@ def delete_rows(warehouse: Warehouse, conditions: Mapping[Table, Column]) -> Dat
     with warehouse.change() as change:
         marked = mark_deletions(change.read, conditions)
         records = stack(
-            rows.where(gone).select(F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key"), "origin")
+            rows.where(gone).select(F.lit(table.name).alias("table_name"), row_key(table.key), "origin")
             for table, rows in marked.items()
         )
         deleted = change.append(DELETED_ROWS, records)
@@ -56,7 +56,7 @@ def _change_keys(change: Change, table: Table, new_keys: DataFrame) -> None:
         repeated_keys(rekeyed[table], [table.key]),
     ]
     if fault := stack(rows.select(table.key) for rows in faults).first():
-        raise ConstraintError(f"The new keys of {table.name} are not unique or not complete, for example at {fault[0]!r}")
+        raise ConstraintError(f"The new keys of {table.name} are not unique or are null, as at {fault[0]!r}")
     _replace_all(change, rekeyed)
 
 

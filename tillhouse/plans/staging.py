@@ -88,7 +88,8 @@ def stage_inferred(lake: Lake, days: Mapping[Feed, Collection[date] | None]) ->
             chosen = fields.where((F.col("feed") == feed.name) & F.col(BATCH_DATE).isin(alike[group]))
             # Parquet needs a column even for a day none of whose files could be used.
             rows = typed_records(chosen, dict(types) or {feed.key: "string"})
-            DayFolders(lake.spark, inferred_folder(lake, feed), rows.schema.toDDL()).write(rows, alike[group], regroup=False)
+            target = DayFolders(lake.spark, inferred_folder(lake, feed), rows.schema.toDDL())
+            target.write(rows, alike[group], regroup=False)
 
         concurrently(lake.spark, write, alike)
     return columns

@@ -93,6 +93,6 @@ def insert_rows(warehouse: Warehouse, inserts: Mapping[Table, DataFrame], load_t
 
         found = stack(violations(rows, table, keys_after, change.read(table)) for table, rows in inserts.items())
         if broken := sorted(found.groupBy("table_name", "column_name", "rule_name").count().collect()):
-            raise ConstraintError("; ".join(f"{table}.{column}: {count} {rule}" for table, column, rule, count in broken))
+            raise ConstraintError("; ".join(f"{table}.{column}: {n} {rule}" for table, column, rule, n in broken))
         for table, rows in inserts.items():
             change.append(table, conform(rows, table, load_time))

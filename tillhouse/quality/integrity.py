@@ -51,6 +51,7 @@ def outside_campaign(promotions: DataFrame, campaigns: DataFrame) -> DataFrame:
     time, start, expiry = F.col("promotime"), F.col("startdate"), F.col("expiredate")
     periods = campaigns.select("campaignid", campaign_start().alias("startdate"), expiry)
     late = time > expiry
+    distance = F.when(late, seconds_between(expiry, time)).otherwise(seconds_between(time, start))
     return (
         lookup_join(promotions, periods, "campaignid")
         .where(late | (time < start))
@@ -59,7 +60,7 @@ def outside_campaign(promotions: DataFrame, campaigns: DataFrame) -> DataFrame:
             start,
             expiry,
             F.when(late, "after_expiry").otherwise("before_start").alias("timing"),
-            F.when(late, seconds_between(expiry, time)).otherwise(seconds_between(time, start)).alias("seconds_outside"),
+            distance.alias("seconds_outside"),
         )
     )
 
@@ -92,7 +93,9 @@ def users_without_profile(profiles: DataFrame, promotions: DataFrame, transactio
     )
     # Most activity belongs to known users, so they are taken out before the wide distinct count.
     unknown = skew_join(activity.dropna(subset="userid"), profiles.select("userid").distinct(), "userid", "left_anti")
-    items = unknown.groupBy("userid", "vouchercode", "transid").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    items = unknown.groupBy("userid", "vouchercode", "transid").agg(
+        F.min("time").alias("first"), F.max("time").alias("last")
+    )
     return items.groupBy("userid").agg(
         F.count("vouchercode").alias("voucher_count"),
         F.count("transid").alias("transaction_count"),

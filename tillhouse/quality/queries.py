@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import broken_rules, domain_rules, orphans, required_rules, violations
+from tillhouse.operators.constraints import broken_rules, domain_rules, orphans, required_rules, row_key, violations
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import first_rows
 from tillhouse.quality import integrity, monitoring
@@ -37,10 +37,6 @@ def _each_feed(
     return stack(report(feed, data.feed(feed)).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
 
 
-def _row_key(key: str) -> Column:
-    return F.col(key).cast("string").alias("row_key")
-
-
 def list_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's delivered batches in order, from the file paths alone."""
     return batch_sequence(open_data(spark, folder).files())
@@ -80,7 +76,8 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every null in a staged column that the warehouse requires."""
 
     def report(feed: Feed, rows: DataFrame) -> DataFrame:
-        return broken_rules(rows, required_rules(rows, feed.target)).select(BATCH_DATE, "column_name", _row_key(feed.key))
+        found = broken_rules(rows, required_rules(rows, feed.target))
+        return found.select(BATCH_DATE, "column_name", row_key(feed.key))
 
     return _each_feed(open_data(spark, folder), report)
 
@@ -90,7 +87,7 @@ def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:
 
     def report(feed: Feed, rows: DataFrame) -> DataFrame:
         found = broken_rules(rows, domain_rules(rows, feed.target))
-        return found.select(BATCH_DATE, "column_name", "rule_name", _row_key(feed.key), "text_length")
+        return found.select(BATCH_DATE, "column_name", "rule_name", row_key(feed.key), "text_length")
 
     return _each_feed(open_data(spark, folder), report, (PROMO_FEED, TRANS_FEED))
 
@@ -99,7 +96,8 @@ def check_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that occur more than once within a batch, as plain copies or in conflicting rows."""
 
     def report(feed: Feed, rows: DataFrame) -> DataFrame:
-        return integrity.repeats_within_batch(rows, feed.key).select(BATCH_DATE, _row_key(feed.key), "row_count", "variants")
+        repeats = integrity.repeats_within_batch(rows, feed.key)
+        return repeats.select(BATCH_DATE, row_key(feed.key), "row_count", "variants")
 
     return _each_feed(open_data(spark, folder), report)
 
@@ -110,7 +108,7 @@ def check_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     def report(feed: Feed, rows: DataFrame) -> DataFrame:
         seen = integrity.keys_seen_before(rows, feed.key, data.table(feed.target))
-        return seen.select(BATCH_DATE, _row_key(feed.key), "in_warehouse", "first_batch", "row_count")
+        return seen.select(BATCH_DATE, row_key(feed.key), "in_warehouse", "first_batch", "row_count")
 
     return _each_feed(data, report)
 
@@ -130,7 +128,7 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
                     F.lit(child.name).alias("table_name"),
                     F.lit(field.name).alias("column_name"),
                     BATCH_DATE,
-                    _row_key(feed.key),
+                    row_key(feed.key),
                     F.col(field.name).cast("string").alias("missing_value"),
                 )
             )

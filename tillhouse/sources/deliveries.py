@@ -47,7 +47,7 @@ def data_files(files: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as `header`, from rows of (file_path, line_no, line_text)."""
     first = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    return first.select("file_path", F.col("first.line_no").alias("header_no"), F.col("first.line_text").alias("header"))
+    return first.selectExpr("file_path", "first.line_no AS header_no", "first.line_text AS header")
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
@@ -120,7 +120,9 @@ class SourceFolder:
     @staticmethod
     def placed(text: DataFrame) -> DataFrame:
         """Scanned text with the file and the block of that file that each line came from."""
-        return text.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS line_text")
+        return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(
+            "uri", "block", "line_text"
+        )
 
     @contextmanager
     def numbered(self, placed: DataFrame) -> Iterator[DataFrame]:
@@ -146,9 +148,9 @@ class SourceFolder:
             with cached(blocks):
                 # Once computed, the blocks' true size decides whether they are broadcast.
                 blocks.count()
-                yield lookup_join(lines, blocks, ["uri", "block"]).selectExpr(
-                    "file_path", "position + shift AS line_no", "line_text", "header", "position + shift = 1 AS is_header"
-                )
+                joined = lookup_join(lines, blocks, ["uri", "block"])
+                numbered = joined.selectExpr("file_path", "position + shift AS line_no", "line_text", "header")
+                yield numbered.withColumn("is_header", F.col("line_no") == 1)
 
     def _relative(self, uri: Column) -> Column:
         below_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{self._storage.depth(self.root)}}}/(.*)"

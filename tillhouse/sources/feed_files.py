@@ -109,9 +109,9 @@ def find_malformed(lines: DataFrame) -> DataFrame:
         {"names": header_names(F.col("header")), "fields": tab_fields(F.col("line_text"))}
     )
     leftmost = F.get(names, (F.array_position(F.zip_with(names, fields, is_bad), True) - 1).cast("int"))
-    fault = F.when(
-        F.size(fields) != F.size(names), F.struct(F.lit("field_count").alias("reason"), F.lit(None).alias("column_name"))
-    ).otherwise(F.struct(F.lit("bad_value").alias("reason"), leftmost.alias("column_name")))
+    whole = F.size(fields) == F.size(names)
+    reason = F.when(whole, "bad_value").otherwise("field_count")
+    fault = F.struct(reason.alias("reason"), F.when(whole, leftmost).alias("column_name"))
     # Filtering after a generator keeps the optimizer from copying the whole check into the filter.
     judged = split.select("file_path", "line_no", F.inline(F.array(fault)), "line_text", BATCH_DATE, "feed")
     return judged.where((F.col("reason") == "field_count") | F.col("column_name").isNotNull())

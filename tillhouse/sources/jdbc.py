@@ -56,8 +56,8 @@ class Database:
         so a failed write resumes with the rows that are still missing.
         """
         rows, key = match_columns(rows, table), table.key
-        clashes = stack([repeated_keys(rows, [key]).select(key), held_keys(self.scan(table), rows.select(key).distinct(), key)])
-        if clash := clashes.first():
+        taken = held_keys(self.scan(table), rows.select(key).distinct(), key)
+        if clash := stack([taken, repeated_keys(rows, [key]).select(key)]).first():
             raise ConstraintError(f"{table.name} cannot take the {key} {clash[0]!r} a second time")
         missing = rows
         for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
@@ -95,8 +95,8 @@ class Database:
             step = int(self._value(statement, f"SELECT COUNT(*) FROM {table.name}")) // self.connections
             while step and len(cuts) < self.connections - 1:
                 start = f"WHERE {key} >= {cuts[-1]}" if cuts else ""
-                walk = f"SELECT {key} FROM {table.name} {start} ORDER BY {key} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY"
-                value = self._value(statement, walk)
+                skip = f"ORDER BY {key} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY"
+                value = self._value(statement, f"SELECT {key} FROM {table.name} {start} {skip}")
                 if value is None:
                     break
                 cuts.append("'" + value.replace("'", "''") + "'" if table.fields[0].type == "string" else value)
@@ -149,8 +149,11 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     A local session without them gets an empty in-memory Derby that lasts as long as the block. Only
     this process can see it, so it is of no use on a cluster.
     """
-    settings = spark.conf.getAll.items()
-    options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
+    options = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
     if url := options.pop("url", None):
         yield Database(spark, url, options)
         return

@@ -54,12 +54,16 @@ class Ledger:
         load_time: datetime,
         run_no: int | None = None,
     ) -> None:
-        """Add one run's batches. `batch_no` goes on counting each feed's entries, in date order."""
-        run_no = run_no or max((entry.run_no for entry in self.entries), default=0) + 1
+        """Add batches in date order. `batch_no` goes on counting each feed's entries.
+
+        A run takes one batch of each feed, so a backlog is numbered as the runs that it stands in for,
+        unless `run_no` is given.
+        """
+        runs_before = max((entry.run_no for entry in self.entries), default=0)
         added = [
-            (feed.name, day, run_no, batch_no, *days[day], load_time)
+            (feed.name, day, run_no or runs_before + step, len(self.days(feed)) + step, *days[day], load_time)
             for feed, days in batches.items()
-            for batch_no, day in enumerate(sorted(days), start=len(self.days(feed)) + 1)
+            for step, day in enumerate(sorted(days), start=1)
         ]
         if added:
             change.replace(LEDGER, frame_of(change.spark, LEDGER.ddl, [*self.entries, *added]).coalesce(1))

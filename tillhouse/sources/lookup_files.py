@@ -72,10 +72,12 @@ def lookup_issues(lines: DataFrame, file: LookupFile) -> DataFrame:
     repeated = (
         parsed.where("usable")
         .groupBy("file_path", file.table.key)
-        .agg(F.count("*").alias("lines"), F.max("line_no").alias("line_no"), F.max_by("line_text", "line_no").alias("line_text"))
+        .agg(F.count("*").alias("lines"), F.max(F.struct("line_no", "line_text")).alias("last"))
         .where(F.col("lines") > 1)
+        .select("file_path", "last.*")
     )
     issues = {"skipped_line": parsed.where(~F.col("usable")), "repeated_code": repeated}
     return stack(
-        found.select("file_path", "line_no", F.lit(issue).alias("issue"), "line_text") for issue, found in issues.items()
+        found.select("file_path", "line_no", F.lit(issue).alias("issue"), "line_text")
+        for issue, found in issues.items()
     )

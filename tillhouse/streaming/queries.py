@@ -29,7 +29,8 @@ def _caught_up(job: StreamJob, stream: DataFrame) -> DataFrame:
 def stream_upsert_users(spark: SparkSession, folder: str, *, state: str | None = None) -> DataFrame:
     """Each user's newest decoded profile, kept current from the user updates."""
     data = open_data(spark, folder)
-    return _caught_up(ProfileUpserts(spark, _path(spark, state), data.table(GENDER_CODES)), feed_stream(data, USER_FEED))
+    job = ProfileUpserts(spark, _path(spark, state), data.table(GENDER_CODES))
+    return _caught_up(job, feed_stream(data, USER_FEED))
 
 
 def stream_load_transactions(spark: SparkSession, folder: str, *, state: str | None = None) -> DataFrame:

@@ -78,10 +78,9 @@ class Sessions(StreamJob):
         # No pause fits inside one half hour of the clock. Reducing each to a stretch first leaves even
         # the busiest user with 48 rows a day to sort.
         ticks = epoch_micros(time)
-        stretches = (
-            first_seen(change, self.EVENTS, events)
-            .groupBy("userid", (ticks - F.pmod(ticks, F.lit(_PAUSE_MICROS))).alias("half_hour"))
-            .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.count("*").alias("event_count"))
+        half_hour = (ticks - F.pmod(ticks, F.lit(_PAUSE_MICROS))).alias("half_hour")
+        stretches = first_seen(change, self.EVENTS, events).groupBy("userid", half_hour).agg(
+            F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.count("*").alias("event_count")
         )
         self.SESSIONS.upsert(change, _join_stretches(stretches))
 

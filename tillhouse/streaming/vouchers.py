@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_used
@@ -18,7 +18,7 @@ from tillhouse.sources.warehouse import Change
 from tillhouse.streaming.job import EVENT_DATE, Partials, StreamJob, event_days, first_seen
 
 _CODE = ["campaignid", "vouchercode"]
-_VOUCHER = ["vouchercode", "userid", "promotime"]
+_VOUCHER = {"vouchercode": "string", "userid": "bigint", "promotime": TIMESTAMP}
 
 
 def _earliest_uses(rows: DataFrame) -> DataFrame:
@@ -70,19 +70,19 @@ class Redemptions(StreamJob):
         return self.tables.read(self.DAYS)
 
 
-def _payment_struct():
+def _payment() -> Column:
     return F.when(F.col("transid").isNotNull(), F.struct("transactiontime", "transid"))
 
 
 def _earliest_payments(rows: DataFrame) -> DataFrame:
-    matches = rows.groupBy(*_VOUCHER).agg(F.min(_payment_struct()).alias("payment"))
+    matches = rows.groupBy(*_VOUCHER).agg(F.min(_payment()).alias("payment"))
     return matches.select(*_VOUCHER, "payment.transid", "payment.transactiontime")
 
 
 def first_payments(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
     """Each voucher with its user's first payment in the 24 hours from it, both ends included, or nulls."""
     instants = payments.groupBy("userid", "transactiontime").agg(F.min("transid").alias("transid"))
-    events = instants.select("userid", F.col("transactiontime").alias("promotime"), _payment_struct().alias("payment"))
+    events = instants.select("userid", F.col("transactiontime").alias("promotime"), _payment().alias("payment"))
     hot = hot_in_any("userid", vouchers, payments)
     matched = as_of(vouchers.select(*_VOUCHER), events, "userid", "promotime", hot, next=upcoming(F.col("payment")))
     in_time = F.when(F.col("next.transactiontime") <= F.col("promotime") + hours(24), F.col("next"))
@@ -96,13 +96,10 @@ class FirstPayments(StreamJob):
     earlier vouchers with the new payments.
     """
 
-    VOUCHERS = Table.plain("vouchers", vouchercode="string", userid="bigint", promotime=TIMESTAMP, event_date="date")
+    VOUCHERS = Table.plain("vouchers", **_VOUCHER, event_date="date")
     PAYMENTS = Table.plain("payments", userid="bigint", transactiontime=TIMESTAMP, transid="string", event_date="date")
     MATCHES = Partials(
-        Table.plain(
-            "matches", vouchercode="string", userid="bigint", promotime=TIMESTAMP, transid="string", transactiontime=TIMESTAMP
-        ),
-        _earliest_payments,
+        Table.plain("matches", **_VOUCHER, transid="string", transactiontime=TIMESTAMP), _earliest_payments
     )
 
     @staticmethod
@@ -115,7 +112,8 @@ class FirstPayments(StreamJob):
         old_vouchers, old_payments = change.read(self.VOUCHERS), change.read(self.PAYMENTS)
         paid = rows.select("userid", "transactiontime", "transid", day_of("transactiontime").alias(EVENT_DATE))
         payments = change.append(self.PAYMENTS, paid.dropna().sortWithinPartitions(EVENT_DATE))
-        vouchers = first_seen(change, self.VOUCHERS, rows.select(*_VOUCHER, day_of("promotime").alias(EVENT_DATE)).dropna())
+        claimed = rows.select(*_VOUCHER, day_of("promotime").alias(EVENT_DATE))
+        vouchers = first_seen(change, self.VOUCHERS, claimed.dropna())
 
         if is_first:
             matches = first_payments(vouchers, payments)

@@ -12,21 +12,21 @@ from tillhouse.transforms.users import highest_levels
 
 def with_level_at_the_time(transactions: DataFrame, level_records: DataFrame) -> DataFrame:
     """Add the `profilelevel` of the user's latest record up to the transaction, and its `profile_time`."""
-    record = F.struct("profilelevel", F.col("updatedtime").alias("profile_time"))
-    events = highest_levels(level_records).select(
-        "userid", F.col("updatedtime").alias("transactiontime"), F.struct("updatedtime", record.alias("known")).alias("record")
-    )
+    time = F.col("updatedtime")
+    record = F.struct(time.alias("profile_time"), "profilelevel")
+    events = highest_levels(level_records).select("userid", time.alias("transactiontime"), record.alias("record"))
     hot = hot_in_any("userid", transactions, level_records)
     matched = as_of(transactions, events, "userid", "transactiontime", hot, profile=latest(F.col("record")))
-    return matched.select(*transactions.columns, "profile.known.*")
+    return matched.select(*transactions.columns, "profile.profilelevel", "profile.profile_time")
 
 
 def enrich(
     transactions: DataFrame, users: DataFrame, merchants: DataFrame, types: DataFrame, levels: DataFrame
 ) -> DataFrame:
     """Add names and the user's current attributes. Whatever is unknown stays null; no row is lost."""
-    profiles = lookup_join(users.select("userid", "gender", "birthdate", "profilelevel"), levels, "profilelevel", "left")
-    profiles = profiles.select("userid", "gender", "birthdate", "profilelevelname", F.lit(True).alias("known_user"))
-    # The names join after the shuffle, so that it moves codes and not text.
+    profiles = users.select("userid", "gender", "birthdate", "profilelevel", F.lit(True).alias("known_user"))
     enriched = skew_join(transactions, profiles, "userid", "left").fillna({"known_user": False})
-    return lookup_join(lookup_join(enriched, merchants, "appid", "left"), types, "transtype", "left")
+    # The names join after the shuffle, so that it moves codes and not text.
+    for lookup, key in ((merchants, "appid"), (types, "transtype"), (levels, "profilelevel")):
+        enriched = lookup_join(enriched, lookup, key, "left")
+    return enriched

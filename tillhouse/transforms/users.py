@@ -95,10 +95,8 @@ def value_periods(records: DataFrame, hot: HotKeys) -> DataFrame:
     record = F.struct("updatedtime", "value")
     stepped = running(records, "userid", "updatedtime", hot, before=latest(record, strict=True))
     starts = stepped.where(F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value")))
-    numbered = running(
-        starts.drop("before"), "userid", "updatedtime", hot, version_no=total(F.lit(1)), after=upcoming(record, strict=True)
-    )
-    return numbered.select(
+    measures = {"version_no": total(F.lit(1)), "after": upcoming(record, strict=True)}
+    return running(starts.drop("before"), "userid", "updatedtime", hot, **measures).select(
         "userid",
         "version_no",
         "value",

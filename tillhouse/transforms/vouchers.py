@@ -14,7 +14,8 @@ def normalised_codes(promotions: DataFrame) -> DataFrame:
     """The codes that can take their normal form as `new_key`, because no other code shares it."""
     forms = promotions.groupBy(normal_form(F.col("vouchercode")).alias("new_key"))
     codes = forms.agg(F.count("*").alias("codes"), F.min("vouchercode").alias("vouchercode"))
-    return codes.where((F.col("codes") == 1) & (F.col("vouchercode") != F.col("new_key"))).select("vouchercode", "new_key")
+    changing = (F.col("codes") == 1) & (F.col("vouchercode") != F.col("new_key"))
+    return codes.where(changing).select("vouchercode", "new_key")
 
 
 def blocked_codes(promotions: DataFrame, normalised: DataFrame) -> DataFrame:
