@@ -43,7 +43,7 @@ _LOOKUPS = {
 _USER_HEADER = "userid\tbirthdate\tprofileLevel\tgender\tupdatedTime"
 _PROMO_HEADER = "userid\tvoucherCode\tstatus\tcampaignID\tpromoTime"
 _TRANS_HEADER = "transId\ttransStatus\tuserid\ttransactionTime\tappId\ttransType\tamount\tpmcId"
-_INTEGER_TEXTS = ["-0", "007", "9223372036854775807", "9223372036854775808", "+1", " 1", "1 ", "1.0", "١", "1 "]
+_INTEGER_TEXTS = ["-0", "007", "9223372036854775807", "9223372036854775808", "+1", " 1", "1 ", "1.0", "١", "1\u2028"]
 _TIME_TEXTS = [
     "2024-03-10 02:30:00.123456",
     "0001-01-01 00:00:00",

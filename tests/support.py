@@ -92,7 +92,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         for table in EXPORTED:
             path = Path(folder) / f"{table.name}.parquet"
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:

@@ -39,8 +39,12 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column, pen
 
 
 def fit_least_squares(
-    rows: DataFrame, features: Sequence[Column], label: Column, penalty: float = 0.01, *, intercept: bool = True
+    rows: DataFrame, features: Sequence[Column], label: Column, prior_rows: float = 5, *, intercept: bool = True
 ) -> Linear:
-    """Ridge regression, solved from the normal equations in one pass."""
-    estimator = LinearRegression(regParam=penalty, fitIntercept=intercept, solver="normal")
+    """Ridge regression from the normal equations. Weights shrink as if `prior_rows` more rows said they are 0."""
+    count, mean, spread = rows.agg(F.count("*"), F.avg(label), F.stddev_pop(label)).first()
+    if not spread:
+        return Linear(mean if intercept and mean else 0.0, [0.0] * len(features))
+    # MLlib divides its penalty by the label's spread, which would make shrinkage depend on the label's unit.
+    estimator = LinearRegression(regParam=spread * prior_rows / count, fitIntercept=intercept, solver="normal")
     return _fit(estimator, rows, features, label)

@@ -21,7 +21,8 @@ from tillhouse.sources.scratch import materialize
 
 # With fewer users than this on either side there is nothing to learn, and every effect is 0.
 _LEAST_GROUP = 20
-_EFFECT_PENALTY = 0.05
+# The prior that vouchers change nothing weighs as much as this many users.
+_SCEPTICISM = 100
 
 
 def _state_on(users: DataFrame, promotions: DataFrame, transactions: DataFrame, start: date, days: int) -> DataFrame:
@@ -93,5 +94,5 @@ def _fit_effect(lesson: DataFrame, surplus: Column, chance: Column) -> Column:
     """The effect, linear in the features, that best explains unexpected spend by unexpected voucher use."""
     means = lesson.agg(*map(F.avg, _features())).first()
     centred = [F.lit(1.0), *[feature - mean for feature, mean in zip(_features(), means, strict=True)]]
-    fitted = fit_least_squares(lesson, [chance * term for term in centred], surplus, _EFFECT_PENALTY, intercept=False)
+    fitted = fit_least_squares(lesson, [chance * term for term in centred], surplus, _SCEPTICISM, intercept=False)
     return Linear(0.0, fitted.weights).of(centred)
