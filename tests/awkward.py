@@ -165,17 +165,19 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         (user, pick(_BIRTHDATES), pick([1, 2, 9, None]), pick(["man", "Man", "", None]), time(), code, None)
         for user, code in zip(sorted(set(_USERS))[:20], [None] * 9 + held, strict=True)
     ]
+    apps = [-3, 1, 2, 3, 10, 20, 4]
     stored_transactions = [
-        (transid, pick([1, 0]), pick(_USERS), time(), pick([-3, 1, 2, 3, 10, 20, 4]), pick([1, 2, 9]), cents(), None, None)
+        (transid, pick([1, 0]), pick(_USERS), time(), pick(apps), pick([1, 2, 9]), cents(), None, None)
         for transid in sorted({key() for _ in range(40)}) + [f"s{number}" for number in range(400)]
     ] + [(f"same{number}", 1, HOT_USER, SKIPPED_TIME, 1, 1, cents(), 51, None) for number in range(30)]
 
     hot_record = ("hot", 1, HOT_USER, SKIPPED_TIME, 1, 1, 1.005, None, _BATCHES[0])
+    planted = [hot_record] * 150 + clean_batches(hot_record[1:-1])
     return {
         **_LOOKUPS,
         "user_feed": with_copies([update() for _ in range(400)]),
         "promo_feed": with_copies([voucher() for _ in range(250)]) + clean_batches((10, "USED", 1, SKIPPED_TIME)),
-        "trans_feed": with_copies([payment() for _ in range(400)]) + [hot_record] * 150 + clean_batches(hot_record[1:-1]),
+        "trans_feed": with_copies([payment() for _ in range(400)]) + planted,
         "stored_users": stored_users,
         "stored_promotions": stored_promotions,
         "stored_transactions": stored_transactions,

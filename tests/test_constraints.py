@@ -62,9 +62,9 @@ def test_violations_find_each_kind_and_let_nulls_pass(spark):
 
 
 def test_insert_defers_references_and_is_all_or_nothing(spark, lake):
-    def rows(voucher_held: str):
+    def rows(held: str):
         return {
-            USERS: frame_of(spark, f"userid int, updatedTime {TIMESTAMP}, voucherCode string", [(7, NOON, voucher_held)]),
+            USERS: frame_of(spark, f"userid int, updatedTime {TIMESTAMP}, voucherCode string", [(7, NOON, held)]),
             PROMOTIONS: table_of(spark, PROMOTIONS, [("v", 7, "USED", 1, NOON, None)]),
             CAMPAIGNS: frame_of(spark, f"campaignid int, expiredate {TIMESTAMP}, expiretime int", [(1, NOON, 0)]),
         }

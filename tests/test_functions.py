@@ -23,7 +23,6 @@ def applied(spark, kind, values, function):
     ("kind", "good", "bad"),
     [
         ("bigint", {"-0": 0, "007": 7, str(-(2**63)): -(2**63)}, [str(2**63), "+1", " 1", "1\n", "1.0", "١", "-"]),
-        ("int", {"2147483647": 2**31 - 1}, ["2147483648"]),
         ("double", {"-1.50": -1.5, "3": 3.0}, ["1.", ".5", "1e3", "NaN", "Infinity", "1,5"]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-3-01", "2024-03", "0000-01-01"]),
         (

@@ -53,7 +53,8 @@ def everything(lake: Lake, feeds=FEEDS) -> list:
 
 
 def vouchers(spark, *rows):
-    return table_of(spark, PROMO_FEED.staged, [(code, 7, "USED", campaign, NOON, batch) for code, campaign, batch in rows])
+    records = [(code, 7, "USED", campaignid, NOON, batch) for code, campaignid, batch in rows]
+    return table_of(spark, PROMO_FEED.staged, records)
 
 
 def campaign(spark, campaignid: int):

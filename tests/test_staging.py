@@ -20,7 +20,8 @@ def test_lines_are_numbered_across_blocks_without_being_shuffled(spark, tmp_path
     lake = Lake(spark, str(tmp_path / "odd [name] 100%"))
     lines = ["header", *[f"line {number}" * (number % 3) for number in range(2, 2001)]]
     deliver(lake, {"users/2024-03-01/a+b c.csv": lines, "users/2024-03-01/short.csv": ["other", "x"]})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}), lake.source.lines(["users"]) as read:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}), lake.source.read(["users"]) as text:
+        read = text.lines().select("file_path", "line_no", "line_text", "header", "is_header")
         assert read.rdd.getNumPartitions() > 10
         assert "BroadcastHashJoin" in plan_of(read)
         found = bag(read)

@@ -44,6 +44,20 @@ def performance(promotions: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def response_by_segment(promotions: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per campaign and `segment` of users, how many it reached and how many of them used a voucher.
+
+    `segments` has one row per userid. Users who are not in it form the null segment.
+    """
+    reached = promotions.groupBy("campaignid", "userid").agg(F.bool_or(is_used(F.col("status"))).alias("responded"))
+    return (
+        reached.join(segments.select("userid", "segment"), "userid", "left")
+        .groupBy("campaignid", "segment")
+        .agg(F.count("*").alias("reached_users"), F.count_if("responded").alias("responding_users"))
+        .withColumn("response_rate", F.col("responding_users") / F.col("reached_users"))
+    )
+
+
 def voucher_sharing_groups(claims: DataFrame) -> DataFrame:
     """The users who claim a code that another user claims too, grouped by chains of such codes.
 

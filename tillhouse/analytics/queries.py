@@ -87,6 +87,12 @@ def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.performance(data.table(PROMOTIONS), data.table(CAMPAIGNS))
 
 
+def segment_campaign_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Which recency, frequency and money segments each campaign reached, and how well they responded."""
+    data = open_data(spark, folder)
+    return campaigns.response_by_segment(data.table(PROMOTIONS), segments.rfm_scores(data.table(TRANSACTIONS)))
+
+
 def shared_voucher_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of users who are connected through claims on the same voucher codes, stored or staged."""
     return campaigns.voucher_sharing_groups(_all_claims(open_data(spark, folder)))

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.catalog import all_queries
 from tillhouse.plans.daily import run_daily
-from tillhouse.plans.database import publish
+from tillhouse.plans.database import publish_new
 from tillhouse.plans.loading import Outcome, load_days
 from tillhouse.plans.lookups import refresh_lookups, set_up
 from tillhouse.plans.maintenance import compact, link_vouchers, normalise_voucher_codes
@@ -102,12 +102,12 @@ def _tidy(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
-    """Append a warehouse table to the database that the session's settings name."""
+    """Append a warehouse table's new rows to the database that the session's settings name."""
     if not lake.spark.conf.get(f"{SETTINGS_PREFIX}url", None):
         raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database to publish to")
     table = _TABLES[args.table]
     with open_database(lake.spark) as database:
-        print(f"{publish(database, table, lake.table(table)).count()} rows held back for an over-long key")
+        print(f"{publish_new(database, table, lake.table(table)).count()} rows held back for an over-long key")
 
 
 def _query(lake: Lake, args: argparse.Namespace) -> None:

@@ -16,7 +16,6 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
 _SHAPES = {
-    "int": _INTEGER,
     "bigint": _INTEGER,
     "double": rf"{_INTEGER}(\.[0-9]+)?",
     "date": _DATE,
@@ -24,11 +23,16 @@ _SHAPES = {
 }
 
 
+def has_shape(text: Column, kind: str) -> Column:
+    """Whether `text` is written like a value of type `kind`. It may still be out of range."""
+    return text.rlike(rf"\A{_SHAPES[kind]}\z")
+
+
 def parse(text: Column, kind: str) -> Column:
     """`text` as a value of type `kind`; null if it is empty or not such a value."""
     if kind == "string":
         return F.when(text != "", text)
-    return F.when(text.rlike(rf"\A{_SHAPES[kind]}\z"), text.try_cast(kind))
+    return F.when(has_shape(text, kind), text.try_cast(kind))
 
 
 def tab_fields(line: Column) -> Column:

@@ -7,72 +7,120 @@ judged by the crowd.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import is_finite
-from tillhouse.operators.skew import lookup_join, skew_join
+from tillhouse.operators.skew import find_hot_keys, lookup_join, skew_join
 from tillhouse.sources.scratch import materialize
 
-# The crowd weighs as much as this many of a user's own transactions.
-_CROWD_WEIGHT = {"amount": 3.0, "hour": 10.0, "appid": 5.0}
+# In a user's habits the crowd weighs as much as this many of their own transactions.
+_CROWD_AMOUNTS, _CROWD_HOURS, _CROWD_APPS = 3.0, 10.0, 5.0
 # Keeps a user who always pays the same from making any other amount infinitely surprising.
 _LEAST_VARIANCE = 0.01
+_HOURS = range(24)
 
 
-def _with_traits(transactions: DataFrame) -> DataFrame:
+def _size() -> Column:
+    """The amount on a signed logarithmic scale, on which a user's amounts are roughly normal."""
     amount = F.col("amount").cast("double")
-    size = F.when(is_finite(amount), F.signum(amount) * F.log1p(F.abs(amount)))
-    return transactions.withColumns({"size": size, "hour": F.hour("transactiontime")})
+    return F.when(is_finite(amount), F.signum(amount) * F.log1p(F.abs(amount)))
+
+
+@dataclass(frozen=True)
+class Habits:
+    """What was learned: per user, per user and app, and the crowd's weight for each app and hour."""
+
+    users: DataFrame
+    user_apps: DataFrame
+    crowd_apps: DataFrame
+    crowd_hours: list[float]
+    crowd_size: tuple[float, float]
+    usual_app: float
+    unseen_app: float
+
+
+def learn_habits(history: DataFrame) -> Habits:
+    """Reduce the history once, per user and app, and derive everything else from that."""
+    hour = F.hour("transactiontime")
+    user_apps = materialize(
+        history.select("userid", "appid", hour.alias("hour"), _size().alias("size"))
+        .groupBy("userid", "appid")
+        .agg(
+            F.count("*").alias("uses"),
+            F.sum("size").alias("sizes"),
+            F.sum(F.col("size") * F.col("size")).alias("squares"),
+            F.array(*[F.expr(f"count_if(hour = {each})") for each in _HOURS]).alias("hours"),
+        )
+    )
+    mean = F.sum("sizes") / F.sum("uses")
+    summary = [
+        F.sum("uses").alias("history_rows"),
+        mean.alias("mean"),
+        (F.sum("squares") / F.sum("uses") - mean * mean).alias("variance"),
+        F.array(*[F.expr(f"coalesce(sum(hours[{each}]), 0)") for each in _HOURS]).alias("hours"),
+    ]
+    crowd = user_apps.agg(*summary).first()
+    rows = crowd.history_rows or 0
+
+    # One extra sighting keeps an hour or an app that nobody has chosen before possible.
+    unseen_app = _CROWD_APPS / (rows + 1)
+    crowd_apps = materialize(user_apps.groupBy("appid").agg(((F.sum("uses") + 1) * unseen_app).alias("crowd_uses")))
+    crowd_hours = [_CROWD_HOURS * (count + 1) / (rows + len(_HOURS)) for count in crowd.hours]
+    users = (
+        lookup_join(user_apps, crowd_apps, "appid")
+        .groupBy("userid")
+        .agg(*summary, F.max(F.col("uses") + F.col("crowd_uses")).alias("best_app"))
+        .withColumn("best_hour", F.array_max(F.zip_with("hours", F.lit(crowd_hours), lambda own, more: own + more)))
+    )
+    return Habits(
+        users=materialize(users),
+        user_apps=user_apps.select("userid", "appid", "uses"),
+        crowd_apps=crowd_apps,
+        crowd_hours=crowd_hours,
+        crowd_size=(crowd.mean or 0.0, crowd.variance or 1.0),
+        usual_app=crowd_apps.agg(F.max("crowd_uses")).first()[0] or unseen_app,
+        unseen_app=unseen_app,
+    )
 
 
-def _amount_surprise(crowd_mean: float, crowd_variance: float) -> Column:
-    weight, seen = _CROWD_WEIGHT["amount"], F.coalesce("seen", F.lit(0))
-    own_mean = F.coalesce("mean", F.lit(crowd_mean))
-    mean = (seen * own_mean + weight * crowd_mean) / (seen + weight)
-    variance = (seen * F.coalesce("variance", F.lit(0.0)) + weight * crowd_variance) / (seen + weight)
-    return F.pow(F.col("size") - mean, 2) / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE)))
+def _amount_surprise(habits: Habits) -> Column:
+    own_share = F.col("history_rows") / (F.col("history_rows") + _CROWD_AMOUNTS)
+    mean, variance = (
+        own_share * F.coalesce(own, F.lit(0.0)) + (1 - own_share) * crowd
+        for own, crowd in zip(("mean", "variance"), habits.crowd_size, strict=True)
+    )
+    return F.pow(_size() - mean, 2) / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE)))
+
 
+def _hour_surprise(habits: Habits) -> Column:
+    hour = F.hour("transactiontime")
+    weight = F.coalesce(F.get("hours", hour), F.lit(0)) + F.get(F.lit(habits.crowd_hours), hour)
+    return F.log(F.greatest("best_hour", F.lit(max(habits.crowd_hours))) / weight)
 
-def _with_choice_surprise(rows: DataFrame, history: DataFrame, choice: str, name: str, all_rows: int) -> DataFrame:
-    """Add how unusual each row's value of the column `choice` is for its user."""
-    own = materialize(history.groupBy("userid", choice).agg(F.count("*").alias("own")))
-    # One extra sighting keeps a value that nobody has chosen before possible.
-    per_sighting = _CROWD_WEIGHT[choice] / (all_rows + 1)
-    crowd = materialize(own.groupBy(choice).agg(((F.sum("own") + 1) * per_sighting).alias("crowd")))
-    crowd_best = crowd.agg(F.max("crowd")).first()[0] or per_sighting
-    best = lookup_join(own, crowd, choice).groupBy("userid").agg(F.max(F.col("own") + F.col("crowd")).alias("best"))
 
-    known = lookup_join(rows, crowd, choice, "left")
-    known = skew_join(known, own, ["userid", choice], "left")
-    known = skew_join(known, best, "userid", "left")
-    weight = F.coalesce("own", F.lit(0)) + F.coalesce("crowd", F.lit(per_sighting))
-    surprise = F.when(F.col(choice).isNotNull(), F.log(F.greatest("best", F.lit(crowd_best)) / weight))
-    return known.withColumn(name, surprise).drop("own", "crowd", "best")
+def _app_surprise(habits: Habits) -> Column:
+    weight = F.coalesce("uses", F.lit(0)) + F.coalesce("crowd_uses", F.lit(habits.unseen_app))
+    return F.when(F.col("appid").isNotNull(), F.log(F.greatest("best_app", F.lit(habits.usual_app)) / weight))
 
 
-def score_transactions(incoming: DataFrame, history: DataFrame) -> DataFrame:
+def score_transactions(incoming: DataFrame, habits: Habits) -> DataFrame:
     """`incoming` with its three surprises, their sum as `score` and the `main_reason` among them.
 
     A value that is null or not finite has no surprise and adds nothing; finding those is up to validation.
     """
-    history = _with_traits(history)
-    all_rows, mean, variance = history.agg(F.count("*"), F.avg("size"), F.var_pop("size")).first()
-    amounts = history.groupBy("userid").agg(
-        F.count("size").alias("seen"), F.avg("size").alias("mean"), F.var_pop("size").alias("variance")
-    )
-    scored = skew_join(_with_traits(incoming), amounts, "userid", "left")
-    scored = scored.withColumn("amount_surprise", _amount_surprise(mean or 0.0, variance or 1.0))
-    scored = _with_choice_surprise(scored, history, "hour", "hour_surprise", all_rows)
-    scored = _with_choice_surprise(scored, history, "appid", "app_surprise", all_rows)
-
-    surprises = {reason: F.col(f"{reason}_surprise") for reason in ("amount", "hour", "app")}
-    greatest = F.greatest(*surprises.values())
-    main_reason = F.coalesce(*[F.when(surprise == greatest, reason) for reason, surprise in surprises.items()])
-    return scored.select(
-        *incoming.columns,
-        F.coalesce("seen", F.lit(0)).alias("history_rows"),
-        *surprises.values(),
-        sum((F.coalesce(surprise, F.lit(0.0)) for surprise in surprises.values()), F.lit(0.0)).alias("score"),
-        main_reason.alias("main_reason"),
+    hot = find_hot_keys(incoming, "userid")
+    known = skew_join(incoming, habits.user_apps, ["userid", "appid"], "left")
+    known = skew_join(known, habits.users, "userid", "left", hot).fillna({"history_rows": 0})
+    known = lookup_join(known, habits.crowd_apps, "appid", "left")
+
+    surprises = {"amount": _amount_surprise(habits), "hour": _hour_surprise(habits), "app": _app_surprise(habits)}
+    scored = known.select(
+        *incoming.columns, "history_rows", *[value.alias(f"{name}_surprise") for name, value in surprises.items()]
     )
+    parts = {name: F.col(f"{name}_surprise") for name in surprises}
+    score = sum((F.coalesce(part, F.lit(0.0)) for part in parts.values()), F.lit(0.0))
+    main_reason = F.coalesce(*[F.when(part == F.greatest(*parts.values()), name) for name, part in parts.items()])
+    return scored.withColumns({"score": score, "main_reason": main_reason})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.merchants import baskets
 from tillhouse.functions.times import timestamp
-from tillhouse.models.anomalies import score_transactions
+from tillhouse.models.anomalies import learn_habits, score_transactions
 from tillhouse.models.clusters import behaviour_features, cluster_users
 from tillhouse.models.inactivity import inactivity_risk
 from tillhouse.models.recommendations import recommend
@@ -41,7 +41,7 @@ def unusual_transaction_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged transaction, scored by how far it departs from its user's stored ones."""
     data = open_data(spark, folder)
     incoming = data.feed(TRANS_FEED).select("transid", "userid", "transactiontime", "appid", "amount", BATCH_DATE)
-    return score_transactions(incoming, data.table(TRANSACTIONS))
+    return score_transactions(incoming, learn_habits(data.table(TRANSACTIONS)))
 
 
 def voucher_uplift_scores(spark: SparkSession, folder: str) -> DataFrame:

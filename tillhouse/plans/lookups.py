@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import campaign_start
 from tillhouse.operators.conform import conform, current_load_time
 from tillhouse.operators.constraints import ConstraintError
-from tillhouse.operators.frames import cached, stack
+from tillhouse.operators.frames import stack
 from tillhouse.schema import CAMPAIGNS, TABLES, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
@@ -73,10 +73,10 @@ def refresh_lookups(
     to the table `lookup_issues`, in place of what earlier runs found in the same files.
     """
     paths = [file.path for file in files]
-    with lake.source.lines(paths) as found, cached(found) as lines, lake.warehouse.change() as change:
-        rows = {file.table: lookup_rows(lines, file) for file in files}
+    with lake.source.read(paths) as text, lake.warehouse.change() as change:
+        rows = {file.table: lookup_rows(text, file) for file in files}
         inserted = seed(change, rows, load_time or current_load_time())
         others = change.read(LOOKUP_ISSUES).where(~F.col("file_path").isin(paths))
-        change.replace(LOOKUP_ISSUES, stack([others, *[lookup_issues(lines, file) for file in files]]))
+        change.replace(LOOKUP_ISSUES, stack([others, *[lookup_issues(text, file) for file in files]]))
     log.info("Inserted lookup rows: %s", inserted)
     return inserted

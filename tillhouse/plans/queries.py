@@ -37,11 +37,11 @@ from tillhouse.schema import (
     USERS,
     Feed,
 )
-from tillhouse.sources.deliveries import with_headers
 from tillhouse.sources.jdbc import open_database
 from tillhouse.sources.lake import Lake, open_data, trial_lake
 from tillhouse.sources.ledger import LEDGER, Counts
 from tillhouse.sources.lookup_files import CAMPAIGN_FILE, lookup_rows
+from tillhouse.sources.text import text_of_table
 
 TRIAL_TIME = datetime(2024, 4, 1)
 
@@ -93,6 +93,17 @@ def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(spark, folder, (TRANS_FEED,), TRIAL_TIME).refused_rows(TRANS_FEED).read()
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records and rows of each batch the load refuses for each reason, to see what to fix first."""
+    lake = _loaded(spark, folder, FEEDS, TRIAL_TIME)
+    refused = stack(
+        lake.refused_rows(feed).read().select(F.lit(feed.name).alias("feed"), BATCH_DATE, "reason", "copies")
+        for feed in FEEDS
+    )
+    counts = [F.count("*").alias("record_count"), F.sum("copies").alias("row_count")]
+    return refused.groupBy("feed", BATCH_DATE, "reason").agg(*counts)
+
+
 def strict_load(spark: SparkSession, folder: str) -> DataFrame:
     """Which batches of promotions and transactions an all-or-nothing load accepts."""
     data = open_data(spark, folder)
@@ -101,15 +112,15 @@ def strict_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deferred_campaign_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the campaign file together with the promotions, and tell where each named campaign came from.
+    """Where each campaign that the promotions name comes from, when the campaign file is loaded with them.
 
     Promotions of a campaign that is neither stored nor incoming are held back in quarantine.
     """
     data = open_data(spark, folder)
     lake = trial_lake(data, CAMPAIGNS)
-    lines = with_headers(data.lines().where(F.col("file_path") == CAMPAIGN_FILE.path))
+    text = text_of_table(data.lines().where(F.col("file_path") == CAMPAIGN_FILE.path))
     promotions = data.feed(PROMO_FEED)
-    incoming = {CAMPAIGNS: lookup_rows(lines, CAMPAIGN_FILE)}
+    incoming = {CAMPAIGNS: lookup_rows(text, CAMPAIGN_FILE)}
     load_batches(lake, {PROMO_FEED: promotions}, load_time=TRIAL_TIME, lookups=incoming)
     return parent_states(promotions, "campaignid", before=data.table(CAMPAIGNS), after=lake.table(CAMPAIGNS))
 

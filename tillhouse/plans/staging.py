@@ -16,7 +16,7 @@ from tillhouse.schema import BATCH_DATE, Feed
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.feed_files import REJECTED_LINES, parse_records
-from tillhouse.sources.inference import infer_columns, named_fields, typed_records
+from tillhouse.sources.inference import infer_columns, typed_records
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def stage_feed(lake: Lake, feed: Feed, days: Collection[date] | None = None) ->
         return {}
     readable = F.col("reason").isNull()
     folders = [lake.source.day_folder(feed, day) for day in days]
-    with lake.source.lines(folders) as lines, cached(parse_records(lines, feed)) as records:
+    with lake.source.read(folders) as text, cached(parse_records(text, feed)) as records:
         counts = records.groupBy(BATCH_DATE).agg(F.count_if(readable), F.count("reason")).collect()
         outputs = {
             lake.staging(feed): records.where(readable).select(*feed.staged.columns),
@@ -71,8 +71,8 @@ def stage_inferred(lake: Lake, days: Mapping[Feed, Collection[date] | None]) ->
     """
     due = {feed: _delivered(lake, feed, asked) for feed, asked in days.items()}
     folders = [lake.source.day_folder(feed, day) for feed in due for day in due[feed]]
-    with lake.source.lines(folders) as lines, cached(named_fields(lines)) as fields:
-        columns = materialize(infer_columns(fields))
+    with lake.source.read(folders) as text:
+        columns = materialize(infer_columns(text))
         schemas: dict[tuple[str, date], dict[str, str]] = defaultdict(dict)
         for column in columns.collect():
             schemas[column.feed, column.batch_date][column.column_name] = column.column_type
@@ -85,9 +85,8 @@ def stage_inferred(lake: Lake, days: Mapping[Feed, Collection[date] | None]) ->
 
         def write(group: tuple[Feed, tuple]) -> None:
             feed, types = group
-            chosen = fields.where((F.col("feed") == feed.name) & F.col(BATCH_DATE).isin(alike[group]))
             # Parquet needs a column even for a day none of whose files could be used.
-            rows = typed_records(chosen, dict(types) or {feed.key: "string"})
+            rows = typed_records(text, feed, alike[group], dict(types) or {feed.key: "string"})
             target = DayFolders(lake.spark, inferred_folder(lake, feed), rows.schema.toDDL())
             target.write(rows, alike[group], regroup=False)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.schema import BATCH_DATE, FEEDS
-from tillhouse.sources.deliveries import SourceFolder, data_files, day_files, is_data_file, is_record
+from tillhouse.sources.deliveries import SourceFolder, data_files, day_files, is_data_file
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.text import Text
 
 
 def batch_sequence(files: DataFrame) -> DataFrame:
@@ -26,21 +27,21 @@ def batch_sequence(files: DataFrame) -> DataFrame:
     )
 
 
-def day_states(files: DataFrame, lines: DataFrame) -> DataFrame:
+def day_states(files: DataFrame, text: Text) -> DataFrame:
     """Every feed on every day from the first delivery to the last, and what it held.
 
     The `day_state` is 'no_folder', 'no_data_file', 'empty' or 'present'. `row_count` counts record
     lines whether they can be read or not.
     """
     folders = day_files(files).select("feed", BATCH_DATE, is_data_file().alias("has_data"))
-    per_file = lines.where(is_record()).groupBy("file_path").agg(F.count("*").alias("row_count"))
+    sizes = text.records(data_files(text.files)).groupBy("feed", BATCH_DATE).agg(F.count("*").alias("row_count"))
     calendar = (
         folders.agg(F.sequence(F.min(BATCH_DATE), F.max(BATCH_DATE)).alias("days"))
         .select(F.explode("days").alias(BATCH_DATE))
         .withColumn("feed", F.explode(F.array(*[F.lit(feed.name) for feed in FEEDS])))
     )
     days = (
-        stack([calendar, folders, data_files(per_file).drop("file_path")])
+        stack([calendar, folders, sizes])
         .groupBy("feed", BATCH_DATE)
         .agg(F.bool_or("has_data").alias("has_data"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
     )
@@ -55,5 +56,5 @@ def day_states(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def delivery_calendar(source: SourceFolder) -> DataFrame:
     """`day_states` of the files in a source folder."""
-    with source.lines([feed.name for feed in FEEDS]) as lines:
-        return materialize(day_states(source.files(), lines))
+    with source.read([feed.name for feed in FEEDS]) as text:
+        return materialize(day_states(source.files(), text))

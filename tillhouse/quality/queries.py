@@ -25,9 +25,10 @@ from tillhouse.schema import (
     Feed,
 )
 from tillhouse.session import concurrently
-from tillhouse.sources.deliveries import with_headers
-from tillhouse.sources.feed_files import REJECTED_LINES, check_headers, find_malformed
+from tillhouse.sources.feed_files import check_headers, find_malformed
 from tillhouse.sources.lake import Export, Lake, open_data, trial_lake
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.text import file_headers, text_of_table
 from tillhouse.transforms.users import repeated_users
 
 
@@ -44,17 +45,16 @@ def list_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each data file's missing, unknown and repeated column names."""
-    return check_headers(open_data(spark, folder).lines())
+    return check_headers(file_headers(open_data(spark, folder).lines()))
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that cannot be read into its types, as written to a trial quarantine by feed and day."""
     data = open_data(spark, folder)
-    lake = trial_lake(data)
+    lake, malformed = trial_lake(data), materialize(find_malformed(text_of_table(data.lines())))
 
     def quarantine(feed: Feed) -> DataFrame:
-        lines = with_headers(data.lines().where(F.col("file_path").startswith(f"{feed.name}/")))
-        lake.rejected_lines(feed).write(find_malformed(lines).select(*REJECTED_LINES.columns))
+        lake.rejected_lines(feed).write(malformed.where(F.col("feed") == feed.name).drop("feed"))
         return lake.rejected_lines(feed).read()
 
     return stack(concurrently(spark, quarantine, FEEDS)).drop(BATCH_DATE)

@@ -1,29 +1,25 @@
-"""The source folder: `<feed>/<yyyy-MM-dd>/<name>.csv` files, and the hand-edited lookup files.
-
-Files are read as numbered lines that know their file's header. Spark's CSV reader is no use for these
-feeds: it matches columns by position, skips lines of only tabs and cannot tell where a bad line stood.
-"""
+"""The source folder: `<feed>/<yyyy-MM-dd>/<name>.csv` files, and the hand-edited lookup files."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, suppress
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse
-from tillhouse.operators.frames import cached, frame_of
-from tillhouse.operators.skew import lookup_join, skew_join
+from tillhouse.operators.frames import frame_of
 from tillhouse.schema import BATCH_DATE, FEEDS, Feed
-from tillhouse.sources.storage import Storage, escape_glob
+from tillhouse.sources.storage import ANY_FILE_AGE, Storage, escape_glob
+from tillhouse.sources.text import Text, text_of_blocks, with_blocks
 
 DATA_SUFFIX = ".csv"
 
 _DAY_FILE = rf"\A({'|'.join(feed.name for feed in FEEDS)})/([^/]+)/[^/]+\z"
-_LINES = "file_path string, line_no bigint, line_text string, header string, is_header boolean"
+_ALL_DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
 
 
 def day_files(files: DataFrame) -> DataFrame:
@@ -41,24 +37,7 @@ def is_data_file() -> Column:
 
 def data_files(files: DataFrame) -> DataFrame:
     """`day_files`, without the notes and unfinished uploads that share their folders."""
-    return day_files(files.where(is_data_file()))
-
-
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as `header`, from rows of (file_path, line_no, line_text)."""
-    first = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    return first.selectExpr("file_path", "first.line_no AS header_no", "first.line_text AS header")
-
-
-def with_headers(lines: DataFrame) -> DataFrame:
-    """A table of lines in the shape that `SourceFolder.lines` gives for files."""
-    headed = skew_join(lines, file_headers(lines), "file_path")
-    return headed.withColumn("is_header", F.col("line_no") == F.col("header_no")).drop("header_no")
-
-
-def is_record() -> Column:
-    """Whether a line should hold a record: it is not empty and not its file's first."""
-    return ~F.col("is_header") & (F.col("line_text") != "")
+    return day_files(files).where(is_data_file())
 
 
 class SourceFolder:
@@ -87,72 +66,28 @@ class SourceFolder:
                 yield day
 
     def files(self) -> DataFrame:
-        """The `file_path` of every file below the root, without reading any of them."""
+        """The `file_path` of every file below the root that is not empty, without reading any of them."""
         if not self._storage.exists(self.root):
             return frame_of(self.spark, "file_path string")
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        paths = listing.load(escape_glob(self.root)).select("_metadata.file_path")
-        return paths.select(self._relative(F.col("file_path")).alias("file_path"))
-
-    @contextmanager
-    def lines(self, paths: Sequence[str]) -> Iterator[DataFrame]:
-        """The lines of the data files at or below the relative `paths`; missing paths add nothing.
-
-        The columns are file_path, line_no, line_text, header and is_header. Use them inside the block.
-        """
-        found = [path for path in (f"{self.root}/{path}" for path in paths) if self._storage.exists(path)]
-        if not found:
-            yield frame_of(self.spark, _LINES)
-            return
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{DATA_SUFFIX}")
-        with self.numbered(self.placed(reader.text([escape_glob(path) for path in found]))) as lines:
-            yield lines
-
-    def watch(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the feed's text, whole files at a time. Pass each micro-batch to `numbered`."""
-        self._storage.make_folder(f"{self.root}/{feed.name}")
-        # By default Spark ignores files a week older than the newest, which a late delivery may well be.
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self.placed(reader.text(f"{escape_glob(self.root)}/{feed.name}", pathGlobFilter=f"*{DATA_SUFFIX}"))
-
-    @staticmethod
-    def placed(text: DataFrame) -> DataFrame:
-        """Scanned text with the file and the block of that file that each line came from."""
-        return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(
-            "uri", "block", "line_text"
-        )
-
-    @contextmanager
-    def numbered(self, placed: DataFrame) -> Iterator[DataFrame]:
-        """Number the lines of each file and give them its header, without shuffling any of them.
-
-        Large files are read in parallel blocks. A line's number is its position in its block plus the
-        sizes of the blocks before. Caching pins the positions, so both passes see the same ones.
-        """
-        with cached(placed.withColumn("position", F.monotonically_increasing_id())) as lines:
-            in_file = Window.partitionBy("uri").orderBy("block")
-            sizes = lines.groupBy("uri", "block").agg(
-                F.count("*").alias("size"),
-                F.min("position").alias("start"),
-                F.min_by("line_text", "position").alias("opening"),
-            )
-            blocks = sizes.select(
-                "uri",
-                "block",
-                self._relative(F.col("uri")).alias("file_path"),
-                (F.sum("size").over(in_file) - F.col("size") - F.col("start") + 1).alias("shift"),
-                F.first("opening").over(in_file).alias("header"),
-            )
-            with cached(blocks):
-                # Once computed, the blocks' true size decides whether they are broadcast.
-                blocks.count()
-                joined = lookup_join(lines, blocks, ["uri", "block"])
-                numbered = joined.selectExpr("file_path", "position + shift AS line_no", "line_text", "header")
-                yield numbered.withColumn("is_header", F.col("line_no") == 1)
-
-    def _relative(self, uri: Column) -> Column:
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(self.root))
+        return listing.select(self._relative("_metadata.file_path").alias("file_path"))
+
+    def read(self, paths: Sequence[str]) -> AbstractContextManager[Text]:
+        """The data files at or below the relative `paths`, for a `with` block. A missing path adds nothing."""
+        found = [escape_glob(f"{self.root}/{path}") for path in paths if self._storage.exists(f"{self.root}/{path}")]
+        return self.text(with_blocks(self.spark.read.options(**_ALL_DATA_FILES).text(found)))
+
+    def watch(self, feed: Feed, files_per_batch: int) -> DataFrame:
+        """A stream of the feed's data files, each whole in one micro-batch. Pass those to `text`."""
+        folder = f"{self.root}/{feed.name}"
+        self._storage.make_folder(folder)
+        reader = self.spark.readStream.options(**_ALL_DATA_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+        return with_blocks(reader.text(escape_glob(folder)))
+
+    def text(self, blocks: DataFrame) -> AbstractContextManager[Text]:
+        return text_of_blocks(blocks, self._relative("_uri"))
+
+    def _relative(self, uri: str) -> Column:
         below_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{self._storage.depth(self.root)}}}/(.*)"
         # In a URI a plus is a plus, but url_decode would read it as a space.
         return F.url_decode(F.replace(F.regexp_extract(uri, below_root, 1), F.lit("+"), F.lit("%2B")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import parse, tab_fields
 from tillhouse.functions.text import joined_names
 from tillhouse.schema import BATCH_DATE, FEEDS, Feed, Table
-from tillhouse.sources.deliveries import data_files, file_headers, is_record
+from tillhouse.sources.deliveries import data_files
+from tillhouse.sources.text import Text
 
 REJECTED_LINES = Table.plain(
     "rejected_lines",
@@ -23,95 +24,115 @@ REJECTED_LINES = Table.plain(
 )
 
 
-def header_names(header: Column) -> Column:
-    """A header's names, lower-cased but not trimmed."""
-    return tab_fields(F.lower(header))
+def header_names() -> Column:
+    """The names in the column `header`, lower-cased but not trimmed."""
+    return tab_fields(F.lower("header"))
 
 
 def has_repeats(names: Column) -> Column:
     return F.size(F.array_distinct(names)) < F.size(names)
 
 
+def place_of(name: str) -> Column:
+    """Where `name` stands in the array `names`, counting from 0; -1 if it is absent."""
+    return (F.array_position("names", name) - 1).cast("int")
+
+
 def _texts(names: Sequence[str]) -> Column:
     return F.array(*map(F.lit, names))
 
 
-def check_headers(lines: DataFrame) -> DataFrame:
-    """One row per data file: how its header differs from its feed's, and whether it can still be read."""
+def _translated(names: Column, pairs: Iterable[tuple[str, str]], default: Column | None = None) -> Column:
+    """Each name looked up in `pairs`; one that is not listed becomes `default`, or stays as it is."""
+    mapping = F.create_map(*[F.lit(part) for pair in pairs for part in pair])
+    return F.transform(
+        names, lambda name: F.coalesce(F.try_element_at(mapping, name), name if default is None else default)
+    )
+
+
+def _is_readable(names: Column, expected: Column) -> Column:
+    return (F.size(F.array_except(names, expected)) == 0) & ~has_repeats(names)
+
+
+def check_headers(headers: DataFrame) -> DataFrame:
+    """From each file's `header`: how it differs from its feed's, and whether the file can still be read."""
     names, expected = F.col("names"), F.col("expected")
     by_feed = F.create_map(*[part for feed in FEEDS for part in (F.lit(feed.name), _texts(feed.header))])
-    files = data_files(file_headers(lines)).withColumns(
-        {"names": header_names(F.col("header")), "expected": by_feed[F.col("feed")]}
-    )
-    unknown = F.array_except(names, expected)
     repeated = F.array_distinct(F.filter(names, lambda name, index: F.array_position(names, name) <= index))
+    files = data_files(headers).withColumns({"names": header_names(), "expected": by_feed[F.col("feed")]})
     return files.select(
         "file_path",
         "feed",
         joined_names(F.sort_array(F.array_except(expected, names))).alias("missing_names"),
-        joined_names(F.sort_array(unknown)).alias("unknown_names"),
+        joined_names(F.sort_array(F.array_except(names, expected))).alias("unknown_names"),
         joined_names(F.sort_array(repeated)).alias("repeated_names"),
         (names == expected).alias("as_expected"),
-        ((F.size(unknown) == 0) & ~has_repeats(names)).alias("readable"),
+        _is_readable(names, expected).alias("readable"),
     )
 
 
-def parse_records(lines: DataFrame, feed: Feed, *, by_position: bool = False) -> DataFrame:
+def parse_records(text: Text, feed: Feed, *, by_position: bool = False) -> DataFrame:
     """The feed's record lines with their typed values, and the `reason` why a line cannot be used.
 
     Columns are found by name, and those that a file lacks are null. The reasons are 'bad_header' for
     every line of a file with an unknown or repeated name, 'field_count', and 'bad_value' with the
     leftmost such `column_name`. With `by_position` headers are skipped unread and the usual order applies.
     """
-    names = _texts(feed.header) if by_position else header_names(F.col("header"))
-    if feed.aliases and not by_position:
-        aliases = F.create_map(*[F.lit(name) for pair in feed.aliases for name in pair])
-        names = F.transform(names, lambda name: F.coalesce(F.try_element_at(aliases, name), name))
-    records = data_files(lines.where(is_record())).where(F.col("feed") == feed.name)
-    split = records.withColumns({"names": names, "fields": tab_fields(F.col("line_text"))})
-
-    places = {f"{name}_at": F.expr(f"CAST(array_position(names, '{name}') AS INT)") for name in feed.header}
-    texts = {f"{name}_text": F.expr(f"get(fields, {name}_at - 1)") for name in feed.header}
-    values = {name: parse(F.col(f"{name}_text"), feed.staged.types[name]) for name in feed.header}
-    failures = ", ".join(f"IF({name}_text != '' AND {name} IS NULL, {name}_at, NULL)" for name in feed.header)
-    recognised = " + ".join(f"INT({name}_at > 0)" for name in feed.header)
-    reason = f"""CASE WHEN {recognised} < size(names) THEN 'bad_header'
-                      WHEN size(fields) != size(names) THEN 'field_count'
-                      WHEN bad_at IS NOT NULL THEN 'bad_value' END"""
-    parsed = split.withColumns(places).withColumns(texts).withColumns(values)
-    judged = parsed.withColumn("bad_at", F.expr(f"least({failures})")).withColumn("reason", F.expr(reason))
-    return judged.selectExpr(
-        *feed.staged.columns,
-        "file_path",
-        "line_no",
-        "reason",
-        "IF(reason = 'bad_value', get(names, bad_at - 1), NULL) AS column_name",
-        "IF(reason IS NULL, NULL, line_text) AS line_text",
+    expected = _texts(feed.header)
+    names = expected if by_position else _translated(header_names(), feed.aliases) if feed.aliases else header_names()
+    files = data_files(text.files).where(F.col("feed") == feed.name).withColumn("names", names)
+    places = {f"{name}_at": place_of(name) for name in feed.header}
+    files = files.withColumns({**places, "readable": _is_readable(F.col("names"), expected)})
+
+    fields = text.records(files).withColumn("fields", tab_fields(F.col("line_text")))
+    texts = fields.withColumns({f"{name}_text": F.get("fields", f"{name}_at") for name in feed.header})
+    values = texts.withColumns({name: parse(F.col(f"{name}_text"), feed.staged.types[name]) for name in feed.header})
+    failures = [F.expr(f"IF({name}_text != '' AND {name} IS NULL, {name}_at, NULL)") for name in feed.header]
+    reason = (
+        F.when(~F.col("readable"), "bad_header")
+        .when(F.size("fields") != F.size("names"), "field_count")
+        .when(F.col("bad_at").isNotNull(), "bad_value")
+    )
+    return (
+        values.withColumn("bad_at", F.least(*failures))
+        .withColumn("reason", reason)
+        .select(
+            *feed.staged.columns,
+            "file_path",
+            "line_no",
+            "reason",
+            F.when(F.col("reason") == "bad_value", F.get("names", "bad_at")).alias("column_name"),
+            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
+        )
     )
 
 
-def find_malformed(lines: DataFrame) -> DataFrame:
+def find_malformed(text: Text) -> DataFrame:
     """The record lines of all feeds that cannot be read into the types that their header's names declare.
 
     Unlike `parse_records` this looks into files with a spoiled header as well, to show what else would
     be wrong once it is repaired. A name that no feed declares takes any text.
     """
-    declared = {name: kind for feed in FEEDS for name, kind in feed.staged.types.items() if name in feed.header}
-
-    def is_bad(name: Column, text: Column) -> Column:
-        bad = F.lit(False)
-        for kind in sorted(set(declared.values()) - {"string"}):
-            bad |= name.isin([each for each in declared if declared[each] == kind]) & parse(text, kind).isNull()
-        return (text != "") & bad
-
-    names, fields = F.col("names"), F.col("fields")
-    split = data_files(lines.where(is_record())).withColumns(
-        {"names": header_names(F.col("header")), "fields": tab_fields(F.col("line_text"))}
+    declared = {name: feed.staged.types[name] for feed in FEEDS for name in feed.header}
+    kinds = _translated(header_names(), declared.items(), default=F.lit("string"))
+    files = data_files(text.files).withColumns({"names": header_names(), "kinds": kinds})
+
+    # A line with the wrong number of fields becomes a single cell without a place.
+    fields, place, cell = F.col("fields"), F.col("place"), F.col("cell")
+    cells = (
+        text.records(files)
+        .withColumn("fields", tab_fields(F.col("line_text")))
+        .select("*", F.posexplode_outer(F.when(F.size(fields) == F.size("names"), fields)).alias("place", "cell"))
+    )
+    unparsable = F.coalesce(
+        *[F.when(F.get("kinds", place) == kind, parse(cell, kind).isNull()) for kind in sorted(set(declared.values()))]
+    )
+    return (
+        cells.where(place.isNull() | ((cell != "") & unparsable))
+        .groupBy("feed", BATCH_DATE, "file_path", "line_no", "line_text")
+        .agg(
+            F.when(F.count(place) == 0, "field_count").otherwise("bad_value").alias("reason"),
+            F.min_by(F.get("names", place), place).alias("column_name"),
+        )
+        .select("feed", *REJECTED_LINES.columns)
     )
-    leftmost = F.get(names, (F.array_position(F.zip_with(names, fields, is_bad), True) - 1).cast("int"))
-    whole = F.size(fields) == F.size(names)
-    reason = F.when(whole, "bad_value").otherwise("field_count")
-    fault = F.struct(reason.alias("reason"), F.when(whole, leftmost).alias("column_name"))
-    # Filtering after a generator keeps the optimizer from copying the whole check into the filter.
-    judged = split.select("file_path", "line_no", F.inline(F.array(fault)), "line_text", BATCH_DATE, "feed")
-    return judged.where((F.col("reason") == "field_count") | F.col("column_name").isNotNull())

@@ -2,78 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse, tab_fields
-from tillhouse.schema import BATCH_DATE, TIMESTAMP
-from tillhouse.sources.deliveries import data_files, is_record
-from tillhouse.sources.feed_files import has_repeats, header_names
+from tillhouse.functions.parsing import has_shape, parse, tab_fields
+from tillhouse.operators.frames import stack
+from tillhouse.schema import BATCH_DATE, TIMESTAMP, Feed
+from tillhouse.sources.deliveries import data_files
+from tillhouse.sources.feed_files import has_repeats, header_names, place_of
+from tillhouse.sources.text import Text
 
 # One bit per type, narrowest first. A value sets the bits of all the types that can hold it.
 _BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
-_ANY_TYPE = sum(_BITS.values())
 
 
-def named_fields(lines: DataFrame) -> DataFrame:
-    """Per usable line: feed, batch_date, its header's `names` and its `fields`.
+def _usable_files(text: Text) -> DataFrame:
+    return data_files(text.files).withColumn("names", header_names()).where(~has_repeats(F.col("names")))
 
-    Header lines stay, with null fields, so that a file without records still declares its columns.
-    Files that repeat a name, empty lines and lines with the wrong number of fields are left out.
-    """
-    names, fields = F.col("names"), F.col("fields")
-    split = data_files(lines).select(
-        "feed",
-        BATCH_DATE,
-        "is_header",
-        header_names(F.col("header")).alias("names"),
-        F.when(is_record(), tab_fields(F.col("line_text"))).alias("fields"),
-    )
-    return split.where(~has_repeats(names) & (F.col("is_header") | (F.size(fields) == F.size(names))))
+
+def _whole_records(text: Text, files: DataFrame) -> DataFrame:
+    """The records that have as many `fields` as their header has names."""
+    records = text.records(files).where(F.regexp_count("line_text", F.lit("\t")) + 1 == F.size("names"))
+    return records.withColumn("fields", tab_fields(F.col("line_text")))
 
 
-def _fitting_types(text: Column) -> Column:
+def _fitting_types(cell: Column, integer: Column) -> Column:
     def bits(*types: str) -> int:
         return sum(_BITS[kind] for kind in types)
 
     return (
-        F.when(text.isNull() | (text == ""), _ANY_TYPE)
-        .when(parse(text, "int").isNotNull(), bits("int", "bigint", "double"))
-        .when(parse(text, "bigint").isNotNull(), bits("bigint", "double"))
-        .when(parse(text, "double").isNotNull(), bits("double"))
-        .when(parse(text, "date").isNotNull(), bits("date", "timestamp"))
-        .when(parse(text, TIMESTAMP).isNotNull(), bits("timestamp"))
-        .otherwise(0)
+        F.when(integer.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(integer.isNotNull(), bits("bigint", "double"))
+        .when(has_shape(cell, "double"), bits("double"))
+        .when(parse(cell, TIMESTAMP).isNotNull(), bits("timestamp"))
+        .when(parse(cell, "date").isNotNull(), bits("date", "timestamp"))
+        .when(cell != "", 0)
     )
 
 
-def infer_columns(fields: DataFrame) -> DataFrame:
-    """Per feed, day and column of `named_fields`: the narrowest type that holds all its values."""
-    cells = fields.select("feed", BATCH_DATE, "is_header", "fields", F.posexplode("names").alias("at", "column_name"))
-    text = F.get("fields", F.col("at"))
-    columns = cells.groupBy("feed", BATCH_DATE, "column_name").agg(
-        F.bit_and(_fitting_types(text)).alias("fits"),
-        F.count_if(text != "").alias("value_count"),
-        F.count_if(~F.col("is_header") & (F.col("at") == 0)).alias("rows_led"),
+def infer_columns(text: Text) -> DataFrame:
+    """Per feed, day and column: the narrowest type that holds all its values, and how many there are.
+
+    Files that repeat a name and lines with the wrong number of fields are left out. A file without
+    records still declares its columns.
+    """
+    files, day, cell = _usable_files(text), ["feed", BATCH_DATE], F.col("cell")
+    cells = (
+        _whole_records(text, files)
+        .select(*day, "names", F.posexplode("fields").alias("place", "cell"))
+        .withColumn("integer", parse(cell, "bigint"))
+        .withColumns({"column_name": F.get("names", "place"), "fits": _fitting_types(cell, F.col("integer"))})
+        .select(*day, "column_name", "place", "fits")
+    )
+    columns = (
+        stack([cells, files.select(*day, F.explode("names").alias("column_name"))])
+        .groupBy(*day, "column_name")
+        .agg(
+            F.count("fits").alias("value_count"),
+            F.bit_and("fits").alias("fits"),
+            F.count_if(F.col("place") == 0).alias("rows_led"),
+        )
     )
     fitting = [F.when(F.col("fits").bitwiseAND(bit) > 0, kind) for kind, bit in _BITS.items()]
-    narrowest = F.coalesce(F.when(F.col("value_count") == 0, "string"), *fitting, F.lit("string"))
-    # Every record leads with exactly one of its day's columns, so those counts add up to the day's size.
-    row_count = F.expr(f"sum(rows_led) OVER (PARTITION BY feed, {BATCH_DATE})")
     return columns.select(
-        "feed", BATCH_DATE, "column_name", narrowest.alias("column_type"), row_count.alias("row_count"), "value_count"
+        *day,
+        "column_name",
+        F.coalesce(*fitting, F.lit("string")).alias("column_type"),
+        # Every record leads with exactly one of its day's columns, so those counts add up to the day's size.
+        F.sum("rows_led").over(Window.partitionBy(*day)).alias("row_count"),
+        "value_count",
     )
 
 
-def typed_records(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The records of `named_fields` in the inferred `types`, with their batch_date."""
+def typed_records(text: Text, feed: Feed, days: Collection[date], types: Mapping[str, str]) -> DataFrame:
+    """The feed's records of `days` in the `types` that were inferred for them, with their batch_date."""
+    files = _usable_files(text).where((F.col("feed") == feed.name) & F.col(BATCH_DATE).isin(*days))
+    records = _whole_records(text, files.withColumn("places", F.array(*map(place_of, types))))
 
-    def column(name: str, kind: str) -> Column:
-        text = F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-        value = F.when(text != "", text).cast(TIMESTAMP if kind == "timestamp" else kind)
+    def column(index: int, name: str) -> Column:
+        cell = F.get("fields", F.col("places")[index])
+        value = F.when(cell != "", cell).cast(TIMESTAMP if types[name] == "timestamp" else types[name])
         # The folder's date owns the name batch_date.
         return value.alias(f"file_{name}" if name == BATCH_DATE else name)
 
-    return fields.where(~F.col("is_header")).select(*[column(*each) for each in types.items()], BATCH_DATE)
+    return records.select(*[column(index, name) for index, name in enumerate(types)], BATCH_DATE)

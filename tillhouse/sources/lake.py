@@ -62,8 +62,8 @@ class Lake:
         return self.source.files()
 
     def lines(self) -> DataFrame:
-        with self.source.lines([""]) as lines:
-            return materialize(lines.select(*SOURCE_LINES.columns))
+        with self.source.read([""]) as text:
+            return materialize(text.lines().select(*SOURCE_LINES.columns))
 
 
 class Export:

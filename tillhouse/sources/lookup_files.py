@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.frames import stack
 from tillhouse.schema import CAMPAIGNS, GENDER_CODES, MERCHANTS, PROFILE_LEVELS, TRANS_TYPES, Field, Table
+from tillhouse.sources.text import Text
 
 # Each layout is a pattern for a whole line, with one group per column.
 _TAB_SEPARATED = r"([^\t]*)\t([^\t]*)"
@@ -45,30 +46,30 @@ CAMPAIGN_FILE = LookupFile("configs/campaign.csv", CAMPAIGNS, _QUOTED_LINE, widt
 LOOKUP_FILES = (*CODE_FILES, CAMPAIGN_FILE)
 
 
-def _parse_lines(lines: DataFrame, file: LookupFile) -> DataFrame:
+def _parse_lines(text: Text, file: LookupFile) -> DataFrame:
     pattern = rf"(?s)\A{file.layout}\z"
     values: dict[str, Column] = {}
     usable = F.col("line_text").rlike(pattern)
     for group, field in enumerate(file.fields, start=1):
-        text = F.regexp_extract("line_text", pattern, group)
-        values[field.name] = value = parse(text, field.type)
-        usable &= value.isNotNull() if field.required else value.isNotNull() | (text == "")
+        cell = F.regexp_extract("line_text", pattern, group)
+        values[field.name] = value = parse(cell, field.type)
+        usable &= value.isNotNull() if field.required else value.isNotNull() | (cell == "")
         if field.max_length:
-            usable &= F.length(text) <= field.max_length
-    body = lines.where((F.col("file_path") == file.path) & ~F.col("is_header"))
+            usable &= F.length(cell) <= field.max_length
+    body = text.lines().where((F.col("file_path") == file.path) & ~F.col("is_header"))
     return body.withColumns({**values, "usable": usable})
 
 
-def lookup_rows(lines: DataFrame, file: LookupFile) -> DataFrame:
+def lookup_rows(text: Text, file: LookupFile) -> DataFrame:
     """The file's typed rows, one per key. Where usable lines repeat a key, the last one wins."""
     key, *others = file.columns
     last = F.max_by(F.struct(*others), "line_no").alias("last")
-    return _parse_lines(lines, file).where("usable").groupBy(key).agg(last).select(key, "last.*")
+    return _parse_lines(text, file).where("usable").groupBy(key).agg(last).select(key, "last.*")
 
 
-def lookup_issues(lines: DataFrame, file: LookupFile) -> DataFrame:
+def lookup_issues(text: Text, file: LookupFile) -> DataFrame:
     """What its editor should fix: each 'skipped_line', and the winning line of each 'repeated_code'."""
-    parsed = _parse_lines(lines, file)
+    parsed = _parse_lines(text, file)
     repeated = (
         parsed.where("usable")
         .groupBy("file_path", file.table.key)

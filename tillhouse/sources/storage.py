@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files a week older than the newest, which a late delivery may well be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def escape_glob(path: str) -> str:
     """`path` as a pattern that matches only itself."""
