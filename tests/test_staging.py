@@ -25,6 +25,11 @@ def test_lines_are_numbered_across_blocks_without_being_shuffled(spark, tmp_path
         assert read.rdd.getNumPartitions() > 10
         assert "BroadcastHashJoin" in plan_of(read)
         found = bag(read)
+        # As when the executors that held the lines are lost, and fewer are left to read them again.
+        for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cache.unpersist(True)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+            assert bag(text.lines().select(*read.columns)) == found
     path = "users/2024-03-01/a+b c.csv"
     expected = [(path, number, line, "header", number == 1) for number, line in enumerate(lines, start=1)]
     short = "users/2024-03-01/short.csv"

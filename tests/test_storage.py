@@ -11,7 +11,7 @@ from tillhouse.operators.frames import frame_of
 from tillhouse.plans.maintenance import compact
 from tillhouse.schema import MERCHANTS, TRANS_TYPES
 from tillhouse.sources.days import DayFolders
-from tillhouse.sources.scratch import scratch_folder, shared_folder
+from tillhouse.sources.scratch import materialized, scratch_folder, shared_folder
 from tillhouse.sources.warehouse import Warehouse
 
 DATED = "v string, batch_date date"
@@ -83,6 +83,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_table_is_gone_after_its_block_and_nothing_else_is(spark):
+    def tables() -> set[Path]:
+        return set(Path(scratch_folder(spark, "test")).parent.glob("*"))
+
+    with materialized(spark.range(1)):
+        before = tables()
+        with materialized(spark.range(3)) as rows:
+            assert rows.count() == 3 and len(tables()) == len(before) + 1
+        assert tables() == before
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

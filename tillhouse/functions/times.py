@@ -51,6 +51,16 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.when(in_calendar, timestamp(_EPOCH) + F.make_dt_interval(secs=seconds))
 
 
+def to_instant(time: Column, zone: str) -> Column:
+    """The instant at which clocks in `zone` show `time`."""
+    return F.timestamp_micros(epoch_micros(F.convert_timezone(F.lit(zone), F.lit("UTC"), time)))
+
+
+def to_clock_time(instant: Column, zone: str) -> Column:
+    """What clocks in `zone` show at `instant`."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), timestamp(_EPOCH) + microsecond() * F.unix_micros(instant))
+
+
 def day_of(time: Column | str) -> Column:
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import held_keys
-from tillhouse.operators.frames import stack
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import find_hot_keys, skew_join
 from tillhouse.schema import BATCH_DATE
 
 
@@ -23,33 +22,31 @@ def distinct_records(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def judge_keys(records: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """Settle the keys of distinct `records` whose `reason` is still null, and mark those as `valid`.
+def _settle(claims: DataFrame, key: str, held: DataFrame) -> DataFrame:
+    """Turn `variants`, the number of distinct records that a batch has for a key, into a `reason`."""
+    day = F.col(BATCH_DATE)
+    loaded_on = F.min(F.when(F.col("variants") == 1, day)).over(Window.partitionBy(key))
+    reason = F.when(F.col("held") | (loaded_on < day), "already_stored").when(F.col("variants") > 1, "key_clash")
+    marked = claims.join(held.withColumn("held", F.lit(True)), key, "left")
+    return marked.withColumn("reason", reason).drop("variants", "held")
+
+
+def judge_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The `distinct_records` of valid `rows`, each with the `reason` why its key bars it, or null to load it.
 
     A key that is stored, or was loaded from an earlier batch, is 'already_stored'. Records of one batch
-    that share a free key are all a 'key_clash' and leave it free. What keeps a null reason is to be loaded.
+    that share a free key are all a 'key_clash' and leave it free.
     """
-    day, valid = F.col(BATCH_DATE), F.col("reason").isNull()
-    claims = records.where(valid).groupBy(key, BATCH_DATE).agg(F.count("*").alias("variants"))
-    held = held_keys(stored, claims, key).withColumn("held", F.lit(True))
-    # Nearly all keys come once and are new. Only the few others have to be joined back.
-    contested = (
-        stack([claims, held])
-        .groupBy(key)
-        .agg(
-            F.sum("variants").alias("variants"),
-            (F.count("held") > 0).alias("held"),
-            F.min(F.when(F.col("variants") == 1, day)).alias("loaded_on"),
-        )
-        .where(F.col("held") | (F.col("variants") > 1))
-    )
-    reason = (
-        F.when(~valid | F.col("variants").isNull(), F.col("reason"))
-        .when(F.col("held") | (F.col("loaded_on") < day), "already_stored")
-        .when(~F.col("loaded_on").eqNullSafe(day), "key_clash")
-    )
-    judged = skew_join(records, contested, key, "left").withColumns({"valid": valid, "reason": reason})
-    return judged.select(*records.columns, "valid")
+    if find_hot_keys(rows, key):
+        # Count each key's records before they meet, and hand the verdicts back to the records.
+        records = distinct_records(rows)
+        claims = records.groupBy(key, BATCH_DATE).agg(F.count("*").alias("variants"))
+        verdicts = _settle(claims, key, held_keys(stored, claims, key))
+        return skew_join(records, verdicts, [key, BATCH_DATE], hot=find_hot_keys(rows, key, BATCH_DATE))
+    # With no busy key, one shuffle by key serves the deduplication, the windows and the join.
+    records = distinct_records(rows.repartition(key))
+    counted = records.withColumn("variants", F.count("*").over(Window.partitionBy(key, BATCH_DATE)))
+    return _settle(counted, key, held_keys(stored, rows, key))
 
 
 def key_deliveries(checked: DataFrame, key: str, stored: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.operators.admission import distinct_records, judge_keys
 from tillhouse.operators.codes import decode
 from tillhouse.operators.conform import conform, current_load_time
 from tillhouse.operators.constraints import TableReader, with_fault
-from tillhouse.operators.frames import cached, stack
+from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.lookups import seed
 from tillhouse.schema import BATCH_DATE, GENDER_CODES, TABLES, USERS, Feed, Table
@@ -23,6 +23,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Counts, Ledger
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Change
 from tillhouse.transforms.users import merge_changes, newest_profiles, repeated_users, upsert_profiles
 
@@ -60,11 +61,11 @@ def _count(rows: DataFrame) -> dict[date, Counts]:
     return {day: Counts(*counts) for day, *counts in rows.groupBy(BATCH_DATE).agg(*sums).collect()}
 
 
-def _judge_upserts(lake: Lake, feed: Feed, rows: DataFrame, read: TableReader, caches: ExitStack) -> _Verdict:
+def _judge_upserts(lake: Lake, feed: Feed, rows: DataFrame, read: TableReader, scratch: ExitStack) -> _Verdict:
     checked = check_user_updates(rows, read)
     valid = F.col("reason").isNull()
     changes = merge_changes(checked.where(valid), read(USERS)).where(F.col("merge_action").isin("insert", "update"))
-    written = caches.enter_context(cached(changes.select("userid", "profile.*", "updatedtime", BATCH_DATE)))
+    written = scratch.enter_context(materialized(changes.select("userid", "profile.*", "updatedtime", BATCH_DATE)))
     tallies = [
         checked.selectExpr(BATCH_DATE, "1 AS rows_read", "INT(reason IS NULL) AS rows_valid"),
         written.selectExpr(BATCH_DATE, "1 AS rows_written"),
@@ -76,15 +77,15 @@ def _judge_upserts(lake: Lake, feed: Feed, rows: DataFrame, read: TableReader, c
     return _Verdict(_count(stack(tallies)), decode(newest_profiles(written), "gender", read(GENDER_CODES)), findings)
 
 
-def _judge_appends(lake: Lake, feed: Feed, rows: DataFrame, read: TableReader, caches: ExitStack) -> _Verdict:
-    records = caches.enter_context(cached(with_fault(distinct_records(rows), feed.target, read)))
-    judged = caches.enter_context(cached(judge_keys(records, feed.key, read(feed.target))))
-    tallies = judged.selectExpr(
-        BATCH_DATE, "copies AS rows_read", "IF(valid, copies, 0) AS rows_valid", "INT(reason IS NULL) AS rows_written"
-    )
-    loaded = F.col("reason").isNull()
-    findings = {lake.refused_rows(feed): judged.where(~loaded).drop("valid")}
-    return _Verdict(_count(tallies), judged.where(loaded).select(*rows.columns), findings)
+def _judge_appends(lake: Lake, feed: Feed, rows: DataFrame, read: TableReader, scratch: ExitStack) -> _Verdict:
+    checked, passes = with_fault(rows, feed.target, read), F.col("reason").isNull()
+    valid = judge_keys(checked.where(passes).drop("reason"), feed.key, read(feed.target))
+    faulty = distinct_records(checked.where(~passes))
+    records = stack([valid.withColumn("rows_valid", F.col("copies")), faulty])
+    judged = scratch.enter_context(materialized(records))
+    tallies = judged.selectExpr(BATCH_DATE, "copies AS rows_read", "rows_valid", "INT(reason IS NULL) AS rows_written")
+    findings = {lake.refused_rows(feed): judged.where(~passes).drop("rows_valid")}
+    return _Verdict(_count(tallies), judged.where(passes).select(*rows.columns), findings)
 
 
 def _write(change: Change, table: Table, verdict: _Verdict, load_time: datetime) -> None:
@@ -116,7 +117,7 @@ def load_batches(
     """
     load_time, lookups = load_time or current_load_time(), lookups or {}
     feeds = sorted(batches, key=lambda feed: TABLES.index(feed.target))
-    with lake.warehouse.change() as change, ExitStack() as caches:
+    with lake.warehouse.change() as change, ExitStack() as scratch:
         ledger = Ledger(change)
 
         def after_load(table: Table) -> DataFrame:
@@ -129,7 +130,8 @@ def load_batches(
         def judge(feed: Feed) -> _Verdict:
             recorded = sorted(ledger.days(feed))
             rows = batches[feed].select(*feed.staged.columns).where(~F.col(BATCH_DATE).isin(recorded))
-            verdict = (_judge_upserts if feed.target == USERS else _judge_appends)(lake, feed, rows, after_load, caches)
+            judge_rows = _judge_upserts if feed.target == USERS else _judge_appends
+            verdict = judge_rows(lake, feed, rows, after_load, scratch)
             for day, lines in (rejected_lines or {}).get(feed, {}).items():
                 if day not in recorded:
                     counts = verdict.counts.get(day, Counts())

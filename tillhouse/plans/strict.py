@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.operators.admission import accepted_days, key_deliveries, settle_deliveries
 from tillhouse.operators.conform import conform, current_load_time, match_columns
 from tillhouse.operators.constraints import ConstraintError, violations, with_fault
-from tillhouse.operators.frames import cached, frame_of, stack
+from tillhouse.operators.frames import frame_of, stack
 from tillhouse.schema import BATCH_DATE, TABLES, USERS, Feed, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Counts, Ledger
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Change, Warehouse
 
 _SUMMARY = "feed string, batch_date date, rows_read bigint, rows_faulty bigint, accepted boolean, table_rows bigint"
@@ -30,7 +31,8 @@ def violations_report(lake: Lake, feed: Feed) -> DayFolders:
 
 def _load_feed(lake: Lake, change: Change, feed: Feed, rows: DataFrame, load_time: datetime) -> list[tuple]:
     stored = change.read(feed.target)
-    with cached(key_deliveries(with_fault(rows, feed.target, change.read), feed.key, stored)) as deliveries:
+    checked = with_fault(rows, feed.target, change.read)
+    with materialized(key_deliveries(checked, feed.key, stored)) as deliveries:
         accepted = accepted_days(deliveries)
         settled = settle_deliveries(deliveries, accepted)
         faulty = F.col("reason").isNotNull()

@@ -79,7 +79,8 @@ def parse_records(text: Text, feed: Feed, *, by_position: bool = False) -> DataF
     leftmost such `column_name`. With `by_position` headers are skipped unread and the usual order applies.
     """
     expected = _texts(feed.header)
-    names = expected if by_position else _translated(header_names(), feed.aliases) if feed.aliases else header_names()
+    declared = _translated(header_names(), feed.aliases) if feed.aliases else header_names()
+    names = expected if by_position else declared
     files = data_files(text.files).where(F.col("feed") == feed.name).withColumn("names", names)
     places = {f"{name}_at": place_of(name) for name in feed.header}
     files = files.withColumns({**places, "readable": _is_readable(F.col("names"), expected)})

@@ -9,8 +9,10 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.times import to_clock_time, to_instant
 from tillhouse.operators.conform import match_columns
 from tillhouse.operators.constraints import ConstraintError, held_keys
 from tillhouse.operators.frames import stack
@@ -28,11 +30,15 @@ class Database:
     """A JDBC URL with Spark's JDBC options, such as user, password or batchsize.
 
     `connections` bounds how many tasks talk to it at once. Its jar must be on the application's class path.
+
+    JDBC passes times as instants in the JVM's zone, so they are converted on the way to arrive unshifted.
+    A time that this zone skips for daylight saving cannot pass and fails the write; in UTC all do.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8):
         self.spark, self.url, self.connections = spark, url, connections
-        self._options = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **(options or {})}
+        self._options = {"fetchsize": "10000", "batchsize": "10000", **(options or {}), "preferTimestampNTZ": "false"}
+        self._zone = spark._jvm.java.time.ZoneId.systemDefault().getId()
         self._is_derby = url.startswith("jdbc:derby:")
 
     def create_table(self, table: Table, order: Sequence[str] | None = None) -> None:
@@ -82,11 +88,22 @@ class Database:
     def _insert(self, table: Table, rows: DataFrame) -> None:
         # Disjoint key ranges keep the connections out of each other's index pages.
         ranged = rows.repartitionByRange(self.connections, table.key).sortWithinPartitions(table.key)
-        ranged.write.jdbc(self.url, table.name, "append", self._options)
+        instants = {name: self._instant(F.col(name)) for name, kind in rows.dtypes if kind == TIMESTAMP}
+        ranged.withColumns(instants).write.jdbc(self.url, table.name, "append", self._options)
+
+    def _instant(self, time: Column) -> Column:
+        instant = to_instant(time, self._zone)
+        skipped = F.concat(time.cast("string"), F.lit(f" does not exist in {self._zone}; run the JVM in UTC"))
+        return F.when(to_clock_time(instant, self._zone).eqNullSafe(time), instant).otherwise(F.raise_error(skipped))
 
     def _read(self, table: Table, predicates: list[str]) -> DataFrame:
         rows = self.spark.read.jdbc(self.url, table.name, predicates=predicates, properties=self._options)
-        return rows.selectExpr(*[f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields])
+
+        def value(field: Field) -> Column:
+            stored = F.col(field.name)
+            return to_clock_time(stored, self._zone) if field.type == TIMESTAMP else stored.cast(field.type)
+
+        return rows.select(*[value(field).alias(field.name) for field in table.fields])
 
     def _cut_points(self, table: Table) -> list[str]:
         """Evenly spaced keys as SQL literals, found in one walk along the key's index."""

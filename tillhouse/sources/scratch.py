@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import runs_locally
+from tillhouse.sources.storage import Storage
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,8 +29,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder. This cuts its lineage and reveals its true size."""
-    path = scratch_folder(frame.sparkSession, "table")
+def _through(path: str, frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into the shared folder. This cuts its lineage and reveals its true size."""
+    return _through(scratch_folder(frame.sparkSession, "table"), frame)
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the folder that it made is removed again.
+
+    Unlike a cache this outlives its executors, and does not keep a small result in every shuffle partition.
+    """
+    own_folder = scratch_folder(frame.sparkSession, "table")
+    try:
+        yield _through(own_folder, frame)
+    finally:
+        Storage(frame.sparkSession, own_folder).remove(own_folder)

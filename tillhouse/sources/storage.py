@@ -26,6 +26,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """How many folders deep `path` lies, once made absolute."""
         return self._system.makeQualified(self._path(path)).depth()
@@ -44,6 +47,10 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def remove(self, folder: str) -> None:
+        """Only for a scratch folder that the caller has just made under a unique name."""
+        self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

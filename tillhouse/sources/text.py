@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import cached
 from tillhouse.operators.skew import lookup_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -83,4 +83,5 @@ def text_of_blocks(lines: DataFrame, file_path: Column) -> Iterator[Text]:
             F.first("opening").over(in_file).alias("header"),
             (F.sum("size").over(in_file) - F.col("size") - F.col("start") + 1).alias("_shift"),
         )
-        yield Text(materialize(files).withColumn("_header_no", F.lit(1)), body, ("_uri", "_block"))
+        with materialized(files) as known:
+            yield Text(known.withColumn("_header_no", F.lit(1)), body, ("_uri", "_block"))

@@ -38,6 +38,7 @@ class Snapshot:
         return self.spark.read.schema(table.ddl).parquet(*folders).select(*table.columns)
 
     def _resolve(self, folder: str) -> str:
+        """The warehouse's own folders are listed relative to its root, so that it can be moved."""
         return f"{self.root}/{folder[2:]}" if folder.startswith("./") else folder
 
 
@@ -51,7 +52,7 @@ class Change(Snapshot):
 
     def attach(self, table: Table, folders: Sequence[str]) -> None:
         """Take Parquet that lies elsewhere as the table's rows, without copying or ever changing it."""
-        self.tables[table.name] = list(folders)
+        self.tables[table.name] = [Storage(self.spark, folder).absolute(folder) for folder in folders]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, matched by column name, and return them as written."""
