@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.bloom import SCREEN_ABOVE_BYTES
 from tillhouse.operators.frames import frame_of
 from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.schema import CAMPAIGNS, FEEDS, MONEY, SOURCE_LINES, TABLES, TIMESTAMP, Table
@@ -24,8 +25,8 @@ EXPORTED = (
     *[feed.staged for feed in FEEDS],
     SOURCE_LINES,
 )
-# Nothing is broadcast for being small and a few rows make a key hot, so tiny inputs take a cluster's paths.
-AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "12"}
+# No table counts as small and a few rows make a key hot, so that tiny inputs take the paths of large ones.
+AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "12", SCREEN_ABOVE_BYTES: "0"}
 LOAD_TIME = datetime(2024, 4, 1)
 
 _ARROW_TYPES = {

@@ -7,8 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, plan_of
-from tillhouse.operators.bloom import KeyScreen
+from tests.support import at, bag, plan_of, settings
+from tillhouse.operators import bloom
+from tillhouse.operators.bloom import KeyScreen, rows_matching
 from tillhouse.operators.codes import decode, keep_listed, pad_listed
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import frame_of
@@ -21,6 +22,7 @@ from tillhouse.sources.lake import Lake
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
+ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 START = at("2024-03-09 22:00")
 TIMED = f"k bigint, t {TIMESTAMP}, v bigint"
 VERSIONS = [
@@ -55,11 +57,8 @@ def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
 def test_skew_join_spreads_identical_rows_of_a_hot_key(spark):
     left = spark.range(0, 6400, numPartitions=64).select(F.lit(1).cast("bigint").alias("k"))
     right = spark.range(5).selectExpr("id AS k", "id AS w")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, ALL_PARTITIONS):
         assert largest_partition(skew_join(left, right, "k")) < 6400 / 2
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_lookup_join_only_broadcasts_a_small_lookup(spark):
@@ -106,12 +105,9 @@ def test_as_of_matches_brute_force_even_when_rows_crowd_one_instant(spark, copie
 
 
 def test_cumulative_sums_carry_across_ranges(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        rows = spark.range(200).selectExpr("id % 2 AS g", "id AS v")
+    rows = spark.range(200).selectExpr("id % 2 AS g", "id AS v")
+    with settings(spark, ALL_PARTITIONS):
         result = bag(cumulative(rows, ["g"], [F.desc("v")], upto=F.col("v")))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert result == bag((v % 2, v, sum(range(v, 200, 2))) for v in range(200))
 
 
@@ -168,8 +164,17 @@ def test_key_screen_never_misses_and_rarely_errs_after_saving_and_extending(spar
     keys = spark.range(60_000).selectExpr("id", "concat('key-', id) AS transid")
     warehouse = Lake(spark, str(tmp_path)).warehouse
     with warehouse.change() as change:
-        KeyScreen.build(keys.where("id < 10000"), "transid", capacity=20_000).save(change, TRANSACTIONS)
-    screen = KeyScreen.load(warehouse.snapshot(), TRANSACTIONS).extended(keys.where("id DIV 10000 = 1"), "transid")
-    flagged = dict(screen.flag(keys, "transid", "maybe").where("maybe").groupBy(F.col("id") < 20_000).count().collect())
+        KeyScreen.build(keys.where("id < 10000"), ["transid"], capacity=20_000).save(change, TRANSACTIONS)
+    screen = KeyScreen.load(warehouse.snapshot(), TRANSACTIONS).extended(keys.where("id DIV 10000 = 1"))
+    flagged = dict(screen.flag(keys, "maybe").where("maybe").groupBy(F.col("id") < 20_000).count().collect())
     assert flagged[True] == 20_000
     assert flagged.get(False, 0) < 0.006 * 40_000
+
+
+@pytest.mark.parametrize("screened", [True, False])
+def test_history_is_screened_only_for_a_batch_of_bounded_size(spark, monkeypatch, screened):
+    monkeypatch.setattr(bloom, "_MOST_BROADCAST_KEYS", 100 if screened else 99)
+    history = spark.range(20_000).selectExpr("id", "-id AS value")
+    matching = rows_matching(history, spark.range(19_950, 20_050).selectExpr("INT(id) AS id"), ["id"])
+    assert ("BroadcastHashJoin" in plan_of(matching)) == screened
+    assert bag(matching) == bag((key, -key) for key in range(19_950, 20_000))

@@ -6,6 +6,7 @@ from tests.support import at, bag, day, plan_of, settings, write_files
 from tillhouse.plans.staging import Staged, inferred_folder, stage_feed, stage_inferred
 from tillhouse.quality.deliveries import batch_sequence, delivery_calendar
 from tillhouse.schema import PROMO_FEED, TRANS_FEED, USER_FEED
+from tillhouse.sources.feed_files import parse_records
 from tillhouse.sources.lake import Lake
 
 HEADER = "userid\tvoucherCode\tstatus\tcampaignID\tpromoTime"
@@ -79,6 +80,12 @@ def test_restaging_replaces_one_day_and_its_quarantine_and_skips_missing_days(la
     assert "2024-03-03" in caplog.text and "2024-03-04" in caplog.text
 
 
+def test_a_missing_day_reads_as_zero_typed_rows(lake):
+    with lake.source.read([lake.source.day_folder(TRANS_FEED, day(1))]) as text:
+        rows = parse_records(text, TRANS_FEED).select(*TRANS_FEED.staged.columns)
+        assert rows.isEmpty() and dict(rows.dtypes) == TRANS_FEED.staged.types
+
+
 def test_an_alias_lets_another_header_name_through(lake):
     deliver(lake, {"promotions/2024-03-01/a.csv": ["voucherCode\tTime", f"a\t{TIME}"]})
     assert stage_feed(lake, PROMO_FEED.with_aliases(time="promotime")) == {day(1): Staged(1, 0)}

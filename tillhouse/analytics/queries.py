@@ -124,6 +124,6 @@ def approx_stored_key_screen(spark: SparkSession, folder: str) -> DataFrame:
     data = open_data(spark, folder)
     warehouse, stored = trial_lake(data).warehouse, data.table(TRANSACTIONS)
     with warehouse.change() as change:
-        KeyScreen.build(stored, "transid", capacity=stored.count()).save(change, TRANSACTIONS)
+        KeyScreen.build(stored, ["transid"], capacity=stored.count()).save(change, TRANSACTIONS)
     incoming = data.feed(TRANS_FEED).dropna(subset="transid").groupBy("transid").agg(F.count("*").alias("row_count"))
-    return KeyScreen.load(warehouse.snapshot(), TRANSACTIONS).flag(incoming, "transid", "maybe_stored")
+    return KeyScreen.load(warehouse.snapshot(), TRANSACTIONS).flag(incoming, "maybe_stored")

@@ -6,7 +6,8 @@ daylight saving changes. These use intervals instead.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +66,12 @@ def day_of(time: Column | str) -> Column:
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of `days`. As one expression it is quick to build for years of them."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
+
+
 def hour_start(time: Column) -> Column:
     return day_of(time).cast(TIMESTAMP) + F.make_dt_interval(hours=F.hour(time))
 

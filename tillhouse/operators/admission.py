@@ -56,7 +56,7 @@ def key_deliveries(checked: DataFrame, key: str, stored: DataFrame) -> DataFrame
     the rows are identical. Whether an earlier delivery matters depends on that batch being accepted.
     """
     deliveries = checked.groupBy(key, BATCH_DATE).agg(F.count("*").alias("row_count"), F.min("reason").alias("reason"))
-    marked = deliveries.join(stored.select(key, F.lit(True).alias("held")), key, "left")
+    marked = deliveries.join(held_keys(stored, deliveries, key).withColumn("held", F.lit(True)), key, "left")
     before = Window.partitionBy(key).orderBy(BATCH_DATE).rowsBetween(Window.unboundedPreceding, -1)
     reason = F.coalesce(
         "reason", F.when(F.col("row_count") > 1, "repeated_key"), F.when(F.col("held"), "already_stored")

@@ -6,70 +6,94 @@ that is under two bytes per key, with about 0.3% false alarms. Blocks merge by b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.schema import Table
 from tillhouse.sources.warehouse import Change, Snapshot
 
+# Session setting: a history up to this many bytes is simply shuffled, because screening it would cost more.
+SCREEN_ABOVE_BYTES = "spark.tillhouse.screenAboveBytes"
+_DEFAULT_SCREEN_ABOVE_BYTES = 256 * 1024 * 1024
+# The screen of this many keys takes 180 MB, which is as much as is ever broadcast.
+_MOST_BROADCAST_KEYS = 100_000_000
+
 _KEYS_PER_BLOCK = 40
-_WORDS = [f"word{position}" for position in range(8)]
+# Six bits of a key's `_choice` select its bit in each word.
+_BITS = {f"word{at}": f"shiftleft(1L, INT(shiftright(_choice, {6 * at}) & 63))" for at in range(8)}
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+def _hashes(keys: Sequence[str], blocks: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("_block"), F.xxhash64(F.lit(1), *keys).alias("_choice")]
 
 
-def _bits(key: str) -> dict[str, Column]:
-    # Six bits of a second, independent hash choose the bit in each word.
-    choice = f"xxhash64('bits', {key})"
-    return {word: F.expr(f"shiftleft(1L, INT(shiftright({choice}, {6 * at}) & 63))") for at, word in enumerate(_WORDS)}
+def _words(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
+    # Few keys of one task share a block, so shuffling their hashes is cheaper than shuffling partial blocks.
+    hashes = rows.select(*_hashes(keys, blocks)).repartition("_block")
+    return hashes.groupBy("_block").agg(*[F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items()])
 
 
-def _merged(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("block").agg(*[F.bit_or(word).alias(word) for word in _WORDS])
+def _all_bits_set() -> Column:
+    return F.expr(" AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items()))
 
 
 def _stored_as(table: Table) -> Table:
-    return Table.plain(f"{table.name}_key_screen", block="bigint", **dict.fromkeys(_WORDS, "bigint"))
+    return Table.plain(f"{table.name}_key_screen", _block="bigint", **dict.fromkeys(_BITS, "bigint"))
 
 
 @dataclass(frozen=True)
 class KeyScreen:
-    """A summary of some keys that never misses one of them."""
+    """A summary of some keys that never misses one of them. The frames given to it have few rows per key."""
 
     words: DataFrame
+    keys: tuple[str, ...]
     blocks: int
 
     @classmethod
-    def build(cls, rows: DataFrame, key: str, capacity: int) -> KeyScreen:
-        """Summarise a column. Beyond `capacity` keys false alarms grow, but misses stay impossible."""
+    def build(cls, rows: DataFrame, keys: Sequence[str], capacity: int) -> KeyScreen:
+        """Summarise the key columns. Beyond `capacity` keys false alarms grow, but misses stay impossible."""
         blocks = capacity // _KEYS_PER_BLOCK + 1
-        return cls(_merged(rows.select(_block(key, blocks), key).withColumns(_bits(key))), blocks)
+        return cls(_words(rows, keys, blocks), tuple(keys), blocks)
 
     @classmethod
     def load(cls, snapshot: Snapshot, table: Table) -> KeyScreen:
         stored = _stored_as(table)
-        return cls(snapshot.read(stored), snapshot.notes[stored.name])
+        return cls(snapshot.read(stored), (table.key,), snapshot.notes[stored.name])
 
     def save(self, change: Change, table: Table) -> None:
-        """Keep the summary beside the table whose keys it describes."""
+        """Keep the summary beside the table whose primary keys it describes."""
         stored = _stored_as(table)
         change.replace(stored, self.words)
         change.notes[stored.name] = self.blocks
 
-    def extended(self, rows: DataFrame, key: str) -> KeyScreen:
+    def extended(self, rows: DataFrame) -> KeyScreen:
         """The summary with more keys in it, without going back to the earlier ones."""
-        added = rows.select(_block(key, self.blocks), key).withColumns(_bits(key)).drop(key)
-        return KeyScreen(_merged(stack([self.words, added])), self.blocks)
-
-    def flag(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """`rows`, which have distinct keys, with a column that is false only for keys that are surely new."""
-        found = F.col("word0").isNotNull()
-        for word, bit in _bits(key).items():
-            found &= F.col(word).bitwiseAND(bit) != 0
-        probed = rows.select("*", _block(key, self.blocks)).join(self.words, "block", "left")
-        return probed.select(*rows.columns, found.alias(name))
+        both = stack([self.words, _words(rows, self.keys, self.blocks)])
+        merged = both.groupBy("_block").agg(*[F.bit_or(word).alias(word) for word in _BITS])
+        return KeyScreen(merged, self.keys, self.blocks)
+
+    def flag(self, rows: DataFrame, name: str, *, broadcast: bool = False) -> DataFrame:
+        """`rows` with a column that is false only for keys that are surely not in the summary."""
+        words = F.broadcast(self.words) if broadcast else self.words
+        probed = rows.select("*", *_hashes(self.keys, self.blocks)).join(words, "_block", "left")
+        return probed.select(*rows.columns, F.coalesce(_all_bits_set(), F.lit(False)).alias(name))
+
+
+def rows_matching(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows of `history` whose keys occur in `incoming`. Both have few rows per key.
+
+    A plain semi join would shuffle all of history for every small batch. A large history is first
+    sifted, as it is scanned, through a broadcast screen of the incoming keys, and only the few rows that
+    pass are shuffled. A batch with too many keys for that falls back on the plain join.
+    """
+    incoming = incoming.select(*[F.col(key).cast(history.schema[key].dataType) for key in keys])
+    least = int(history.sparkSession.conf.get(SCREEN_ABOVE_BYTES, str(_DEFAULT_SCREEN_ABOVE_BYTES)))
+    if estimated_bytes(history) > least and (count := incoming.count()) <= _MOST_BROADCAST_KEYS:
+        screen = KeyScreen.build(incoming, keys, count)
+        history = screen.flag(history, "_suspect", broadcast=True).where("_suspect").drop("_suspect")
+    return history.join(incoming, list(keys), "left_semi")

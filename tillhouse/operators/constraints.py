@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import fits_money, is_finite
 from tillhouse.functions.text import stored_length
+from tillhouse.operators.bloom import rows_matching
 from tillhouse.operators.frames import stack
 from tillhouse.operators.newest import repeated_keys
 from tillhouse.operators.skew import lookup_join, skew_join
@@ -102,11 +103,8 @@ def orphans(rows: DataFrame, field: Field, read: TableReader) -> DataFrame:
 
 
 def held_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored keys that also occur in `incoming`, which has few rows per key.
-
-    The incoming side is the one to broadcast. While it is small, history is scanned but not shuffled.
-    """
-    return stored.select(key).join(incoming.select(key), key, "left_semi")
+    """The stored keys that also occur in `incoming`, which has few rows per key."""
+    return rows_matching(stored.select(key), incoming, [key])
 
 
 def with_fault(rows: DataFrame, table: Table, read: TableReader) -> DataFrame:
@@ -149,6 +147,6 @@ def violations(rows: DataFrame, table: Table, read: TableReader, stored: DataFra
             values = rows.select(F.col(field.name).try_cast(field.type).alias(field.name)).dropna()
             reports.append(report(repeated_keys(values, [field.name]), F.lit("repeated_key"), name, field.name))
             if stored is not None:
-                taken = held_keys(stored, values.distinct(), field.name)
+                taken = held_keys(stored.dropna(subset=field.name), values.distinct(), field.name)
                 reports.append(report(taken, F.lit("already_stored"), name, field.name))
     return stack(reports)

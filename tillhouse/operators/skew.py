@@ -33,7 +33,7 @@ class HotKeys:
 
     @property
     def matches(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{each}L' for each in self.hashes)})")
 
 
 def frequent_items(value: Column, most: int) -> Column:

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.functions.times import on_days
 from tillhouse.operators.conform import current_load_time
 from tillhouse.schema import BATCH_DATE, Feed
 from tillhouse.session import concurrently
@@ -40,11 +40,10 @@ class LandingZone:
         ledger = Ledger(self._progress.snapshot())
 
         def write(feed: Feed) -> dict[date, Counts]:
-            day = F.col(BATCH_DATE)
-            unrecorded = available[feed].where(~day.isin(sorted(ledger.days(feed))))
-            due = dict(sorted(unrecorded.groupBy(day).count().collect())[:batches_per_feed])
+            unrecorded = available[feed].where(~on_days(BATCH_DATE, ledger.days(feed)))
+            due = dict(sorted(unrecorded.groupBy(BATCH_DATE).count().collect())[:batches_per_feed])
             if due:
-                self.table(feed).write(unrecorded.where(day.isin(list(due))).select(*feed.staged.columns))
+                self.table(feed).write(unrecorded.where(on_days(BATCH_DATE, due)).select(*feed.staged.columns))
             return {batch: Counts(size, size, size) for batch, size in due.items()}
 
         landed = dict(zip(available, concurrently(self.spark, write, available), strict=True))

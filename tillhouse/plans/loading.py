@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import on_days
 from tillhouse.operators.admission import distinct_records, judge_keys
 from tillhouse.operators.codes import decode
 from tillhouse.operators.conform import conform, current_load_time
@@ -128,8 +129,8 @@ def load_batches(
             return stack([stored, arriving.join(stored, table.key, "left_anti")])
 
         def judge(feed: Feed) -> _Verdict:
-            recorded = sorted(ledger.days(feed))
-            rows = batches[feed].select(*feed.staged.columns).where(~F.col(BATCH_DATE).isin(recorded))
+            recorded = ledger.days(feed)
+            rows = batches[feed].select(*feed.staged.columns).where(~on_days(BATCH_DATE, recorded))
             judge_rows = _judge_upserts if feed.target == USERS else _judge_appends
             verdict = judge_rows(lake, feed, rows, after_load, scratch)
             for day, lines in (rejected_lines or {}).get(feed, {}).items():

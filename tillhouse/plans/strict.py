@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import on_days
 from tillhouse.operators.admission import accepted_days, key_deliveries, settle_deliveries
 from tillhouse.operators.conform import conform, current_load_time, match_columns
 from tillhouse.operators.constraints import ConstraintError, violations, with_fault
@@ -42,7 +43,7 @@ def _load_feed(lake: Lake, change: Change, feed: Feed, rows: DataFrame, load_tim
 
     table_rows = stored.count()
     if accepted:
-        whole = rows.where(F.col(BATCH_DATE).isin(accepted))
+        whole = rows.where(on_days(BATCH_DATE, accepted))
         change.append(feed.target, conform(whole, feed.target, load_time, ignore=[BATCH_DATE]))
     summary = []
     for day, rows_read, rows_faulty in batches:
@@ -64,7 +65,7 @@ def load_whole_batches(lake: Lake, batches: Mapping[Feed, DataFrame], load_time:
         ledger = Ledger(change)
 
         def load(feed: Feed) -> list[tuple]:
-            unrecorded = batches[feed].where(~F.col(BATCH_DATE).isin(sorted(ledger.days(feed))))
+            unrecorded = batches[feed].where(~on_days(BATCH_DATE, ledger.days(feed)))
             return _load_feed(lake, change, feed, unrecorded, load_time)
 
         summaries = dict(zip(batches, concurrently(lake.spark, load, batches), strict=True))

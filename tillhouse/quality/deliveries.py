@@ -55,6 +55,9 @@ def day_states(files: DataFrame, text: Text) -> DataFrame:
 
 
 def delivery_calendar(source: SourceFolder) -> DataFrame:
-    """`day_states` of the files in a source folder."""
+    """`day_states` of the files in a source folder.
+
+    A missing day stops nothing: reading it gives a text without files, which parses to zero typed rows.
+    """
     with source.read([feed.name for feed in FEEDS]) as text:
         return materialize(day_states(source.files(), text))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import has_shape, parse, tab_fields
+from tillhouse.functions.times import on_days
 from tillhouse.operators.frames import stack
 from tillhouse.schema import BATCH_DATE, TIMESTAMP, Feed
 from tillhouse.sources.deliveries import data_files
@@ -79,7 +80,7 @@ def infer_columns(text: Text) -> DataFrame:
 
 def typed_records(text: Text, feed: Feed, days: Collection[date], types: Mapping[str, str]) -> DataFrame:
     """The feed's records of `days` in the `types` that were inferred for them, with their batch_date."""
-    files = _usable_files(text).where((F.col("feed") == feed.name) & F.col(BATCH_DATE).isin(*days))
+    files = _usable_files(text).where((F.col("feed") == feed.name) & on_days(BATCH_DATE, days))
     records = _whole_records(text, files.withColumn("places", F.array(*map(place_of, types))))
 
     def column(index: int, name: str) -> Column:

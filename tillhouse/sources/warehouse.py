@@ -8,7 +8,7 @@ leaves every table as it was. One job writes to a warehouse at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -63,6 +63,11 @@ class Change(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.tables[table.name] = [self._write(table, rows)]
 
+    def merge_latest(self, table: Table, count: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table's `count` newest folders by one with their merged rows. Older ones stay as they are."""
+        newest = self.spark.read.schema(table.ddl).parquet(*self.folders(table)[-count:])
+        self.tables[table.name][-count:] = [self._write(table, merge(newest))]
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"./{table.name}/{uuid4().hex}"
         typed = [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields]
@@ -76,11 +81,21 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._storage = Storage(spark, root)
+        self._known_version = 0
 
     def version(self) -> int:
-        """The number of the latest commit; 0 before the first."""
-        stems = (name.removesuffix(".json") for name in self._storage.names(f"{self.root}/_commits"))
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        """The number of the latest commit; 0 before the first.
+
+        A stream piles up commits, so they are listed only once. After that it is enough to look for the next.
+        """
+        version = self._known_version
+        if not version:
+            stems = (name.removesuffix(".json") for name in self._storage.names(f"{self.root}/_commits"))
+            version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        while self._storage.exists(self._commit_path(version + 1)):
+            version += 1
+        self._known_version = version
+        return version
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest state, or an earlier one."""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_total, fits_money, to_money
 from tillhouse.functions.times import day_of, hour_start
+from tillhouse.operators.bloom import rows_matching
 from tillhouse.operators.constraints import TableReader, held_keys, with_fault
 from tillhouse.schema import BATCH_DATE, TIMESTAMP, TOTAL, TRANS_FEED, TRANSACTIONS, Table
 from tillhouse.sources.warehouse import Change
-from tillhouse.streaming.job import EVENT_DATE, Partials, StreamJob, first_seen
+from tillhouse.streaming.job import EVENT_DATE, Partials, StreamJob, accumulate, first_seen
 
 _STAGED = TRANS_FEED.staged
 
@@ -33,7 +34,7 @@ class NewTransactions(StreamJob):
     `read` gives the warehouse's transactions and types. Invalid rows go to the table `quarantine`.
     """
 
-    ACCEPTED = Partials(Table("accepted", _STAGED.fields), _first_deliveries)
+    ACCEPTED = Partials(Table.plain("accepted", **_STAGED.types), _first_deliveries)
     QUARANTINE = Table.plain("quarantine", **_STAGED.types, reason="string")
 
     def __init__(self, spark: SparkSession, path: str, read: TableReader):
@@ -42,12 +43,12 @@ class NewTransactions(StreamJob):
 
     def absorb(self, change: Change, rows: DataFrame) -> None:
         checked, valid = with_fault(rows, TRANSACTIONS, self.read), F.col("reason").isNull()
-        change.append(self.QUARANTINE, checked.where(~valid))
+        accumulate(change, self.QUARANTINE, checked.where(~valid), lambda parts: parts.hint("rebalance"))
 
         offers = _first_deliveries(checked.where(valid))
         new = offers.join(held_keys(self.read(TRANSACTIONS), offers, "transid"), "transid", "left_anti")
         # A repeat is only written if it takes precedence over the delivery that is there.
-        earlier = change.read(self.ACCEPTED.table).join(offers, "transid", "left_semi")
+        earlier = rows_matching(change.read(self.ACCEPTED.table), offers, ["transid"])
         rivals = earlier.groupBy("transid").agg(F.min(_precedence()).alias("rival"))
         ahead = F.col("rival").isNull() | (_precedence() < F.col("rival"))
         self.ACCEPTED.upsert(change, new.join(rivals, "transid", "left").where(ahead))

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_used
-from tillhouse.functions.times import day_of, hours
+from tillhouse.functions.times import day_of, hours, on_days
+from tillhouse.operators.bloom import rows_matching
 from tillhouse.operators.codes import keep_listed
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join, skew_join
 from tillhouse.operators.timeline import as_of, hot_in_any, upcoming
 from tillhouse.schema import TIMESTAMP, Table
 from tillhouse.sources.warehouse import Change
-from tillhouse.streaming.job import EVENT_DATE, Partials, StreamJob, event_days, first_seen
+from tillhouse.streaming.job import EVENT_DATE, Partials, StreamJob, event_days, first_seen, remember
 
 _CODE = ["campaignid", "vouchercode"]
 _VOUCHER = {"vouchercode": "string", "userid": "bigint", "promotime": TIMESTAMP}
@@ -44,10 +45,10 @@ class Redemptions(StreamJob):
         used = rows.where(is_used(F.col("status"))).select(*_CODE, "promotime").dropna()
         offers = _earliest_uses(keep_listed(used, self.campaigns, "campaignid"))
         history = change.read(self.USES.table)
-        known = _earliest_uses(history.join(offers, _CODE, "left_semi")).withColumnRenamed("promotime", "known")
+        known = _earliest_uses(rows_matching(history, offers, _CODE)).withColumnRenamed("promotime", "known")
         earlier = F.col("known").isNull() | (F.col("promotime") < F.col("known"))
         gained = self.USES.upsert(change, offers.join(known, _CODE, "left").where(earlier))
-        lost = _earliest_uses(history.join(gained, _CODE, "left_semi"))
+        lost = _earliest_uses(rows_matching(history, gained, _CODE))
 
         moves = stack([gained.withColumn("step", F.lit(1)), lost.withColumn("step", F.lit(-1))])
         steps = lookup_join(moves, self.campaigns.select("campaignid", "expiredate"), "campaignid").select(
@@ -111,7 +112,7 @@ class FirstPayments(StreamJob):
         is_first = not change.folders(self.VOUCHERS)
         old_vouchers, old_payments = change.read(self.VOUCHERS), change.read(self.PAYMENTS)
         paid = rows.select("userid", "transactiontime", "transid", day_of("transactiontime").alias(EVENT_DATE))
-        payments = change.append(self.PAYMENTS, paid.dropna().sortWithinPartitions(EVENT_DATE))
+        payments = remember(change, self.PAYMENTS, paid.dropna())
         claimed = rows.select(*_VOUCHER, day_of("promotime").alias(EVENT_DATE))
         vouchers = first_seen(change, self.VOUCHERS, claimed.dropna())
 
@@ -130,5 +131,5 @@ class FirstPayments(StreamJob):
     def _near(history: DataFrame, new: DataFrame, days_on: int) -> DataFrame:
         """The rows of `history` that have a user of `new`, on one of its days or the neighbouring one."""
         days = {day + timedelta(shift) for day in event_days(new) for shift in (0, days_on)}
-        nearby = history.where(F.col(EVENT_DATE).isin(sorted(days)))
+        nearby = history.where(on_days(EVENT_DATE, days))
         return skew_join(nearby, new.select("userid").distinct(), "userid", "left_semi")
