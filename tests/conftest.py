@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import AS_ON_A_CLUSTER, settings, write_export
+from tillhouse.operators import bloom
 from tillhouse.session import start_session
 from tillhouse.sources.lake import Lake
 
@@ -29,7 +30,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
+def as_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_LEAST_HISTORY_BYTES_PER_KEY", 0)
     with settings(spark, AS_ON_A_CLUSTER):
         yield
 

@@ -147,7 +147,7 @@ def test_landing_resumes_after_a_stop_and_picks_up_a_late_batch(spark, tmp_path,
 
 
 def test_setup_creates_typed_tables_and_keeps_stored_rows(spark, lake):
-    assert set_up(lake.warehouse, {MERCHANTS: table_of(spark, MERCHANTS, [(1, "first")])}) == {"merchants": 1}
+    assert set_up(lake.warehouse, {MERCHANTS: spark.sql("VALUES (1, 'first')")}) == {"merchants": 1}
     for table in TABLES:
         assert dict(spark.read.parquet(*lake.folders(table)).dtypes) == table.types
     seeds = {MERCHANTS: table_of(spark, MERCHANTS, [(1, "renamed"), (2, "second")])}

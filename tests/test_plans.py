@@ -6,6 +6,9 @@ import pytest
 
 from tests.support import plan_of, settings
 from tillhouse.catalog import all_queries
+from tillhouse.operators.admission import judge_keys
+from tillhouse.schema import TRANS_FEED, TRANSACTIONS
+from tillhouse.sources.lake import Export
 
 QUERIES = all_queries()
 
@@ -42,6 +45,12 @@ def test_shuffles_are_few_and_no_row_goes_through_python(plan, name, most):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", text)
 
 
+def test_judging_keys_shuffles_whole_rows_only_once_unless_a_key_is_hot(spark, sample):
+    data = Export(spark, sample)
+    judged = judge_keys(data.feed(TRANS_FEED).dropna(subset="transid"), "transid", data.table(TRANSACTIONS))
+    assert shuffles(plan_of(judged)) == 1
+
+
 @pytest.mark.parametrize("name", ["preview_batches", "top_users_per_merchant"])
 def test_top_rows_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))

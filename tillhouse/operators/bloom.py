@@ -22,6 +22,8 @@ SCREEN_ABOVE_BYTES = "spark.tillhouse.screenAboveBytes"
 _DEFAULT_SCREEN_ABOVE_BYTES = 256 * 1024 * 1024
 # The screen of this many keys takes 180 MB, which is as much as is ever broadcast.
 _MOST_BROADCAST_KEYS = 100_000_000
+# A screen takes two more passes over the batch, which only pays if history is several times larger.
+_LEAST_HISTORY_BYTES_PER_KEY = 100
 
 _KEYS_PER_BLOCK = 40
 # Six bits of a key's `_choice` select its bit in each word.
@@ -93,7 +95,9 @@ def rows_matching(history: DataFrame, incoming: DataFrame, keys: Sequence[str])
     """
     incoming = incoming.select(*[F.col(key).cast(history.schema[key].dataType) for key in keys])
     least = int(history.sparkSession.conf.get(SCREEN_ABOVE_BYTES, str(_DEFAULT_SCREEN_ABOVE_BYTES)))
-    if estimated_bytes(history) > least and (count := incoming.count()) <= _MOST_BROADCAST_KEYS:
-        screen = KeyScreen.build(incoming, keys, count)
-        history = screen.flag(history, "_suspect", broadcast=True).where("_suspect").drop("_suspect")
+    if (size := estimated_bytes(history)) > least:
+        count = incoming.count()
+        if count <= _MOST_BROADCAST_KEYS and size >= count * _LEAST_HISTORY_BYTES_PER_KEY:
+            screen = KeyScreen.build(incoming, keys, count)
+            history = screen.flag(history, "_suspect", broadcast=True).where("_suspect").drop("_suspect")
     return history.join(incoming, list(keys), "left_semi")

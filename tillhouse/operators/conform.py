@@ -27,6 +27,13 @@ def match_columns(rows: DataFrame, table: Table, ignore: Collection[str] = ()) -
     return rows.toDF(*names)
 
 
+def name_by_position(rows: DataFrame, table: Table) -> DataFrame:
+    """Take the columns as the table's leading ones, whatever they are called, as INSERT ... VALUES does."""
+    if len(rows.columns) > len(table.columns):
+        raise ValueError(f"{table.name} has only {len(table.columns)} columns")
+    return rows.toDF(*table.columns[: len(rows.columns)])
+
+
 def conform(
     rows: DataFrame, table: Table, load_time: datetime | None = None, ignore: Collection[str] = ()
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import campaign_start
-from tillhouse.operators.conform import conform, current_load_time
+from tillhouse.operators.conform import conform, current_load_time, name_by_position
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.operators.frames import stack
 from tillhouse.schema import CAMPAIGNS, TABLES, Table
@@ -57,9 +57,13 @@ def seed(change: Change, seeds: Mapping[Table, DataFrame], load_time: datetime)
 def set_up(
     warehouse: Warehouse, seeds: Mapping[Table, DataFrame] | None = None, load_time: datetime | None = None
 ) -> dict[str, int]:
-    """Seed the lookups and create every table that is missing. Running it again changes nothing."""
+    """Seed the lookups and create every table that is missing. Running it again changes nothing.
+
+    Seed columns count by position, and those left out at the end get their defaults.
+    """
+    named = {table: name_by_position(rows, table) for table, rows in (seeds or {}).items()}
     with warehouse.change() as change:
-        inserted = seed(change, seeds or {}, load_time or current_load_time())
+        inserted = seed(change, named, load_time or current_load_time())
         concurrently(warehouse.spark, change.create, TABLES)
     return inserted
 

@@ -70,25 +70,25 @@ def stage_inferred(lake: Lake, days: Mapping[Feed, Collection[date] | None]) ->
     `inferred/` and are read one by one. Returns each staged column with its type and counts.
     """
     due = {feed: _delivered(lake, feed, asked) for feed, asked in days.items()}
-    folders = [lake.source.day_folder(feed, day) for feed in due for day in due[feed]]
-    with lake.source.read(folders) as text:
+    with lake.source.read([lake.source.day_folder(feed, day) for feed in due for day in due[feed]]) as text:
         columns = materialize(infer_columns(text))
-        schemas: dict[tuple[str, date], dict[str, str]] = defaultdict(dict)
-        for column in columns.collect():
-            schemas[column.feed, column.batch_date][column.column_name] = column.column_type
-
-        # Days that came out with the same schema share one write.
-        alike = defaultdict(list)
-        for feed in due:
-            for day in due[feed]:
-                alike[feed, tuple(sorted(schemas[feed.name, day].items()))].append(day)
-
-        def write(group: tuple[Feed, tuple]) -> None:
-            feed, types = group
+    schemas: dict[tuple[str, date], dict[str, str]] = defaultdict(dict)
+    for column in columns.collect():
+        schemas[column.feed, column.batch_date][column.column_name] = column.column_type
+
+    # Days that came out with the same schema share one write, which reads only their files again.
+    alike = defaultdict(list)
+    for feed in due:
+        for day in due[feed]:
+            alike[feed, tuple(sorted(schemas[feed.name, day].items()))].append(day)
+
+    def write(group: tuple[Feed, tuple]) -> None:
+        feed, types = group
+        with lake.source.read([lake.source.day_folder(feed, day) for day in alike[group]]) as text:
             # Parquet needs a column even for a day none of whose files could be used.
-            rows = typed_records(text, feed, alike[group], dict(types) or {feed.key: "string"})
+            rows = typed_records(text, dict(types) or {feed.key: "string"})
             target = DayFolders(lake.spark, inferred_folder(lake, feed), rows.schema.toDDL())
             target.write(rows, alike[group], regroup=False)
 
-        concurrently(lake.spark, write, alike)
+    concurrently(lake.spark, write, alike)
     return columns

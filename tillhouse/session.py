@@ -24,7 +24,7 @@ _CONCURRENT_JOBS = 8
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the command line. The library itself works with any session, in any time zone."""
+    """A session for the command line. The library itself takes any classic session, in any time zone."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

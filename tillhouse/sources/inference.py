@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import has_shape, parse, tab_fields
-from tillhouse.functions.times import on_days
 from tillhouse.operators.frames import stack
-from tillhouse.schema import BATCH_DATE, TIMESTAMP, Feed
+from tillhouse.schema import BATCH_DATE, TIMESTAMP
 from tillhouse.sources.deliveries import data_files
 from tillhouse.sources.feed_files import has_repeats, header_names, place_of
 from tillhouse.sources.text import Text
@@ -26,8 +24,9 @@ def _usable_files(text: Text) -> DataFrame:
 
 def _whole_records(text: Text, files: DataFrame) -> DataFrame:
     """The records that have as many `fields` as their header has names."""
-    records = text.records(files).where(F.regexp_count("line_text", F.lit("\t")) + 1 == F.size("names"))
-    return records.withColumn("fields", tab_fields(F.col("line_text")))
+    line = F.col("line_text")
+    tabs = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
+    return text.records(files).where(tabs + 1 == F.size("names")).withColumn("fields", tab_fields(line))
 
 
 def _fitting_types(cell: Column, integer: Column) -> Column:
@@ -78,10 +77,9 @@ def infer_columns(text: Text) -> DataFrame:
     )
 
 
-def typed_records(text: Text, feed: Feed, days: Collection[date], types: Mapping[str, str]) -> DataFrame:
-    """The feed's records of `days` in the `types` that were inferred for them, with their batch_date."""
-    files = _usable_files(text).where((F.col("feed") == feed.name) & on_days(BATCH_DATE, days))
-    records = _whole_records(text, files.withColumn("places", F.array(*map(place_of, types))))
+def typed_records(text: Text, types: Mapping[str, str]) -> DataFrame:
+    """The records in the `types` that were inferred for their columns, with their batch_date."""
+    records = _whole_records(text, _usable_files(text).withColumn("places", F.array(*map(place_of, types))))
 
     def column(index: int, name: str) -> Column:
         cell = F.get("fields", F.col("places")[index])
