@@ -108,7 +108,7 @@ def test_cumulative_sums_carry_across_ranges(spark):
     rows = spark.range(200).selectExpr("id % 2 AS g", "id AS v")
     with settings(spark, ALL_PARTITIONS):
         result = bag(cumulative(rows, ["g"], [F.desc("v")], upto=F.col("v")))
-    assert result == bag((v % 2, v, sum(range(v, 200, 2))) for v in range(200))
+    assert result == bag((v % 2, v, sum(range(v, 200, 2)), sum(range(v % 2, 200, 2))) for v in range(200))
 
 
 def test_bands_follow_the_count_of_strictly_lower_values(spark):

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import held_keys
+from tillhouse.operators.constraints import mark_held
 from tillhouse.operators.skew import find_hot_keys, skew_join
 from tillhouse.schema import BATCH_DATE
 
@@ -22,13 +22,12 @@ def distinct_records(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _settle(claims: DataFrame, key: str, held: DataFrame) -> DataFrame:
-    """Turn `variants`, the number of distinct records that a batch has for a key, into a `reason`."""
+def _settle(claims: DataFrame, key: str) -> DataFrame:
+    """Turn `held` and `variants`, the number of distinct records that a batch has for a key, into a `reason`."""
     day = F.col(BATCH_DATE)
     loaded_on = F.min(F.when(F.col("variants") == 1, day)).over(Window.partitionBy(key))
     reason = F.when(F.col("held") | (loaded_on < day), "already_stored").when(F.col("variants") > 1, "key_clash")
-    marked = claims.join(held.withColumn("held", F.lit(True)), key, "left")
-    return marked.withColumn("reason", reason).drop("variants", "held")
+    return claims.withColumn("reason", reason).drop("variants", "held")
 
 
 def judge_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
@@ -41,12 +40,12 @@ def judge_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
         # Count each key's records before they meet, and hand the verdicts back to the records.
         records = distinct_records(rows)
         claims = records.groupBy(key, BATCH_DATE).agg(F.count("*").alias("variants"))
-        verdicts = _settle(claims, key, held_keys(stored, claims, key))
+        verdicts = _settle(mark_held(claims, key, stored), key)
         return skew_join(records, verdicts, [key, BATCH_DATE], hot=find_hot_keys(rows, key, BATCH_DATE))
     # With no busy key, one shuffle by key serves the deduplication, the windows and the join.
     records = distinct_records(rows.repartition(key))
     counted = records.withColumn("variants", F.count("*").over(Window.partitionBy(key, BATCH_DATE)))
-    return _settle(counted, key, held_keys(stored, rows, key))
+    return _settle(mark_held(counted, key, stored, source=rows), key)
 
 
 def key_deliveries(checked: DataFrame, key: str, stored: DataFrame) -> DataFrame:
@@ -56,12 +55,11 @@ def key_deliveries(checked: DataFrame, key: str, stored: DataFrame) -> DataFrame
     the rows are identical. Whether an earlier delivery matters depends on that batch being accepted.
     """
     deliveries = checked.groupBy(key, BATCH_DATE).agg(F.count("*").alias("row_count"), F.min("reason").alias("reason"))
-    marked = deliveries.join(held_keys(stored, deliveries, key).withColumn("held", F.lit(True)), key, "left")
     before = Window.partitionBy(key).orderBy(BATCH_DATE).rowsBetween(Window.unboundedPreceding, -1)
     reason = F.coalesce(
         "reason", F.when(F.col("row_count") > 1, "repeated_key"), F.when(F.col("held"), "already_stored")
     )
-    return marked.select(
+    return mark_held(deliveries, key, stored).select(
         key, BATCH_DATE, "row_count", reason.alias("reason"), F.collect_list(BATCH_DATE).over(before).alias("earlier")
     )
 

@@ -86,18 +86,25 @@ class KeyScreen:
         return probed.select(*rows.columns, F.coalesce(_all_bits_set(), F.lit(False)).alias(name))
 
 
-def rows_matching(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exactly the rows of `history` whose keys occur in `incoming`. Both have few rows per key.
+def sifted(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`history`, perhaps without rows whose keys are surely not in `incoming`, for an exact join to follow.
 
-    A plain semi join would shuffle all of history for every small batch. A large history is first
-    sifted, as it is scanned, through a broadcast screen of the incoming keys, and only the few rows that
-    pass are shuffled. A batch with too many keys for that falls back on the plain join.
+    That join would shuffle all of history for every small batch. So a large history is sifted, as it is
+    scanned, through a broadcast screen of the incoming keys. Beyond a bound on their number it is left whole.
     """
-    incoming = incoming.select(*[F.col(key).cast(history.schema[key].dataType) for key in keys])
     least = int(history.sparkSession.conf.get(SCREEN_ABOVE_BYTES, str(_DEFAULT_SCREEN_ABOVE_BYTES)))
-    if (size := estimated_bytes(history)) > least:
-        count = incoming.count()
-        if count <= _MOST_BROADCAST_KEYS and size >= count * _LEAST_HISTORY_BYTES_PER_KEY:
-            screen = KeyScreen.build(incoming, keys, count)
-            history = screen.flag(history, "_suspect", broadcast=True).where("_suspect").drop("_suspect")
-    return history.join(incoming, list(keys), "left_semi")
+    size = estimated_bytes(history)
+    if size <= least:
+        return history
+    count = incoming.count()
+    if count > _MOST_BROADCAST_KEYS or size < count * _LEAST_HISTORY_BYTES_PER_KEY:
+        return history
+    # Equal keys only hash alike in the same type.
+    alike = incoming.select(*[F.col(key).cast(history.schema[key].dataType) for key in keys])
+    screen = KeyScreen.build(alike, keys, count)
+    return screen.flag(history, "_suspect", broadcast=True).where("_suspect").drop("_suspect")
+
+
+def rows_matching(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows of `history` whose keys occur in `incoming`. Both have few rows per key."""
+    return sifted(history, incoming, keys).join(incoming.select(*keys), list(keys), "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import fits_money, is_finite
 from tillhouse.functions.text import stored_length
-from tillhouse.operators.bloom import rows_matching
+from tillhouse.operators.bloom import rows_matching, sifted
 from tillhouse.operators.frames import stack
 from tillhouse.operators.newest import repeated_keys
 from tillhouse.operators.skew import lookup_join, skew_join
@@ -102,9 +102,14 @@ def orphans(rows: DataFrame, field: Field, read: TableReader) -> DataFrame:
     return join_parent(rows.where(F.col(field.name).isNotNull()), field, parents, "left_anti")
 
 
-def held_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored keys that also occur in `incoming`, which has few rows per key."""
-    return rows_matching(stored.select(key), incoming, [key])
+def mark_held(incoming: DataFrame, key: str, stored: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """`incoming`, which has few rows per key, with `held`: whether the stored table has that primary key.
+
+    `source` may be a frame with the same keys, also few rows of each, that is cheaper to compute again.
+    """
+    keys = sifted(stored.select(key), incoming if source is None else source, [key])
+    marked = incoming.join(keys.withColumn("held", F.lit(True)), key, "left")
+    return marked.withColumn("held", F.col("held").isNotNull())
 
 
 def with_fault(rows: DataFrame, table: Table, read: TableReader) -> DataFrame:
@@ -147,6 +152,6 @@ def violations(rows: DataFrame, table: Table, read: TableReader, stored: DataFra
             values = rows.select(F.col(field.name).try_cast(field.type).alias(field.name)).dropna()
             reports.append(report(repeated_keys(values, [field.name]), F.lit("repeated_key"), name, field.name))
             if stored is not None:
-                taken = held_keys(stored.dropna(subset=field.name), values.distinct(), field.name)
+                taken = rows_matching(stored.select(field.name).dropna(), values.distinct(), [field.name])
                 reports.append(report(taken, F.lit("already_stored"), name, field.name))
     return stack(reports)

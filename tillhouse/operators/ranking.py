@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.scratch import materialize
 
 
@@ -21,24 +20,24 @@ def first_rows(rows: DataFrame, within: Sequence[str], order: Sequence[Column],
 
 
 def cumulative(rows: DataFrame, within: Sequence[str], order: Sequence[Column], **values: Column) -> DataFrame:
-    """`rows` with the running sum of each value, the row's own included, in an order without ties.
+    """`rows` with each value's running sum, in an order without ties, and its group's sum as `<name>_total`.
 
     The rows are split into sorted ranges that are summed in parallel; each then adds the totals of the
     ranges before it. Range bounds come from a sample, so the split is written down before it is used twice.
     """
     ranged = materialize(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*within, "_range")
-        .agg(*[F.sum(value).alias(name) for name, value in values.items()])
-        .select(*within, "_range", F.struct(*[F.sum(n).over(earlier).alias(n) for n in values]).alias("_before"))
+    # These windows hold one row per range.
+    group = Window.partitionBy(*within)
+    sums = ranged.groupBy(*within, "_range").agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    offsets = sums.select(
+        *within,
+        "_range",
+        *[(F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(name) for name in values],
+        *[F.sum(name).over(group).alias(f"{name}_total") for name in values],
     )
     inside = Window.partitionBy(*within, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.sum(value).over(inside) + F.coalesce(F.col("_before")[name], F.lit(0))
-        for name, value in values.items()
-    }
-    return ranged.join(offsets, [*within, "_range"]).withColumns(sums).drop("_range", "_before")
+    running = {name: F.col(name) + F.sum(value).over(inside) for name, value in values.items()}
+    return ranged.join(offsets, [*within, "_range"]).withColumns(running).drop("_range")
 
 
 def band_limits(rows: DataFrame, group: str, value: str, bands: int) -> DataFrame:
@@ -48,9 +47,9 @@ def band_limits(rows: DataFrame, group: str, value: str, bands: int) -> DataFram
     exactly when its value exceeds the ceil(k * n / bands)-th smallest, so those values are the limits.
     """
     counts = rows.groupBy(group, value).agg(F.count("*").alias("_rows"))
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
-    ranked = lookup_join(cumulative(counts, [group], [F.col(value)], _upto=F.col("_rows")), sizes, group)
-    limits = [F.min(F.when(F.col("_upto") * bands >= F.col("_size") * k, F.col(value))) for k in range(1, bands)]
+    ranked = cumulative(counts, [group], [F.col(value)], _upto=F.col("_rows"))
+    reached = [F.col("_upto") * bands >= F.col("_upto_total") * k for k in range(1, bands)]
+    limits = [F.min(F.when(far_enough, F.col(value))) for far_enough in reached]
     return ranked.groupBy(group).agg(F.array(*limits).alias("limits"))
 
 

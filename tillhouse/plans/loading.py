@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -43,6 +43,14 @@ class _Verdict:
     accepted: DataFrame
     findings: dict[DayFolders, DataFrame]
 
+    def with_lines(self, rejected: Mapping[date, int]) -> _Verdict:
+        """Also counting as read the lines that never became rows."""
+        counts = dict(self.counts)
+        for day, lines in rejected.items():
+            read, valid, written = counts.get(day, Counts())
+            counts[day] = Counts(read + lines, valid, written)
+        return replace(self, counts=counts)
+
 
 def repeated_users_report(lake: Lake) -> DayFolders:
     return DayFolders(lake.spark, lake.report_path("repeated_users"), _REPEATED_USERS)
@@ -116,10 +124,12 @@ def load_batches(
     `rejected_lines` counts the lines that staging set aside per day, so that they count as read and
     even a day without any staged row is recorded.
     """
-    load_time, lookups = load_time or current_load_time(), lookups or {}
+    load_time = load_time or current_load_time()
     feeds = sorted(batches, key=lambda feed: TABLES.index(feed.target))
     with lake.warehouse.change() as change, ExitStack() as scratch:
         ledger = Ledger(change)
+        # Written down, new lookup rows show their true size and can be broadcast like the stored ones.
+        lookups = {table: scratch.enter_context(materialized(rows)) for table, rows in (lookups or {}).items()}
 
         def after_load(table: Table) -> DataFrame:
             stored = change.read(table)
@@ -132,12 +142,8 @@ def load_batches(
             recorded = ledger.days(feed)
             rows = batches[feed].select(*feed.staged.columns).where(~on_days(BATCH_DATE, recorded))
             judge_rows = _judge_upserts if feed.target == USERS else _judge_appends
-            verdict = judge_rows(lake, feed, rows, after_load, scratch)
-            for day, lines in (rejected_lines or {}).get(feed, {}).items():
-                if day not in recorded:
-                    counts = verdict.counts.get(day, Counts())
-                    verdict.counts[day] = counts._replace(rows_read=counts.rows_read + lines)
-            return verdict
+            unread = {day: lines for day, lines in (rejected_lines or {}).get(feed, {}).items() if day not in recorded}
+            return judge_rows(lake, feed, rows, after_load, scratch).with_lines(unread)
 
         verdicts = dict(zip(feeds, concurrently(lake.spark, judge, feeds), strict=True))
         outcome = {feed: verdict.counts for feed, verdict in verdicts.items()}

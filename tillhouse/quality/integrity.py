@@ -9,6 +9,8 @@ from tillhouse.functions.money import to_money
 from tillhouse.functions.text import joined_names
 from tillhouse.functions.times import campaign_start, seconds_between
 from tillhouse.operators.admission import distinct_records
+from tillhouse.operators.bloom import sifted
+from tillhouse.operators.constraints import mark_held
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join, skew_join
 from tillhouse.schema import BATCH_DATE, TRANS_FEED
@@ -25,10 +27,10 @@ def keys_seen_before(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     """Per batch, the keys that the table holds or that an earlier batch had, valid or not."""
     deliveries = rows.dropna(subset=key).groupBy(key, BATCH_DATE).agg(F.count("*").alias("row_count"))
     before = Window.partitionBy(key).orderBy(BATCH_DATE).rowsBetween(Window.unboundedPreceding, -1)
-    seen = deliveries.join(stored.select(key, F.lit(True).alias("held")), key, "left").select(
+    seen = mark_held(deliveries, key, stored).select(
         BATCH_DATE,
         key,
-        F.col("held").isNotNull().alias("in_warehouse"),
+        F.col("held").alias("in_warehouse"),
         F.min(BATCH_DATE).over(before).alias("first_batch"),
         "row_count",
     )
@@ -72,7 +74,8 @@ def compare_redeliveries(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """
     compared = [column for column in TRANS_FEED.header if column != "transid"]
     incoming = rows.dropna(subset="transid").withColumn("amount", to_money(F.col("amount")))
-    pairs = skew_join(incoming, stored.select("transid", F.struct(*compared).alias("stored")), "transid")
+    candidates = sifted(stored, incoming.select("transid").distinct(), ["transid"])
+    pairs = skew_join(incoming, candidates.select("transid", F.struct(*compared).alias("stored")), "transid")
     differing = [F.when(~F.col(column).eqNullSafe(F.col("stored")[column]), column) for column in compared]
     return pairs.select(
         "transid",

@@ -87,7 +87,7 @@ def rank_unmapped_apps(transactions: DataFrame, merchants: DataFrame) -> DataFra
             F.max(BATCH_DATE).alias("last_batch"),
         )
     )
-    marked = lookup_join(with_app, merchants.select("appid", F.lit(True).alias("listed")), "appid", "left")
-    all_rows, mapped = marked.agg(F.count("*"), F.count("listed")).first()
+    all_rows = with_app.count()
     ranked = cumulative(apps, [], [F.desc("row_count"), F.asc("appid")], place=F.lit(1), recovered=F.col("row_count"))
-    return ranked.withColumn("coverage", (F.col("recovered") + mapped) / all_rows).drop("recovered")
+    still_unmapped = F.col("recovered_total") - F.col("recovered")
+    return ranked.select(*apps.columns, "place", ((all_rows - still_unmapped) / all_rows).alias("coverage"))

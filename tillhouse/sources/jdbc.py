@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import to_clock_time, to_instant
 from tillhouse.operators.conform import match_columns
-from tillhouse.operators.constraints import ConstraintError, held_keys
+from tillhouse.operators.constraints import ConstraintError
 from tillhouse.operators.frames import stack
 from tillhouse.operators.newest import repeated_keys
 from tillhouse.schema import TIMESTAMP, Field, Table
@@ -62,7 +62,7 @@ class Database:
         so a failed write resumes with the rows that are still missing.
         """
         rows, key = match_columns(rows, table), table.key
-        taken = held_keys(self.scan(table), rows.select(key).distinct(), key)
+        taken = self.scan(table).select(key).join(rows.select(key).distinct(), key)
         if clash := stack([taken, repeated_keys(rows, [key]).select(key)]).first():
             raise ConstraintError(f"{table.name} cannot take the {key} {clash[0]!r} a second time")
         missing = rows

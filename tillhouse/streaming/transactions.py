@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_total, fits_money, to_money
 from tillhouse.functions.times import day_of, hour_start
-from tillhouse.operators.bloom import rows_matching
-from tillhouse.operators.constraints import TableReader, held_keys, with_fault
+from tillhouse.operators.bloom import sifted
+from tillhouse.operators.constraints import TableReader, mark_held, with_fault
 from tillhouse.schema import BATCH_DATE, TIMESTAMP, TOTAL, TRANS_FEED, TRANSACTIONS, Table
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming.job import EVENT_DATE, Partials, StreamJob, accumulate, first_seen
@@ -46,9 +46,9 @@ class NewTransactions(StreamJob):
         accumulate(change, self.QUARANTINE, checked.where(~valid), lambda parts: parts.hint("rebalance"))
 
         offers = _first_deliveries(checked.where(valid))
-        new = offers.join(held_keys(self.read(TRANSACTIONS), offers, "transid"), "transid", "left_anti")
+        new = mark_held(offers, "transid", self.read(TRANSACTIONS)).where(~F.col("held"))
         # A repeat is only written if it takes precedence over the delivery that is there.
-        earlier = rows_matching(change.read(self.ACCEPTED.table), offers, ["transid"])
+        earlier = sifted(change.read(self.ACCEPTED.table), offers, ["transid"])
         rivals = earlier.groupBy("transid").agg(F.min(_precedence()).alias("rival"))
         ahead = F.col("rival").isNull() | (_precedence() < F.col("rival"))
         self.ACCEPTED.upsert(change, new.join(rivals, "transid", "left").where(ahead))
