@@ -89,12 +89,13 @@ def test_audit_lists_what_stored_tables_break(spark, tmp_path):
             TRANSACTIONS.name: [("t", *payment), ("t", *payment), ("t" * 65, *payment)],
         },
     )
+    empty = [(name, 0, 0, None) for name in ("gender_codes", "merchants", "profile_levels", "campaigns")]
     assert bag(audit_warehouse(spark, folder)) == bag(
         [
-            ("trans_types", "null_required", "transtypename", "2"),
-            ("stored_users", "unknown_level", "profilelevel", "7"),
-            ("stored_users", "unknown_voucher", "vouchercode", "7"),
-            ("stored_transactions", "repeated_key", "transid", "t"),
-            ("stored_transactions", "too_long", "transid", "t" * 65),
+            *empty,
+            ("stored_promotions", 0, 0, None),
+            ("trans_types", 2, 1, "transtypename null_required"),
+            ("stored_users", 1, 2, "profilelevel unknown_level,vouchercode unknown_voucher"),
+            ("stored_transactions", 3, 2, "transid repeated_key,transid too_long"),
         ]
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import joined_names
 from tillhouse.operators.constraints import broken_rules, domain_rules, orphans, required_rules, row_key, violations
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import first_rows
@@ -136,9 +137,21 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every constraint that the stored tables break. Tables written by other tools may well break some."""
+    """Each stored table's size and the constraints that it breaks, as tables written by other tools may."""
     data = open_data(spark, folder)
-    return stack(violations(data.table(table), table, data.table) for table in TABLES)
+    parts = []
+    for table in TABLES:
+        rows = data.table(table)
+        parts += [
+            rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")),
+            violations(rows, table, data.table),
+        ]
+    broken = F.collect_set(F.concat("column_name", F.lit(" "), "rule_name"))
+    return stack(parts).groupBy("table_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("rule_name").alias("violation_count"),
+        joined_names(F.sort_array(broken)).alias("broken_rules"),
+    )
 
 
 def vouchers_outside_campaign(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,10 @@ class Text:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as `header`, from a table of (file_path, line_no, line_text)."""
-    return lines.groupBy("file_path").agg(
+    # Finding where the files start needs no text, and lets the scan for the headers skip nearly all of it.
+    starts = lines.groupBy("file_path").agg(F.min("line_no").alias("start"))
+    opening = lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
+    return opening.groupBy("file_path").agg(
         F.min_by("line_text", "line_no").alias("header"), F.min("line_no").alias("_header_no")
     )
 
