@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import AS_ON_A_CLUSTER, settings, write_export
-from tillhouse.operators import bloom
+from tests.support import like_a_cluster, write_export
 from tillhouse.session import start_session
 from tillhouse.sources.lake import Lake
 
@@ -21,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "3g",
+            # No query here runs long enough to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -30,9 +31,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    monkeypatch.setattr(bloom, "_LEAST_HISTORY_BYTES_PER_KEY", 0)
-    with settings(spark, AS_ON_A_CLUSTER):
+def as_on_a_cluster(spark):
+    with like_a_cluster(spark):
         yield
 
 

@@ -8,13 +8,14 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.bloom import SCREEN_ABOVE_BYTES
+from tillhouse.operators import bloom
 from tillhouse.operators.frames import frame_of
 from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.schema import CAMPAIGNS, FEEDS, MONEY, SOURCE_LINES, TABLES, TIMESTAMP, Table
@@ -25,8 +26,6 @@ EXPORTED = (
     *[feed.staged for feed in FEEDS],
     SOURCE_LINES,
 )
-# No table counts as small and a few rows make a key hot, so that tiny inputs take the paths of large ones.
-AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "12", SCREEN_ABOVE_BYTES: "0"}
 LOAD_TIME = datetime(2024, 4, 1)
 
 _ARROW_TYPES = {
@@ -96,10 +95,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    expected = run_sql(folder, sql)
-    assert result.columns == expected.column_names
-    assert bag(result) == bag(expected)
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(folder, sql)
+    assert actual.column_names == expected.column_names
+    assert bag(actual) == bag(expected)
 
 
 @contextmanager
@@ -117,5 +116,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def like_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """No table counts as small and a few rows make a key hot, so that tiny inputs take the paths of large ones."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "12", bloom.SCREEN_ABOVE_BYTES: "0"}
+    with settings(spark, limits), patch.object(bloom, "_LEAST_HISTORY_BYTES_PER_KEY", 0):
+        yield
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -58,4 +58,5 @@ def test_top_rows_are_cut_before_the_shuffle(plan, name):
 
 def test_filters_and_projections_reach_the_scan(plan):
     assert "PushedFilters: [Or(IsNull(userid),IsNull(updatedtime))]" in plan("check_required_columns")
+    assert "ReadSchema: struct<file_path:string,line_no:bigint>" in plan("check_file_headers")
     assert "ReadSchema: struct<userid:bigint,transactiontime:timestamp_ntz>" in plan("cohort_retention")

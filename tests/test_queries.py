@@ -1,30 +1,65 @@
-"""Every query against the plain SQL that states its result."""
+"""Every query against the plain SQL that states its result: on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, like_a_cluster
 from tillhouse.catalog import all_queries, equivalent_sql
 
 QUERIES = all_queries()
-STATED = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+SQL = {name: sql for name, query in QUERIES.items() if (sql := equivalent_sql(query))}
+
+
+@contextmanager
+def running(request, spark, folder: str):
+    """The results, as futures, of the selected tests that use the requesting fixture.
+
+    On such small tables a query mostly waits for Spark to plan and schedule, so several run at a time.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, sample):
+    with running(request, spark, sample) as results:
+        yield results
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward):
+    with like_a_cluster(spark), running(request, spark, awkward) as results:
+        yield results
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty):
+    with running(request, spark, empty) as results:
+        yield results
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_the_sample(spark, sample, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, sample), sample, equivalent_sql(query))
+class TestOnTheSample:
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_its_sql(self, on_sample, sample, name):
+        assert_matches_sql(on_sample[name].result(), sample, SQL[name])
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_awkward_rows_with_hot_keys_split(spark, awkward, as_on_a_cluster, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward), awkward, equivalent_sql(query))
+class TestOnAwkwardRowsWithHotKeysSplit:
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_its_sql(self, on_awkward, awkward, name):
+        assert_matches_sql(on_awkward[name].result(), awkward, SQL[name])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty, name):
-    query = QUERIES[name]
-    if sql := equivalent_sql(query):
-        assert_matches_sql(query(spark, empty), empty, sql)
-    else:
-        assert query(spark, empty).collect() == []
+class TestOnEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_matches_its_sql_or_has_no_rows(self, on_empty, empty, name):
+        if name in SQL:
+            assert_matches_sql(on_empty[name].result(), empty, SQL[name])
+        else:
+            assert on_empty[name].result().num_rows == 0
