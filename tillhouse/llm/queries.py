@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import or_empty
+from tillhouse.llm.cotraining import classify_quality
+from tillhouse.llm.jaccard import jaccard_groups
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_rules import apply_line_rules
 from tillhouse.llm.mixing import apply_mix, cycled_weights, plan_mix, word_counts
 from tillhouse.llm.packing import pack
@@ -29,6 +32,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's license notices with their spans, and the license of the best covered one."""
+    return scan_licenses(read_table(spark, folder, "documents")).select("doc_id", "license", "coverage", "notices")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probabilities of being good and of being toxic, by both views and combined, and the verdict."""
+    scored = classify_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    views = [f"{target}_{view}_score" for target in ("quality", "toxic") for view in ("content", "page")]
+    return scored.select("doc_id", "quality_score", "toxic_score", "kept", *views)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links, where links join texts that share 85% of their 4-word shingles."""
+    groups = jaccard_groups(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, how much of it is its source's boilerplate, and whether it is kept."""
     judged = apply_line_rules(read_table(spark, folder, "documents"))
