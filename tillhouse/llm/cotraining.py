@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import sized
@@ -42,13 +42,18 @@ class Training:
     confidence: float = 0.95
 
 
+def _fetch(rows: DataFrame, order: Column) -> pa.Table:
+    """A bounded set of rows on the driver, in an order that repeats from run to run."""
+    return rows.withColumn("draw", order).toArrow().sort_by("draw")
+
+
 def _labelled_sample(views: DataFrame, labels: DataFrame, id: str, targets: Sequence[str], most: int) -> pa.Table:
     """The views and labels of the `most` labelled documents whose ids hash lowest, in that order."""
     votes = [F.avg(column(target).cast("double")).alias(f"label_{n}") for n, target in enumerate(targets)]
     chosen = labels.groupBy(column(id).alias("id")).agg(*votes).orderBy(F.xxhash64("id"), "id").limit(most)
     found = views.join(F.broadcast(chosen), F.col("key.id") == F.col("id"))
     one_each = found.groupBy("id").agg(F.min_by(F.struct("*"), "key.content").alias("row")).select("row.*")
-    return one_each.withColumn("draw", F.xxhash64("id")).toArrow().sort_by("draw")
+    return _fetch(one_each, F.xxhash64("id"))
 
 
 def _logits(views: DataFrame, models: Models) -> DataFrame:
@@ -74,7 +79,7 @@ def _surest(views: DataFrame, known: DataFrame, models: Models, quotas: Mapping[
                 best = scores.where(sureness >= least).orderBy(sureness.desc(), F.xxhash64("key")).limit(quota)
                 picks.append(best.select("key", *[F.lit(v).alias(k) for k, v in dict(target=target, teacher=view, label=label).items()]))
         picked = views.join(F.broadcast(stack(picks)), "key").dropDuplicates(["key", "target", "teacher"])
-        return picked.withColumn("draw", F.xxhash64("key")).toArrow().sort_by("draw")
+        return _fetch(picked, F.xxhash64("key"))
 
 
 class _Target:

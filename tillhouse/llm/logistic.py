@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ from tillhouse.llm.views import FEATURE_TYPE, FEATURES
 _LEAST_HOLDERS = 3
 _LEAST_LOG_ODDS = 0.7
 _PENALTY = 1.0
+_SETS_AT_ONCE = 1024
 _NEWTON_STEPS = 12
 _CONJUGATE_STEPS = 20
 
@@ -21,9 +23,22 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _rows_and_features(sets: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    features, offsets = unblob(sets, FEATURE_TYPE)
-    return np.repeat(np.arange(len(sets), dtype=np.int32), np.diff(offsets)), features
+def _slices(sets: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of all sets, each with its set's number. They come in slices to keep working arrays small."""
+    for start in range(0, len(sets), _SETS_AT_ONCE):
+        features, offsets = unblob(sets.slice(start, _SETS_AT_ONCE), FEATURE_TYPE)
+        yield start + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), features
+
+
+def _entries(sets: pa.Array | pa.ChunkedArray, wanted: np.ndarray) -> np.ndarray:
+    """Two rows: the number of a set and the position in `wanted`, ascending, of each such feature that it has."""
+    is_wanted = np.zeros(FEATURES, bool)
+    is_wanted[wanted] = True
+    found = [np.zeros((2, 0), np.int64)]
+    for rows, features in _slices(sets):
+        hits = np.flatnonzero(is_wanted[features])
+        found.append(np.array([rows[hits], np.searchsorted(wanted, features[hits])]))
+    return np.concatenate(found, axis=1)
 
 
 @dataclass(frozen=True)
@@ -35,12 +50,8 @@ class Linear:
     bias: float
 
     def logits(self, sets: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        features, offsets = unblob(sets, FEATURE_TYPE)
-        known = np.zeros(FEATURES, bool)
-        known[self.features] = True
-        hits = np.flatnonzero(known[features])
-        weights = self.weights[np.searchsorted(self.features, features[hits])]
-        return self.bias + np.bincount(np.searchsorted(offsets, hits, side="right") - 1, weights, len(sets))
+        rows, columns = _entries(sets, self.features)
+        return self.bias + np.bincount(rows, self.weights[columns], len(sets))
 
     def scaled(self, slope: float, shift: float) -> Linear:
         return Linear(self.features, self.weights * slope, self.bias * slope + shift)
@@ -81,11 +92,14 @@ def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labe
     return weights
 
 
-def _telling_features(rows: np.ndarray, features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(sets: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features whose link with the label is strong and beyond chance by a G-test, and their log odds ratios."""
-    holders = np.bincount(features, minlength=FEATURES)
+    holders, good = np.zeros((2, FEATURES), np.int64)
+    for rows, features in _slices(sets):
+        holders += np.bincount(features, minlength=FEATURES)
+        good += np.bincount(features[labels[rows]], minlength=FEATURES)
     tested = np.flatnonzero(holders >= _LEAST_HOLDERS)
-    good = np.bincount(features[labels[rows]], minlength=FEATURES)[tested]
+    good = good[tested]
     bad, positives = holders[tested] - good, labels.sum()
     table = np.array([[good, bad], [positives - good, len(labels) - positives - bad]]) + 1e-9
     expected = table.sum(axis=0, keepdims=True) * table.sum(axis=1, keepdims=True) / max(len(labels), 1)
@@ -98,11 +112,9 @@ def _telling_features(rows: np.ndarray, features: np.ndarray, labels: np.ndarray
 
 def fit_linear(sets: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> Linear:
     """Fit on the telling features, each scaled by its log odds ratio so that rare but sure signs are not damped."""
-    rows, features = _rows_and_features(sets)
-    chosen, scale = _telling_features(rows, features, labels)
-    used = np.isin(features, chosen, kind="table")
-    columns = np.searchsorted(chosen, features[used])
-    weights = fit_logistic(rows[used], columns, scale[columns], labels.astype(float), np.zeros(len(chosen) + 1))
+    chosen, scale = _telling_features(sets, labels)
+    rows, columns = _entries(sets, chosen)
+    weights = fit_logistic(rows, columns, scale[columns], labels.astype(float), np.zeros(len(chosen) + 1))
     return Linear(chosen, weights[:-1] * scale, float(weights[-1]))
 
 
