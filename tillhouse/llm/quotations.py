@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import column, let, or_empty, with_computed, words
+from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import cumulative
 from tillhouse.sources.scratch import materialize, materialized
 
@@ -76,17 +77,26 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _threads(parents: DataFrame) -> DataFrame:
-    """Add each reply's `root` and `depth`. Every pass doubles how far up the chain a message has looked."""
-    reached = parents.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("bigint")})
-    moving = True
-    while moving:
-        above = reached.select("scope", F.col("message").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        seen = Observation()
-        jumped = reached.join(above, ["scope", "root"], "left").observe(seen, F.count("higher").alias("moved"))
-        further = {"root": F.coalesce("higher", "root"), "depth": F.col("depth") + F.coalesce("more", F.lit(0))}
-        reached = materialize(jumped.withColumns(further).drop("higher", "more"))
-        moving = bool(seen.get.get("moved"))
-    return reached
+    """Add each reply's `root` and `depth`.
+
+    Every pass doubles how far up its chain a reply has looked. It leaves the passes as soon as it reaches the top, or
+    a reply that has, so a few deep threads cost nothing for the many shallow ones.
+    """
+    climbing = parents.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("bigint"), "arrived": F.lit(False)})
+    settled: list[DataFrame] = []
+    while True:
+        above = stack([climbing, *settled]).select("scope", F.col("message").alias("root"), F.struct("root", "depth", "arrived").alias("above"))
+        further = {
+            "root": F.coalesce("above.root", "root"),
+            "depth": F.col("depth") + F.coalesce("above.depth", F.lit(0)),
+            "arrived": F.coalesce("above.arrived", F.lit(True)),
+        }
+        jumped, seen = climbing.join(above, ["scope", "root"], "left").withColumns(further).drop("above"), Observation()
+        written = materialize(jumped.observe(seen, F.count_if(~F.col("arrived")).alias("climbing")))
+        settled.append(written.where("arrived"))
+        climbing = written.where(~F.col("arrived"))
+        if not seen.get.get("climbing"):
+            return stack(settled).drop("arrived")
 
 
 def link_quotations(
