@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,41 +10,61 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.models.linear import fit_logistic
+from tillhouse.models.periods import busy_period
+from tillhouse.operators.frames import stack
 from tillhouse.sources.scratch import materialize
 
+_RECENT_DAYS = 28
+_PENALTY = 0.001
 
-def _state_on(days: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """The users seen before `cutoff`: their activity up to it, and whether they then stayed away."""
+
+def _state_on(days: DataFrame, cutoff: date, horizons: Sequence[int]) -> DataFrame:
+    """The users seen before `cutoff`: their activity up to it and, per `horizon`, whether they then stayed away."""
     age = F.datediff(F.lit(cutoff), "day")
     past = F.when(age > 0, age)
     users = days.groupBy("userid").agg(
         F.min(past).cast("bigint").alias("recency_days"),
         F.max(past).alias("tenure"),
         F.count(past).alias("active_days"),
-        F.count_if(past <= horizon).alias("recent_days"),
-        (F.count_if((age <= 0) & (age > -horizon)) == 0).alias("went_inactive"),
+        F.count_if(past <= _RECENT_DAYS).alias("recent_days"),
+        F.min(F.when(age <= 0, -age)).alias("days_to_return"),
     )
-    return users.dropna(subset="recency_days")
+    asked = users.dropna(subset="recency_days").withColumn("horizon", F.explode(F.lit(list(horizons))))
+    return asked.withColumn("went_inactive", F.coalesce(F.col("days_to_return") >= F.col("horizon"), F.lit(True)))
+
+
+def lesson_plan(history: int, horizon: int) -> dict[int, list[int]]:
+    """For `history` days of data: how many days back to put earlier cut-offs, and the horizons to ask at each.
+
+    A third of the history is always left to describe the users by. If the full horizon does not fit in the rest,
+    several shorter ones are asked, from which the model learns how the answer falls as the horizon grows.
+    """
+    reach = history * 2 // 3
+    if reach >= horizon:
+        return {back: [horizon] for back in (horizon, horizon * 5 // 4, horizon * 3 // 2) if back <= reach}
+    horizons = sorted({reach * quarters // 4 for quarters in (1, 2, 3, 4)} - {0})
+    return {back: horizons if back == reach else [back] for back in horizons}
 
 
 def _features() -> list[Column]:
     # Rates rather than totals, because histories are longer when scoring than when learning.
     pace = F.col("active_days") / (F.col("tenure") + 7)
-    return [F.log("recency_days"), F.log1p("recent_days"), F.log(pace), F.log1p(F.col("recency_days") * pace)]
+    overdue = F.log1p(F.col("recency_days") * pace)
+    return [F.log("recency_days"), F.log1p("recent_days"), F.log(pace), overdue, F.log("horizon")]
 
 
 def inactivity_risk(transactions: DataFrame, cutoff: date, horizon: int = 28) -> DataFrame:
     """Per user seen before `cutoff`, a `score`: the probability of no transaction in the `horizon` days from it.
 
-    The model learns the same question one horizon earlier, where the answer is already known, so nothing
-    from the cut-off on reaches a score. `went_inactive` reports what did happen, for checking it. With too
-    little history to learn from, the score just rises with the days since the last transaction.
+    The model learns the same question at several earlier cut-offs, where the answer is already known, so nothing
+    from the cut-off on reaches a score. `went_inactive` reports what did happen, for checking it. If the history
+    does not show both outcomes, nothing can be learned and the scores are null.
     """
-    days = transactions.select("userid", day_of("transactiontime").alias("day")).distinct()
-    outcome = F.col("went_inactive")
-    lesson = materialize(_state_on(days.where(F.col("day") < cutoff), cutoff - timedelta(horizon), horizon))
-    if all(lesson.agg(F.count_if(outcome), F.count_if(~outcome)).first()):
-        score = fit_logistic(lesson, _features(), outcome).probability(_features())
-    else:
-        score = F.col("recency_days") / (F.col("recency_days") + horizon)
-    return _state_on(days, cutoff, horizon).select("userid", "recency_days", outcome, score.alias("score"))
+    days = materialize(transactions.select("userid", day_of("transactiontime").alias("day")).distinct())
+    past, outcome, score = days.where(F.col("day") < cutoff), F.col("went_inactive"), F.lit(None).cast("double")
+    first_day, _ = busy_period(past.select("day"))
+    if plan := lesson_plan((cutoff - first_day).days if first_day else 0, horizon):
+        lessons = materialize(stack(_state_on(past, cutoff - timedelta(back), asked) for back, asked in plan.items()))
+        if all(lessons.agg(F.count_if(outcome), F.count_if(~outcome)).first()):
+            score = fit_logistic(lessons, _features(), outcome, _PENALTY).probability(_features())
+    return _state_on(days, cutoff, [horizon]).select("userid", "recency_days", outcome, score.alias("score"))

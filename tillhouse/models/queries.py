@@ -44,7 +44,7 @@ def unusual_transaction_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_transactions(incoming, learn_habits(data.table(TRANSACTIONS)))
 
 
-def voucher_uplift_scores(spark: SparkSession, folder: str) -> DataFrame:
+def voucher_uplift_scores(spark: SparkSession, folder: str, *, as_of: date | None = None) -> DataFrame:
     """The extra spending over four weeks that a voucher would cause in each user."""
     data = open_data(spark, folder)
-    return voucher_uplift(data.table(USERS), data.table(PROMOTIONS), data.table(TRANSACTIONS))
+    return voucher_uplift(data.table(USERS), data.table(PROMOTIONS), data.table(TRANSACTIONS), as_of=as_of)

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import is_used
 from tillhouse.functions.times import day_of
 from tillhouse.models.linear import Linear, fit_least_squares, fit_logistic
+from tillhouse.models.periods import busy_period
 from tillhouse.operators.frames import stack
 from tillhouse.sources.scratch import materialize
 
-# With fewer users than this on either side there is nothing to learn, and every effect is 0.
-_LEAST_GROUP = 20
 # The prior that vouchers change nothing weighs as much as this many users.
 _SCEPTICISM = 100
 
@@ -57,37 +56,36 @@ def _features() -> list[Column]:
     return [*map(F.log1p, counts), F.col("has_profile").cast("double")]
 
 
-def voucher_uplift(users: DataFrame, promotions: DataFrame, transactions: DataFrame, days: int = 28) -> DataFrame:
-    """Per user, the `uplift` in spending over the next `days` that using a voucher would bring.
+def voucher_uplift(
+    users: DataFrame, promotions: DataFrame, transactions: DataFrame, days: int = 28, as_of: date | None = None
+) -> DataFrame:
+    """Per user, the `uplift` in spending over the `days` from `as_of` that using a voucher would bring.
 
-    It learns from the last such period in the data and scores everyone on their behaviour up to its end.
-    `baseline_spend` is what they would spend without, and `propensity` how likely they are to use one anyway.
+    It learns from the period just before `as_of` and scores everyone on their behaviour up to then. By default that
+    is the day after the transactions' `busy_period`. `baseline_spend` is what a user would spend without a voucher,
+    and `propensity` how likely they are to use one anyway. All three are null unless some users did and some did not.
     """
-    end = (transactions.agg(day_of(F.max("transactiontime"))).first()[0] or date.today()) + timedelta(1)
+    _, last_day = (None, None) if as_of else busy_period(transactions.select(day_of("transactiontime").alias("day")))
+    end = as_of or (last_day or date(1970, 1, 1)) + timedelta(1)
     lesson = materialize(_state_on(users, promotions, transactions, end - timedelta(days), days))
     treated, usual, features = F.col("treated"), F.col("usual_spend"), _features()
     takers, others, typical = lesson.agg(
         F.count_if(treated), F.count_if(~treated), F.percentile_approx(F.when(usual > 0, usual), 0.5)
     ).first()
 
-    # Spending spans orders of magnitude, so it is modelled as a multiple of each user's own scale.
-    scale = usual + (typical or 1.0)
-    if min(takers, others) < _LEAST_GROUP:
-        propensity, baseline, effect = F.lit(takers / max(takers + others, 1)), usual / scale, F.lit(0.0)
-    else:
-        relative = F.col("spend") / scale
-        # A lone huge payment would decide a least-squares fit, so the top percent counts at its threshold.
-        outcome = F.least(relative, F.lit(lesson.agg(F.percentile_approx(relative, 0.99)).first()[0]))
+    propensity = baseline = uplift = F.lit(None).cast("double")
+    if takers and others:
+        # Spending spans orders of magnitude. So it is modelled as the logarithm of a multiple of each user's own
+        # scale, where every amount counts but a lone huge one cannot decide the fit.
+        scale = usual + (typical or 1.0)
+        outcome, predictors = F.log1p(F.col("spend") / scale), [*features, usual / scale]
         propensity = fit_logistic(lesson, features, treated).probability(features)
-        expected = fit_least_squares(lesson, [*features, usual / scale], outcome).of([*features, usual / scale])
+        expected = fit_least_squares(lesson, predictors, outcome).of(predictors)
         effect = _fit_effect(lesson, outcome - expected, treated.cast("double") - propensity)
-        baseline = F.greatest(expected - propensity * effect, F.lit(0.0))
-    return _state_on(users, promotions, transactions, end, days).select(
-        "userid",
-        propensity.alias("propensity"),
-        (baseline * scale).alias("baseline_spend"),
-        (effect * scale).alias("uplift"),
-    )
+        without = F.greatest(expected - propensity * effect, F.lit(0.0))
+        baseline, uplift = F.expm1(without) * scale, F.exp(without) * F.expm1(effect) * scale
+    scores = {"propensity": propensity, "baseline_spend": baseline, "uplift": uplift}
+    return _state_on(users, promotions, transactions, end, days).select("userid", *[score.alias(name) for name, score in scores.items()])
 
 
 def _fit_effect(lesson: DataFrame, surplus: Column, chance: Column) -> Column:
