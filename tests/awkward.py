@@ -10,6 +10,8 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from tillhouse.schema import FEED_REPAIRS, PROMO_FEED, TRANS_FEED, USER_FEED, Feed
+
 HOT_USER = 7
 # New York, the zone of the test session, skips this half hour.
 SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
@@ -90,6 +92,8 @@ FILES = {
         f"9\t{'😀' * 65}\tUSED\t1\t2024-03-01 10:00:00",
     ],
     "promotions/2024-03-03/_é:[1]*.csv": [_PROMO_HEADER, "9\tclash\tUSED\t2\t2024-03-01 10:00:00", "9\tcut"],
+    "promotions/2024-03-03/_hidden.csv": [_PROMO_HEADER, "9\thidden\tUSED\t2\t2024-03-01 10:00:00"],
+    "promotions/2024-03-05/.only.csv": [_PROMO_HEADER, "9\tpadded \tUSED\t2\t2024-03-01 10:00:00"],
     "promotions/2024-03-03/text only.csv": ["voucherCode\tstatus", "voucherCode\tstatus", "#1\t\\N"],
     "promotions/2024-03-04/a.CSV": [_PROMO_HEADER, "1\tignored\tUSED\t1\t2024-03-01 10:00:00"],
     "promotions/2024-03-07/a.csv.tmp": [_PROMO_HEADER, "1\tignored\tUSED\t1\t2024-03-01 10:00:00"],
@@ -173,7 +177,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     hot_record = ("hot", 1, HOT_USER, SKIPPED_TIME, 1, 1, 1.005, None, _BATCHES[0])
     planted = [hot_record] * 150 + clean_batches(hot_record[1:-1])
-    return {
+    tables = {
         **_LOOKUPS,
         "user_feed": with_copies([update() for _ in range(400)]),
         "promo_feed": with_copies([voucher() for _ in range(250)]) + clean_batches((10, "USED", 1, SKIPPED_TIME)),
@@ -185,3 +189,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (path, 3 * number - 4, line) for path, lines in FILES.items() for number, line in enumerate(lines)
         ],
     }
+
+    def repair(feed: Feed, values: tuple) -> tuple:
+        """Mostly filed under its own feed and a batch that exists, and with a stray value of another feed."""
+        given = {"pmcid": pick([1, 2]), "status": "stray", **dict(zip(feed.staged.columns, values, strict=True))}
+        given["feed"] = feed.name if rng.random() < 0.9 else feed.name.upper()
+        given["batch_date"] = given["batch_date"] if rng.random() < 0.9 else date(2020, 1, 1)
+        return tuple(map(given.get, FEED_REPAIRS.columns))
+
+    makers = ((USER_FEED, update), (PROMO_FEED, voucher), (TRANS_FEED, payment))
+    repairs = [repair(feed, values) for feed, make in makers for values in with_copies([make() for _ in range(60)])]
+    return tables | {"feed_repairs": repairs}

@@ -63,8 +63,12 @@ def campaign(spark, campaignid: int):
 
 @contextmanager
 def stop_before_commit(monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
+    publish = Storage.publish_text
+
+    def stop(storage, path, text):
+        if "/_commits/" in path:
+            raise KeyboardInterrupt
+        publish(storage, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Storage, "publish_text", stop)

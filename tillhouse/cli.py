@@ -6,28 +6,32 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_queries
+from tillhouse.plans.corrections import correct_transactions
 from tillhouse.plans.daily import run_daily
-from tillhouse.plans.database import publish_new
+from tillhouse.plans.database import copy_warehouse, database_options, publish_new
+from tillhouse.plans.inferred import TEXT_COLUMNS, load_inferred
+from tillhouse.plans.late import load_new_files
 from tillhouse.plans.loading import Outcome, load_days
 from tillhouse.plans.lookups import refresh_lookups, set_up
 from tillhouse.plans.maintenance import compact, link_vouchers, normalise_voucher_codes
+from tillhouse.plans.repairs import replay_repairs
 from tillhouse.plans.staging import stage_feed, stage_inferred
 from tillhouse.plans.strict import load_whole_batches
 from tillhouse.quality.deliveries import delivery_calendar
-from tillhouse.schema import FEEDS, TABLES, Feed
+from tillhouse.schema import FEED_REPAIRS, FEEDS, TABLES, TRANS_FEED, Feed
 from tillhouse.session import start_session
-from tillhouse.sources.jdbc import SETTINGS_PREFIX, open_database
+from tillhouse.sources.jdbc import SETTINGS_PREFIX, Database, open_database
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.ingest import FileIngest
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _TABLES = {table.name: table for table in TABLES}
-_ROWS_SHOWN = 200
 
 
 def _feeds(args: argparse.Namespace) -> dict[str, Feed]:
@@ -49,6 +53,19 @@ def _print_outcome(outcome: Outcome) -> None:
         print("Nothing to load")
 
 
+def _print_all(report: DataFrame) -> None:
+    """Every row of a report that is bounded by the calendar, tab-separated."""
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _named_database(lake: Lake) -> AbstractContextManager[Database]:
+    if not lake.spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database to write to")
+    return open_database(lake.spark)
+
+
 def _setup(lake: Lake, args: argparse.Namespace) -> None:
     """Create missing tables and insert what is new in the lookup files."""
     set_up(lake.warehouse)
@@ -57,15 +74,32 @@ def _setup(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _daily(lake: Lake, args: argparse.Namespace) -> None:
-    """Stage and load each feed's next batch."""
-    _print_outcome(run_daily(lake, list(_feeds(args).values()), catch_up=args.catch_up))
+    """Stage and load the files that came late for recorded days, and then each feed's next batch."""
+    feeds = list(_feeds(args).values())
+    with _named_database(lake) if args.database else nullcontext() as database:
+        options = database_options(database) if database else {}
+        late = load_new_files(lake, feeds, only_late=True, **options)
+        due = run_daily(lake, feeds, catch_up=args.catch_up, **options)
+    _print_outcome({feed: late.get(feed, {}) | due.get(feed, {}) for feed in feeds})
+
+
+def _replay(lake: Lake, args: argparse.Namespace) -> None:
+    """Load mended quarantine rows as corrections to their batches."""
+    repairs = lake.spark.read.schema(FEED_REPAIRS.ddl).parquet(args.repairs)
+    with _named_database(lake) if args.database else nullcontext() as database:
+        _print_outcome(replay_repairs(lake, repairs, **database_options(database) if database else {}))
+
+
+def _correct(lake: Lake, args: argparse.Namespace) -> None:
+    """Apply staged days of transactions as corrections, keeping the earlier versions."""
+    _print_outcome({TRANS_FEED: correct_transactions(lake, lake.staging(TRANS_FEED).read(args.days))})
 
 
 def _stage(lake: Lake, args: argparse.Namespace) -> None:
     """Convert the given days of each feed to Parquet, or all days of all feeds."""
     days = _days(args) or dict.fromkeys(_feeds(args).values())
     if args.infer:
-        stage_inferred(lake, days).show(_ROWS_SHOWN, truncate=False)
+        _print_all(stage_inferred(lake, days, TEXT_COLUMNS).orderBy("feed", "batch_date", "column_name"))
         return
     for feed, asked in days.items():
         for day, staged in stage_feed(lake, feed, asked).items():
@@ -76,19 +110,19 @@ def _load(lake: Lake, args: argparse.Namespace) -> None:
     """Load the given staged days of each feed into the warehouse."""
     if args.strict:
         batches = {feed: lake.staging(feed).read(days) for feed, days in _days(args).items()}
-        load_whole_batches(lake, batches).show(_ROWS_SHOWN, truncate=False)
+        _print_all(load_whole_batches(lake, batches))
     else:
-        _print_outcome(load_days(lake, _days(args)))
+        _print_outcome((load_inferred if args.infer else load_days)(lake, _days(args)))
 
 
 def _calendar(lake: Lake, args: argparse.Namespace) -> None:
     """Show what each feed delivered on each day, latest first."""
-    delivery_calendar(lake.source).orderBy("batch_date", "feed", ascending=[False, True]).show(_ROWS_SHOWN)
+    _print_all(delivery_calendar(lake.source).orderBy("batch_date", "feed", ascending=[False, True]))
 
 
 def _ingest(lake: Lake, args: argparse.Namespace) -> None:
-    """Stage one feed's new files as a stream."""
-    FileIngest(lake, _feeds(args)[args.feed], by_name=args.by_name).run(args.every)
+    """Stage and load one feed's new files as a stream."""
+    FileIngest(lake, _feeds(args)[args.feed], by_name=args.by_name, load=True).run(args.every)
 
 
 def _tidy(lake: Lake, args: argparse.Namespace) -> None:
@@ -102,12 +136,12 @@ def _tidy(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
-    """Append a warehouse table's new rows to the database that the session's settings name."""
-    if not lake.spark.conf.get(f"{SETTINGS_PREFIX}url", None):
-        raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database to publish to")
-    table = _TABLES[args.table]
-    with open_database(lake.spark) as database:
-        print(f"{publish_new(database, table, lake.table(table)).count()} rows held back for an over-long key")
+    """Copy the warehouse with all its constraints, or one table on its own, to the database that the settings name."""
+    with _named_database(lake) as database:
+        if table := _TABLES.get(args.table):
+            print(f"{publish_new(database, table, lake.table(table)).count()} rows held back for an over-long key")
+        else:
+            _print_all(copy_warehouse(database, lake).groupBy("table_name", "outcome").count())
 
 
 def _query(lake: Lake, args: argparse.Namespace) -> None:
@@ -144,10 +178,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup)
     command(_calendar)
-    command(_daily).add_argument("--catch-up", action="store_true", help="make all runs that are due at once")
     command(_stage, dated=True).add_argument("--infer", action="store_true", help="infer each day's column types")
-    command(_load, dated=True).add_argument("--strict", action="store_true", help="reject a batch for one bad row")
-    command(_publish).add_argument("table", choices=_TABLES)
+    command(_publish).add_argument("table", nargs="?", choices=_TABLES)
+    command(_correct).add_argument("days", nargs="+", type=date.fromisoformat, metavar="DATE")
+
+    daily, replay = command(_daily), command(_replay)
+    daily.add_argument("--catch-up", action="store_true", help="make all runs that are due at once")
+    replay.add_argument("repairs", help="Parquet with feed, batch_date and the feeds' staged columns")
+    for sub in (daily, replay):
+        sub.add_argument("--database", action="store_true", help="write the loaded rows to the database too")
+
+    load = command(_load, dated=True).add_mutually_exclusive_group()
+    load.add_argument("--strict", action="store_true", help="reject a batch for one bad row")
+    load.add_argument("--infer", action="store_true", help="load what was staged with inferred types")
 
     ingest = command(_ingest)
     ingest.add_argument("feed", choices=_FEEDS)

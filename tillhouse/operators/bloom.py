@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.schema import Table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Change, Snapshot
 
 # Session setting: a history up to this many bytes is simply shuffled, because screening it would cost more.
@@ -89,20 +90,29 @@ class KeyScreen:
 def sifted(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`history`, perhaps without rows whose keys are surely not in `incoming`, for an exact join to follow.
 
-    That join would shuffle all of history for every small batch. So a large history is sifted, as it is
-    scanned, through a broadcast screen of the incoming keys. Beyond a bound on their number it is left whole.
+    That join would shuffle all of history for every batch. So a history that is much larger than the batch is
+    sifted, as it is scanned, through a broadcast screen of the incoming keys. More keys than fit one broadcast are
+    split by hash, and each share is sifted in a pass of its own. What is shuffled thus follows the batch's size.
     """
     least = int(history.sparkSession.conf.get(SCREEN_ABOVE_BYTES, str(_DEFAULT_SCREEN_ABOVE_BYTES)))
     size = estimated_bytes(history)
     if size <= least:
         return history
-    count = incoming.count()
-    if count > _MOST_BROADCAST_KEYS or size < count * _LEAST_HISTORY_BYTES_PER_KEY:
-        return history
     # Equal keys only hash alike in the same type.
-    alike = incoming.select(*[F.col(key).cast(history.schema[key].dataType) for key in keys])
-    screen = KeyScreen.build(alike, keys, count)
-    return screen.flag(history, "_suspect", broadcast=True).where("_suspect").drop("_suspect")
+    alike = materialize(incoming.select(*[F.col(key).cast(history.schema[key].dataType) for key in keys]).distinct())
+    count = alike.count()
+    if size < count * _LEAST_HISTORY_BYTES_PER_KEY:
+        return history
+    passes = count // _MOST_BROADCAST_KEYS + 1
+
+    def suspects(share: int) -> DataFrame:
+        own = F.pmod(F.xxhash64(F.lit(2), *keys), F.lit(passes)) == share
+        screen = KeyScreen.build(alike.where(own), keys, count // passes)
+        found = screen.flag(history.where(own), "_suspect", broadcast=True).where("_suspect").drop("_suspect")
+        # Writing a pass down lets go of its screen before the next one is built.
+        return materialize(found) if passes > 1 else found
+
+    return stack(map(suspects, range(passes)))
 
 
 def rows_matching(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

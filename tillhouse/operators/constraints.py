@@ -71,6 +71,13 @@ def domain_rules(rows: DataFrame, table: Table) -> list[Rule]:
     return rules
 
 
+def padding_rules(rows: DataFrame, table: Table) -> list[Rule]:
+    """What a database needs besides: it cuts trailing spaces off a text that is too long, and ignores them in keys."""
+    texts = [field for field in table.fields if field.max_length and field.name in rows.columns]
+    rules = [Rule("too_long", field.name, F.length(field.name) > field.max_length) for field in texts]
+    return rules + [Rule("padded_key", table.key, F.col(table.key).endswith(" "))] * (table.fields[0] in texts)
+
+
 def broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per row and rule that it breaks, with `rule_name`, `column_name` and `text_length` added."""
 
@@ -112,13 +119,13 @@ def mark_held(incoming: DataFrame, key: str, stored: DataFrame, source: DataFram
     return marked.withColumn("held", F.col("held").isNotNull())
 
 
-def with_fault(rows: DataFrame, table: Table, read: TableReader) -> DataFrame:
+def with_fault(rows: DataFrame, table: Table, read: TableReader, more_rules: Sequence[Rule] = ()) -> DataFrame:
     """`rows` with a `reason`: the first check on a single row that fails, or null.
 
     The order is 'null_required', then 'too_long', 'bad_amount' or 'bad_value' by column, then
     'unknown_<parent>' for a dangling foreign key. Keys are not compared with each other here.
     """
-    rules = required_rules(rows, table) + domain_rules(rows, table)
+    rules = [*required_rules(rows, table), *domain_rules(rows, table), *more_rules]
     checked = rows
     for field in (field for field in table.foreign_keys if field.name in rows.columns):
         found = f"_has_{field.name}"

@@ -1,9 +1,8 @@
-"""Small conveniences for making, stacking and reusing DataFrames."""
+"""Small conveniences for making and stacking DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -22,13 +21,3 @@ def frame_of(spark: SparkSession, ddl: str, rows: Iterable[Sequence] = ()) -> Da
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for several actions. Its lineage stays, so a lost executor only costs time."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

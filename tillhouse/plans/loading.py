@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import stored_length
 from tillhouse.functions.times import on_days
 from tillhouse.operators.admission import distinct_records, judge_keys
+from tillhouse.operators.bloom import sifted
 from tillhouse.operators.codes import decode
 from tillhouse.operators.conform import conform, current_load_time
-from tillhouse.operators.constraints import TableReader, with_fault
+from tillhouse.operators.constraints import TableReader, padding_rules, with_fault
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.lookups import seed
+from tillhouse.plans.staging import staged_delivery, write_by_delivery
 from tillhouse.schema import BATCH_DATE, GENDER_CODES, TABLES, USERS, Feed, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.ledger import Counts, Ledger
+from tillhouse.sources.ledger import Counts, Deliveries, Delivery, Ledger
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Change
-from tillhouse.transforms.users import merge_changes, newest_profiles, repeated_users, upsert_profiles
+from tillhouse.transforms.users import merge_changes, newest_profiles, repeated_users
 
 Outcome = dict[Feed, dict[date, Counts]]
+# Takes the rows that a load writes to a table. It may see them again if the load stops and is repeated.
+Sink = Callable[[Table, DataFrame], None]
 
 _REPEATED_USERS = (
     "batch_date date, userid bigint, rows_before bigint, rows_after bigint, still_repeated boolean, batch_rows bigint"
 )
+_LABEL_LENGTH = next(field.max_length for field in USERS.fields if field.name == "gender")
+
+
+@dataclass(frozen=True)
+class Checks:
+    """How strictly text is held to the tables' limits."""
+
+    # Whether a user is refused if the label of their gender code is too long for the users table.
+    labels: bool = True
+    # Whether trailing spaces count towards lengths and are barred from keys, as a database needs.
+    padding: bool = False
+
+    def length(self, text: Column) -> Column:
+        return F.length(text) if self.padding else stored_length(text)
 
 
 @dataclass(frozen=True)
@@ -43,12 +62,13 @@ class _Verdict:
     accepted: DataFrame
     findings: dict[DayFolders, DataFrame]
 
-    def with_lines(self, rejected: Mapping[date, int]) -> _Verdict:
-        """Also counting as read the lines that never became rows."""
+    def with_files(self, deliveries: Mapping[date, Delivery]) -> _Verdict:
+        """Also counting as read the lines that never became rows, and as a batch the files that gave none."""
         counts = dict(self.counts)
-        for day, lines in rejected.items():
-            read, valid, written = counts.get(day, Counts())
-            counts[day] = Counts(read + lines, valid, written)
+        for day, delivery in deliveries.items():
+            if delivery.files or delivery.unreadable:
+                read, valid, written = counts.get(day, Counts())
+                counts[day] = Counts(read + delivery.unreadable, valid, written)
         return replace(self, counts=counts)
 
 
@@ -56,54 +76,62 @@ def repeated_users_report(lake: Lake) -> DayFolders:
     return DayFolders(lake.spark, lake.report_path("repeated_users"), _REPEATED_USERS)
 
 
-def check_user_updates(updates: DataFrame, read: TableReader) -> DataFrame:
+def check_user_updates(updates: DataFrame, read: TableReader, checks: Checks = Checks()) -> DataFrame:
     """`with_fault` for user updates, whose gender is still a code and has to be a listed one."""
     coded = updates.withColumnRenamed("gender", "gender_code")
-    codes = read(GENDER_CODES).select(F.col("gender").alias("gender_code"), F.lit(True).alias("listed"))
+    fits = checks.length(F.col("gendername")) <= _LABEL_LENGTH if checks.labels else F.lit(True)
+    codes = read(GENDER_CODES).select(F.col("gender").alias("gender_code"), fits.alias("fits"))
     checked = lookup_join(with_fault(coded, USERS, read), codes, "gender_code", "left")
-    reason = F.coalesce("reason", F.when(F.col("listed").isNull(), "unknown_gender"))
+    reason = F.coalesce("reason", F.when(F.col("fits").isNull(), "unknown_gender").when(~F.col("fits"), "too_long"))
     return checked.withColumnRenamed("gender_code", "gender").select(*updates.columns, reason.alias("reason"))
 
 
-def _count(rows: DataFrame) -> dict[date, Counts]:
+def count_by_day(rows: DataFrame) -> dict[date, Counts]:
     sums = [F.coalesce(F.sum(name), F.lit(0)) for name in Counts._fields]
     return {day: Counts(*counts) for day, *counts in rows.groupBy(BATCH_DATE).agg(*sums).collect()}
 
 
-def _judge_upserts(lake: Lake, feed: Feed, rows: DataFrame, read: TableReader, scratch: ExitStack) -> _Verdict:
-    checked = check_user_updates(rows, read)
-    valid = F.col("reason").isNull()
-    changes = merge_changes(checked.where(valid), read(USERS)).where(F.col("merge_action").isin("insert", "update"))
-    written = scratch.enter_context(materialized(changes.select("userid", "profile.*", "updatedtime", BATCH_DATE)))
-    tallies = [
-        checked.selectExpr(BATCH_DATE, "1 AS rows_read", "INT(reason IS NULL) AS rows_valid"),
-        written.selectExpr(BATCH_DATE, "1 AS rows_written"),
-    ]
-    findings = {
-        lake.refused_rows(feed): distinct_records(checked.where(~valid)),
-        repeated_users_report(lake): repeated_users(rows),
-    }
-    return _Verdict(_count(stack(tallies)), decode(newest_profiles(written), "gender", read(GENDER_CODES)), findings)
-
-
-def _judge_appends(lake: Lake, feed: Feed, rows: DataFrame, read: TableReader, scratch: ExitStack) -> _Verdict:
-    checked, passes = with_fault(rows, feed.target, read), F.col("reason").isNull()
-    valid = judge_keys(checked.where(passes).drop("reason"), feed.key, read(feed.target))
-    faulty = distinct_records(checked.where(~passes))
-    records = stack([valid.withColumn("rows_valid", F.col("copies")), faulty])
-    judged = scratch.enter_context(materialized(records))
-    tallies = judged.selectExpr(BATCH_DATE, "copies AS rows_read", "rows_valid", "INT(reason IS NULL) AS rows_written")
-    findings = {lake.refused_rows(feed): judged.where(~passes).drop("rows_valid")}
-    return _Verdict(_count(tallies), judged.where(passes).select(*rows.columns), findings)
-
-
-def _write(change: Change, table: Table, verdict: _Verdict, load_time: datetime) -> None:
-    if not any(counts.rows_written for counts in verdict.counts.values()):
-        return
-    if table == USERS:
-        change.replace(USERS, upsert_profiles(change.read(USERS), verdict.accepted, load_time))
-    else:
-        change.append(table, conform(verdict.accepted, table, load_time, ignore=[BATCH_DATE]))
+@dataclass(frozen=True)
+class _Judge:
+    """Validates feeds against the tables of a change. Its verdicts can be read as long as `scratch` is open."""
+
+    lake: Lake
+    change: Change
+    read: TableReader
+    checks: Checks
+    scratch: ExitStack
+
+    def upserts(self, feed: Feed, rows: DataFrame) -> _Verdict:
+        checked, valid = check_user_updates(rows, self.read, self.checks), F.col("reason").isNull()
+        stored = self.change.read(USERS, lambda users: sifted(users, rows, ["userid"]))
+        changes = merge_changes(checked.where(valid), stored, carry=["vouchercode"])
+        written = changes.where(F.col("merge_action").isin("insert", "update"))
+        written = self._keep(written.select("userid", "profile.*", "updatedtime", BATCH_DATE, "vouchercode"))
+        tallies = [
+            checked.selectExpr(BATCH_DATE, "1 AS rows_read", "INT(reason IS NULL) AS rows_valid"),
+            written.selectExpr(BATCH_DATE, "1 AS rows_written"),
+        ]
+        findings = {
+            self.lake.refused_rows(feed): distinct_records(checked.where(~valid)),
+            repeated_users_report(self.lake): repeated_users(rows),
+        }
+        profiles = decode(newest_profiles(written), "gender", self.read(GENDER_CODES))
+        return _Verdict(count_by_day(stack(tallies)), profiles, findings)
+
+    def appends(self, feed: Feed, rows: DataFrame) -> _Verdict:
+        more_rules = padding_rules(rows, feed.target) if self.checks.padding else ()
+        checked, passes = with_fault(rows, feed.target, self.read, more_rules), F.col("reason").isNull()
+        valid = judge_keys(checked.where(passes).drop("reason"), feed.key, self.change.appended(feed.target))
+        faulty = distinct_records(checked.where(~passes))
+        judged = self._keep(stack([valid.withColumn("rows_valid", F.col("copies")), faulty]))
+        tallies = judged.selectExpr(BATCH_DATE, "copies AS rows_read", "rows_valid", "INT(reason IS NULL) AS rows_written")
+        counts, refused = count_by_day(tallies), self.lake.refused_rows(feed)
+        clean = all(each.rows_read == each.rows_written for each in counts.values())
+        findings = {} if clean and counts.keys().isdisjoint(refused.days()) else {refused: judged.where(~passes).drop("rows_valid")}
+        return _Verdict(counts, judged.where(passes).select(*rows.columns), findings)
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        return self.scratch.enter_context(materialized(rows))
 
 
 def load_batches(
@@ -112,19 +140,22 @@ def load_batches(
     *,
     load_time: datetime | None = None,
     lookups: Mapping[Table, DataFrame] | None = None,
-    rejected_lines: Mapping[Feed, Mapping[date, int]] | None = None,
+    deliveries: Deliveries | None = None,
+    checks: Checks = Checks(),
+    sink: Sink | None = None,
+    one_run: bool = False,
 ) -> Outcome:
     """Load staged rows of any number of days, as if batch by batch in date order, and account for each.
 
     Users are upserted, the newest update winning; promotions and transactions are appended once per key.
     All feeds are validated before anything is written, and refused rows go to quarantine. The tables
-    and the ledger then change in one commit. Batches that the ledger has are skipped, so a retry is safe.
+    and the ledger then change in one commit. Deliveries that the ledger has are skipped, so a retry is safe.
 
     `lookups` are new lookup rows that arrive with the load; foreign keys may name them already.
-    `rejected_lines` counts the lines that staging set aside per day, so that they count as read and
-    even a day without any staged row is recorded.
+    `deliveries` says where a day's rows came from; without one they are its first. A `sink` gets the written rows
+    too, parents first and before the commit. With `one_run`, all days share one number in the ledger.
     """
-    load_time = load_time or current_load_time()
+    load_time, deliveries = load_time or current_load_time(), deliveries or {}
     feeds = sorted(batches, key=lambda feed: TABLES.index(feed.target))
     with lake.warehouse.change() as change, ExitStack() as scratch:
         ledger = Ledger(change)
@@ -138,32 +169,44 @@ def load_batches(
             arriving = conform(lookups[table], table, load_time)
             return stack([stored, arriving.join(stored, table.key, "left_anti")])
 
-        def judge(feed: Feed) -> _Verdict:
-            recorded = ledger.days(feed)
-            rows = batches[feed].select(*feed.staged.columns).where(~on_days(BATCH_DATE, recorded))
-            judge_rows = _judge_upserts if feed.target == USERS else _judge_appends
-            unread = {day: lines for day, lines in (rejected_lines or {}).get(feed, {}).items() if day not in recorded}
-            return judge_rows(lake, feed, rows, after_load, scratch).with_lines(unread)
+        judge = _Judge(lake, change, after_load, checks, scratch)
 
-        verdicts = dict(zip(feeds, concurrently(lake.spark, judge, feeds), strict=True))
-        outcome = {feed: verdict.counts for feed, verdict in verdicts.items()}
+        def verdict_on(feed: Feed) -> _Verdict:
+            known = deliveries.get(feed, {})
+            done = ledger.done(feed, known)
+            rows = batches[feed].select(*feed.staged.columns).where(~on_days(BATCH_DATE, done))
+            verdict = judge.upserts(feed, rows) if feed.target == USERS else judge.appends(feed, rows)
+            return verdict.with_files({day: delivery for day, delivery in known.items() if day not in done})
 
-        def write_tables() -> None:
-            seed(change, lookups, load_time)
-            for feed in feeds:
-                _write(change, feed.target, verdicts[feed], load_time)
-            ledger.record(change, outcome, load_time)
-
-        findings = [
-            partial(target.write, rows, verdict.counts)
-            for verdict in verdicts.values()
-            for target, rows in verdict.findings.items()
-            if verdict.counts
+        verdicts = dict(zip(feeds, concurrently(lake.spark, verdict_on, feeds), strict=True))
+        outcome = {feed: verdict.counts for feed, verdict in verdicts.items()}
+        written = {
+            feed.target: conform(verdict.accepted, feed.target, load_time, ignore=[BATCH_DATE])
+            for feed, verdict in verdicts.items()
+            if any(counts.rows_written for counts in verdict.counts.values())
+        }
+
+        def to_sink() -> None:
+            for table, rows in written.items():
+                sink(table, rows)
+
+        run_no = ledger.next_run_no() if one_run else None
+        writes = [
+            partial(seed, change, lookups, load_time),
+            partial(ledger.record, change, outcome, load_time, run_no, deliveries),
+            *[partial(change.upsert if table == USERS else change.append, table, rows) for table, rows in written.items()],
+            *[to_sink] * bool(sink),
         ]
-        concurrently(lake.spark, lambda write: write(), [write_tables, *findings])
+        for feed, verdict in verdicts.items():
+            names = {day: deliveries.get(feed, {}).get(day, Delivery()).name for day in verdict.counts}
+            writes += [partial(write_by_delivery, target, rows, names) for target, rows in verdict.findings.items()]
+        concurrently(lake.spark, lambda write: write(), writes)
     return outcome
 
 
-def load_days(lake: Lake, days: Mapping[Feed, Collection[date]], load_time: datetime | None = None) -> Outcome:
+def load_days(lake: Lake, days: Mapping[Feed, Collection[date]], load_time: datetime | None = None, **options) -> Outcome:
     """`load_batches` for each feed's own staged days. A day that was never staged has no rows to load."""
-    return load_batches(lake, {feed: lake.staging(feed).read(days[feed]) for feed in days}, load_time=load_time)
+    staging = {feed: lake.staging(feed) for feed in days}
+    deliveries = {feed: {day: staged_delivery(staging[feed], day) for day in days[feed]} for feed in days}
+    batches = {feed: staging[feed].read(days[feed]) for feed in days}
+    return load_batches(lake, batches, load_time=load_time, deliveries=deliveries, **options)

@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normal_form
 from tillhouse.functions.times import timestamp
+from tillhouse.operators.constraints import row_key
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import skew_join
-from tillhouse.plans.database import import_table, publish
-from tillhouse.plans.loading import load_batches
+from tillhouse.plans.corrections import correct_transactions, transaction_history
+from tillhouse.plans.database import DATABASE_TABLES, copy_warehouse, import_table, publish
+from tillhouse.plans.loading import Checks, load_batches
 from tillhouse.plans.lookups import set_up
 from tillhouse.plans.maintenance import delete_rows, link_vouchers, normalise_voucher_codes, refile_by_event
+from tillhouse.plans.repairs import ledger_with_repairs, replay_repairs
 from tillhouse.plans.strict import load_whole_batches
 from tillhouse.quality.integrity import parent_states
 from tillhouse.schema import (
     BATCH_DATE,
     CAMPAIGNS,
+    FEED_REPAIRS,
     FEEDS,
     MERCHANTS,
     PROFILE_LEVELS,
@@ -41,6 +45,7 @@ from tillhouse.sources.jdbc import open_database
 from tillhouse.sources.lake import Lake, open_data, trial_lake
 from tillhouse.sources.ledger import LEDGER, Counts
 from tillhouse.sources.lookup_files import CAMPAIGN_FILE, lookup_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.text import text_of_table
 
 TRIAL_TIME = datetime(2024, 4, 1)
@@ -49,7 +54,8 @@ TRIAL_TIME = datetime(2024, 4, 1)
 def _loaded(spark: SparkSession, folder: str, feeds: tuple[Feed, ...], load_time: datetime) -> Lake:
     data = open_data(spark, folder)
     lake = trial_lake(data, *TABLES)
-    load_batches(lake, {feed: data.feed(feed) for feed in feeds}, load_time=load_time)
+    # These trials judge the feeds. A label that is too long is a fault of the lookup, which `audit_warehouse` reports.
+    load_batches(lake, {feed: data.feed(feed) for feed in feeds}, load_time=load_time, checks=Checks(labels=False))
     return lake
 
 
@@ -104,6 +110,23 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return refused.groupBy("feed", BATCH_DATE, "reason").agg(*counts)
 
 
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after loading all staged batches, users into an empty table, and then replaying the repairs."""
+    data = open_data(spark, folder)
+    lake = trial_lake(data, *[table for table in TABLES if table != USERS])
+    load_batches(lake, {feed: data.feed(feed) for feed in FEEDS}, load_time=TRIAL_TIME)
+    replay_repairs(lake, data.table(FEED_REPAIRS), TRIAL_TIME)
+    return ledger_with_repairs(lake)
+
+
+def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every transaction, after the staged ones have been applied as inserts and corrections."""
+    data = open_data(spark, folder)
+    lake = trial_lake(data, TRANS_TYPES, TRANSACTIONS)
+    correct_transactions(lake, data.feed(TRANS_FEED), TRIAL_TIME)
+    return transaction_history(lake.warehouse.snapshot())
+
+
 def strict_load(spark: SparkSession, folder: str) -> DataFrame:
     """Which batches of promotions and transactions an all-or-nothing load accepts."""
     data = open_data(spark, folder)
@@ -197,3 +220,17 @@ def database_append(spark: SparkSession, folder: str) -> DataFrame:
     with open_database(spark) as database:
         publish(database, TRANSACTIONS, data.table(TRANSACTIONS), order=sorted(TRANSACTIONS.columns))
         return import_table(database, TRANSACTIONS, trial_lake(data).warehouse)
+
+
+def database_warehouse_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each warehouse row when the tables are copied into a database that enforces their constraints.
+
+    The copied rows are those that are read back from it. As for `database_append`, the session names the database.
+    """
+    with open_database(spark) as database:
+        refused = copy_warehouse(database, trial_lake(open_data(spark, folder), *DATABASE_TABLES))
+        copied = (
+            database.scan(table).select(F.lit(table.name).alias("table_name"), row_key(table.key), F.lit("copied").alias("outcome"))
+            for table in DATABASE_TABLES
+        )
+        return materialize(stack([*copied, refused]))

@@ -8,16 +8,18 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import cached
+from tillhouse.functions.times import on_days
+from tillhouse.operators.frames import stack
 from tillhouse.schema import BATCH_DATE, Feed
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.feed_files import REJECTED_LINES, parse_records
 from tillhouse.sources.inference import infer_columns, typed_records
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.ledger import FIRST, Delivery
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,48 +32,101 @@ class Staged(NamedTuple):
     rejected: int = 0
 
 
-def _delivered(lake: Lake, feed: Feed, days: Collection[date] | None) -> list[date]:
-    asked = lake.source.dated_folders(feed) if days is None else sorted(days)
-    found = list(lake.source.delivered(feed, asked))
-    for day in sorted(set(asked) - set(found)):
-        log.warning("Skipped %s for %s: no data file was delivered", feed.name, day)
+def _delivered(lake: Lake, feed: Feed, days: Collection[date] | None) -> dict[date, Delivery]:
+    found = {}
+    for day in lake.source.dated_folders(feed) if days is None else sorted(days):
+        if files := lake.source.day_data(feed, day):
+            found[day] = Delivery(files=tuple(files))
+        else:
+            log.warning("Skipped %s for %s: no data file was delivered", feed.name, day)
     return found
 
 
+def write_by_delivery(
+    target: DayFolders, rows: DataFrame, names: Mapping[date, str], *, regroup: bool = True
+) -> None:
+    """Write each day's rows under its delivery's name: a first one replaces the day, and a later one adds to it."""
+    later = {day: name for day, name in names.items() if name != FIRST}
+    if later:
+        target.add(rows.where(on_days(BATCH_DATE, later)), later, regroup=regroup)
+    if first := names.keys() - later.keys():
+        target.write(rows.where(on_days(BATCH_DATE, first)) if later else rows, first, regroup=regroup)
+
+
+def delivered_rows(staging: DayFolders, deliveries: Mapping[date, Delivery]) -> DataFrame:
+    """The staged rows of just these deliveries."""
+    later = {day: delivery.name for day, delivery in deliveries.items() if delivery.name != FIRST}
+    return stack([staging.read(deliveries.keys() - later.keys()), staging.read_added(later)])
+
+
+def stage_records(lake: Lake, feed: Feed, records: DataFrame, deliveries: Mapping[date, Delivery]) -> dict[date, Staged]:
+    """Write `parse_records` to staging and, if there are any, the unreadable ones to quarantine. Nothing is cached."""
+    readable, names = F.col("reason").isNull(), {day: delivery.name for day, delivery in deliveries.items()}
+    staged = {}
+    for group in ({day: name for day, name in names.items() if (name == FIRST) == first} for first in (True, False)):
+        if not group:
+            continue
+        seen = Observation()
+        counts = [
+            F.expr(f"count_if({BATCH_DATE} = DATE '{day}' AND reason IS {test}) AS `{day} {test}`")
+            for day in group
+            for test in ("NULL", "NOT NULL")
+        ]
+        own = records.where(on_days(BATCH_DATE, group))
+        rows = own.observe(seen, *counts).where(readable).select(*feed.staged.columns)
+        write_by_delivery(lake.staging(feed), rows, group, regroup=False)
+        staged |= {day: Staged(seen.get.get(f"{day} NULL", 0), seen.get.get(f"{day} NOT NULL", 0)) for day in group}
+    quarantine = lake.rejected_lines(feed)
+    if any(each.rejected for each in staged.values()) or names.keys() & set(quarantine.days()):
+        write_by_delivery(quarantine, records.where(~readable).select(*REJECTED_LINES.columns), names, regroup=False)
+    return staged
+
+
+def stage_files(lake: Lake, feed: Feed, deliveries: Mapping[date, Delivery]) -> dict[date, Staged]:
+    """Stage exactly the files of each day's delivery. A first one leaves a note of them for `staged_delivery`."""
+    if not deliveries:
+        return {}
+    with lake.source.read([path for delivery in deliveries.values() for path in delivery.files]) as text:
+        staged = stage_records(lake, feed, parse_records(text, feed), deliveries)
+    staging = lake.staging(feed)
+    for day, delivery in deliveries.items():
+        if delivery.name == FIRST:
+            staging.annotate(day, {"files": delivery.files, "unreadable": staged[day].rejected})
+    return staged
+
+
+def staged_delivery(staging: DayFolders, day: date) -> Delivery:
+    """The files that a day was staged from, and how many of their lines were set aside."""
+    note = staging.note(day)
+    return Delivery(files=tuple(note.get("files", ())), unreadable=note.get("unreadable", 0))
+
+
 def stage_feed(lake: Lake, feed: Feed, days: Collection[date] | None = None) -> dict[date, Staged]:
     """Stage the given days, or all, in the feed's declared types, and quarantine unreadable lines.
 
     Each day replaces whatever was staged for it before, even if it now has no rows. A day without
     files is logged, left alone and missing from the result.
     """
-    days = _delivered(lake, feed, days)
-    if not days:
-        return {}
-    readable = F.col("reason").isNull()
-    folders = [lake.source.day_folder(feed, day) for day in days]
-    with lake.source.read(folders) as text, cached(parse_records(text, feed)) as records:
-        counts = records.groupBy(BATCH_DATE).agg(F.count_if(readable), F.count("reason")).collect()
-        outputs = {
-            lake.staging(feed): records.where(readable).select(*feed.staged.columns),
-            lake.rejected_lines(feed): records.where(~readable).select(*REJECTED_LINES.columns),
-        }
-        concurrently(lake.spark, lambda target: target.write(outputs[target], days, regroup=False), outputs)
-    return dict.fromkeys(days, Staged()) | {day: Staged(*sizes) for day, *sizes in counts}
+    return stage_files(lake, feed, _delivered(lake, feed, days))
 
 
 def inferred_folder(lake: Lake, feed: Feed) -> str:
     return f"{lake.root}/inferred/{feed.name}"
 
 
-def stage_inferred(lake: Lake, days: Mapping[Feed, Collection[date] | None]) -> DataFrame:
+def stage_inferred(
+    lake: Lake, days: Mapping[Feed, Collection[date] | None], as_text: Collection[str] = ()
+) -> DataFrame:
     """Stage each feed's given days, or all for None, in types inferred from each day's own values.
 
     This suits a feed whose columns are unknown or changing. Days differ in schema, so they go to
-    `inferred/` and are read one by one. Returns each staged column with its type and counts.
+    `inferred/` and are read one by one. Columns named in `as_text` stay text whatever they hold, as codes with
+    leading zeros must. Returns each staged column with its type and counts.
     """
     due = {feed: _delivered(lake, feed, asked) for feed, asked in days.items()}
-    with lake.source.read([lake.source.day_folder(feed, day) for feed in due for day in due[feed]]) as text:
-        columns = materialize(infer_columns(text))
+    with lake.source.read([path for each in due.values() for day in each for path in each[day].files]) as text:
+        kind = F.when(F.col("column_name").isin(*as_text), "string").otherwise(F.col("column_type"))
+        columns = materialize(infer_columns(text).withColumn("column_type", kind))
     schemas: dict[tuple[str, date], dict[str, str]] = defaultdict(dict)
     for column in columns.collect():
         schemas[column.feed, column.batch_date][column.column_name] = column.column_type
@@ -84,11 +139,13 @@ def stage_inferred(lake: Lake, days: Mapping[Feed, Collection[date] | None]) ->
 
     def write(group: tuple[Feed, tuple]) -> None:
         feed, types = group
-        with lake.source.read([lake.source.day_folder(feed, day) for day in alike[group]]) as text:
+        with lake.source.read([path for day in alike[group] for path in due[feed][day].files]) as text:
             # Parquet needs a column even for a day none of whose files could be used.
             rows = typed_records(text, dict(types) or {feed.key: "string"})
             target = DayFolders(lake.spark, inferred_folder(lake, feed), rows.schema.toDDL())
             target.write(rows, alike[group], regroup=False)
+        for day in alike[group]:
+            target.annotate(day, {"files": due[feed][day].files, "ddl": target.ddl})
 
     concurrently(lake.spark, write, alike)
     return columns

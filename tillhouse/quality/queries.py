@@ -29,7 +29,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.feed_files import check_headers, find_malformed
 from tillhouse.sources.lake import Export, Lake, open_data, trial_lake
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.text import file_headers, text_of_table
+from tillhouse.sources.text import text_of_table
 from tillhouse.transforms.users import repeated_users
 
 
@@ -46,7 +46,7 @@ def list_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each data file's missing, unknown and repeated column names."""
-    return check_headers(file_headers(open_data(spark, folder).lines()))
+    return check_headers(open_data(spark, folder).headers())
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:

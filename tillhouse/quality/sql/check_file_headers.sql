@@ -1,10 +1,10 @@
 WITH files AS (
     SELECT file_path, split_part(file_path, '/', 1) AS feed,
-           string_split(lower(arg_min(line_text, line_no)), chr(9)) AS names
-    FROM source_lines
+           [IF(feed = 'promotions' AND n = 'time', 'promotime', n) FOR n IN given] AS names
+    FROM (SELECT file_path, string_split(lower(arg_min(line_text, line_no)), chr(9)) AS given
+          FROM source_lines GROUP BY file_path)
     WHERE regexp_full_match(file_path, '(users|promotions|transactions)/\d{4}-\d\d-\d\d/[^/]*\.csv')
       AND year(TRY_CAST(split_part(file_path, '/', 2) AS DATE)) >= 1
-    GROUP BY file_path
 ), headers(feed, expected) AS (
     VALUES ('users', ['userid', 'birthdate', 'profilelevel', 'gender', 'updatedtime']),
            ('promotions', ['userid', 'vouchercode', 'status', 'campaignid', 'promotime']),

@@ -216,5 +216,8 @@ TRANS_FEED = Feed(
 # In load order: a user may hold a voucher, so promotions go first.
 FEEDS = (PROMO_FEED, USER_FEED, TRANS_FEED)
 
+# Refused rows of any feed that were mended and sent back, each with the batch that it corrects.
+FEED_REPAIRS = Table.plain("feed_repairs", feed="string", **USER_FEED.staged.types | PROMO_FEED.staged.types | TRANS_FEED.staged.types)
+
 # Delivered files kept as a table, one row per line.
 SOURCE_LINES = Table.plain("source_lines", file_path="string", line_no="bigint", line_text="string")

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import frame_of
+from tillhouse.operators.frames import frame_of, stack
 from tillhouse.schema import BATCH_DATE
 from tillhouse.sources.storage import Storage
 
 # Spark's folder name for a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_NOTE = "_note.json"
 
 
 class DayFolders:
-    """A table at `path` with the schema `ddl`, partitioned by the date column `day`."""
+    """A table at `path` with the schema `ddl`, partitioned by the date column `day`.
+
+    Rows that are added to a day afterwards lie beside it, in `<path>.later`, in a folder per day and delivery.
+    """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, day: str = BATCH_DATE):
         self.spark, self.path, self.ddl, self.day = spark, path, ddl, day
-        self._storage = Storage(spark, path)
+        self._storage, self._later = Storage(spark, path), f"{path}.later"
 
-    def folder(self, day: date | None) -> str:
-        return f"{self.path}/{self.day}={day or _UNDATED}"
+    def folder(self, day: date | None, root: str | None = None) -> str:
+        return f"{root or self.path}/{self.day}={day or _UNDATED}"
 
     def days(self) -> list[date | None]:
         """The days that have a folder, even an empty one. None stands for the undated rows."""
@@ -34,13 +39,37 @@ class DayFolders:
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """All days, or just `days` without listing any others. A missing day gives zero typed rows."""
-        wanted = [self.path] if days is None else [self.folder(day) for day in days]
-        found = [path for path in wanted if self._storage.exists(path)]
         nothing = frame_of(self.spark, self.ddl)
-        if not found:
-            return nothing
-        reader = self.spark.read.schema(self.ddl).option("basePath", self.path)
-        return reader.parquet(*found).select(*nothing.columns)
+        parts = []
+        for root in (self.path, self._later):
+            wanted = [root] if days is None else [self.folder(day, root) for day in days]
+            if found := [path for path in wanted if self._storage.exists(path)]:
+                reader = self.spark.read.schema(self.ddl).option("basePath", root)
+                parts.append(reader.parquet(*found).to(nothing.schema))
+        return stack(parts or [nothing])
+
+    def read_added(self, deliveries: Mapping[date, str]) -> DataFrame:
+        """Just the rows that were added to each day under the name of its delivery."""
+        nothing = frame_of(self.spark, self.ddl)
+        wanted = [f"{self.folder(day, self._later)}/delivery={name}" for day, name in deliveries.items()]
+        found = [path for path in wanted if self._storage.exists(path)]
+        reader = self.spark.read.schema(self.ddl).option("basePath", self._later)
+        return reader.parquet(*found).to(nothing.schema) if found else nothing
+
+    def add(self, rows: DataFrame, deliveries: Mapping[date, str], *, regroup: bool = True) -> None:
+        """Add rows to their days, each day's under the name of its delivery. Adding them again replaces them."""
+        names = F.create_map(*[F.lit(part) for pair in deliveries.items() for part in pair])
+        grouped = rows.hint("rebalance", self.day) if regroup else rows
+        writer = grouped.withColumn("delivery", names[F.col(self.day)]).write.partitionBy(self.day, "delivery")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._later)
+
+    def annotate(self, day: date, note: Mapping) -> None:
+        """Leave a small note in a day that has just been written. It goes when the day is replaced."""
+        self._storage.publish_text(f"{self.folder(day)}/{_NOTE}", json.dumps(note))
+
+    def note(self, day: date) -> dict:
+        path = f"{self.folder(day)}/{_NOTE}"
+        return json.loads(self._storage.read_text(path)) if self._storage.exists(path) else {}
 
     def write(self, rows: DataFrame, days: Collection[date | None] = (), *, regroup: bool = True) -> None:
         """Replace each day that occurs in `rows`, and empty those of `days` that do not.
@@ -55,9 +84,14 @@ class DayFolders:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
         # A dynamic overwrite leaves a day alone when it gets no rows.
-        written = set(seen.get["days"]) if days else set()
+        has_later = self._storage.exists(self._later)
+        written = set(seen.get["days"]) if days or has_later else set()
+        nothing = rows.drop(self.day).limit(0)
         for folder in (self.folder(day) for day in days if str(day or _UNDATED) not in written):
             if self._storage.names(folder):
-                rows.drop(self.day).limit(0).write.mode("overwrite").parquet(folder)
+                nothing.write.mode("overwrite").parquet(folder)
             else:
                 self._storage.make_folder(folder)
+        for folder in (self.folder(day, self._later) for day in written | set(map(str, days)) if has_later):
+            for delivery in self._storage.names(folder):
+                nothing.write.mode("overwrite").parquet(f"{folder}/{delivery}")

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse
-from tillhouse.operators.frames import frame_of
+from tillhouse.operators.frames import frame_of, stack
 from tillhouse.schema import BATCH_DATE, FEEDS, Feed
+from tillhouse.session import concurrently
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.storage import ANY_FILE_AGE, Storage, escape_glob
 from tillhouse.sources.text import Text, text_of_blocks, with_blocks
 
 DATA_SUFFIX = ".csv"
 
-_DAY_FILE = rf"\A({'|'.join(feed.name for feed in FEEDS)})/([^/]+)/[^/]+\z"
+_FEED_NAMES = [feed.name for feed in FEEDS]
+_COPY_MARK = "copy-"
+_DAY_FILE = rf"\A({'|'.join(_FEED_NAMES)})/([^/]+)/[^/]+\z"
 _ALL_DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
 
 
@@ -40,8 +44,16 @@ def data_files(files: DataFrame) -> DataFrame:
     return day_files(files).where(is_data_file())
 
 
+def _is_hidden(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
 class SourceFolder:
-    """The folder that deliveries arrive in. As everywhere in Spark, names starting with . or _ are hidden."""
+    """The folder that deliveries arrive in.
+
+    A data file is known by its suffix alone. Spark's readers skip names that start with . or _, so such files are
+    read from a copy under another name. Making it costs the submitting machine one pass over the file.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -59,35 +71,74 @@ class SourceFolder:
                     days.append(date.fromisoformat(name))
         return days
 
+    def day_data(self, feed: Feed, day: date) -> list[str]:
+        """The relative paths of a day's data files, sorted."""
+        return self._storage.files(self.root, f"{self.day_folder(feed, day)}/*{DATA_SUFFIX}")
+
     def delivered(self, feed: Feed, days: Iterable[date]) -> Iterator[date]:
         """Those of `days` whose folder holds a data file. Folders are only listed as days are asked for."""
-        for day in days:
-            if self._storage.has_file(f"{self.root}/{self.day_folder(feed, day)}", f"*{DATA_SUFFIX}"):
-                yield day
+        return (day for day in days if self.day_data(feed, day))
 
     def files(self) -> DataFrame:
         """The `file_path` of every file below the root that is not empty, without reading any of them."""
+        hidden = frame_of(self.spark, "file_path string", [(path,) for path in self._hidden_data("")])
         if not self._storage.exists(self.root):
-            return frame_of(self.spark, "file_path string")
+            return hidden
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(self.root))
-        return listing.select(self._relative("_metadata.file_path").alias("file_path"))
+        return listing.select(self._relative("_metadata.file_path", self.root).alias("file_path")).union(hidden)
 
-    def read(self, paths: Sequence[str]) -> AbstractContextManager[Text]:
+    @contextmanager
+    def read(self, paths: Sequence[str]) -> Iterator[Text]:
         """The data files at or below the relative `paths`, for a `with` block. A missing path adds nothing."""
-        found = [escape_glob(f"{self.root}/{path}") for path in paths if self._storage.exists(f"{self.root}/{path}")]
-        return self.text(with_blocks(self.spark.read.options(**_ALL_DATA_FILES).text(found)))
-
-    def watch(self, feed: Feed, files_per_batch: int) -> DataFrame:
-        """A stream of the feed's data files, each whole in one micro-batch. Pass those to `text`."""
-        folder = f"{self.root}/{feed.name}"
-        self._storage.make_folder(folder)
-        reader = self.spark.readStream.options(**_ALL_DATA_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-        return with_blocks(reader.text(escape_glob(folder)))
-
-    def text(self, blocks: DataFrame) -> AbstractContextManager[Text]:
-        return text_of_blocks(blocks, self._relative("_uri"))
-
-    def _relative(self, uri: str) -> Column:
-        below_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{self._storage.depth(self.root)}}}/(.*)"
+        found = [path for path in paths if self._storage.exists(f"{self.root}/{path}")]
+        visible = [f"{self.root}/{path}" for path in found if not _is_hidden(path)]
+        copies = scratch_folder(self.spark, "unhidden")
+        visible += self._unhide([hidden for path in found for hidden in self._hidden_data(path)], copies)
+        scan = self.spark.read.options(**_ALL_DATA_FILES).text([escape_glob(path) for path in visible])
+        with self.text(with_blocks(scan), copies) as text:
+            yield text
+
+    def watch(self, feed: Feed, files_per_batch: int, copies: str) -> DataFrame:
+        """A stream of the feed's data files, each whole in one micro-batch. Pass those to `text`.
+
+        Files with hidden names enter it once `unhide` has put them into the lasting folder `copies`.
+        """
+        streams = []
+        for folder in (f"{self.root}/{feed.name}", copies):
+            Storage(self.spark, folder).make_folder(folder)
+            reader = self.spark.readStream.options(**_ALL_DATA_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+            streams.append(with_blocks(reader.text(escape_glob(folder))))
+        return stack(streams)
+
+    def unhide(self, feed: Feed, copies: str) -> None:
+        self._unhide(self._hidden_data(feed.name), copies)
+
+    def text(self, blocks: DataFrame, copies: str) -> AbstractContextManager[Text]:
+        copied = F.regexp_replace(self._relative("_uri", copies), f"/{_COPY_MARK}", "/")
+        is_copy = F.col("_uri").contains(f"/{copies.rpartition('/')[2]}/") & copied.rlike(_DAY_FILE)
+        return text_of_blocks(blocks, F.when(is_copy, copied).otherwise(self._relative("_uri", self.root)))
+
+    def _hidden_data(self, path: str) -> list[str]:
+        """The data files with hidden names at or below `path`: a file, a day's or a feed's folder, or the root."""
+        parts = [escape_glob(part) for part in path.split("/") if part]
+        if len(parts) > 2:
+            return [path] if _is_hidden(path) else []
+        feed, day = [*parts, "*", "*"][:2]
+        found = self._storage.files(self.root, f"{feed}/{day}/[._]*")
+        return [path for path in found if path.endswith(DATA_SUFFIX) and path.partition("/")[0] in _FEED_NAMES]
+
+    def _unhide(self, paths: Sequence[str], copies: str) -> list[str]:
+        targets = {path: f"{copies}/{f'/{_COPY_MARK}'.join(path.rsplit('/', 1))}" for path in paths}
+
+        def copy(path: str) -> str:
+            storage = Storage(self.spark, copies)
+            if not storage.exists(targets[path]):
+                storage.copy(f"{self.root}/{path}", targets[path])
+            return targets[path]
+
+        return concurrently(self.spark, copy, targets)
+
+    def _relative(self, uri: str, root: str) -> Column:
+        below_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Storage(self.spark, root).depth(root)}}}/(.*)"
         # In a URI a plus is a plus, but url_decode would read it as a space.
         return F.url_decode(F.replace(F.regexp_extract(uri, below_root, 1), F.lit("+"), F.lit("%2B")))

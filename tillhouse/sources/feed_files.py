@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse, tab_fields
 from tillhouse.functions.text import joined_names
-from tillhouse.schema import BATCH_DATE, FEEDS, Feed, Table
+from tillhouse.schema import BATCH_DATE, FEEDS, PROMO_FEED, Feed, Table
 from tillhouse.sources.deliveries import data_files
 from tillhouse.sources.text import Text
 
@@ -55,11 +55,15 @@ def _is_readable(names: Column, expected: Column) -> Column:
 
 
 def check_headers(headers: DataFrame) -> DataFrame:
-    """From each file's `header`: how it differs from its feed's, and whether the file can still be read."""
+    """From each file's `header`: how it differs from its feed's, and whether the file can still be read.
+
+    Some promotions files call their time column just `time`. That passes here; staging takes it as an alias.
+    """
     names, expected = F.col("names"), F.col("expected")
     by_feed = F.create_map(*[part for feed in FEEDS for part in (F.lit(feed.name), _texts(feed.header))])
     repeated = F.array_distinct(F.filter(names, lambda name, index: F.array_position(names, name) <= index))
-    files = data_files(headers).withColumns({"names": header_names(), "expected": by_feed[F.col("feed")]})
+    declared = F.when(F.col("feed") == PROMO_FEED.name, _translated(header_names(), [("time", "promotime")]))
+    files = data_files(headers).withColumns({"names": F.coalesce(declared, header_names()), "expected": by_feed[F.col("feed")]})
     return files.select(
         "file_path",
         "feed",

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from dataclasses import replace
 from itertools import pairwise
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,29 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import to_clock_time, to_instant
 from tillhouse.operators.conform import match_columns
 from tillhouse.operators.constraints import ConstraintError
-from tillhouse.operators.frames import stack
 from tillhouse.operators.newest import repeated_keys
 from tillhouse.schema import TIMESTAMP, Field, Table
 from tillhouse.session import runs_locally
 
-# Session settings with this prefix name the database: url, user, password and other JDBC options.
+# Session settings with this prefix name the database: url, connections, user, password and other JDBC options.
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 
-_APPEND_ATTEMPTS = 3
+_DEFAULT_CONNECTIONS = 8
+_STAGING_ATTEMPTS = 3
+# The SQL states by which Derby, PostgreSQL and MySQL say that a table does not exist, and the class for constraints.
+_NO_SUCH_TABLE = ("42X05", "42P01", "42S02")
+_BROKEN_CONSTRAINT = "23"
+_DERBY_LONGEST_VARCHAR = 32672
+
+
+def _sql_state(error: Py4JJavaError) -> str:
+    with suppress(Py4JError):
+        return error.java_exception.getSQLState() or ""
+    return ""
+
+
+def _insert_from(table: Table, source: str, values: Mapping[str, str]) -> str:
+    return f"INSERT INTO {table.name} ({', '.join(values)}) SELECT {', '.join(values.values())} FROM {source} s"
 
 
 class Database:
@@ -31,48 +46,55 @@ class Database:
 
     `connections` bounds how many tasks talk to it at once. Its jar must be on the application's class path.
 
+    Rows are written to a private table in parallel and move on from there in one transaction. So a write happens
+    whole or not at all, however tasks are retried, and the database compares keys by its own index.
+
     JDBC passes times as instants in the JVM's zone, so they are converted on the way to arrive unshifted.
     A time that this zone skips for daylight saving cannot pass and fails the write; in UTC all do.
     """
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = _DEFAULT_CONNECTIONS
+    ):
         self.spark, self.url, self.connections = spark, url, connections
         self._options = {"fetchsize": "10000", "batchsize": "10000", **(options or {}), "preferTimestampNTZ": "false"}
         self._zone = spark._jvm.java.time.ZoneId.systemDefault().getId()
         self._is_derby = url.startswith("jdbc:derby:")
 
-    def create_table(self, table: Table, order: Sequence[str] | None = None) -> None:
-        """Create the table with its key, required columns and defaults, unless it exists."""
-        fields = {field.name: field for field in table.fields}
-        parts = [self._column_definition(fields[name]) for name in order or table.columns]
-        key = table.key
-        if self._is_derby and fields[key].type == "string":
-            # Derby compares text as if padded with spaces, and would take 'a' and 'a ' for one key.
-            parts.append(f"key_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH({key}))")
-            key += ", key_length"
+    def create_table(self, table: Table, order: Sequence[str] | None = None, *, linked: bool = False) -> None:
+        """Create the table with its key, required columns and defaults, unless it exists.
+
+        If `linked`, it also gets its unique columns and its foreign keys, whose deletions cascade. Parents come first.
+        """
         with self._statement() as statement:
             if not self._exists(statement, table):
-                statement.execute(f"CREATE TABLE {table.name} ({', '.join(parts)}, PRIMARY KEY ({key}))")
+                statement.execute(self._definition(table, order or table.columns, linked=linked))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert by column name; the database fills omitted columns with their defaults.
 
-        Raises `ConstraintError` before writing if a key is repeated or stored already. Each task is one
-        transaction. If an executor is lost just after committing, its retry runs into its own keys,
-        so a failed write resumes with the rows that are still missing.
+        Raises `ConstraintError`, with nothing written, if a key is repeated or stored already.
         """
-        rows, key = match_columns(rows, table), table.key
-        taken = self.scan(table).select(key).join(rows.select(key).distinct(), key)
-        if clash := stack([taken, repeated_keys(rows, [key]).select(key)]).first():
-            raise ConstraintError(f"{table.name} cannot take the {key} {clash[0]!r} a second time")
-        missing = rows
-        for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
-            try:
-                return self._insert(table, missing)
-            except (Py4JJavaError, PySparkException):
-                if not attempts_left:
-                    raise
-                missing = rows.join(self.scan(table).select(key), key, "left_anti")
+        with self._staged(table, rows) as (source, values):
+            self._apply(_insert_from(table, source, values))
+
+    def merge(self, table: Table, rows: DataFrame, *, if_later: str | None = None) -> None:
+        """Insert the rows whose key is absent. Repeating it changes nothing.
+
+        A stored row stays as it is, unless the new one has a greater `if_later`; then the given columns are updated.
+        """
+        with self._staged(table, rows) as (source, values):
+            same = f"t.{table.key} = s.{table.key}"
+            if self._pads(table):
+                same += f" AND LENGTH(t.{table.key}) = LENGTH(s.{table.key})"
+            # Derby's MERGE fails on a table whose load time has a default, so this takes an UPDATE and an INSERT.
+            stamped = {field.name: "CURRENT_TIMESTAMP" for field in table.fields if field.defaults_to_load_time}
+            fetched = {name: f"(SELECT {value} FROM {source} s WHERE {same})" for name, value in values.items()}
+            changes = ", ".join(f"{name} = {value}" for name, value in (stamped | fetched).items() if name != table.key)
+            outdated = f"EXISTS (SELECT 1 FROM {source} s WHERE {same} AND s.{if_later} > t.{if_later})"
+            update = f"UPDATE {table.name} t SET {changes} WHERE {outdated}"
+            insert = f"{_insert_from(table, source, values)} WHERE NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {same})"
+            self._apply(*[update] * bool(if_later), insert)
 
     def scan(self, table: Table) -> DataFrame:
         """The table's rows, read in parallel key ranges of equal size however the keys are spread."""
@@ -85,6 +107,52 @@ class Database:
         """Zero rows in the table's schema, to stand in for a missing day. Only the schema is fetched."""
         return self._read(table, ["1 = 0"]).limit(0)
 
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[tuple[str, dict[str, str]]]:
+        """A new table that holds `rows` for the length of a block, and the SQL for each of its columns as `s`.
+
+        If an executor is lost just after committing, its retry runs into its own keys. The write then starts afresh.
+        """
+        rows = match_columns(rows, table)
+        if clash := repeated_keys(rows, [table.key]).first():
+            raise ConstraintError(f"{table.name} cannot take the {table.key} {clash[0]!r} a second time")
+        fields = tuple(replace(field, defaults_to_load_time=False) for field in table.fields if field.name in rows.columns)
+        for attempts_left in reversed(range(_STAGING_ATTEMPTS)):
+            own = Table(f"staged_{uuid4().hex[:20]}", fields)
+            self._apply(self._definition(own, own.columns, for_spark=True))
+            try:
+                try:
+                    self._insert(own, rows)
+                except (Py4JJavaError, PySparkException):
+                    if attempts_left:
+                        continue
+                    raise
+                yield own.name, {field.name: self._staged_value(field) for field in fields}
+                return
+            finally:
+                self._apply(f"DROP TABLE {own.name}")
+
+    def _staged_value(self, field: Field) -> str:
+        if self._column_type(field, for_spark=True) == self._column_type(field):
+            return f"s.{field.name}"
+        return f"CAST(s.{field.name} AS VARCHAR({_DERBY_LONGEST_VARCHAR}))"
+
+    def _apply(self, *changes: str) -> None:
+        """Run SQL statements as one transaction."""
+        with self._statement() as statement:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                for sql in changes:
+                    statement.execute(sql)
+                connection.commit()
+            except Py4JJavaError as error:
+                if not connection.isClosed():
+                    connection.rollback()
+                if _sql_state(error).startswith(_BROKEN_CONSTRAINT):
+                    raise ConstraintError(error.java_exception.getMessage()) from error
+                raise
+
     def _insert(self, table: Table, rows: DataFrame) -> None:
         # Disjoint key ranges keep the connections out of each other's index pages.
         ranged = rows.repartitionByRange(self.connections, table.key).sortWithinPartitions(table.key)
@@ -119,26 +187,44 @@ class Database:
                 cuts.append("'" + value.replace("'", "''") + "'" if table.fields[0].type == "string" else value)
         return cuts
 
-    def _column_definition(self, field: Field) -> str:
+    def _pads(self, table: Table) -> bool:
+        """Derby compares text as if padded with spaces, and would take 'a' and 'a ' for one key."""
+        return self._is_derby and table.fields[0].type == "string"
+
+    def _definition(self, table: Table, order: Sequence[str], *, linked: bool = False, for_spark: bool = False) -> str:
+        fields, key, parts = {field.name: field for field in table.fields}, table.key, []
+        for field in (fields[name] for name in order):
+            default = " DEFAULT CURRENT_TIMESTAMP" if field.defaults_to_load_time else ""
+            parts.append(f"{field.name} {self._column_type(field, for_spark)}{default}{' NOT NULL' if field.required else ''}")
+        if linked:
+            # Derby cannot carry a changed key into its children.
+            cascades = "ON DELETE CASCADE" if self._is_derby else "ON DELETE CASCADE ON UPDATE CASCADE"
+            parts += [f"UNIQUE ({field.name})" for field in table.fields if field.unique]
+            parts += [f"FOREIGN KEY ({field.name}) REFERENCES {field.parent.name} {cascades}" for field in table.foreign_keys]
+        elif self._pads(table):
+            parts.append(f"key_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH({key}))")
+            key += ", key_length"
+        return f"CREATE TABLE {table.name} ({', '.join(parts)}, PRIMARY KEY ({key}))"
+
+    def _column_type(self, field: Field, for_spark: bool = False) -> str:
         if field.type != "string":
-            kind = "TIMESTAMP" if field.type == TIMESTAMP else field.type.upper()
-        elif not self._is_derby:
-            kind = f"VARCHAR({field.max_length})" if field.max_length else "TEXT"
-        elif field.required and field.max_length:
-            # Derby counts UTF-16 units, of which a character takes up to two.
-            kind = f"VARCHAR({2 * field.max_length})"
-        else:
-            # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
-            kind = "CLOB"
-        default = " DEFAULT CURRENT_TIMESTAMP" if field.defaults_to_load_time else ""
-        return f"{field.name} {kind}{default}{' NOT NULL' if field.required else ''}"
+            return "TIMESTAMP" if field.type == TIMESTAMP else field.type.upper()
+        if not self._is_derby:
+            return f"VARCHAR({field.max_length})" if field.max_length else "TEXT"
+        # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
+        if for_spark and not field.required:
+            return "CLOB"
+        # Derby counts UTF-16 units, of which a character takes up to two.
+        return f"VARCHAR({2 * field.max_length if field.max_length else _DERBY_LONGEST_VARCHAR})"
 
     @staticmethod
     def _exists(statement, table: Table) -> bool:
         try:
             statement.execute(f"SELECT 1 FROM {table.name} WHERE 1 = 0")
-        except Py4JJavaError:
-            return False
+        except Py4JJavaError as error:
+            if _sql_state(error) in _NO_SUCH_TABLE:
+                return False
+            raise
         return True
 
     @staticmethod
@@ -171,8 +257,9 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
+    connections = int(options.pop("connections", _DEFAULT_CONNECTIONS))
     if url := options.pop("url", None):
-        yield Database(spark, url, options)
+        yield Database(spark, url, options, connections)
         return
     if not runs_locally(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
@@ -181,7 +268,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, connections=connections)
     finally:
         # Derby reports a successful drop by raising.
         with suppress(Py4JJavaError):

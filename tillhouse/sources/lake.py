@@ -10,7 +10,8 @@ from tillhouse.sources.deliveries import SourceFolder
 from tillhouse.sources.feed_files import REJECTED_LINES
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.storage import Storage
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.text import file_headers
+from tillhouse.sources.warehouse import Warehouse, updates_of
 
 
 class Lake:
@@ -20,6 +21,7 @@ class Lake:
         staging/<feed>/            typed, unchecked rows, one folder per batch_date
         quarantine/lines/<feed>/   lines that could not be read
         quarantine/rows/<feed>/    rows that the warehouse refused
+        quarantine/<job>/          what a load of inferred types, a replay or a database copy refused
         reports/<name>/            findings that jobs leave for people
         streams/<name>/            each stream's checkpoint and tables
         warehouse/                 the checked tables and the ledger
@@ -40,6 +42,9 @@ class Lake:
         ddl = f"{feed.staged.ddl}, copies bigint, reason string"
         return DayFolders(self.spark, f"{self.root}/quarantine/rows/{feed.name}", ddl)
 
+    def quarantine_path(self, name: str) -> str:
+        return f"{self.root}/quarantine/{name}"
+
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
@@ -61,6 +66,10 @@ class Lake:
     def files(self) -> DataFrame:
         return self.source.files()
 
+    def headers(self) -> DataFrame:
+        with self.source.read([""]) as text:
+            return materialize(text.files.select("file_path", "header").distinct())
+
     def lines(self) -> DataFrame:
         with self.source.read([""]) as text:
             return materialize(text.lines().select(*SOURCE_LINES.columns))
@@ -87,6 +96,9 @@ class Export:
     def files(self) -> DataFrame:
         return self.lines().select("file_path").distinct()
 
+    def headers(self) -> DataFrame:
+        return file_headers(self.lines())
+
     def lines(self) -> DataFrame:
         return self.table(SOURCE_LINES)
 
@@ -106,4 +118,6 @@ def trial_lake(data: Lake | Export, *tables: Table) -> Lake:
     with lake.warehouse.change() as change:
         for table in tables:
             change.attach(table, data.folders(table))
+            if isinstance(data, Lake) and (updates := data.folders(updates_of(table))):
+                change.attach(updates_of(table), updates)
     return lake

@@ -1,14 +1,21 @@
 """The record of which batches are in.
 
 It holds dates rather than a position, so a folder that arrives late is simply one more date to load.
+A batch can get further deliveries, such as late files or repairs. The ledger has each batch's totals, and the
+table `deliveries` each delivery's own counts and files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
+from itertools import count
 from typing import NamedTuple
 
+from pyspark.sql import functions as F
+
 from tillhouse.operators.frames import frame_of
 from tillhouse.schema import TIMESTAMP, Feed, Table
 from tillhouse.sources.warehouse import Change, Snapshot
@@ -24,6 +31,36 @@ LEDGER = Table.plain(
     rows_written="bigint",
     loaded_at=TIMESTAMP,
 )
+DELIVERIES = Table.plain(
+    "deliveries",
+    feed="string",
+    batch_date="date",
+    delivery="string",
+    run_no="bigint",
+    files="array<string>",
+    rows_read="bigint",
+    rows_valid="bigint",
+    rows_written="bigint",
+    rows_corrected="bigint",
+    loaded_at=TIMESTAMP,
+)
+FIRST = "first"
+
+_MOST_DELIVERY_FOLDERS = 32
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """What is known of some rows of a batch besides the rows. A batch takes each `name` only once."""
+
+    name: str = FIRST
+    files: tuple[str, ...] = ()
+    # Lines or rows that were set aside before the load saw them.
+    unreadable: int = 0
+    rows_corrected: int = 0
+
+
+Deliveries = Mapping[Feed, Mapping[date, Delivery]]
 
 
 class Counts(NamedTuple):
@@ -38,8 +75,23 @@ class Ledger:
     """The ledger of a snapshot. With one entry per feed and day it is small enough to hold in memory."""
 
     def __init__(self, snapshot: Snapshot):
+        self._snapshot = snapshot
         self.entries = snapshot.read(LEDGER).collect() if snapshot.folders(LEDGER) else []
 
+    @cached_property
+    def _names(self) -> set[tuple[str, date, str]]:
+        return set(map(tuple, self._snapshot.read(DELIVERIES).select("feed", "batch_date", "delivery").collect()))
+
+    def done(self, feed: Feed, deliveries: Mapping[date, Delivery]) -> set[date]:
+        """The days for which there is nothing to load: their delivery, by default the first, is recorded."""
+        later = {day: delivery.name for day, delivery in deliveries.items() if delivery.name != FIRST}
+        return {day for day in self.days(feed) if day not in later or (feed.name, day, later[day]) in self._names}
+
+    def files(self, feed: Feed) -> dict[date, list[list[str]]]:
+        """Per day, the files of each of its deliveries that came from files."""
+        own = self._snapshot.read(DELIVERIES).where((F.col("feed") == feed.name) & (F.size("files") > 0))
+        return dict(own.groupBy("batch_date").agg(F.collect_list("files")).collect())
+
     def days(self, feed: Feed) -> set[date]:
         return {entry.batch_date for entry in self.entries if entry.feed == feed.name}
 
@@ -53,17 +105,33 @@ class Ledger:
         batches: Mapping[Feed, Mapping[date, Counts]],
         load_time: datetime,
         run_no: int | None = None,
+        deliveries: Deliveries | None = None,
     ) -> None:
-        """Add batches in date order. `batch_no` goes on counting each feed's entries.
+        """Add batches in date order, or add to the counts of those that are there. `batch_no` counts a feed's entries.
 
         A run takes one batch of each feed, so a backlog is numbered as the runs that it stands in for,
         unless `run_no` is given.
         """
-        runs_before = max((entry.run_no for entry in self.entries), default=0)
-        added = [
-            (feed.name, day, run_no or runs_before + step, len(self.days(feed)) + step, *days[day], load_time)
-            for feed, days in batches.items()
-            for step, day in enumerate(sorted(days), start=1)
-        ]
-        if added:
-            change.replace(LEDGER, frame_of(change.spark, LEDGER.ddl, [*self.entries, *added]).coalesce(1))
+        runs_before = change.notes.get("runs") or max((entry.run_no for entry in self.entries), default=0)
+        entries = {(entry.feed, entry.batch_date): entry.asDict() for entry in self.entries}
+        added = []
+        for feed, days in batches.items():
+            batch_nos = count(len(self.days(feed)) + 1)
+            for step, day in enumerate(sorted(days), start=1):
+                run, delivery = run_no or runs_before + step, (deliveries or {}).get(feed, {}).get(day, Delivery())
+                if (feed.name, day) not in entries:
+                    opened = (feed.name, day, run, next(batch_nos), *Counts(), load_time)
+                    entries[feed.name, day] = dict(zip(LEDGER.columns, opened, strict=True))
+                entry = entries[feed.name, day]
+                entry |= {name: entry[name] + more for name, more in days[day]._asdict().items()}
+                added.append((feed.name, day, delivery.name, run, delivery.files, *days[day], delivery.rows_corrected, load_time))
+                change.notes["runs"] = max(run, change.notes.get("runs", 0))
+        if not added:
+            return
+        change.replace(LEDGER, frame_of(change.spark, LEDGER.ddl, [entry.values() for entry in entries.values()]).coalesce(1))
+        change.append(DELIVERIES, frame_of(change.spark, DELIVERIES.ddl, added).coalesce(1))
+        if len(change.folders(DELIVERIES)) > _MOST_DELIVERY_FOLDERS:
+            change.replace(DELIVERIES, change.read(DELIVERIES).hint("rebalance"))
+
+    def next_run_no(self) -> int:
+        return self._snapshot.notes.get("runs", 0) + 1

@@ -21,7 +21,9 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(root).getFileSystem(self._settings)
+        self._jvm = spark._jvm
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -39,10 +41,18 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def has_file(self, folder: str, pattern: str) -> bool:
-        """Whether `folder` directly holds a file that matches and that Spark does not treat as hidden."""
+    def files(self, folder: str, pattern: str) -> list[str]:
+        """The files that match a glob `pattern` below `folder`, relative to it and sorted. Hidden ones count."""
         matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
-        return any(match.isFile() and match.getPath().getName()[0] not in "._" for match in matches)
+        paths = (match.getPath().toString() for match in matches if match.isFile())
+        return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths)
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file from any file system to a new one here, which appears whole or not at all."""
+        origin, draft = self._path(source), self._draft(target)
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(origin.getFileSystem(self._settings), origin, self._system, draft, False, self._settings)
+        self._publish(draft, target)
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
@@ -60,12 +70,17 @@ class Storage:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never in place of another."""
-        folder, _, name = path.rpartition("/")
-        draft = self._path(f"{folder}/.{name}.{uuid4().hex}")
+        draft = self._draft(path)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._publish(draft, path)
+
+    def _draft(self, path: str):
+        return self._path(f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
+
+    def _publish(self, draft, path: str) -> None:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import cached
 from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.scratch import materialize, materialized
 
@@ -65,26 +64,32 @@ def with_blocks(scan: DataFrame) -> DataFrame:
     return scan.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("_uri", "_block", "line_text")
 
 
+def _pinned(scan: DataFrame) -> DataFrame:
+    """`scan` with its splits fixed. Spark would otherwise cut the files anew, by the cores it has, for every pass."""
+    session = scan.sparkSession
+    return DataFrame(session._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), session)
+
+
 @contextmanager
 def text_of_blocks(lines: DataFrame, file_path: Column) -> Iterator[Text]:
     """The text in `with_blocks`, for use inside the block. `file_path` names a file from its `_uri`.
 
-    Large files are read in parallel and no line is shuffled: its number is its position in its block
-    plus the sizes of the blocks before. Caching pins those positions for all later passes.
+    Large files are read in parallel and no line is shuffled or kept: its number is its position in its block
+    plus the sizes of the blocks before, which a first pass finds along with the headers.
     """
-    with cached(lines.withColumn("_position", F.monotonically_increasing_id())) as body:
-        blocks = body.groupBy("_uri", "_block").agg(
-            F.count("*").alias("size"),
-            F.min("_position").alias("start"),
-            F.min_by("line_text", "_position").alias("opening"),
-        )
-        in_file = Window.partitionBy("_uri").orderBy("_block")
-        files = blocks.select(
-            "_uri",
-            "_block",
-            file_path.alias("file_path"),
-            F.first("opening").over(in_file).alias("header"),
-            (F.sum("size").over(in_file) - F.col("size") - F.col("start") + 1).alias("_shift"),
-        )
-        with materialized(files) as known:
-            yield Text(known.withColumn("_header_no", F.lit(1)), body, ("_uri", "_block"))
+    body = _pinned(lines).withColumn("_position", F.monotonically_increasing_id())
+    blocks = body.groupBy("_uri", "_block").agg(
+        F.count("*").alias("size"),
+        F.min("_position").alias("start"),
+        F.min_by("line_text", "_position").alias("opening"),
+    )
+    in_file = Window.partitionBy("_uri").orderBy("_block")
+    files = blocks.select(
+        "_uri",
+        "_block",
+        file_path.alias("file_path"),
+        F.first("opening").over(in_file).alias("header"),
+        (F.sum("size").over(in_file) - F.col("size") - F.col("start") + 1).alias("_shift"),
+    )
+    with materialized(files) as known:
+        yield Text(known.withColumn("_header_no", F.lit(1)), body, ("_uri", "_block"))

@@ -10,14 +10,28 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.frames import frame_of
+from tillhouse.operators.frames import frame_of, stack
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.schema import Table
 from tillhouse.sources.storage import Storage
 
+# Updated rows are kept apart from a table until they have grown to this share of it.
+_MOST_UPDATED_SHARE = 0.25
+
+
+def updates_of(table: Table) -> Table:
+    """The rows that stand in for those with the same key in `table`."""
+    return replace(table, name=f"{table.name}_updates")
+
+
+def _overlaid(rows: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
+    return stack([rows.join(updates.select(table.key), table.key, "left_anti"), updates]).select(*table.columns)
+
 
 class Snapshot:
     """The tables as of one commit. `notes` are small values that jobs commit along with their rows."""
@@ -30,8 +44,16 @@ class Snapshot:
     def folders(self, table: Table) -> list[str]:
         return [self._resolve(folder) for folder in self.tables.get(table.name, [])]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; zero rows in its schema if it has none."""
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows; zero rows in its schema if it has none.
+
+        `narrow` may leave out keys that the caller has no use for, before rows are matched with their updates.
+        """
+        rows = narrow(self.appended(table))
+        return _overlaid(rows, self.appended(updates_of(table)), table) if self.folders(updates_of(table)) else rows
+
+    def appended(self, table: Table) -> DataFrame:
+        """The rows without their updates, which is all it takes to tell the keys that were appended."""
         folders = self.folders(table)
         if not folders:
             return frame_of(self.spark, table.ddl)
@@ -62,6 +84,19 @@ class Change(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.tables[table.name] = [self._write(table, rows)]
+        self.tables.pop(updates_of(table).name, None)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Let whole rows, one per key, stand in for the stored ones. The table is rewritten only now and then."""
+        updates = updates_of(table)
+        if not self.folders(table):
+            self.replace(table, rows)
+        elif not self.folders(updates):
+            self.replace(updates, rows)
+        elif estimated_bytes(self.appended(updates)) > estimated_bytes(self.appended(table)) * _MOST_UPDATED_SHARE:
+            self.replace(table, _overlaid(self.read(table), rows, table))
+        else:
+            self.replace(updates, _overlaid(self.appended(updates), rows, table))
 
     def merge_latest(self, table: Table, count: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table's `count` newest folders by one with their merged rows. Older ones stay as they are."""

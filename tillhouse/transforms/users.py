@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.conform import conform
 from tillhouse.operators.frames import stack
 from tillhouse.operators.newest import greatest_row, one_row_per_key
 from tillhouse.operators.skew import HotKeys, find_hot_keys
 from tillhouse.operators.timeline import latest, running, total, upcoming
-from tillhouse.schema import BATCH_DATE, USERS
+from tillhouse.schema import BATCH_DATE
 
 PROFILE = ["birthdate", "profilelevel", "gender"]
 
@@ -53,10 +52,11 @@ def repeated_users(updates: DataFrame) -> DataFrame:
     return repeated.join(F.broadcast(sizes), BATCH_DATE)
 
 
-def merge_changes(updates: DataFrame, stored: DataFrame) -> DataFrame:
+def merge_changes(updates: DataFrame, stored: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per batch and user: the newest update's time and `profile`, and what merging it does to the table.
 
     Batches merge in date order. The action is 'insert', 'update', or 'tie' or 'stale' for no change.
+    The stored user's columns in `carry` come along.
     """
     batches = (
         timed(updates)
@@ -72,20 +72,13 @@ def merge_changes(updates: DataFrame, stored: DataFrame) -> DataFrame:
     time, previous = F.col("updatedtime"), F.col("previous_time")
     action = F.when(previous.isNull(), "insert").when(time > previous, "update").when(time == previous, "tie")
     return (
-        batches.join(stored.select("userid", time.alias("stored_time")), "userid", "left")
+        batches.join(stored.select("userid", time.alias("stored_time"), *carry), "userid", "left")
         .withColumn("previous_time", F.greatest("stored_time", F.max(time).over(before)))
         .withColumn("merge_action", action.otherwise("stale"))
-        .select(BATCH_DATE, "userid", "batch_rows", "updatedtime", "previous_time", "merge_action", "profile")
+        .select(BATCH_DATE, "userid", "batch_rows", "updatedtime", "previous_time", "merge_action", "profile", *carry)
     )
 
 
-def upsert_profiles(stored: DataFrame, profiles: DataFrame, load_time: datetime) -> DataFrame:
-    """The users table with one decoded profile per user written over it. Users keep their voucher."""
-    vouchers = stored.select("userid", "vouchercode").dropna()
-    written = conform(profiles.join(vouchers, "userid", "left"), USERS, load_time, ignore=[BATCH_DATE])
-    return stack([stored.join(profiles.select("userid"), "userid", "left_anti"), written])
-
-
 def value_periods(records: DataFrame, hot: HotKeys) -> DataFrame:
     """Collapse (userid, updatedtime, value), one row per user and time, into runs of an unchanged value.
 
