@@ -15,15 +15,24 @@ from tillhouse.llm.packing import pack
 from tillhouse.llm.sharding import shuffle_into_shards
 from tillhouse.llm.tokens import tokenize_pieces
 from tillhouse.llm.warc import read_archive, write_archive
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
 WEIGHT_CYCLE = (1, 2, 3)
 
+_LEAST_TASK_BYTES = 1_500_000
+_MOST_DEALT_TASKS = 64
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table of the folder. One small file would be one task's work, so its rows are dealt to the idle cores."""
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    tasks = estimated_bytes(table) // _LEAST_TASK_BYTES
+    if 1 < tasks <= _MOST_DEALT_TASKS and len(table.inputFiles()) == 1:
+        return table.repartition(min(tasks, spark.sparkContext.defaultParallelism))
+    return table
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
