@@ -21,7 +21,9 @@ def words_of(text: str | None) -> list[str]:
 
 
 def prose(rng: random.Random, count: int, vocabulary: int = 5000) -> str:
-    return " ".join(f"w{rng.randrange(vocabulary)}".translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(count))
+    return " ".join(
+        f"w{rng.randrange(vocabulary)}".translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(count)
+    )
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:

@@ -38,8 +38,16 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark)
 
     def accuracy(rounds: int) -> float:
         training = Training(rounds=rounds, picks_per_round=300, confidence=0.9)
-        scored = score_documents(documents(spark, rows), frame_of(spark, LABELS, labels), training=training, metadata=["source"])
-        return np.mean([(row["quality_content_score"] < 0.5) == (row["doc_id"] % 3 == 0) for row in records(scored) if row["doc_id"] >= 750])
+        scored = score_documents(
+            documents(spark, rows), frame_of(spark, LABELS, labels), training=training, metadata=["source"]
+        )
+        return np.mean(
+            [
+                (row["quality_content_score"] < 0.5) == (row["doc_id"] % 3 == 0)
+                for row in records(scored)
+                if row["doc_id"] >= 750
+            ]
+        )
 
     assert accuracy(0) < 0.75 and accuracy(1) > 0.95
 
@@ -47,8 +55,12 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark)
 def test_odd_rows_are_scored_and_what_cannot_be_learned_rejects_nothing(spark):
     rng = random.Random(11)
     rows = [(n, prose(rng, 30) + " JUNK!!" * 20 * (n % 2), "src") for n in range(120)] + odd_rows()
-    labels = [(n, 1 - n % 2, 0) for n in range(100)] + [(0, 1, None), (1, 1, 0), (None, 1, 0), (9000, None, None), (777, 0, 1)]
-    found = records(classify_quality(documents(spark, rows, clashing=True), frame_of(spark, LABELS, labels), Training(rounds=1)))
+    labels = [(n, 1 - n % 2, 0) for n in range(100)] + [
+        (0, 1, None), (1, 1, 0), (None, 1, 0), (9000, None, None), (777, 0, 1)
+    ]
+    found = records(
+        classify_quality(documents(spark, rows, clashing=True), frame_of(spark, LABELS, labels), Training(rounds=1))
+    )
     assert len(found) == len(rows) and {(row["toxic_score"], row["_key"]) for row in found} == {(None, "mine")}
     assert all(0 <= row["quality_score"] <= 1 for row in found)
     assert all(row["kept"] == (row["doc_id"] % 2 == 0) for row in found if row["source"] == "src")

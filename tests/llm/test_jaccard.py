@@ -47,7 +47,9 @@ def corpus() -> list[tuple]:
     """Groups of near copies around the threshold, a chain, a crowd of exact copies and texts with a common passage."""
     rng = random.Random(3)
     passage, chain = prose(rng, 60), prose(rng, 400).split()
-    texts = [edited(rng, base, rng.randrange(4)) for base in [prose(rng, n) for n in (8, 30, 90, 200)] for _ in range(25)]
+    texts = [
+        edited(rng, base, rng.randrange(4)) for base in [prose(rng, n) for n in (8, 30, 90, 200)] for _ in range(25)
+    ]
     texts += [" ".join(chain[at : at + 150]) for at in range(0, 240, 8)]
     texts += [texts[30]] * 60 + [f"{passage} {prose(rng, n)}" for n in range(40)] + [prose(rng, 50) for _ in range(30)]
     texts += ["a b", "A\tb ", "a b c", "É", "é"]
@@ -59,7 +61,10 @@ def corpus() -> list[tuple]:
 def test_the_dual_traversal_finds_the_links_of_all_pairs(seed, two_sided):
     rng, threshold = random.Random(seed), Fraction(4, 5)
     bases = [set(rng.sample(range(400), rng.randint(3, 90))) for _ in range(rng.randint(1, 5))]
-    sets = [rng.choice(bases) ^ set(rng.sample(range(400, 430), rng.randrange(seed + 1))) for _ in range(rng.randint(2, 150))]
+    sets = [
+        rng.choice(bases) ^ set(rng.sample(range(400, 430), rng.randrange(seed + 1)))
+        for _ in range(rng.randint(2, 150))
+    ]
     sides = [rng.random() < 0.4 for _ in sets] if two_sided else None
     sizes, weights = np.array([len(each) for each in sets]), np.array([rng.randint(1, 4) for _ in sets])
     tokens = np.array([token for each in sets for token in each])
@@ -91,7 +96,9 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, as_on_a_cluster,
     assert Counter(map(tuple, found.select("doc_id", "n_shingles", "component_id", "n_links").collect())) == expected
 
     kept = records(keep_first_of_groups(table, found))
-    assert Counter(row["doc_id"] for row in kept) == Counter(smallest[n] for n, group in enumerate(groups) if n == min(group))
+    assert Counter(row["doc_id"] for row in kept) == Counter(
+        smallest[n] for n, group in enumerate(groups) if n == min(group)
+    )
     assert list(kept[0]) == table.columns
 
 

@@ -45,7 +45,10 @@ def test_every_template_is_recognised_as_itself():
     ("text", "licenses"),
     [
         ("RELEASED\n * under the permissive MIT\n * license", ["MIT"]),
-        ("All rights reserved. All rights reserved.\nLicensed under CC BY-NC 4.0.", ["LicenseRef-All-Rights-Reserved"] * 2 + ["CC-BY-NC-4.0"]),
+        (
+            "All rights reserved. All rights reserved.\nLicensed under CC BY-NC 4.0.",
+            ["LicenseRef-All-Rights-Reserved"] * 2 + ["CC-BY-NC-4.0"],
+        ),
         ("Released under the Other License, mit dem", []),
         ("This work is licensed under the GNU General Public License, version 9.", []),
         ("reserved rights all", []),
@@ -67,4 +70,6 @@ def test_whole_texts_are_scanned_and_odd_rows_have_no_notices(spark):
     found = records(scan_licenses(documents(spark, rows, clashing=True)))
     (hit,) = [row for row in found if row["notices"] != [] or row["license"]]
     assert len(found) == len(rows) and hit["_key"] == "mine"
-    assert (hit["license"], len(hit["notices"]), hit["notices"][0]["start"]) == ("LicenseRef-All-Rights-Reserved", 2, len(long) + 1)
+    assert (
+        hit["license"], len(hit["notices"]), hit["notices"][0]["start"]
+    ) == ("LicenseRef-All-Rights-Reserved", 2, len(long) + 1)

@@ -22,9 +22,13 @@ def measures(text: str | None) -> tuple:
 
 def test_measures_equal_plain_counting_and_other_columns_pass_through(spark):
     rng = random.Random(2)
-    texts = ["".join(rng.choices(["a ", "b ", "a\n", "<#>\r\n", "\n", " \n"], [9, 1, 2, 1, 1, 1], k=n)) for n in range(90)]
+    texts = [
+        "".join(rng.choices(["a ", "b ", "a\n", "<#>\r\n", "\n", " \n"], [9, 1, 2, 1, 1, 1], k=n)) for n in range(90)
+    ]
     twice = prose(rng, 15)
-    texts += [f"{twice} {prose(rng, filler)} {twice}" for filler in (69, 70)] + [" ".join(["a"] * n) for n in (8, 9, 50_000)]
+    texts += [
+        f"{twice} {prose(rng, filler)} {twice}" for filler in (69, 70)
+    ] + [" ".join(["a"] * n) for n in (8, 9, 50_000)]
     rows = [(n, text, f"host {n}") for n, text in enumerate(texts)] + odd_rows()
     judged = apply_line_rules(documents(spark, rows, clashing=True))
     found = records(judged)

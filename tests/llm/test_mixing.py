@@ -58,4 +58,6 @@ def test_odd_rows_are_counted_and_a_source_without_weight_gets_nothing(spark):
     plan = plan_mix(sizes, frame_of(spark, "source string, weight double", [("odd", 1.0), ("absent", 9.0)]), shares=[9])
     mixed = apply_mix(table, plan, share=9)
     assert bag(mixed.select("doc_id", "copies", "_key")) == bag((row[0], 3 if row[2] else 0, "mine") for row in rows)
-    assert bag(repeat_rows(mixed).select("doc_id", "copies")) == bag((row[0], n) for row in rows if row[2] for n in range(3))
+    assert bag(repeat_rows(mixed).select("doc_id", "copies")) == bag(
+        (row[0], n) for row in rows if row[2] for n in range(3)
+    )

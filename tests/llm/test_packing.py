@@ -19,7 +19,9 @@ from tillhouse.operators.frames import frame_of
 
 TOKENIZER = Tokenizer.from_file(default_tokenizer())
 ENCODER = BatchEncoder(TOKENIZER.to_str())
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "The", "'s", "'", "12", "é", "😀", "©", "!", "<", "<|endoftext|>"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "The", "'s", "'", "12", "é", "😀", "©", "!", "<", "<|endoftext|>"
+]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
@@ -84,10 +86,17 @@ def test_every_row_comes_back_whole_from_its_sequences(spark):
     for doc_id, text, _ in rows:
         ids = [*ids_of(text), 0]
         cuts = sorted({0, *range(len(ids), 0, -256)})
-        expected.update((doc_id, n, start, tuple(ids[start:stop])) for n, (start, stop) in enumerate(zip(cuts, cuts[1:])))
+        expected.update(
+            (doc_id, n, start, tuple(ids[start:stop])) for n, (start, stop) in enumerate(zip(cuts, cuts[1:]))
+        )
     sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in records(assemble_sequences(packed))}
     found = Counter(
-        (row["doc_id"], row["piece"], row["start"], tuple(sequences[row["sequence_id"]][row["offset"] :][: row["length"]]))
+        (
+            row["doc_id"],
+            row["piece"],
+            row["start"],
+            tuple(sequences[row["sequence_id"]][row["offset"] :][: row["length"]]),
+        )
         for row in pieces
     )
     assert found == expected

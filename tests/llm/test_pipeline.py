@@ -61,6 +61,8 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, planted, name):
     assert name == "packing" or tuple(result.columns) == corpus_pipeline.DOCUMENT_COLUMNS
 
 
-@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.license_notices, queries.shuffled_shards, queries.archived_pages])
+@pytest.mark.parametrize(
+    "query", [corpus_pipeline.run, queries.license_notices, queries.shuffled_shards, queries.archived_pages]
+)
 def test_empty_tables_give_no_rows(spark, nothing, query):
     assert query(spark, nothing).isEmpty()

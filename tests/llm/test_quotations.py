@@ -17,7 +17,13 @@ def test_replies_are_linked_through_rewrapped_trimmed_and_nested_quotes(spark):
     rows = [
         (1, 0, "ann", question),
         (1, 1, "bo", "An unrelated notice"),
-        (1, 2, "cy", "On Monday, Ann wrote:\r\n> how long should\r\n>  the dough rest? Mine never rises in winter.\r\n\r\nTwo hours."),
+        (
+            1,
+            2,
+            "cy",
+            "On Monday, Ann wrote:\r\n> how long should\r\n>  the dough rest? Mine never rises in winter."
+            "\r\n\r\nTwo hours.",
+        ),
         (1, 3, "di", "> Mine never rises in winter.\nThen keep it warm.\nMy baker wrote:\nuse the oven"),
         (1, 4, "ann", ">> How long should the dough rest?\n> Two hours.\nThanks, 3 > 2."),
         (1, 5, "bo", "> > Two hours.\n> a message that was lost\nAgreed."),
@@ -48,7 +54,9 @@ def test_a_deep_chain_and_a_much_quoted_message_are_rebuilt(spark, as_on_a_clust
     rng = random.Random(12)
     texts = [prose(rng, 6) for _ in range(150)]
     parents = [None] + [n - 1 if n < 70 else rng.choice([0, 0, rng.randrange(n)]) for n in range(1, 150)]
-    rows = [(1, n, "user", text if parents[n] is None else f"> {texts[parents[n]]}\n{text}") for n, text in enumerate(texts)]
+    rows = [
+        (1, n, "user", text if parents[n] is None else f"> {texts[parents[n]]}\n{text}") for n, text in enumerate(texts)
+    ]
     depths = [0]
     for parent in parents[1:]:
         depths.append(depths[parent] + 1)
@@ -61,7 +69,9 @@ def test_nulls_repeats_and_very_long_messages_have_a_place(spark):
     long = "\n".join(prose(random.Random(n), 5) for n in range(5000))
     rows = [(None, None, None, "first"), (None, 1, "a", "> first"), (None, 1, "a", "> first"), (None, 2, "b", None)]
     rows += [(3, 0, "a", long), (3, 1, "b", "> " + long.replace("\n", "\n> ") + "\nyes")]
-    linked = link_quotations(frame_of(spark, MESSAGES, rows).withColumns(dict.fromkeys(("scope", "depth", "lines"), F.lit(0))))
+    linked = link_quotations(
+        frame_of(spark, MESSAGES, rows).withColumns(dict.fromkeys(("scope", "depth", "lines"), F.lit(0)))
+    )
     assert bag(linked.select("conv_id", "turn", "text", "depth", "position")) == bag(
         [(None, None, "first", 0, 0), (None, 1, "", 1, 1), (None, 2, "", 0, 2), (3, 0, long, 0, 0), (3, 1, "yes", 1, 1)]
     )

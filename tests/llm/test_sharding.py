@@ -31,7 +31,9 @@ def test_every_row_gets_a_slot_and_sizes_differ_by_one_at_most(spark, shards):
     assert bag(sharded.drop("shard", "slot")) == bag(table.drop("slot"))
     total = table.count()
     sizes = [total // shards + (shard < total % shards) for shard in range(shards)]
-    assert bag(sharded.select("shard", "slot")) == bag((shard, slot) for shard, size in enumerate(sizes) for slot in range(size))
+    assert bag(sharded.select("shard", "slot")) == bag(
+        (shard, slot) for shard, size in enumerate(sizes) for slot in range(size)
+    )
 
 
 def test_the_outcome_depends_on_the_seed_but_not_on_partitions(spark):
@@ -43,6 +45,8 @@ def test_the_outcome_depends_on_the_seed_but_not_on_partitions(spark):
 
 def test_neighbours_and_repeated_rows_are_scattered(spark):
     rows = records(shuffle_into_shards(documents(spark, [(n // 2, "pair") for n in range(4000)]), 4, block_rows=100))
-    assert abs(np.corrcoef([row["doc_id"] for row in rows], [row["shard"] * 1000 + row["slot"] for row in rows])[0, 1]) < 0.06
+    assert abs(
+        np.corrcoef([row["doc_id"] for row in rows], [row["shard"] * 1000 + row["slot"] for row in rows])[0, 1]
+    ) < 0.06
     together = 4000 - len({(row["doc_id"], row["shard"]) for row in rows})
     assert together / 2000 == pytest.approx(1 / 4, abs=0.04)

@@ -49,9 +49,13 @@ def test_a_small_edit_stays_near_and_another_text_does_not(spark):
 def test_the_tables_find_each_pair_within_the_radius_once(spark, as_on_a_cluster, radius, blocks):
     rng = random.Random(radius)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(6))]
-    values = [signed(centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5)))) for centre in centres * 30]
+    values = [
+        signed(centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5)))) for centre in centres * 30
+    ]
     corpus = frame_of(spark, "fingerprint bigint", [(value,) for value in [*values, None]])
     apart = {(a, b): ((a ^ b) % 2**64).bit_count() for a in values for b in values}
-    assert bag(within_radius(corpus, corpus, radius, blocks)) == bag((*pair, bits) for pair, bits in apart.items() if bits <= radius)
+    assert bag(within_radius(corpus, corpus, radius, blocks)) == bag(
+        (*pair, bits) for pair, bits in apart.items() if bits <= radius
+    )
     counts = {a: sum(apart[a, b] <= radius for b in values) for a in values}
     assert dict(count_neighbours(corpus, corpus, radius, blocks).collect()) == counts

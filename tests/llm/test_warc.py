@@ -60,12 +60,16 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_pa
 
     files = archive_files(tmp_path / "a")
     assert files == archive_files(tmp_path / "b") and not list(tmp_path.glob("*/.*.open"))
-    assert {row["file"]: row["sha256"] for row in manifest} == {name: hashlib.sha256(data).hexdigest() for name, data in files.items()}
+    assert {row["file"]: row["sha256"] for row in manifest} == {
+        name: hashlib.sha256(data).hexdigest() for name, data in files.items()
+    }
     assert all(row["bytes"] <= 8_000 or row["records"] == 1 for row in manifest)
     assert 1 < len({name[:11] for name in files}) < len(files)
     assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for data in files.values())
     in_order = read_archive(spark, str(tmp_path / "a")).orderBy("file", "offset")
-    assert [row.page_id for row in in_order.collect()] == [row[0] for row in sorted(ROWS, key=lambda row: (row[1] or "", row[0] or 0))]
+    assert [row.page_id for row in in_order.collect()] == [
+        row[0] for row in sorted(ROWS, key=lambda row: (row[1] or "", row[0] or 0))
+    ]
 
 
 def test_only_committed_and_intact_files_are_read(spark, tmp_path):

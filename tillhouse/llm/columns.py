@@ -57,7 +57,9 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """`rows` with the other columns of the one row in `results` whose `key` matches, or nulls."""
     own, found = unused(rows, "own", "found")
     # With the key in a column, what it is computed from need not go through the shuffle.
-    joined = rows.withColumn(own, key).join(results.select(F.struct("*").alias(found)), F.col(own) == F.col(found)["key"], "left")
+    joined = rows.withColumn(own, key).join(
+        results.select(F.struct("*").alias(found)), F.col(own) == F.col(found)["key"], "left"
+    )
     return joined.withColumns({name: F.col(found)[name] for name in results.columns if name != "key"}).drop(own, found)
 
 

@@ -68,7 +68,9 @@ def _logits(views: DataFrame, models: Models) -> DataFrame:
     return views.mapInArrow(score, ", ".join([f"key {views.dtypes[0][1]}", *(f"{name} double" for name in names)]))
 
 
-def _surest(views: DataFrame, known: DataFrame, models: Models, quotas: Mapping[str, Sequence[int]], confidence: float) -> pa.Table:
+def _surest(
+    views: DataFrame, known: DataFrame, models: Models, quotas: Mapping[str, Sequence[int]], confidence: float
+) -> pa.Table:
     """The unlabelled documents that each `teacher` view is surest of, up to the quota of each `target` and `label`."""
     least = math.log(confidence / (1 - confidence))
     with materialized(_logits(views, models).join(F.broadcast(known), "key", "left_anti")) as scores:
@@ -77,7 +79,11 @@ def _surest(views: DataFrame, known: DataFrame, models: Models, quotas: Mapping[
             for label, quota in zip((False, True), quotas[target], strict=True):
                 sureness = F.col(f"logit_{n}") * (1 if label else -1)
                 best = scores.where(sureness >= least).orderBy(sureness.desc(), F.xxhash64("key")).limit(quota)
-                picks.append(best.select("key", *[F.lit(v).alias(k) for k, v in dict(target=target, teacher=view, label=label).items()]))
+                picks.append(
+                    best.select(
+                        "key", *[F.lit(v).alias(k) for k, v in dict(target=target, teacher=view, label=label).items()]
+                    )
+                )
         picked = views.join(F.broadcast(stack(picks)), "key").dropDuplicates(["key", "target", "teacher"])
         return _fetch(picked, F.xxhash64("key"))
 
@@ -143,7 +149,9 @@ def score_documents(
     by_name = {f"{name}_{view}": F.col(f"logit_{n}") for n, (name, view) in enumerate(models)}
     for target in learnable:
         *slopes, shift = target.blend({view: models[target.name, view] for view in VIEWS}).tolist()
-        by_name[target.name] = sum((by_name[f"{target.name}_{view}"] * slope for view, slope in zip(VIEWS, slopes)), shift)
+        by_name[target.name] = sum(
+            (by_name[f"{target.name}_{view}"] * slope for view, slope in zip(VIEWS, slopes)), shift
+        )
     names = [each for name in targets for each in (name, *(f"{name}_{view}" for view in VIEWS))]
     scores = [(1 / (1 + F.exp(-by_name.get(name, F.lit(None))))).alias(f"{name}_score") for name in names]
     return attach(documents, key, logits.select("key", *scores))

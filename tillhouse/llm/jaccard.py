@@ -58,7 +58,9 @@ def _signatures(classes: DataFrame, threshold: Fraction) -> DataFrame:
     with materialized(entries.groupBy("token").count().where(F.col("count") > 1)) as shared:
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
         ordered = entries.join(shared, "token").repartition("class").groupBy("class").agg(by_rarity.alias("tokens"))
-        least_overlap = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
+        least_overlap = F.expr(
+            f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
+        )
         probes = (F.size("tokens") - least_overlap + 1).cast("int")
         sized = ordered.join(classes.select("class", "size", "copies"), "class").withColumn("probes", probes)
         # Near copies differ in their rare shingles, so the min-hash that gathers them is taken from the others.
@@ -71,7 +73,9 @@ def _in_branches(signatures: DataFrame, branch_weight: int) -> DataFrame:
     weights = signatures.groupBy("anchor").agg(F.sum(F.col("size") + _CLASS_WEIGHT).alias("weight"))
     heavy = weights.select("anchor", F.ceil(F.col("weight") / branch_weight).alias("parts")).where(F.col("parts") > 1)
     part = F.pmod(F.xxhash64("class"), F.coalesce("parts", F.lit(1)))
-    return lookup_join(signatures, materialize(heavy), "anchor", "left").withColumn("branch", F.xxhash64("anchor", part))
+    return lookup_join(signatures, materialize(heavy), "anchor", "left").withColumn(
+        "branch", F.xxhash64("anchor", part)
+    )
 
 
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -87,7 +91,9 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     with materialized(holders.where(F.size("holders") > 1)) as contested:
         met = probes.join(contested, "token").select("class", F.filter("holders", may_link)["branch"].alias("others"))
-        return materialize(met.groupBy("class").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")))
+        return materialize(
+            met.groupBy("class").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+        )
 
 
 def _link_cell(cell: pa.Table, low: int, high: int, threshold: Fraction) -> pa.Table:
@@ -106,7 +112,7 @@ def _link_cell(cell: pa.Table, low: int, high: int, threshold: Fraction) -> pa.T
 
 
 def _link_classes(signatures: DataFrame, threshold: Fraction, branch_weight: int) -> DataFrame:
-    """Rows of a `class`, one that it is `linked_to` directly or not, and some of its `links` to other classes' texts."""
+    """Rows of a `class`, one that it is `linked_to` directly or not, and some of its `links` to other texts."""
     members = _in_branches(signatures, branch_weight)
     travelling = members.join(_visits(members, threshold), "class", "left")
     other = F.explode(F.array_append(F.coalesce("others", F.array()), F.col("branch")))
@@ -150,7 +156,10 @@ def jaccard_groups(
         with materialized(with_shingles(suspects, shingle_words)) as sets:
             members = materialize(sets.select("key", "size", "digest"))
             merged = sets.groupBy("digest").agg(
-                F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.count("*").alias("copies"), F.min(rank).alias("first")
+                F.first("size").alias("size"),
+                F.first("tokens").alias("tokens"),
+                F.count("*").alias("copies"),
+                F.min(rank).alias("first"),
             )
             with materialized(merged.withColumn("class", F.monotonically_increasing_id())) as with_tokens:
                 classes = materialize(with_tokens.drop("tokens"))
@@ -176,7 +185,9 @@ def jaccard_groups(
     )
 
 
-def keep_first_of_groups(documents: DataFrame, groups: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_first_of_groups(
+    documents: DataFrame, groups: DataFrame, *, id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """The one document of each of the `jaccard_groups` that has the smallest id. Of repeated rows, one stays."""
     key, repeat = unused(documents, "key", "repeat")
     firsts = groups.where("is_first").select(F.col("key").alias(key))

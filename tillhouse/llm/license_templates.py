@@ -15,7 +15,9 @@ class Template:
 
 
 def _declarations(license: str, name: str, key_words: str) -> list[Template]:
-    openings = ("Licensed under", "Released under the", "This work is licensed under the", "Distributed under the terms of the")
+    openings = (
+        "Licensed under", "Released under the", "This work is licensed under the", "Distributed under the terms of the"
+    )
     return [Template(license, f"{opening} {name}", key_words) for opening in openings]
 
 
@@ -50,13 +52,14 @@ _QUOTED = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions",
         "sublicense",
     ),
     Template(
         "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
         "hereby fee",
     ),
     Template(
@@ -68,16 +71,16 @@ _QUOTED = (
     ),
     Template(
         "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
-        "with the License. You may obtain a copy of the License at",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at",
         "apache 2",
     ),
     *(
         Template(
             f"GPL-{version}.0-or-later",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            f"Public License as published by the Free Software Foundation, either version {version} of the License, or "
-            "(at your option) any later version.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"General Public License as published by the Free Software Foundation, either version {version} of the "
+            "License, or (at your option) any later version.",
             f"gnu general {version}",
         )
         for version in (2, 3)

@@ -65,7 +65,9 @@ class Scanner:
     def scan(self, text: str) -> list[Finding]:
         """The notices in `text`, in order. Of overlapping ones the best stays: most words, weighted by coverage."""
         found = _words(text)
-        matches = [match for at, word in enumerate(found) if word in self._by_seed for match in self._matches(found, at)]
+        matches = [
+            match for at, word in enumerate(found) if word in self._by_seed for match in self._matches(found, at)
+        ]
         taken, chosen = bytearray(len(found)), []
         for _, finding in sorted(matches, key=lambda match: (-match[0] * match[1].coverage ** 2, match[1])):
             if not any(taken[finding.start : finding.end]):

@@ -84,7 +84,9 @@ def _hashed_lines(documents: DataFrame, key: Column, host: Column, text: Column)
     keyed = documents.select(key.alias("key"), F.xxhash64(host).alias("host"), plain.alias("text"))
     lines = keyed.select("key", "host", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     worded = with_computed(lines, "words", words(F.col("text"))).where(F.size("words") > 0)
-    return worded.select("key", "host", "line_no", F.xxhash64("host", "words").alias("line"), F.size("words").alias("n"))
+    return worded.select(
+        "key", "host", "line_no", F.xxhash64("host", "words").alias("line"), F.size("words").alias("n")
+    )
 
 
 def _frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:

@@ -57,7 +57,9 @@ class Linear:
         return Linear(self.features, self.weights * slope, self.bias * slope + shift)
 
 
-def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def fit_logistic(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
     """Ridge logistic regression on a sparse matrix, by Newton steps with conjugate gradients.
 
     Weights are drawn towards `prior`, whose last entry is the bias. Labels may be fractions.

@@ -99,7 +99,9 @@ def plan_mix(
     targets = materialize(_targets(drawn, weights, sorted(set(shares)), float(max_epochs)).withColumn("epochs", epochs))
 
     need = F.col("target") - F.col("epochs") * F.col("source_size")
-    ranges = targets.select("key", "share", need.alias("need"), F.lit(0).alias("low"), F.lit(2**_DRAW_BITS).alias("high"))
+    ranges = targets.select(
+        "key", "share", need.alias("need"), F.lit(0).alias("low"), F.lit(2**_DRAW_BITS).alias("high")
+    )
     for shift in range(_DRAW_BITS - _HISTOGRAM_BITS, -1, -_HISTOGRAM_BITS):
         seen = Observation()
         narrowed = _boundary_buckets(drawn, ranges.select("key", "share", "need", "low", "high"), shift)

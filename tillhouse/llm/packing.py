@@ -19,7 +19,9 @@ from tillhouse.llm.columns import attach, unused
 from tillhouse.operators.frames import stack
 from tillhouse.sources.scratch import materialize
 
-_PLACED = "key bigint, length bigint, sequence_id bigint, offset bigint, fill bigint, part int, bins bigint, bound bigint"
+_PLACED = (
+    "key bigint, length bigint, sequence_id bigint, offset bigint, fill bigint, part int, bins bigint, bound bigint"
+)
 _STAIRCASES = 20
 _MOST_CUTOFFS = 1024
 
@@ -125,7 +127,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, *, part_pieces: int = 50_000,
     if found["too_long"]:
         raise ValueError(f"{found['too_long']} pieces are longer than {capacity}")
     items = keyed.select(F.col(key).alias("key"), length.cast("bigint").alias("length"))
-    settled = [items.where(length == capacity).select("key", F.col("key").alias("sequence_id"), F.lit(0).alias("offset"))]
+    settled = [
+        items.where(length == capacity).select("key", F.col("key").alias("sequence_id"), F.lit(0).alias("offset"))
+    ]
     loose, dealt_by, certificates = items.where(length.between(1, capacity - 1)), "key", []
 
     open_piece = (F.col("bins") > F.col("bound")) & (F.col("fill") < capacity)

@@ -56,7 +56,9 @@ def _passages(lines: Column) -> Column:
 
     runs = F.array_remove(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), "")
     long_lines = F.filter(lines, lambda line: F.length(line["plain"]) >= _LEAST_LINE_CHARS)
-    return F.concat(F.transform(runs, paragraph), F.transform(long_lines, lambda line: passage(line["level"], line["plain"])))
+    return F.concat(
+        F.transform(runs, paragraph), F.transform(long_lines, lambda line: passage(line["level"], line["plain"]))
+    )
 
 
 def _own_text(lines: Column) -> Column:
@@ -85,7 +87,9 @@ def _threads(parents: DataFrame) -> DataFrame:
     climbing = parents.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("bigint"), "arrived": F.lit(False)})
     settled: list[DataFrame] = []
     while True:
-        above = stack([climbing, *settled]).select("scope", F.col("message").alias("root"), F.struct("root", "depth", "arrived").alias("above"))
+        above = stack([climbing, *settled]).select(
+            "scope", F.col("message").alias("root"), F.struct("root", "depth", "arrived").alias("above")
+        )
         further = {
             "root": F.coalesce("above.root", "root"),
             "depth": F.col("depth") + F.coalesce("above.depth", F.lit(0)),
@@ -113,10 +117,18 @@ def link_quotations(
     with no known quote begins a thread, so a conversation without quotes keeps its order. Null text is empty, a null
     scope is a scope and a null turn comes first. Equal rows are one message. Other columns are ignored.
     """
-    identity = F.struct(column(order).alias("turn"), column(role).alias("role"), F.xxhash64(or_empty(column(text))).alias("content"))
-    keyed = messages.select(F.struct(column(scope).alias("id")).alias("scope"), identity.alias("message"), column(text).alias("text"))
+    identity = F.struct(
+        column(order).alias("turn"), column(role).alias("role"), F.xxhash64(or_empty(column(text))).alias("content")
+    )
+    keyed = messages.select(
+        F.struct(column(scope).alias("id")).alias("scope"), identity.alias("message"), column(text).alias("text")
+    )
     lined = with_computed(keyed, "lines", _parse_lines(F.col("text")))
-    parsed = materialize(lined.select("scope", "message", _own_text(F.col("lines")).alias("text"), _passages(F.col("lines")).alias("passages")))
+    parsed = materialize(
+        lined.select(
+            "scope", "message", _own_text(F.col("lines")).alias("text"), _passages(F.col("lines")).alias("passages")
+        )
+    )
 
     placed = parsed.select("scope", "message").distinct().join(_threads(_parents(parsed)), ["scope", "message"], "left")
     placed = placed.withColumns({"root": F.coalesce("root", "message"), "depth": F.coalesce("depth", F.lit(0))})

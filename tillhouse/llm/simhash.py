@@ -14,7 +14,9 @@ from tillhouse.llm.columns import column, constant_array, row_key, with_computed
 BITS = 64
 
 
-def simhash(rows: DataFrame, keys: Sequence[str] = ("doc_id",), *, text: str = "text", shingle_words: int = 5) -> DataFrame:
+def simhash(
+    rows: DataFrame, keys: Sequence[str] = ("doc_id",), *, text: str = "text", shingle_words: int = 5
+) -> DataFrame:
     """The `keys` of each row and the 64-bit `fingerprint` of its whole text.
 
     Terms are shingles of lower-cased words, or the whole sequence if it is shorter. Every occurrence votes for
@@ -26,7 +28,11 @@ def simhash(rows: DataFrame, keys: Sequence[str] = ("doc_id",), *, text: str = "
     """
     names = [f"key_{n}" for n in range(len(keys))]
     content = row_key(F.lit(0), column(text))["content"]
-    keyed = rows.select(*[column(key).alias(name) for key, name in zip(keys, names)], content.alias("content"), column(text).alias("text"))
+    keyed = rows.select(
+        *[column(key).alias(name) for key, name in zip(keys, names)],
+        content.alias("content"),
+        column(text).alias("text"),
+    )
     worded = with_computed(keyed, "words", words(F.lower("text")))
     count = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     places = [f"word_{n}" for n in range(shingle_words)]
@@ -35,10 +41,15 @@ def simhash(rows: DataFrame, keys: Sequence[str] = ("doc_id",), *, text: str = "
 
     weight = sum(F.coalesce(F.octet_length(place), F.lit(0)) for place in places)
     hashed = terms.select(*names, "content", F.xxhash64(*places).alias("hash"), weight.cast("bigint").alias("weight"))
-    ayes = [F.sum(F.expr(f"shiftright(shiftleft(hash, {BITS - 1 - bit}), {BITS - 1}) & weight")).alias(f"ayes_{bit}") for bit in range(BITS)]
+    ayes = [
+        F.sum(F.expr(f"shiftright(shiftleft(hash, {BITS - 1 - bit}), {BITS - 1}) & weight")).alias(f"ayes_{bit}")
+        for bit in range(BITS)
+    ]
     tallies = hashed.groupBy(*names, "content").agg(F.sum("weight").alias("votes"), *ayes)
     fingerprint = " | ".join(f"shiftleft(CAST(ayes_{bit} * 2 > votes AS BIGINT), {bit})" for bit in range(BITS))
-    return tallies.select(*[F.col(name).alias(key) for key, name in zip(keys, names)], F.expr(fingerprint).alias("fingerprint"))
+    return tallies.select(
+        *[F.col(name).alias(key) for key, name in zip(keys, names)], F.expr(fingerprint).alias("fingerprint")
+    )
 
 
 def distance(one: Column, other: Column) -> Column:

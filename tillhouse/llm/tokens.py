@@ -89,7 +89,9 @@ def _pieces(batch: pa.RecordBatch, encoder: BatchEncoder, capacity: int, end_id:
     stop = totals[owner] - (counts[owner] - 1 - piece) * capacity
     start = np.maximum(stop - capacity, 0)
     columns = [batch["doc_id"].take(owner), piece.astype(np.int32), start, stop - start]
-    return pa.record_batch([*columns, blobs(ids, offsets_of(stop - start))], ["doc_id", "piece", "start", "length", "ids"])
+    return pa.record_batch(
+        [*columns, blobs(ids, offsets_of(stop - start))], ["doc_id", "piece", "start", "length", "ids"]
+    )
 
 
 def tokenize_pieces(
@@ -109,7 +111,9 @@ def tokenize_pieces(
 
     A null or empty text gives the end id alone. Every row is tokenized, whether its id is null or repeated.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer or default_tokenizer()).read_text("utf-8"))
+    definition = documents.sparkSession.sparkContext.broadcast(
+        Path(tokenizer or default_tokenizer()).read_text("utf-8")
+    )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.

@@ -35,6 +35,7 @@ _RECORDS = (
     "refers_to bigint, record_id string, refers_to_record string, file string, offset bigint"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _HEADER_BYTES = 600
 _BATCH_BYTES = 4 << 20
 _RECORDS_PER_BATCH = 256
@@ -65,7 +66,7 @@ def _arrow_schema(ddl: str) -> pa.Schema:
 
 def _page_record(page: dict, original: dict | None, options: ArchiveOptions) -> bytes:
     payload, digest = page["payload"], base64.b32encode(bytes.fromhex(page["digest"])).decode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = _HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": records.record_id(page["page_id"], page["url"], digest, page["repeat"]),
@@ -119,7 +120,9 @@ def _write_range(folder: str, number: int, members: Iterator[tuple[str, bytes]],
             while member and (not entry["records"] or entry["bytes"] + len(member[1]) <= options.file_bytes):
                 out.write(member[1])
                 checksum.update(member[1])
-                entry |= {"records": entry["records"] + 1, "bytes": entry["bytes"] + len(member[1]), "last_url": member[0]}
+                entry |= {
+                    "records": entry["records"] + 1, "bytes": entry["bytes"] + len(member[1]), "last_url": member[0]
+                }
                 member = next(members, None)
         name = f"{stem}-{checksum.hexdigest()[:16]}.warc.gz"
         system.move(draft, f"{path}/{name}")
@@ -191,7 +194,9 @@ def write_archive(
             yield pa.RecordBatch.from_pylist(written, manifest_schema)
 
     # Revisit notes travel in the same sort as the pages, so that payloads are shuffled only once.
-    ranged = with_range(stack([keyed, revisits]), "range", F.col("sort_key"), constant_array(bounds, "string"), len(bounds))
+    ranged = with_range(
+        stack([keyed, revisits]), "range", F.col("sort_key"), constant_array(bounds, "string"), len(bounds)
+    )
     in_order = ranged.repartitionById(len(bounds) + 1, "range").sortWithinPartitions(
         "range", "sort_key", "digest", F.col("original").isNull()
     )
