@@ -18,19 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import bloom
 from tillhouse.operators.frames import frame_of
 from tillhouse.operators.skew import HOT_KEY_ROWS
-from tillhouse.schema import CAMPAIGNS, FEED_REPAIRS, FEEDS, MONEY, SOURCE_LINES, TABLES, TIMESTAMP, Table
+from tillhouse.schema import (
+    CAMPAIGNS,
+    FEED_REPAIRS,
+    FEEDS,
+    MONEY,
+    REVIEWS,
+    SOURCE_LINES,
+    TABLES,
+    TIMESTAMP,
+    VOUCHER_TRIAL,
+    Table,
+)
 
 # An export's campaigns have only the four delivered columns.
 EXPORTED = (
     *[Table(table.name, table.fields[:4]) if table == CAMPAIGNS else table for table in TABLES],
     *[feed.staged for feed in FEEDS],
     FEED_REPAIRS,
+    REVIEWS,
+    VOUCHER_TRIAL,
     SOURCE_LINES,
 )
 LOAD_TIME = datetime(2024, 4, 1)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),

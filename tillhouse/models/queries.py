@@ -13,8 +13,10 @@ from tillhouse.models.anomalies import learn_habits, score_transactions
 from tillhouse.models.clusters import behaviour_features, cluster_users
 from tillhouse.models.inactivity import inactivity_risk
 from tillhouse.models.recommendations import recommend
+from tillhouse.models.reviews import review_risks
+from tillhouse.models.trial import trial_uplift, user_traits
 from tillhouse.models.uplift import voucher_uplift
-from tillhouse.schema import BATCH_DATE, MERCHANTS, PROMOTIONS, TRANS_FEED, TRANSACTIONS, USERS
+from tillhouse.schema import BATCH_DATE, MERCHANTS, PROMOTIONS, REVIEWS, TRANS_FEED, TRANSACTIONS, USERS, VOUCHER_TRIAL
 from tillhouse.sources.lake import open_data
 
 
@@ -44,6 +46,21 @@ def unusual_transaction_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_transactions(incoming, learn_habits(data.table(TRANSACTIONS)))
 
 
+def review_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reviewed transaction's probability of being fraud or a mistake. A fifth is `held_out` from learning."""
+    data = open_data(spark, folder)
+    reviews = data.table(REVIEWS).withColumn("held_out", F.pmod(F.xxhash64("reviewid"), F.lit(5)) == 0)
+    risks = review_risks(reviews, learn_habits(data.table(TRANSACTIONS)), ~F.col("held_out"))
+    return risks.select("reviewid", "fraud_risk", "mistake_risk", "verdict", "held_out")
+
+
+def trial_uplift_scores(spark: SparkSession, folder: str, *, on: date = date(2024, 4, 1)) -> DataFrame:
+    """The extra spending that a voucher offer causes in each user, learned from a randomised trial's first wave."""
+    data = open_data(spark, folder)
+    traits = user_traits(*map(data.table, (VOUCHER_TRIAL, USERS, PROMOTIONS, TRANSACTIONS)), on)
+    return trial_uplift(traits, F.col("wave") == 1)
+
+
 def voucher_uplift_scores(spark: SparkSession, folder: str, *, as_of: date | None = None) -> DataFrame:
     """The extra spending over four weeks that a voucher would cause in each user."""
     data = open_data(spark, folder)

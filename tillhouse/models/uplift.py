@@ -85,7 +85,9 @@ def voucher_uplift(
         without = F.greatest(expected - propensity * effect, F.lit(0.0))
         baseline, uplift = F.expm1(without) * scale, F.exp(without) * F.expm1(effect) * scale
     scores = {"propensity": propensity, "baseline_spend": baseline, "uplift": uplift}
-    return _state_on(users, promotions, transactions, end, days).select("userid", *[score.alias(name) for name, score in scores.items()])
+    return _state_on(users, promotions, transactions, end, days).select(
+        "userid", *[score.alias(name) for name, score in scores.items()]
+    )
 
 
 def _fit_effect(lesson: DataFrame, surplus: Column, chance: Column) -> Column:

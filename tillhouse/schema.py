@@ -217,7 +217,20 @@ TRANS_FEED = Feed(
 FEEDS = (PROMO_FEED, USER_FEED, TRANS_FEED)
 
 # Refused rows of any feed that were mended and sent back, each with the batch that it corrects.
-FEED_REPAIRS = Table.plain("feed_repairs", feed="string", **USER_FEED.staged.types | PROMO_FEED.staged.types | TRANS_FEED.staged.types)
+FEED_REPAIRS = Table.plain(
+    "feed_repairs", feed="string", **USER_FEED.staged.types | PROMO_FEED.staged.types | TRANS_FEED.staged.types
+)
+
+# Transactions that were sent to review, with the verdict sound, fraud or mistake, or null while undecided.
+REVIEWS = Table.plain(
+    "reviewed_transactions",
+    reviewid="bigint",
+    **{name: TRANS_FEED.staged.types[name] for name in TRANS_FEED.header},
+    verdict="string",
+)
+
+# A trial in which users were offered a voucher by lot, with what each spent in the four weeks after.
+VOUCHER_TRIAL = Table.plain("voucher_trial", userid="bigint", wave="bigint", offered="boolean", spend=MONEY)
 
 # Delivered files kept as a table, one row per line.
 SOURCE_LINES = Table.plain("source_lines", file_path="string", line_no="bigint", line_text="string")
