@@ -74,7 +74,9 @@ def test_hidden_and_late_files_are_loaded_once_and_a_stop_doubles_nothing(spark,
     assert codes(lake.table(PROMOTIONS)) == ["a", "b", "c", "d", "x"]
     assert counts(lake) == bag([("promotions", day(1), 7, 5, 4), ("promotions", day(2), 1, 1, 1)])
     assert codes(lake.staging(PROMO_FEED).read([day(1)])) == ["a", "a", "b", "d", "x"]
-    assert bag(lake.rejected_lines(PROMO_FEED).read().select(F.substring_index("file_path", "/", -1), "line_no")) == bag(
+    assert bag(
+        lake.rejected_lines(PROMO_FEED).read().select(F.substring_index("file_path", "/", -1), "line_no")
+    ) == bag(
         [("a.csv", 3), ("_late.csv", 4)]
     )
     stage_feed(lake, PROMO_FEED, [day(1)])
@@ -94,7 +96,9 @@ def test_daily_staged_inferred_and_streamed_loads_of_the_same_files_agree(spark,
     stage_and_load_inferred(inferred, {PROMO_FEED: None}, LOAD_TIME)
     FileIngest(streamed, PROMO_FEED, load=True, load_time=LOAD_TIME).run()
 
-    assert counts(daily) == bag([("promotions", day(n), *each) for n, each in ((1, (3, 2, 2)), (2, (2, 2, 1)), (3, (0, 0, 0)))])
+    assert counts(daily) == bag(
+        [("promotions", day(n), *each) for n, each in ((1, (3, 2, 2)), (2, (2, 2, 1)), (3, (0, 0, 0)))]
+    )
     for lake in (halves, inferred, streamed):
         assert bag(lake.table(PROMOTIONS)) == bag(daily.table(PROMOTIONS)) and counts(lake) == counts(daily)
         assert load_new_files(lake) == {}
@@ -110,8 +114,12 @@ def test_inferred_values_convert_only_without_loss_and_labels_must_fit(spark, tm
         "5\t\t2\t2024-03-01\t",
     ]
     lake = new_lake(spark, tmp_path, {"users/2024-03-01/a.csv": lines})
-    assert stage_and_load_inferred(lake, {USER_FEED: [day(1), day(2)]}, LOAD_TIME) == {USER_FEED: {day(1): Counts(5, 1, 1)}}
-    assert bag(lake.table(USERS)) == bag([(1, date(1990, 1, 1), None, "x" * 32 + " ", at("2024-03-01"), None, LOAD_TIME)])
+    assert stage_and_load_inferred(
+        lake, {USER_FEED: [day(1), day(2)]}, LOAD_TIME
+    ) == {USER_FEED: {day(1): Counts(5, 1, 1)}}
+    assert bag(lake.table(USERS)) == bag(
+        [(1, date(1990, 1, 1), None, "x" * 32 + " ", at("2024-03-01"), None, LOAD_TIME)]
+    )
     assert bag(unconverted_rows(lake, USER_FEED).read().select("reason", "column_name")) == bag(
         [("bad_value", "userid"), ("bad_value", "birthdate"), ("unknown_column", "channel")]
     )
@@ -137,7 +145,12 @@ def test_repairs_add_to_their_batch_once_and_keep_its_quarantine(spark, lake, mo
     assert codes(lake.table(PROMOTIONS)) == ["a", "b", "c"]
     assert bag(ledger_with_repairs(lake).drop("feed")) == bag([(day(1), 5, 4, 2, 3, 1), (day(2), 3, 1, 1, 2, 1)])
     assert bag(lake.refused_rows(PROMO_FEED).read().select("vouchercode", "campaignid", "reason")) == bag(
-        [("b", 9, "unknown_campaign"), ("c", 9, "unknown_campaign"), ("a", 1, "already_stored"), ("c", 8, "unknown_campaign")]
+        [
+            ("b", 9, "unknown_campaign"),
+            ("c", 9, "unknown_campaign"),
+            ("a", 1, "already_stored"),
+            ("c", 8, "unknown_campaign"),
+        ]
     )
     assert codes(spark.read.parquet(unfiled_repairs(lake))) == ["z"]
 
@@ -150,12 +163,16 @@ def test_corrections_keep_every_version(spark, lake, portions):
         change.append(TRANSACTIONS, table_of(spark, TRANSACTIONS, stored))
     delivered = [("old", 1.004, 1), ("new", 5.0, 1), ("old", 2.0, 2), ("old", 2.0, 2), ("new", 6.0, 2), ("new", 7.0, 2)]
     delivered += [("old", 1.0, 3), ("new", 5.005, 3), ("bad", float("nan"), 3)]
-    rows = table_of(spark, TRANS_FEED.staged, [(key, 1, 7, NOON, 1, 1, amount, None, day(n)) for key, amount, n in delivered])
+    rows = table_of(
+        spark, TRANS_FEED.staged, [(key, 1, 7, NOON, 1, 1, amount, None, day(n)) for key, amount, n in delivered]
+    )
     for days in portions:
         correct_transactions(lake, rows.where(F.dayofmonth("batch_date").isin(*days)), LOAD_TIME)
 
     history = transaction_history(lake.warehouse.snapshot())
-    assert bag(history.select("transid", "version_no", F.col("amount").cast("string"), "valid_from", "valid_to")) == bag(
+    assert bag(
+        history.select("transid", "version_no", F.col("amount").cast("string"), "valid_from", "valid_to")
+    ) == bag(
         [
             ("untouched", 1, "1.00", None, None),
             ("old", 1, "1.00", None, day(2)),
@@ -169,4 +186,6 @@ def test_corrections_keep_every_version(spark, lake, portions):
     assert bag(lake.table(DELIVERIES).select("batch_date", *Counts._fields, "rows_corrected")) == bag(
         [(day(1), 2, 2, 1, 0), (day(2), 4, 4, 1, 1), (day(3), 3, 2, 2, 2)]
     )
-    assert bag(lake.refused_rows(TRANS_FEED).read().select("reason")) == bag([("key_clash",), ("key_clash",), ("bad_amount",)])
+    assert bag(
+        lake.refused_rows(TRANS_FEED).read().select("reason")
+    ) == bag([("key_clash",), ("key_clash",), ("bad_amount",)])

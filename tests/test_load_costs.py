@@ -35,7 +35,9 @@ def measured(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    costs |= {"jobs": len(jobs), "shuffled": sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)}
+    costs |= {
+        "jobs": len(jobs), "shuffled": sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    }
 
 
 def test_a_scheduled_run_of_one_feed_takes_few_jobs(spark, tmp_path):
@@ -49,7 +51,9 @@ def test_a_scheduled_run_of_one_feed_takes_few_jobs(spark, tmp_path):
 @pytest.mark.parametrize("keys_per_broadcast", [1000, 40], ids=["one screen", "several screens"])
 def test_a_days_load_does_not_shuffle_the_history_also_after_deleting_and_rekeying(spark, tmp_path, keys_per_broadcast):
     lake = new_lake(spark, tmp_path, {})
-    history = spark.range(HISTORY_ROWS).select(F.md5(F.col("id").cast("string")).alias("code"), F.col("id").alias("userid"))
+    history = spark.range(HISTORY_ROWS).select(
+        F.md5(F.col("id").cast("string")).alias("code"), F.col("id").alias("userid")
+    )
     with lake.warehouse.change() as change:
         columns = ["code AS vouchercode", "userid", "'USED' AS status", "1 AS campaignid", f"'{NOON}' AS promotime"]
         change.append(PROMOTIONS, history.selectExpr(*columns, "NULL AS modifieddate"))

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -16,7 +17,7 @@ from tillhouse.operators.frames import frame_of
 from tillhouse.operators.newest import newest_rows, one_row_per_key, repeated_keys
 from tillhouse.operators.ranking import band_limits, band_of, cumulative
 from tillhouse.operators.skew import HotKeys, find_hot_keys, lookup_join, skew_join
-from tillhouse.operators.timeline import as_of, hot_in_any, latest, running, total, upcoming
+from tillhouse.operators.timeline import as_of, hot_in_any, latest, running, slice_micros, total, upcoming
 from tillhouse.schema import TIMESTAMP, TRANSACTIONS
 from tillhouse.sources.lake import Lake
 
@@ -73,10 +74,13 @@ def test_only_busy_keys_are_hot(spark):
 
 
 @pytest.mark.parametrize("split", [True, False])
-def test_running_values_match_brute_force(spark, split):
+@pytest.mark.parametrize("pretended_rows", [0, 6 * 10**9])
+def test_running_values_match_brute_force(spark, split, pretended_rows):
     rows = timed_rows(300, seed=1)
     frame, value = frame_of(spark, TIMED, rows), F.col("v")
     hot = find_hot_keys(frame, "k") if split else HotKeys(("k",), ())
+    hot = replace(hot, most_rows=pretended_rows)
+    assert slice_micros(hot) == (60 if pretended_rows else 3600) * 10**6
     measures = {"upto": total(value), "before": total(value, strict=True), "top": latest(value, strict=True)}
     result = running(frame, "k", "t", hot, **measures, next=upcoming(value, strict=True))
 

@@ -16,6 +16,7 @@ from tillhouse.plans.corrections import correct_transactions
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.database import copy_warehouse, database_options, publish_new
 from tillhouse.plans.inferred import TEXT_COLUMNS, load_inferred
+from tillhouse.plans.landing import LandingZone
 from tillhouse.plans.late import load_new_files
 from tillhouse.plans.loading import Outcome, load_days
 from tillhouse.plans.lookups import refresh_lookups, set_up
@@ -115,6 +116,11 @@ def _load(lake: Lake, args: argparse.Namespace) -> None:
         _print_outcome((load_inferred if args.infer else load_days)(lake, _days(args)))
 
 
+def _land(lake: Lake, args: argparse.Namespace) -> None:
+    """Copy the staged batches that an archive lacks into it, unchecked."""
+    _print_outcome(LandingZone(lake.spark, args.archive).land({feed: lake.feed(feed) for feed in FEEDS}))
+
+
 def _calendar(lake: Lake, args: argparse.Namespace) -> None:
     """Show what each feed delivered on each day, latest first."""
     _print_all(delivery_calendar(lake.source).orderBy("batch_date", "feed", ascending=[False, True]))
@@ -178,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup)
     command(_calendar)
+    command(_land).add_argument("archive", help="the folder that keeps every batch as it came")
     command(_stage, dated=True).add_argument("--infer", action="store_true", help="infer each day's column types")
     command(_publish).add_argument("table", nargs="?", choices=_TABLES)
     command(_correct).add_argument("days", nargs="+", type=date.fromisoformat, metavar="DATE")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import mark_held
-from tillhouse.operators.skew import find_hot_keys, skew_join
+from tillhouse.operators.skew import find_hot_keys, hot_key_rows, skew_join
 from tillhouse.schema import BATCH_DATE
 
 
@@ -30,13 +30,14 @@ def _settle(claims: DataFrame, key: str) -> DataFrame:
     return claims.withColumn("reason", reason).drop("variants", "held")
 
 
-def judge_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+def judge_keys(rows: DataFrame, key: str, stored: DataFrame, most_rows: int | None = None) -> DataFrame:
     """The `distinct_records` of valid `rows`, each with the `reason` why its key bars it, or null to load it.
 
     A key that is stored, or was loaded from an earlier batch, is 'already_stored'. Records of one batch
-    that share a free key are all a 'key_clash' and leave it free.
+    that share a free key are all a 'key_clash' and leave it free. Knowing that there are at `most_rows` may save
+    the pass that looks for busy keys.
     """
-    if find_hot_keys(rows, key):
+    if (most_rows is None or most_rows >= hot_key_rows(rows.sparkSession)) and find_hot_keys(rows, key):
         # Count each key's records before they meet, and hand the verdicts back to the records.
         records = distinct_records(rows)
         claims = records.groupBy(key, BATCH_DATE).agg(F.count("*").alias("variants"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never worth splitting.
@@ -27,6 +27,8 @@ class HotKeys:
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
+    # About how many rows the busiest of them has.
+    most_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -41,12 +43,16 @@ def frequent_items(value: Column, most: int) -> Column:
     return F.call_function("approx_top_k", value, F.lit(most), F.lit(_SKETCH_COUNTERS))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Sketch the key columns in one pass that shuffles no rows. Null counts as a key."""
-    least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    least = hot_key_rows(rows.sparkSession)
     busiest = frequent_items(F.xxhash64(*columns), _MOST_HOT_KEYS)
-    found = rows.agg(F.filter(busiest, lambda key: key["count"] >= least)["item"]).first()[0]
-    return HotKeys(columns, tuple(sorted(found)))
+    found = rows.agg(F.filter(busiest, lambda key: key["count"] >= least)).first()[0]
+    return HotKeys(columns, tuple(sorted(item for item, _ in found)), max((count for _, count in found), default=0))
 
 
 def estimated_bytes(frame: DataFrame) -> int:

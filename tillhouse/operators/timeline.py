@@ -1,7 +1,7 @@
 """Running values along each key's timeline, and the as-of joins built on them.
 
 A window partitioned by user would sort all rows of a busy user in one task. Here a hot key's timeline
-is cut into hours that run in parallel, and only one summary row per hour is carried from one to the
+is cut into slices that run in parallel, and only one summary row per slice is carried from one to the
 next. All other keys take a single ordinary window.
 """
 
@@ -17,6 +17,9 @@ from tillhouse.functions.times import MICROS_PER_HOUR, epoch_micros
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import HotKeys, find_hot_keys, skew_join
 
+# A key with up to this many rows is cut into hours. Over a month, that is some 140,000 rows each.
+_ROWS_FOR_HOURS = 100_000_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -53,29 +56,34 @@ def upcoming(value: Column, *, strict: bool = False) -> Running:
     return Running(F.min, F.least, value, strict, ahead=True)
 
 
+def slice_micros(hot: HotKeys) -> int:
+    """How long a slice is: an hour, and shorter in proportion as the busiest key has more rows."""
+    return max(1, MICROS_PER_HOUR * _ROWS_FOR_HOURS // max(hot.most_rows, _ROWS_FOR_HOURS))
+
+
 def running(rows: DataFrame, key: str, time: str, hot: HotKeys, **measures: Running) -> DataFrame:
     """`rows` with one more column per measure. Key and time must not be null.
 
     Rows of one key at one instant stay in one task, so aggregate them first if they can be many.
     """
-    hour = F.when(hot.matches, F.floor(F.col("_tick") / MICROS_PER_HOUR)).otherwise(0) if hot else F.lit(0)
-    sliced = rows.withColumn("_tick", epoch_micros(F.col(time))).withColumn("_hour", hour)
-    local = sliced.withColumns({name: each.over([key, "_hour"], "_tick") for name, each in measures.items()})
+    piece = F.when(hot.matches, F.expr(f"_tick div {slice_micros(hot)}")).otherwise(0) if hot else F.lit(0)
+    sliced = rows.withColumn("_tick", epoch_micros(F.col(time))).withColumn("_slice", piece)
+    local = sliced.withColumns({name: each.over([key, "_slice"], "_tick") for name, each in measures.items()})
     if not hot:
-        return local.drop("_tick", "_hour")
+        return local.drop("_tick", "_slice")
 
-    hourly = (
+    summaries = (
         sliced.where(hot.matches)
-        .groupBy(key, "_hour")
+        .groupBy(key, "_slice")
         .agg(*[each.aggregate(each.value).alias(name) for name, each in measures.items()])
     )
     carries = [
-        replace(each, value=F.col(name), strict=True).over([key], "_hour").alias(name)
+        replace(each, value=F.col(name), strict=True).over([key], "_slice").alias(name)
         for name, each in measures.items()
     ]
-    carried = hourly.select(key, "_hour", F.struct(*carries).alias("_carried"))
+    carried = summaries.select(key, "_slice", F.struct(*carries).alias("_carried"))
     merged = {name: each.merge(F.col(name), F.col("_carried")[name]) for name, each in measures.items()}
-    return local.join(carried, [key, "_hour"], "left").withColumns(merged).drop("_tick", "_hour", "_carried")
+    return local.join(carried, [key, "_slice"], "left").withColumns(merged).drop("_tick", "_slice", "_carried")
 
 
 def hot_in_any(key: str, *frames: DataFrame) -> HotKeys:

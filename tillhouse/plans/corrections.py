@@ -26,7 +26,7 @@ _KEY = TRANSACTIONS.key
 _VALUES = {name: kind for name, kind in TRANSACTIONS.types.items() if name not in (_KEY, "modifieddate")}
 _DELIVERY = "corrections"
 
-# Every version that a correcting load wrote or replaced. Rows are only ever added; a version ends where the next begins.
+# Every version that a correcting load wrote or replaced. Rows are only added; a version ends where the next begins.
 VERSIONS = Table.plain("transaction_versions", transid="string", version_no="bigint", **_VALUES, valid_from="date")
 
 
@@ -51,7 +51,9 @@ def _new_versions(accepted: DataFrame, snapshot: Snapshot) -> DataFrame:
         return sifted(history, accepted, [_KEY])
 
     stored = snapshot.read(TRANSACTIONS, narrow).select(_KEY, F.struct(*_VALUES).alias("stored"))
-    logged = narrow(snapshot.read(VERSIONS).select(_KEY, "version_no")).groupBy(_KEY).agg(F.max("version_no").alias("logged"))
+    logged = narrow(snapshot.read(VERSIONS).select(_KEY, "version_no")).groupBy(_KEY).agg(
+        F.max("version_no").alias("logged")
+    )
     rounded = accepted.withColumn("amount", F.col("amount").cast(MONEY))
     incoming = rounded.select(_KEY, F.col(BATCH_DATE).alias("valid_from"), F.struct(*_VALUES).alias("values"))
     in_order = Window.partitionBy(_KEY).orderBy("valid_from")
@@ -91,11 +93,17 @@ def correct_transactions(lake: Lake, rows: DataFrame, load_time: datetime | None
             write_by_delivery(lake.refused_rows(TRANS_FEED), refused, dict.fromkeys(counts, _DELIVERY))
 
             current, is_new = versions.where("is_current"), F.col("stored").isNull()
-            originals = current.where(~is_new & F.col("logged").isNull()).select(_KEY, F.lit(1).alias("version_no"), "stored.*")
+            originals = current.where(~is_new & F.col("logged").isNull()).select(
+                _KEY, F.lit(1).alias("version_no"), "stored.*"
+            )
             change.append(VERSIONS, stack([versions.select(_KEY, "version_no", "values.*", "valid_from"), originals]))
             if corrected:
-                change.upsert(TRANSACTIONS, conform(current.where(~is_new).select(_KEY, "values.*"), TRANSACTIONS, load_time))
-            change.append(TRANSACTIONS, conform(current.where(is_new).select(_KEY, "values.*"), TRANSACTIONS, load_time))
+                change.upsert(
+                    TRANSACTIONS, conform(current.where(~is_new).select(_KEY, "values.*"), TRANSACTIONS, load_time)
+                )
+            change.append(
+                TRANSACTIONS, conform(current.where(is_new).select(_KEY, "values.*"), TRANSACTIONS, load_time)
+            )
         deliveries = {day: Delivery(_DELIVERY, rows_corrected=corrected.get(day, 0)) for day in counts}
         ledger.record(change, {TRANS_FEED: counts}, load_time, deliveries={TRANS_FEED: deliveries})
     return counts

@@ -46,7 +46,12 @@ def _converted(rows: DataFrame, feed: Feed) -> DataFrame:
     given = {name: kind for name, kind in rows.dtypes if name != BATCH_DATE}
     staged = {name: F.col("`" + name.replace("`", "``") + "`") for name in given}
     types = {name: feed.staged.types[name] for name in feed.header}
-    values = {name: convert(staged[name], given[name], kind) if name in given else F.lit(None).cast(kind) for name, kind in types.items()}
+    values = {
+        name: convert(staged[name], given[name], kind)
+        if name in given
+        else F.lit(None).cast(kind)
+        for name, kind in types.items()
+    }
     faults = [
         F.when(value.isNotNull() & values[name].isNull(), F.array(F.lit("bad_value"), F.lit(name)))
         if name in types
@@ -82,14 +87,20 @@ def load_inferred(lake: Lake, days: Mapping[Feed, Collection[date]], load_time:
             alike[note["ddl"]].append(day)
         rows = stack(_converted(DayFolders(lake.spark, folder, ddl).read(same), feed) for ddl, same in alike.items())
         quarantine = unconverted_rows(lake, feed)
-        quarantine.write(rows.where(~fits).select("reason", "column_name", "staged_row", BATCH_DATE), notes, regroup=False)
+        quarantine.write(
+            rows.where(~fits).select("reason", "column_name", "staged_row", BATCH_DATE), notes, regroup=False
+        )
         lost = dict(quarantine.read(notes).groupBy(BATCH_DATE).count().collect())
-        return rows.where(fits), {day: Delivery(files=tuple(notes[day]["files"]), unreadable=lost.get(day, 0)) for day in notes}
+        return rows.where(fits), {
+            day: Delivery(files=tuple(notes[day]["files"]), unreadable=lost.get(day, 0)) for day in notes
+        }
 
     prepared = dict(zip(days, concurrently(lake.spark, prepare, days), strict=True))
     due = {feed: both for feed, both in prepared.items() if both[1]}
     deliveries = {feed: known for feed, (_, known) in due.items()}
-    return load_batches(lake, {feed: rows for feed, (rows, _) in due.items()}, load_time=load_time, deliveries=deliveries)
+    return load_batches(
+        lake, {feed: rows for feed, (rows, _) in due.items()}, load_time=load_time, deliveries=deliveries
+    )
 
 
 def stage_and_load_inferred(

@@ -118,16 +118,21 @@ class _Judge:
         profiles = decode(newest_profiles(written), "gender", self.read(GENDER_CODES))
         return _Verdict(count_by_day(stack(tallies)), profiles, findings)
 
-    def appends(self, feed: Feed, rows: DataFrame) -> _Verdict:
+    def appends(self, feed: Feed, rows: DataFrame, most_rows: int | None) -> _Verdict:
         more_rules = padding_rules(rows, feed.target) if self.checks.padding else ()
         checked, passes = with_fault(rows, feed.target, self.read, more_rules), F.col("reason").isNull()
-        valid = judge_keys(checked.where(passes).drop("reason"), feed.key, self.change.appended(feed.target))
+        stored = self.change.appended(feed.target)
+        valid = judge_keys(checked.where(passes).drop("reason"), feed.key, stored, most_rows)
         faulty = distinct_records(checked.where(~passes))
         judged = self._keep(stack([valid.withColumn("rows_valid", F.col("copies")), faulty]))
-        tallies = judged.selectExpr(BATCH_DATE, "copies AS rows_read", "rows_valid", "INT(reason IS NULL) AS rows_written")
+        tallies = judged.selectExpr(
+            BATCH_DATE, "copies AS rows_read", "rows_valid", "INT(reason IS NULL) AS rows_written"
+        )
         counts, refused = count_by_day(tallies), self.lake.refused_rows(feed)
         clean = all(each.rows_read == each.rows_written for each in counts.values())
-        findings = {} if clean and counts.keys().isdisjoint(refused.days()) else {refused: judged.where(~passes).drop("rows_valid")}
+        findings = {} if clean and counts.keys().isdisjoint(refused.days()) else {
+            refused: judged.where(~passes).drop("rows_valid")
+        }
         return _Verdict(counts, judged.where(passes).select(*rows.columns), findings)
 
     def _keep(self, rows: DataFrame) -> DataFrame:
@@ -175,7 +180,9 @@ def load_batches(
             known = deliveries.get(feed, {})
             done = ledger.done(feed, known)
             rows = batches[feed].select(*feed.staged.columns).where(~on_days(BATCH_DATE, done))
-            verdict = judge.upserts(feed, rows) if feed.target == USERS else judge.appends(feed, rows)
+            sizes = [delivery.staged for delivery in known.values()]
+            most_rows = sum(sizes) if sizes and None not in sizes else None
+            verdict = judge.upserts(feed, rows) if feed.target == USERS else judge.appends(feed, rows, most_rows)
             return verdict.with_files({day: delivery for day, delivery in known.items() if day not in done})
 
         verdicts = dict(zip(feeds, concurrently(lake.spark, verdict_on, feeds), strict=True))
@@ -194,7 +201,10 @@ def load_batches(
         writes = [
             partial(seed, change, lookups, load_time),
             partial(ledger.record, change, outcome, load_time, run_no, deliveries),
-            *[partial(change.upsert if table == USERS else change.append, table, rows) for table, rows in written.items()],
+            *[
+                partial(change.upsert if table == USERS else change.append, table, rows)
+                for table, rows in written.items()
+            ],
             *[to_sink] * bool(sink),
         ]
         for feed, verdict in verdicts.items():
@@ -204,7 +214,9 @@ def load_batches(
     return outcome
 
 
-def load_days(lake: Lake, days: Mapping[Feed, Collection[date]], load_time: datetime | None = None, **options) -> Outcome:
+def load_days(
+    lake: Lake, days: Mapping[Feed, Collection[date]], load_time: datetime | None = None, **options
+) -> Outcome:
     """`load_batches` for each feed's own staged days. A day that was never staged has no rows to load."""
     staging = {feed: lake.staging(feed) for feed in days}
     deliveries = {feed: {day: staged_delivery(staging[feed], day) for day in days[feed]} for feed in days}

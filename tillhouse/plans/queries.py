@@ -230,7 +230,9 @@ def database_warehouse_copy(spark: SparkSession, folder: str) -> DataFrame:
     with open_database(spark) as database:
         refused = copy_warehouse(database, trial_lake(open_data(spark, folder), *DATABASE_TABLES))
         copied = (
-            database.scan(table).select(F.lit(table.name).alias("table_name"), row_key(table.key), F.lit("copied").alias("outcome"))
+            database.scan(table).select(
+                F.lit(table.name).alias("table_name"), row_key(table.key), F.lit("copied").alias("outcome")
+            )
             for table in DATABASE_TABLES
         )
         return materialize(stack([*copied, refused]))

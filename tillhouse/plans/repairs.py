@@ -32,11 +32,16 @@ def replay_repairs(lake: Lake, repairs: DataFrame, load_time: datetime | None =
     recorded = {feed: ledger.days(feed) for feed in FEEDS}
     filed = {feed: (F.col("feed") == feed.name) & on_days(BATCH_DATE, days) for feed, days in recorded.items()}
     # Only a feed's own columns are its content. Hashes are summed, so that neither order nor repeats cancel out.
-    content = F.coalesce(*[F.when(filed[feed], F.xxhash64(F.to_json(F.struct(*feed.staged.columns)))) for feed in FEEDS])
+    content = F.coalesce(
+        *[F.when(filed[feed], F.xxhash64(F.to_json(F.struct(*feed.staged.columns)))) for feed in FEEDS]
+    )
     hashed = repairs.withColumn("content", content)
     batch = [F.when(F.col("content").isNotNull(), F.col(name)).alias(name) for name in ("feed", BATCH_DATE)]
     summed = F.sum(F.coalesce("content", F.xxhash64(F.to_json(F.struct(*repairs.columns)))).cast("decimal(38,0)"))
-    names = {(feed, day): f"{_NAME_PREFIX}{int(total) % 2**64:016x}" for feed, day, total in hashed.groupBy(*batch).agg(summed).collect()}
+    names = {
+        (feed, day): f"{_NAME_PREFIX}{int(total) % 2**64:016x}"
+        for feed, day, total in hashed.groupBy(*batch).agg(summed).collect()
+    }
 
     if name := names.get((None, None)):
         unfiled = hashed.where(F.col("content").isNull()).drop("content").withColumn("delivery", F.lit(name))

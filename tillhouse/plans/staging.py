@@ -59,7 +59,9 @@ def delivered_rows(staging: DayFolders, deliveries: Mapping[date, Delivery]) ->
     return stack([staging.read(deliveries.keys() - later.keys()), staging.read_added(later)])
 
 
-def stage_records(lake: Lake, feed: Feed, records: DataFrame, deliveries: Mapping[date, Delivery]) -> dict[date, Staged]:
+def stage_records(
+    lake: Lake, feed: Feed, records: DataFrame, deliveries: Mapping[date, Delivery]
+) -> dict[date, Staged]:
     """Write `parse_records` to staging and, if there are any, the unreadable ones to quarantine. Nothing is cached."""
     readable, names = F.col("reason").isNull(), {day: delivery.name for day, delivery in deliveries.items()}
     staged = {}
@@ -91,14 +93,14 @@ def stage_files(lake: Lake, feed: Feed, deliveries: Mapping[date, Delivery]) ->
     staging = lake.staging(feed)
     for day, delivery in deliveries.items():
         if delivery.name == FIRST:
-            staging.annotate(day, {"files": delivery.files, "unreadable": staged[day].rejected})
+            staging.annotate(day, {"files": delivery.files, **staged[day]._asdict()})
     return staged
 
 
 def staged_delivery(staging: DayFolders, day: date) -> Delivery:
-    """The files that a day was staged from, and how many of their lines were set aside."""
+    """The files that a day was staged from, and how many of their lines were staged and set aside."""
     note = staging.note(day)
-    return Delivery(files=tuple(note.get("files", ())), unreadable=note.get("unreadable", 0))
+    return Delivery(files=tuple(note.get("files", ())), unreadable=note.get("rejected", 0), staged=note.get("rows"))
 
 
 def stage_feed(lake: Lake, feed: Feed, days: Collection[date] | None = None) -> dict[date, Staged]:

@@ -95,8 +95,11 @@ class SourceFolder:
         copies = scratch_folder(self.spark, "unhidden")
         visible += self._unhide([hidden for path in found for hidden in self._hidden_data(path)], copies)
         scan = self.spark.read.options(**_ALL_DATA_FILES).text([escape_glob(path) for path in visible])
-        with self.text(with_blocks(scan), copies) as text:
-            yield text
+        try:
+            with self.text(with_blocks(scan), copies) as text:
+                yield text
+        finally:
+            Storage(self.spark, copies).remove(copies)
 
     def watch(self, feed: Feed, files_per_batch: int, copies: str) -> DataFrame:
         """A stream of the feed's data files, each whole in one micro-batch. Pass those to `text`.
@@ -106,7 +109,9 @@ class SourceFolder:
         streams = []
         for folder in (f"{self.root}/{feed.name}", copies):
             Storage(self.spark, folder).make_folder(folder)
-            reader = self.spark.readStream.options(**_ALL_DATA_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+            reader = self.spark.readStream.options(
+                **_ALL_DATA_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
+            )
             streams.append(with_blocks(reader.text(escape_glob(folder))))
         return stack(streams)
 

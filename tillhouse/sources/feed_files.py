@@ -63,7 +63,9 @@ def check_headers(headers: DataFrame) -> DataFrame:
     by_feed = F.create_map(*[part for feed in FEEDS for part in (F.lit(feed.name), _texts(feed.header))])
     repeated = F.array_distinct(F.filter(names, lambda name, index: F.array_position(names, name) <= index))
     declared = F.when(F.col("feed") == PROMO_FEED.name, _translated(header_names(), [("time", "promotime")]))
-    files = data_files(headers).withColumns({"names": F.coalesce(declared, header_names()), "expected": by_feed[F.col("feed")]})
+    files = data_files(headers).withColumns(
+        {"names": F.coalesce(declared, header_names()), "expected": by_feed[F.col("feed")]}
+    )
     return files.select(
         "file_path",
         "feed",

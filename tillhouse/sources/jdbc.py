@@ -54,7 +54,11 @@ class Database:
     """
 
     def __init__(
-        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = _DEFAULT_CONNECTIONS
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        connections: int = _DEFAULT_CONNECTIONS,
     ):
         self.spark, self.url, self.connections = spark, url, connections
         self._options = {"fetchsize": "10000", "batchsize": "10000", **(options or {}), "preferTimestampNTZ": "false"}
@@ -93,7 +97,8 @@ class Database:
             changes = ", ".join(f"{name} = {value}" for name, value in (stamped | fetched).items() if name != table.key)
             outdated = f"EXISTS (SELECT 1 FROM {source} s WHERE {same} AND s.{if_later} > t.{if_later})"
             update = f"UPDATE {table.name} t SET {changes} WHERE {outdated}"
-            insert = f"{_insert_from(table, source, values)} WHERE NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {same})"
+            absent = f"NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {same})"
+            insert = f"{_insert_from(table, source, values)} WHERE {absent}"
             self._apply(*[update] * bool(if_later), insert)
 
     def scan(self, table: Table) -> DataFrame:
@@ -116,7 +121,9 @@ class Database:
         rows = match_columns(rows, table)
         if clash := repeated_keys(rows, [table.key]).first():
             raise ConstraintError(f"{table.name} cannot take the {table.key} {clash[0]!r} a second time")
-        fields = tuple(replace(field, defaults_to_load_time=False) for field in table.fields if field.name in rows.columns)
+        fields = tuple(
+            replace(field, defaults_to_load_time=False) for field in table.fields if field.name in rows.columns
+        )
         for attempts_left in reversed(range(_STAGING_ATTEMPTS)):
             own = Table(f"staged_{uuid4().hex[:20]}", fields)
             self._apply(self._definition(own, own.columns, for_spark=True))
@@ -195,12 +202,16 @@ class Database:
         fields, key, parts = {field.name: field for field in table.fields}, table.key, []
         for field in (fields[name] for name in order):
             default = " DEFAULT CURRENT_TIMESTAMP" if field.defaults_to_load_time else ""
-            parts.append(f"{field.name} {self._column_type(field, for_spark)}{default}{' NOT NULL' if field.required else ''}")
+            parts.append(
+                f"{field.name} {self._column_type(field, for_spark)}{default}{' NOT NULL' if field.required else ''}"
+            )
         if linked:
             # Derby cannot carry a changed key into its children.
             cascades = "ON DELETE CASCADE" if self._is_derby else "ON DELETE CASCADE ON UPDATE CASCADE"
             parts += [f"UNIQUE ({field.name})" for field in table.fields if field.unique]
-            parts += [f"FOREIGN KEY ({field.name}) REFERENCES {field.parent.name} {cascades}" for field in table.foreign_keys]
+            parts += [
+                f"FOREIGN KEY ({field.name}) REFERENCES {field.parent.name} {cascades}" for field in table.foreign_keys
+            ]
         elif self._pads(table):
             parts.append(f"key_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH({key}))")
             key += ", key_length"

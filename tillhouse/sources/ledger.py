@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import count
 from typing import NamedTuple
 
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import frame_of
@@ -58,6 +59,8 @@ class Delivery:
     # Lines or rows that were set aside before the load saw them.
     unreadable: int = 0
     rows_corrected: int = 0
+    # How many rows were staged, if that is known.
+    staged: int | None = None
 
 
 Deliveries = Mapping[Feed, Mapping[date, Delivery]]
@@ -71,12 +74,18 @@ class Counts(NamedTuple):
     rows_written: int = 0
 
 
+@lru_cache(maxsize=4)
+def _entries(spark: SparkSession, *folders: str) -> tuple[Row, ...]:
+    """A table's folders never change, so the steps of one run need to read them only once."""
+    return tuple(spark.read.schema(LEDGER.ddl).parquet(*folders).collect()) if folders else ()
+
+
 class Ledger:
     """The ledger of a snapshot. With one entry per feed and day it is small enough to hold in memory."""
 
     def __init__(self, snapshot: Snapshot):
         self._snapshot = snapshot
-        self.entries = snapshot.read(LEDGER).collect() if snapshot.folders(LEDGER) else []
+        self.entries = list(_entries(snapshot.spark, *snapshot.folders(LEDGER)))
 
     @cached_property
     def _names(self) -> set[tuple[str, date, str]]:
@@ -124,11 +133,15 @@ class Ledger:
                     entries[feed.name, day] = dict(zip(LEDGER.columns, opened, strict=True))
                 entry = entries[feed.name, day]
                 entry |= {name: entry[name] + more for name, more in days[day]._asdict().items()}
-                added.append((feed.name, day, delivery.name, run, delivery.files, *days[day], delivery.rows_corrected, load_time))
+                added.append(
+                    (feed.name, day, delivery.name, run, delivery.files, *days[day], delivery.rows_corrected, load_time)
+                )
                 change.notes["runs"] = max(run, change.notes.get("runs", 0))
         if not added:
             return
-        change.replace(LEDGER, frame_of(change.spark, LEDGER.ddl, [entry.values() for entry in entries.values()]).coalesce(1))
+        change.replace(
+            LEDGER, frame_of(change.spark, LEDGER.ddl, [entry.values() for entry in entries.values()]).coalesce(1)
+        )
         change.append(DELIVERIES, frame_of(change.spark, DELIVERIES.ddl, added).coalesce(1))
         if len(change.folders(DELIVERIES)) > _MOST_DELIVERY_FOLDERS:
             change.replace(DELIVERIES, change.read(DELIVERIES).hint("rebalance"))
