@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse
-from tillhouse.operators.frames import frame_of, stack
+from tillhouse.operators.frames import frame_of, named, stack
 from tillhouse.plans.loading import Outcome, load_batches
 from tillhouse.plans.staging import inferred_folder, stage_inferred
 from tillhouse.schema import BATCH_DATE, FEEDS, TIMESTAMP, Feed
@@ -44,7 +44,7 @@ def convert(value: Column, staged: str, wanted: str) -> Column:
 def _converted(rows: DataFrame, feed: Feed) -> DataFrame:
     """`rows` in the feed's staged columns, with a `reason` if a value would be lost on the way."""
     given = {name: kind for name, kind in rows.dtypes if name != BATCH_DATE}
-    staged = {name: F.col("`" + name.replace("`", "``") + "`") for name in given}
+    staged = {name: named(name) for name in given}
     types = {name: feed.staged.types[name] for name in feed.header}
     values = {
         name: convert(staged[name], given[name], kind)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import frame_of, stack
+from tillhouse.operators.frames import frame_of, named, stack
 from tillhouse.schema import BATCH_DATE
 from tillhouse.sources.storage import Storage
 
@@ -45,7 +45,7 @@ class DayFolders:
             wanted = [root] if days is None else [self.folder(day, root) for day in days]
             if found := [path for path in wanted if self._storage.exists(path)]:
                 reader = self.spark.read.schema(self.ddl).option("basePath", root)
-                parts.append(reader.parquet(*found).to(nothing.schema))
+                parts.append(reader.parquet(*found).select(*map(named, nothing.columns)))
         return stack(parts or [nothing])
 
     def read_added(self, deliveries: Mapping[date, str]) -> DataFrame:
@@ -54,7 +54,7 @@ class DayFolders:
         wanted = [f"{self.folder(day, self._later)}/delivery={name}" for day, name in deliveries.items()]
         found = [path for path in wanted if self._storage.exists(path)]
         reader = self.spark.read.schema(self.ddl).option("basePath", self._later)
-        return reader.parquet(*found).to(nothing.schema) if found else nothing
+        return reader.parquet(*found).select(*map(named, nothing.columns)) if found else nothing
 
     def add(self, rows: DataFrame, deliveries: Mapping[date, str], *, regroup: bool = True) -> None:
         """Add rows to their days, each day's under the name of its delivery. Adding them again replaces them."""
