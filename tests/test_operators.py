@@ -175,10 +175,12 @@ def test_key_screen_never_misses_and_rarely_errs_after_saving_and_extending(spar
     assert flagged.get(False, 0) < 0.006 * 40_000
 
 
-@pytest.mark.parametrize("screened", [True, False])
-def test_history_is_screened_only_for_a_batch_of_bounded_size(spark, monkeypatch, screened):
-    monkeypatch.setattr(bloom, "_MOST_BROADCAST_KEYS", 100 if screened else 99)
+@pytest.mark.parametrize("one_screen", [True, False])
+def test_history_is_sifted_for_a_batch_of_any_size_with_broadcasts_of_bounded_size(spark, monkeypatch, one_screen):
+    monkeypatch.setattr(bloom, "_MOST_BROADCAST_KEYS", 100 if one_screen else 99)
     history = spark.range(20_000).selectExpr("id", "-id AS value")
-    matching = rows_matching(history, spark.range(19_950, 20_050).selectExpr("INT(id) AS id"), ["id"])
-    assert ("BroadcastHashJoin" in plan_of(matching)) == screened
+    batch = spark.range(19_950, 20_050).selectExpr("INT(id) AS id")
+    matching = rows_matching(history, batch, ["id"])
+    assert ("BroadcastHashJoin" in plan_of(matching)) == one_screen
     assert bag(matching) == bag((key, -key) for key in range(19_950, 20_000))
+    assert bloom.sifted(history, batch, ["id"]).count() < 400

@@ -1,4 +1,4 @@
-"""How likely a transaction is to be found fraudulent or mistaken, learned from reviewers' verdicts."""
+"""How likely a transaction is to be found fraudulent or mistaken, learned from the verdicts on earlier ones."""
 
 from __future__ import annotations
 

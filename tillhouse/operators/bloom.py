@@ -103,7 +103,7 @@ def sifted(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Data
     count = alike.count()
     if size < count * _LEAST_HISTORY_BYTES_PER_KEY:
         return history
-    passes = count // _MOST_BROADCAST_KEYS + 1
+    passes = max(1, -(-count // _MOST_BROADCAST_KEYS))
 
     def suspects(share: int) -> DataFrame:
         own = F.pmod(F.xxhash64(F.lit(2), *keys), F.lit(passes)) == share
