@@ -19,6 +19,8 @@ _KEY = "key struct<id: bigint, content: bigint>"
 _BATCH_BYTES = 8 << 20
 _INPUT_BYTES_PER_BUCKET = 4 << 20
 _MOST_BUCKETS = 1 << 24
+# Few shingles are met again, so the answers of many buckets fit into one task.
+_BUCKETS_PER_GROUP = 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The screen looks at this many times the share of shingles that a linked set may have to itself.
 _SCREEN_MARGIN = 2
@@ -65,6 +67,12 @@ def with_shingles(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(shingle, f"{_KEY}, size bigint, digest binary, tokens array<bigint>")
 
 
+def _parcelled(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings equal addresses together, and the offsets of their runs in it."""
+    order = np.argsort(addresses, kind="stable")
+    return order, np.append(np.flatnonzero(run_starts(addresses[order])), len(order))
+
+
 def _sample(batch: pa.RecordBatch, width: int, share: float, buckets: int) -> Iterator[pa.RecordBatch]:
     """A row per text with how many sampled shingles it alone has in this batch, and a parcel of them per bucket."""
     tokens, offsets = shingle_sets(batch["text"], width)
@@ -81,8 +89,7 @@ def _sample(batch: pa.RecordBatch, width: int, share: float, buckets: int) -> It
     # Each shingle leaves once, as 32 bits within its bucket. A collision only makes it look shared.
     tokens, owners = tokens[first], owners[first]
     bucket = ((tokens >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
+    order, cuts = _parcelled(bucket)
     summaries = {"key": batch["key"], "size": np.diff(offsets), "own": own}
     parcels = {
         "bucket": bucket[order][cuts[:-1]].astype(np.int32),
@@ -92,12 +99,19 @@ def _sample(batch: pa.RecordBatch, width: int, share: float, buckets: int) -> It
     yield from pa.concat_tables([pa.table(summaries), pa.table(parcels)], promote_options="default").to_batches()
 
 
-def _met_elsewhere(parcels: pa.Table) -> pa.Table:
-    """Per `id`, how many of the shingles that it alone had in its batch are in another batch too."""
+def _met_elsewhere(parcels: pa.Table, groups: int) -> pa.Table:
+    """How many of the shingles that an id alone had in its batch are in another batch too, in a parcel per id group."""
     _, code, counts = np.unique(unblob(parcels["tokens"], np.uint32)[0], return_inverse=True, return_counts=True)
     owners = unblob(parcels["owners"], np.int64)[0][counts[code] > 1]
     ids, met = np.unique(owners[owners != _NO_OWNER], return_counts=True)
-    return pa.table({"id": ids, "met": met})
+    group = (_fold([ids.view(np.uint64)]) % np.uint64(groups)).astype(np.int32)
+    order, cuts = _parcelled(group)
+    return pa.table({"group": group[order][cuts[:-1]], "ids": blobs(ids[order], cuts), "met": blobs(met[order], cuts)})
+
+
+def _total_met(parcels: pa.Table) -> pa.Table:
+    ids, code = np.unique(unblob(parcels["ids"], np.int64)[0], return_inverse=True)
+    return pa.table({"id": ids, "met": np.bincount(code, unblob(parcels["met"], np.int64)[0]).astype(np.int64)})
 
 
 def screen(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -117,8 +131,9 @@ def screen(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     schema = f"{_KEY}, size bigint, own bigint, bucket int, tokens binary, owners binary"
     with materialized(texts.mapInArrow(sample, schema)) as sampled:
         parcels = sampled.where(F.col("bucket").isNotNull()).select("bucket", "tokens", "owners")
-        met = parcels.groupBy("bucket").applyInArrow(_met_elsewhere, "id bigint, met bigint")
-        totals = met.groupBy("id").agg(F.sum("met").alias("met"))
+        groups, answer = buckets // _BUCKETS_PER_GROUP + 1, "group int, ids binary, met binary"
+        met = parcels.groupBy("bucket").applyInArrow(lambda bucket: _met_elsewhere(bucket, groups), answer)
+        totals = met.groupBy("group").applyInArrow(_total_met, "id bigint, met bigint")
         summaries = sampled.where(F.col("bucket").isNull()).join(totals, F.col("key.id") == F.col("id"), "left")
         # Rows that share an id are charged with each other's meetings, which errs on the side of suspicion.
         unshared = F.when(F.col("key.id") > _NO_OWNER, F.col("own") - F.coalesce("met", F.lit(0))).otherwise(0)
