@@ -7,9 +7,10 @@ result column replaces an input column of the same name.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +28,17 @@ def unused(frame: DataFrame, *names: str) -> list[str]:
     return [prefix + name for name in names]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting for the jobs that run within a block. Use it only for settings that cannot change a result."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 

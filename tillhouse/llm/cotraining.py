@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import sized
-from tillhouse.llm.columns import attach, column, row_key
+from tillhouse.llm.columns import attach, column, row_key, setting
 from tillhouse.llm.logistic import Linear, calibrate, fit_linear
 from tillhouse.llm.views import VIEWS, document_views
 from tillhouse.operators.frames import stack
 from tillhouse.sources.scratch import materialize, materialized
 
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 4 << 20
+# Arrow batches lie outside the JVM's heap and again in Python, so large ones cost an executor twice.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CALIBRATION_EVERY = 4
 
 # Models by target and view.
@@ -33,7 +35,7 @@ Models = Mapping[tuple[str, str], Linear]
 
 @dataclass(frozen=True)
 class Training:
-    """How much is learned from. These bounds limit what reaches the driver; every document is always scored."""
+    """How much is learned from. These bounds limit what is fetched for fitting; every document is always scored."""
 
     most_labelled: int = 20_000
     rounds: int = 2
@@ -43,8 +45,13 @@ class Training:
 
 
 def _fetch(rows: DataFrame, order: Column) -> pa.Table:
-    """A bounded set of rows on the driver, in an order that repeats from run to run."""
-    return rows.withColumn("draw", order).toArrow().sort_by("draw")
+    """A bounded set of rows as a local table, in an order that repeats from run to run."""
+    fetched = rows.withColumn("draw", order).toArrow().combine_chunks()
+    # Arrow would otherwise keep the memory of each copy that it is done with.
+    pa.default_memory_pool().release_unused()
+    fetched = fetched.sort_by("draw")
+    pa.default_memory_pool().release_unused()
+    return fetched
 
 
 def _labelled_sample(views: DataFrame, labels: DataFrame, id: str, targets: Sequence[str], most: int) -> pa.Table:
@@ -132,7 +139,10 @@ def score_documents(
     labels are missing or all alike cannot be learned and gets null scores.
     """
     key = row_key(column(id), column(text), *map(column, metadata))
-    with materialized(document_views(documents, key, text, metadata)) as views:
+    with (
+        setting(documents.sparkSession, _ARROW_BATCH_BYTES, str(_BATCH_BYTES)),
+        materialized(document_views(documents, key, text, metadata)) as views,
+    ):
         sample = _labelled_sample(views, labels, id, targets, training.most_labelled)
         candidates = [_Target(name, sample, sample[f"label_{n}"]) for n, name in enumerate(targets)]
         learnable = [target for target in candidates if 0 < target.positive_share < 1]

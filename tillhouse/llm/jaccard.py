@@ -13,18 +13,16 @@ many they are. A group of different near copies that fills b branches is sent b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of
-from tillhouse.llm.columns import column, row_key, unused
+from tillhouse.llm.columns import column, row_key, setting, unused
 from tillhouse.llm.shingles import screen, with_shingles
 from tillhouse.llm.signature_tree import link_sets
 from tillhouse.operators.components import connected_components
@@ -32,22 +30,12 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.scratch import materialize, materialized
 
+# Each step here ends in a written table, so Spark may drop its shuffle files at once.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # What a class weighs in a branch besides its shingles. This bounds the number of small sets in one.
 _CLASS_WEIGHT = 250
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Each step here ends in a written table, so Spark may drop its shuffle files at once."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
 def _key(id: str, text: str) -> Column:
     return row_key(column(id).cast("bigint"), column(text))
 
@@ -150,7 +138,7 @@ def jaccard_groups(
     texts = documents.select(_key(id, text).alias("key"), column(text).alias("text"))
     rank = F.struct(F.col("key.id").isNull().alias("unnumbered"), "key")
 
-    with _releasing_shuffles(documents.sparkSession):
+    with setting(documents.sparkSession, _RELEASE_SHUFFLES, "true"):
         screened = screen(texts, shingle_words, bound)
         suspects = texts.join(screened.where("suspect").select("key"), "key", "left_semi")
         with materialized(with_shingles(suspects, shingle_words)) as sets:
