@@ -17,7 +17,7 @@ from tillhouse.llm.columns import column, unused, with_range
 from tillhouse.operators.frames import frame_of
 
 _MOST_BLOCKS = 4096
-# The matrix is drawn on the driver and broadcast. Fewer blocks are used rather than exceeding this (128 MB).
+# The matrix is drawn in one place and broadcast. Fewer blocks are used rather than exceeding this (128 MB).
 _MOST_MATRIX_ENTRIES = 4096 * 4096
 
 
