@@ -2,7 +2,8 @@
 
 One classifier sees a document's content, another its page metadata and layout. In each round both score the whole
 corpus, and each is refitted with the documents that the other is surest about. Both are calibrated on labels that
-neither was fitted on, and a last logistic model combines them.
+neither was fitted on, and a last logistic model combines them. Each model is fitted in a task of its own, so the
+examples stay on the executors.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +28,12 @@ _BATCH_BYTES = 4 << 20
 # Arrow batches lie outside the JVM's heap and again in Python, so large ones cost an executor twice.
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CALIBRATION_EVERY = 4
-
-# Models by target and view.
-Models = Mapping[tuple[str, str], Linear]
+_FITTED = "model int, features binary, weights binary, bias double, held_logits binary, held_labels binary"
 
 
 @dataclass(frozen=True)
 class Training:
-    """How much is learned from. These bounds limit what is fetched for fitting; every document is always scored."""
+    """How much is learned from. These bounds limit what a task holds to fit a model; every document is scored."""
 
     most_labelled: int = 20_000
     rounds: int = 2
@@ -44,81 +42,132 @@ class Training:
     confidence: float = 0.95
 
 
-def _fetch(rows: DataFrame, order: Column) -> pa.Table:
-    """A bounded set of rows as a local table, in an order that repeats from run to run."""
-    fetched = rows.withColumn("draw", order).toArrow().combine_chunks()
-    # Arrow would otherwise keep the memory of each copy that it is done with.
-    pa.default_memory_pool().release_unused()
-    fetched = fetched.sort_by("draw")
-    pa.default_memory_pool().release_unused()
-    return fetched
+@dataclass(frozen=True)
+class _Fit:
+    """A calibrated model, and its logits for the labels that were held out of fitting it."""
+
+    model: Linear
+    held_logits: np.ndarray
+    held_labels: np.ndarray
+
 
+# By target and view. A model is known by its position here, in the column `model` and in `logit_<n>`.
+_Fits = Mapping[tuple[str, str], _Fit]
 
-def _labelled_sample(views: DataFrame, labels: DataFrame, id: str, targets: Sequence[str], most: int) -> pa.Table:
-    """The views and labels of the `most` labelled documents whose ids hash lowest, in that order."""
-    votes = [F.avg(column(target).cast("double")).alias(f"label_{n}") for n, target in enumerate(targets)]
-    chosen = labels.groupBy(column(id).alias("id")).agg(*votes).orderBy(F.xxhash64("id"), "id").limit(most)
+
+def _labelled_sample(views: DataFrame, labels: DataFrame, id: str, targets: Sequence[str], most: int) -> DataFrame:
+    """The views of the `most` labelled documents whose ids hash lowest, with the n-th target's majority `label_<n>`."""
+    votes = [F.avg(column(target).cast("double")) for target in targets]
+    majorities = [F.when(vote != 0.5, vote > 0.5).alias(f"label_{n}") for n, vote in enumerate(votes)]
+    chosen = labels.groupBy(column(id).alias("id")).agg(*majorities).orderBy(F.xxhash64("id"), "id").limit(most)
     found = views.join(F.broadcast(chosen), F.col("key.id") == F.col("id"))
-    one_each = found.groupBy("id").agg(F.min_by(F.struct("*"), "key.content").alias("row")).select("row.*")
-    return _fetch(one_each, F.xxhash64("id"))
+    return found.groupBy("id").agg(F.min_by(F.struct("*"), "key.content").alias("row")).select("row.*")
+
+
+def _true_examples(sample: DataFrame, models: Sequence[tuple[str, str]], targets: Sequence[str]) -> DataFrame:
+    """For each `model`, the `features` of its view and the `label` of its target, wherever that is known."""
+    lessons = [
+        F.struct(
+            F.lit(n).alias("model"),
+            F.col(view).alias("features"),
+            F.col(f"label_{targets.index(target)}").alias("label"),
+        )
+        for n, (target, view) in enumerate(models)
+    ]
+    examples = sample.select(F.inline(F.array(*lessons)), F.lit(False).alias("pseudo"), F.xxhash64("id").alias("draw"))
+    return examples.dropna(subset="label")
+
+
+def _pseudo_examples(
+    views: DataFrame,
+    scores: DataFrame,
+    models: Sequence[tuple[str, str]],
+    quotas: Mapping[str, Sequence[int]],
+    confidence: float,
+) -> DataFrame:
+    """For each `model`, the documents that the other view is surest of, up to its target's quota of each label."""
+    least, picks = math.log(confidence / (1 - confidence)), []
+    for n, (target, view) in enumerate(models):
+        teacher = models.index((target, VIEWS[1 - VIEWS.index(view)]))
+        for label, quota in zip((False, True), quotas[target], strict=True):
+            sureness = F.col(f"logit_{teacher}") * (1 if label else -1)
+            best = scores.where(sureness >= least).orderBy(sureness.desc(), F.xxhash64("key")).limit(quota)
+            lesson = {"model": F.lit(n), "view": F.lit(view), "label": F.lit(label)}
+            picks.append(best.select("key").withColumns(lesson))
+    features = F.coalesce(*[F.when(F.col("view") == view, F.col(view)) for view in VIEWS]).alias("features")
+    picked = views.join(F.broadcast(stack(picks)), "key").select("key", "model", features, "label")
+    return picked.dropDuplicates(["key", "model"]).select(
+        "model", "features", "label", F.lit(True).alias("pseudo"), F.xxhash64("key").alias("draw")
+    )
+
+
+def _fit_model(examples: pa.Table) -> pa.Table:
+    """Fit one model, and calibrate it on the true labels that were held out. The order of the rows does not matter."""
+    examples = examples.sort_by([("pseudo", "ascending"), ("draw", "ascending")])
+    sets, labels = examples["features"], examples["label"].to_numpy()
+    held = np.arange(len(labels)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
+    held &= ~examples["pseudo"].to_numpy()
+    raw, held_sets = fit_linear(sets.filter(pa.array(~held)), labels[~held]), sets.filter(pa.array(held))
+    model = raw.scaled(*calibrate(raw.logits(held_sets)[:, None], labels[held]))
+    fitted = {
+        "model": examples["model"][:1],
+        "features": [model.features.astype(np.int64).tobytes()],
+        "weights": [model.weights.tobytes()],
+        "bias": [model.bias],
+        "held_logits": [model.logits(held_sets).tobytes()],
+        "held_labels": [labels[held].tobytes()],
+    }
+    return pa.table(fitted)
+
+
+def _fit(examples: DataFrame, models: Sequence[tuple[str, str]]) -> _Fits:
+    """Fit the models side by side, one per task. Only their weights and held-out logits come back."""
+    fitted = examples.repartitionById(len(models), "model").groupBy("model").applyInArrow(_fit_model, _FITTED)
+    return {
+        models[row.model]: _Fit(
+            Linear(np.frombuffer(row.features, np.int64), np.frombuffer(row.weights), row.bias),
+            np.frombuffer(row.held_logits),
+            np.frombuffer(row.held_labels, bool),
+        )
+        for row in sorted(fitted.collect(), key=lambda row: row.model)
+    }
 
 
-def _logits(views: DataFrame, models: Models) -> DataFrame:
+def _logits(views: DataFrame, fits: _Fits) -> DataFrame:
     """Each document's `key` and a `logit_<n>` from the n-th model."""
+    models = [(view, fit.model) for (_, view), fit in fits.items()]
     names = [f"logit_{n}" for n in range(len(models))]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches, "content", _BATCH_BYTES):
-            logits = [model.logits(batch[view]) for (_, view), model in models.items()]
+            logits = [model.logits(batch[view]) for view, model in models]
             yield pa.record_batch([batch["key"], *logits], ["key", *names])
 
     return views.mapInArrow(score, ", ".join([f"key {views.dtypes[0][1]}", *(f"{name} double" for name in names)]))
 
 
-def _surest(
-    views: DataFrame, known: DataFrame, models: Models, quotas: Mapping[str, Sequence[int]], confidence: float
-) -> pa.Table:
-    """The unlabelled documents that each `teacher` view is surest of, up to the quota of each `target` and `label`."""
-    least = math.log(confidence / (1 - confidence))
-    with materialized(_logits(views, models).join(F.broadcast(known), "key", "left_anti")) as scores:
-        picks = []
-        for n, (target, view) in enumerate(models):
-            for label, quota in zip((False, True), quotas[target], strict=True):
-                sureness = F.col(f"logit_{n}") * (1 if label else -1)
-                best = scores.where(sureness >= least).orderBy(sureness.desc(), F.xxhash64("key")).limit(quota)
-                picks.append(
-                    best.select(
-                        "key", *[F.lit(v).alias(k) for k, v in dict(target=target, teacher=view, label=label).items()]
-                    )
-                )
-        picked = views.join(F.broadcast(stack(picks)), "key").dropDuplicates(["key", "target", "teacher"])
-        return _fetch(picked, F.xxhash64("key"))
-
-
-class _Target:
-    """One label's examples, split into those to fit on and those to calibrate on."""
-
-    def __init__(self, name: str, sample: pa.Table, votes: pa.ChunkedArray):
-        votes = votes.fill_null(0.5).to_numpy()
-        decided = np.flatnonzero(votes != 0.5)
-        held = np.arange(len(decided)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
-        self.name, self._sample, self._labels = name, sample, votes > 0.5
-        self._fitted_on, self._held = decided[~held], decided[held]
-        self.positive_share = self._labels[decided].mean() if len(decided) else math.nan
-
-    def fit(self, view: str, picks: pa.Table | None) -> Linear:
-        """A calibrated model of `view`, from the true labels and those that the other view picked."""
-        sets, labels = self._sample[view].take(self._fitted_on).chunks, [self._labels[self._fitted_on]]
-        if picks:
-            taught = picks.filter((pc.field("target") == self.name) & (pc.field("teacher") != view))
-            sets, labels = sets + taught[view].chunks, [*labels, taught["label"].to_numpy().astype(bool)]
-        model = fit_linear(pa.chunked_array(sets, self._sample[view].type), np.concatenate(labels))
-        return model.scaled(*self.blend({view: model}))
-
-    def blend(self, models: Mapping[str, Linear]) -> np.ndarray:
-        """A slope per view's model and a shift, calibrated on the held-out labels."""
-        logits = [model.logits(self._sample[view].take(self._held)) for view, model in models.items()]
-        return calibrate(np.column_stack(logits), self._labels[self._held])
+def _cotrain(views: DataFrame, sample: DataFrame, targets: Sequence[str], training: Training) -> _Fits:
+    """Both views' models of each target whose labels in the `sample` are not all alike."""
+    positives = sample.agg(*[F.avg(F.col(f"label_{n}").cast("int")) for n in range(len(targets))]).first()
+    shares = {name: (1 - share, share) for name, share in zip(targets, positives) if 0 < (share or 0) < 1}
+    models = [(target, view) for target in shares for view in VIEWS]
+    if not models:
+        return {}
+    examples = _true_examples(sample, models, targets)
+    fits = _fit(examples, models)
+    for round_no in range(1, training.rounds + 1):
+        wanted = round_no * training.picks_per_round
+        quotas = {name: [math.ceil(wanted * share) for share in both] for name, both in shares.items()}
+        with materialized(_logits(views, fits).join(F.broadcast(sample.select("key")), "key", "left_anti")) as scores:
+            taught = _pseudo_examples(views, scores, models, quotas, training.confidence)
+            fits = _fit(stack([examples, taught]), models)
+    return fits
+
+
+def _combined(fits: Sequence[_Fit], logits: Sequence[Column]) -> Column:
+    """One logit from those of a target's views, weighted as their held-out labels suggest."""
+    *slopes, shift = calibrate(np.column_stack([fit.held_logits for fit in fits]), fits[0].held_labels).tolist()
+    return sum((logit * slope for logit, slope in zip(logits, slopes, strict=True)), shift)
 
 
 def score_documents(
@@ -142,26 +191,14 @@ def score_documents(
     with (
         setting(documents.sparkSession, _ARROW_BATCH_BYTES, str(_BATCH_BYTES)),
         materialized(document_views(documents, key, text, metadata)) as views,
+        materialized(_labelled_sample(views, labels, id, targets, training.most_labelled)) as sample,
     ):
-        sample = _labelled_sample(views, labels, id, targets, training.most_labelled)
-        candidates = [_Target(name, sample, sample[f"label_{n}"]) for n, name in enumerate(targets)]
-        learnable = [target for target in candidates if 0 < target.positive_share < 1]
-        models = {(target.name, view): target.fit(view, None) for target in learnable for view in VIEWS}
-        for round_no in range(1, training.rounds + 1 if learnable else 0):
-            known = documents.sparkSession.createDataFrame(sample.select(["key"]))
-            wanted = round_no * training.picks_per_round
-            shares = {target.name: (1 - target.positive_share, target.positive_share) for target in learnable}
-            quotas = {name: [math.ceil(wanted * share) for share in both] for name, both in shares.items()}
-            picks = _surest(views, known, models, quotas, training.confidence)
-            models = {(target.name, view): target.fit(view, picks) for target in learnable for view in VIEWS}
-        logits = materialize(_logits(views, models).dropDuplicates(["key"]))
-
-    by_name = {f"{name}_{view}": F.col(f"logit_{n}") for n, (name, view) in enumerate(models)}
-    for target in learnable:
-        *slopes, shift = target.blend({view: models[target.name, view] for view in VIEWS}).tolist()
-        by_name[target.name] = sum(
-            (by_name[f"{target.name}_{view}"] * slope for view, slope in zip(VIEWS, slopes)), shift
-        )
+        fits = _cotrain(views, sample, targets, training)
+        logits = materialize(_logits(views, fits).dropDuplicates(["key"]))
+
+    by_name = {f"{name}_{view}": F.col(f"logit_{n}") for n, (name, view) in enumerate(fits)}
+    for name in {name for name, _ in fits}:
+        by_name[name] = _combined([fits[name, view] for view in VIEWS], [by_name[f"{name}_{view}"] for view in VIEWS])
     names = [each for name in targets for each in (name, *(f"{name}_{view}" for view in VIEWS))]
     scores = [(1 / (1 + F.exp(-by_name.get(name, F.lit(None))))).alias(f"{name}_score") for name in names]
     return attach(documents, key, logits.select("key", *scores))
