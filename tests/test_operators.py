@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,3 +185,10 @@ def test_history_is_sifted_for_a_batch_of_any_size_with_broadcasts_of_bounded_si
     assert ("BroadcastHashJoin" in plan_of(matching)) == one_screen
     assert bag(matching) == bag((key, -key) for key in range(19_950, 20_000))
     assert bloom.sifted(history, batch, ["id"]).count() < 400
+
+
+def test_components_leave_only_their_result_in_the_shared_folder(spark, tmp_path):
+    chain = frame_of(spark, "a bigint, b bigint", [(n, n + 1) for n in range(6)])
+    with patch("tillhouse.sources.scratch.shared_folder", return_value=str(tmp_path)):
+        assert dict(connected_components(chain).collect()) == dict.fromkeys(range(7), 0)
+    assert len(list(tmp_path.glob("*/table-*"))) == 1

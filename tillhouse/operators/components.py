@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import skew_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
+
 
+def _rewire(
+    edges: DataFrame, scratch: ExitStack, on: str, moves: Column, high: Column, low: Column
+) -> tuple[DataFrame, bool]:
+    """Give the edges that meet `moves` new ends, knowing the `least` neighbour of their end `on`.
 
-def _rewire(edges: DataFrame, on: str, moves: Column, high: Column, low: Column) -> tuple[DataFrame, bool]:
-    """Give the edges that meet `moves` new ends, knowing the `least` neighbour of their end `on`."""
+    The new edges take the place of the old ones in `scratch`, so two tables of edges exist at most.
+    """
     least = edges.groupBy(F.col("high").alias(on)).agg(F.min("low").alias("least"))
     ends = [F.when(moves, new).otherwise(F.col(end)).alias(end) for end, new in (("high", high), ("low", low))]
     rewired = skew_join(edges, least, on, "left").select(*ends, moves.alias("moved"))
     counted = Observation()
     distinct = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-    written = materialize(distinct.observe(counted, F.count_if("moved").alias("moved")).drop("moved"))
+    observed = distinct.observe(counted, F.count_if("moved").alias("moved")).drop("moved")
+    with scratch.pop_all():
+        written = scratch.enter_context(materialized(observed))
     return written, counted.get["moved"] > 0
 
 
@@ -29,11 +38,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     oriented = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(oriented.where(F.col("high") != F.col("low")).distinct())
     high, low, least = F.col("high"), F.col("low"), F.col("least")
-    changed = not edges.isEmpty()
-    while changed:
-        edges, jumped = _rewire(edges, "low", least.isNotNull(), high, least)
-        edges, merged = _rewire(edges, "high", low != least, low, least)
-        changed = jumped or merged
-    return stack([edges.toDF("node", "component"), edges.select(low.alias("node"), low.alias("component")).distinct()])
+    with ExitStack() as scratch:
+        edges = scratch.enter_context(materialized(oriented.where(high != low).distinct()))
+        changed = not edges.isEmpty()
+        while changed:
+            edges, jumped = _rewire(edges, scratch, "low", least.isNotNull(), high, least)
+            edges, merged = _rewire(edges, scratch, "high", low != least, low, least)
+            changed = jumped or merged
+        centres = edges.select(low.alias("node"), low.alias("component")).distinct()
+        return materialize(stack([edges.toDF("node", "component"), centres]))
