@@ -101,13 +101,18 @@ def _pseudo_examples(
     )
 
 
+def _uncopied(sets: pa.ChunkedArray, positions: np.ndarray) -> pa.ChunkedArray:
+    """The sets at these positions, as slices. `take` would copy all of them twice."""
+    return pa.chunked_array([chunk for at in positions.tolist() for chunk in sets.slice(at, 1).chunks], sets.type)
+
+
 def _fit_model(examples: pa.Table) -> pa.Table:
     """Fit one model, and calibrate it on the true labels that were held out. The order of the rows does not matter."""
-    examples = examples.sort_by([("pseudo", "ascending"), ("draw", "ascending")])
-    sets, labels = examples["features"], examples["label"].to_numpy()
-    held = np.arange(len(labels)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
-    held &= ~examples["pseudo"].to_numpy()
-    raw, held_sets = fit_linear(sets.filter(pa.array(~held)), labels[~held]), sets.filter(pa.array(held))
+    sets, labels, pseudo = examples["features"], examples["label"].to_numpy(), examples["pseudo"].to_numpy()
+    order = np.lexsort((examples["draw"].to_numpy(), pseudo))
+    is_held = (np.arange(len(order)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1) & ~pseudo[order]
+    held, shown = order[is_held], order[~is_held]
+    raw, held_sets = fit_linear(_uncopied(sets, shown), labels[shown]), _uncopied(sets, held)
     model = raw.scaled(*calibrate(raw.logits(held_sets)[:, None], labels[held]))
     fitted = {
         "model": examples["model"][:1],
