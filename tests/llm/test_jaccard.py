@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, records, words_of
-from tillhouse.llm import signature_tree
+from tillhouse.llm import jaccard, signature_tree
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.jaccard import jaccard_groups, keep_first_of_groups
 from tillhouse.llm.signature_tree import link_sets
@@ -102,6 +102,30 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, as_on_a_cluster,
     assert list(kept[0]) == table.columns
 
 
+def test_a_clique_links_exactly_with_the_looser_copies_around_it(spark, as_on_a_cluster):
+    rng = random.Random(5)
+    passage = prose(rng, 40)
+    bases = [f"{passage} {prose(rng, n)}" for n in (260, 400)]
+    texts = [edited(rng, base, rng.choice([1, 1, 2, 3, 5, 8, 12])) for base in bases for _ in range(120)]
+    rows = list(enumerate(texts + texts[:30]))
+    found = jaccard_groups(documents(spark, rows), branch_weight=6_000)
+
+    groups, partners = compare_all([shingles(text, 5) for _, text in rows], Fraction(4, 5))
+    expected = {n: (min(groups[n]), len(partners[n])) for n, _ in rows}
+    assert {row.doc_id: (row.component_id, row.n_links) for row in found.collect()} == expected
+
+
+def test_a_large_group_of_close_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    compared, link_cell = spark.sparkContext.accumulator(0), jaccard._link_cell
+    monkeypatch.setattr(jaccard, "_link_cell", lambda cell, *rest: compared.add(len(cell)) or link_cell(cell, *rest))
+    words = prose(random.Random(6), 200).split()
+    rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(1500)]
+    found = jaccard_groups(documents(spark, rows), branch_weight=10_000)
+
+    assert Counter((row.component_id, row.n_links) for row in found.collect()) == {(0, 1499): 1500}
+    assert compared.value == 0
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]

@@ -1,14 +1,17 @@
 """An exact Jaccard self-join on word shingles, by a signature tree whose top level is spread over the cluster.
 
 1. Texts with too many shingles of their own are cleared, and equal sets become one class.
-2. Classes are gathered by a min-hash into branches of bounded weight, the tree's top nodes. A branch's signature is
-   the union of its members' rarest shingles, with the range of their sizes. It is stored sparsely, by shingle.
-3. Sets that link share one of their rarest shingles, so all pairs of branches whose signatures or sizes do not meet
-   are pruned. A class visits only the branches that its own part of the signature meets.
+2. Classes are gathered by a min-hash into branches of bounded weight, the tree's top nodes. Near copies that are
+   certain to link with each other form a clique instead: one node, however many branches it fills, whose own pairs
+   are accepted unseen. A node's signature is the union of its members' rarest shingles, with the range of their
+   sizes. It is stored sparsely, by shingle.
+3. Sets that link share one of their rarest shingles, so all pairs of nodes whose signatures or sizes do not meet
+   are pruned. A class visits only the nodes that its own part of the signature meets.
 4. Each remaining pair of branches is one call of `link_sets`, which builds and traverses the lower levels.
 
-Every pair of classes is judged once at most and no pair is ever written out. Exact copies cost nothing extra, however
-many they are. A group of different near copies that fills b branches is sent b times to count its links.
+Every pair of classes is judged once at most and no pair is ever written out. Exact copies cost nothing extra and a
+clique costs as much as its shingles, however large they are. Near copies that are too unlike for a clique and fill b
+branches are sent b times to count their links.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of
+from tillhouse.llm.cliques import clique_links, find_cliques
 from tillhouse.llm.columns import column, row_key, setting, unused
 from tillhouse.llm.shingles import screen, with_shingles
 from tillhouse.llm.signature_tree import link_sets
@@ -56,32 +60,44 @@ def _signatures(classes: DataFrame, threshold: Fraction) -> DataFrame:
         return materialize(sized.where(F.col("probes") > 0).withColumn("anchor", anchor))
 
 
-def _in_branches(signatures: DataFrame, branch_weight: int) -> DataFrame:
-    """Give each class its `branch`: that of its anchor, or one of several if the anchor's classes are too heavy."""
-    weights = signatures.groupBy("anchor").agg(F.sum(F.col("size") + _CLASS_WEIGHT).alias("weight"))
-    heavy = weights.select("anchor", F.ceil(F.col("weight") / branch_weight).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("class"), F.coalesce("parts", F.lit(1)))
-    return lookup_join(signatures, materialize(heavy), "anchor", "left").withColumn(
-        "branch", F.xxhash64("anchor", part)
+def _in_branches(signatures: DataFrame, cliques: DataFrame, branch_weight: int) -> DataFrame:
+    """Give each class its `node`, the number of `parts` that this has, and its `branch` among them.
+
+    A clique is one node in as many parts as its weight needs. The other classes of an anchor are as many nodes.
+    """
+    in_clique = F.col("clique").isNotNull()
+    placed = signatures.join(cliques.select("class", "clique"), "class", "left")
+    placed = placed.withColumn("family", F.xxhash64(in_clique, F.coalesce("clique", "anchor")))
+    weights = placed.groupBy("family").agg(F.sum(F.col("size") + _CLASS_WEIGHT).alias("weight"))
+    heavy = weights.select("family", F.ceil(F.col("weight") / branch_weight).alias("needs")).where(F.col("needs") > 1)
+    needs, draw = F.coalesce("needs", F.lit(1)), F.xxhash64("class")
+    node = F.when(in_clique, F.col("family")).otherwise(F.xxhash64("family", F.pmod(draw, needs)))
+    return (
+        lookup_join(placed, materialize(heavy), "family", "left")
+        .withColumns({"node": node, "parts": F.when(in_clique, needs).otherwise(1)})
+        .withColumn("branch", F.xxhash64("node", F.pmod(draw, F.col("parts"))))
     )
 
 
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per class, the `others`: branches besides its own that may hold a set it links with."""
-    probes = members.select("class", "branch", "size", F.explode(F.slice("tokens", 1, F.col("probes"))).alias("token"))
-    nodes = probes.groupBy("token", "branch").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    holders = nodes.groupBy("token").agg(F.collect_list(F.struct("branch", "smallest", "largest")).alias("holders"))
+    """Per class, the `others`: branches outside its own node that may hold a set it links with."""
+    probe = F.explode(F.slice("tokens", 1, F.col("probes"))).alias("token")
+    probes = members.select("class", F.struct("node", "parts").alias("top"), "size", probe)
+    nodes = probes.groupBy("token", "top").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    holders = nodes.groupBy("token").agg(F.collect_list(F.struct("top", "smallest", "largest")).alias("holders"))
 
-    def may_link(node: Column) -> Column:
-        large_enough = node["largest"] * threshold.denominator >= F.col("size") * threshold.numerator
-        small_enough = node["smallest"] * threshold.numerator <= F.col("size") * threshold.denominator
-        return (node["branch"] != F.col("branch")) & large_enough & small_enough
+    def may_link(holder: Column) -> Column:
+        large_enough = holder["largest"] * threshold.denominator >= F.col("size") * threshold.numerator
+        small_enough = holder["smallest"] * threshold.numerator <= F.col("size") * threshold.denominator
+        return (holder["top"] != F.col("top")) & large_enough & small_enough
+
+    def branches(top: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), top["parts"] - 1), lambda part: F.xxhash64(top["node"], part))
 
     with materialized(holders.where(F.size("holders") > 1)) as contested:
-        met = probes.join(contested, "token").select("class", F.filter("holders", may_link)["branch"].alias("others"))
-        return materialize(
-            met.groupBy("class").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
-        )
+        met = probes.join(contested, "token").select("class", F.filter("holders", may_link)["top"].alias("tops"))
+        tops = F.array_distinct(F.flatten(F.collect_set("tops")))
+        return materialize(met.groupBy("class").agg(F.flatten(F.transform(tops, branches)).alias("others")))
 
 
 def _link_cell(cell: pa.Table, low: int, high: int, threshold: Fraction) -> pa.Table:
@@ -101,16 +117,19 @@ def _link_cell(cell: pa.Table, low: int, high: int, threshold: Fraction) -> pa.T
 
 def _link_classes(signatures: DataFrame, threshold: Fraction, branch_weight: int) -> DataFrame:
     """Rows of a `class`, one that it is `linked_to` directly or not, and some of its `links` to other texts."""
-    members = _in_branches(signatures, branch_weight)
+    cliques = find_cliques(signatures, threshold)
+    members = _in_branches(signatures, cliques, branch_weight)
     travelling = members.join(_visits(members, threshold), "class", "left")
-    other = F.explode(F.array_append(F.coalesce("others", F.array()), F.col("branch")))
+    at_home = F.when(F.col("clique").isNull(), F.array("branch")).otherwise(F.array())
+    other = F.explode(F.concat(F.coalesce("others", F.array()), at_home))
     cells = travelling.select("class", "branch", "size", "copies", "tokens", other.alias("other"))
     paired = cells.groupBy(F.least("branch", "other").alias("low"), F.greatest("branch", "other").alias("high"))
 
     def link(key: tuple, cell: pa.Table) -> pa.Table:
         return _link_cell(cell, key[0].as_py(), key[1].as_py(), threshold)
 
-    return materialize(paired.applyInArrow(link, "class bigint, linked_to bigint, links bigint"))
+    traversed = paired.applyInArrow(link, "class bigint, linked_to bigint, links bigint")
+    return materialize(stack([traversed, clique_links(cliques)]))
 
 
 def jaccard_groups(
