@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import bag, plan_of
-from tillhouse.llm.simhash import count_neighbours, likeness, simhash, within_radius
+from tillhouse.llm.simhash import count_neighbours, likeness, nearest_neighbours, simhash, within_radius
 from tillhouse.operators.frames import frame_of
 
 
@@ -59,3 +59,32 @@ def test_the_tables_find_each_pair_within_the_radius_once(spark, as_on_a_cluster
     )
     counts = {a: sum(apart[a, b] <= radius for b in values) for a in values}
     assert dict(count_neighbours(corpus, corpus, radius, blocks).collect()) == counts
+
+
+def test_the_default_search_finds_nine_in_ten_copies_at_a_similarity_of_four_fifths(spark):
+    rng = random.Random(11)
+    # Made-up pairs of texts with 90 shingles each, of which they share 80.
+    starts = [prose(rng, 84) for _ in range(300)]
+    rows = [(2 * n + side, f"{start} {prose(rng, 10)}") for n, start in enumerate(starts) for side in (0, 1)]
+    prints = dict(simhash(documents(spark, rows)).collect())
+    corpus = frame_of(spark, "doc_id bigint, fingerprint bigint", prints.items())
+    found = {(row.query, row.match) for row in within_radius(corpus.where("doc_id % 2 = 0"), corpus).collect()}
+    assert sum((prints[2 * n], prints[2 * n + 1]) in found for n in range(len(starts))) >= 0.9 * len(starts)
+
+
+@pytest.mark.parametrize(("radius", "blocks"), [(14, 4), (12, 5)])
+def test_a_wide_search_counts_every_neighbour_and_names_the_nearest(spark, as_on_a_cluster, radius, blocks):
+    rng = random.Random(radius)
+    centres = [0, 2**64 - 1, rng.getrandbits(64)]
+    edits = [0, 0, 0, *range(1, 18), *[radius, radius + 1] * 10]
+    values = [centre ^ sum(1 << bit for bit in rng.sample(range(64), count)) for centre in centres for count in edits]
+    prints = dict(enumerate([*values, rng.getrandbits(64)]))
+    rows = [(doc_id, signed(value)) for doc_id, value in prints.items()]
+    corpus = frame_of(spark, "doc_id bigint, fingerprint bigint", [*rows, (-1, None)])
+
+    expected = []
+    for doc_id in prints.keys() - {1}:
+        apart = [((prints[doc_id] ^ value).bit_count(), other) for other, value in prints.items() if other != doc_id]
+        near = [pair for pair in apart if pair[0] <= radius]
+        expected.append((doc_id, len(near), *min(near, default=(None, None))[::-1]))
+    assert bag(nearest_neighbours(corpus, F.col("doc_id") != 1, radius, blocks)) == bag(expected)

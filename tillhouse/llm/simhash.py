@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import column, constant_array, row_key, with_computed, words
 
 BITS = 64
+# Texts whose shingles have a Jaccard similarity of 0.8 lie about 10 bits apart, and 19 in 20 of them within 14.
+RADIUS = 14
+BLOCKS = 4
 
 
 def simhash(
@@ -65,41 +68,90 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
 
 
-def table_masks(radius: int, blocks: int) -> list[int]:
-    """The bits that lead each permuted table, as signed numbers: every choice of all but `radius` of the blocks."""
-    if not 0 <= radius < blocks <= BITS:
-        raise ValueError("There must be more blocks than the radius, and no more than bits")
+def _signed(bits: int) -> int:
+    return (bits + 2**63) % 2**64 - 2**63
+
+
+def block_tables(radius: int, blocks: int) -> list[tuple[int, int]]:
+    """The bits that lead each permuted table, as a signed mask, and its slack: in how many of them a match may differ.
+
+    With more blocks than the radius, every choice of all but `radius` blocks leads a table without slack. Otherwise
+    each block leads one, and it takes `radius` + 1 differing bits to exceed the slack of them all.
+    """
+    if radius < 0 or not 0 < blocks <= BITS:
+        raise ValueError("The radius cannot be negative, and there must be from one block to as many as bits")
     spans = [(1 << BITS * (n + 1) // blocks) - (1 << BITS * n // blocks) for n in range(blocks)]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(spans, blocks - radius)]
+    if radius < blocks:
+        return [(_signed(sum(chosen)), 0) for chosen in combinations(spans, blocks - radius)]
+    return [(_signed(span), (radius - n) // blocks) for n, span in enumerate(spans)]
 
 
-def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+def _flips(mask: int, most: int) -> list[int]:
+    """Every choice of up to `most` of the mask's bits."""
+    bits = [1 << bit for bit in range(BITS) if mask >> bit & 1]
+    return [_signed(sum(chosen)) for count in range(most + 1) for chosen in combinations(bits, count)]
+
+
+def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """Each `query` fingerprint with every `match` in the corpus at a `distance` of at most `radius` bits.
 
-    Both frames have a `fingerprint` column; pass the same one twice for a self-join. So few differing bits leave
-    some table's leading blocks untouched, so nothing is missed. More blocks give longer keys and more tables: the
-    defaults make 20 tables with keys of 31 to 33 bits, which suits about 2**34 fingerprints.
+    Both frames have a `fingerprint` column; pass the same one twice for a self-join. So few differing bits stay
+    within some table's slack, and a query looks up every key within it, so nothing is missed. The defaults make 4
+    tables, in which a query looks up 2,228 keys of 16 bits and so meets about one in 30 unrelated fingerprints.
+    One in 280,000 lies within the radius by chance: in a large corpus, compare the texts of distant matches.
 
     Equal fingerprints are searched once, and null ones not at all. A pair is reported by the first table that finds
     it. A crowded key is split over tasks by Spark's adaptive join.
     """
-    masks = table_masks(radius, blocks)
-
-    def tables(rows: DataFrame, name: str) -> DataFrame:
-        known = rows.select(F.col("fingerprint").alias(name)).dropna().distinct()
-        entries = known.select(name, F.posexplode(constant_array(masks, "bigint")).alias("table", "mask"))
-        return entries.select(name, "table", F.col(name).bitwiseAND(F.col("mask")).alias("leading"))
-
+    tables = block_tables(radius, blocks)
+    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def entries(rows: DataFrame, name: str, keys: Sequence[tuple[int, int, int]]) -> DataFrame:
+        # Spark cannot foresee how many keys a row makes, so it must neither merge partitions nor broadcast them.
+        known = rows.select(F.col("fingerprint").alias(name)).dropna().distinct().repartition(partitions, name)
+        listed = F.arrays_zip(*[constant_array(values, "bigint") for values in zip(*keys)])
+        keyed = known.select(name, F.inline(listed).alias("table", "mask", "flip"))
+        return keyed.select(name, "table", F.expr(f"({name} & mask) ^ flip").alias("leading")).hint("merge")
+
+    stored = [(n, mask, 0) for n, (mask, _) in enumerate(tables)]
+    sought = [(n, mask, flip) for n, (mask, slack) in enumerate(tables) for flip in _flips(mask, slack)]
     query, match = F.col("query"), F.col("match")
-    agrees = [query.bitwiseXOR(match).bitwiseAND(mask) == 0 for mask in masks]
-    first_table = reduce(lambda case, n: case.when(agrees[n], n), range(1, len(masks)), F.when(agrees[0], 0))
-    candidates = tables(queries, "query").join(tables(corpus, "match"), ["table", "leading"])
+    agrees = [F.bit_count(query.bitwiseXOR(match).bitwiseAND(mask)) <= slack for mask, slack in tables]
+    first_table = reduce(lambda case, n: case.when(agrees[n], n), range(1, len(tables)), F.when(agrees[0], 0))
+    candidates = entries(queries, "query", sought).join(entries(corpus, "match", stored), ["table", "leading"])
     found = candidates.where((distance(query, match) <= radius) & (F.col("table") - first_table == 0))
     return found.select("query", "match", distance(query, match).alias("distance"))
 
 
-def count_neighbours(queries: DataFrame, corpus: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+def count_neighbours(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """Per `fingerprint` among the queries that has any, how many rows of the corpus are `n_within_radius` of it."""
     holders = corpus.groupBy(F.col("fingerprint").alias("match")).count()
     matches = within_radius(queries, corpus, radius, blocks).join(holders, "match")
     return matches.groupBy(F.col("query").alias("fingerprint")).agg(F.sum("count").alias("n_within_radius"))
+
+
+def nearest_neighbours(corpus: DataFrame, asked: Column, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+    """For each `asked` row: how many others are `n_within_radius`, the `nearest_doc_id` and its `nearest_distance`.
+
+    The corpus has one `fingerprint` per `doc_id`. Ties go to the smaller id. A row without neighbours has a null
+    nearest one, and a row without a fingerprint is left out.
+    """
+    queries, doc_id = corpus.where(asked).select("doc_id", "fingerprint"), F.col("doc_id")
+    holders = corpus.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min(doc_id).alias("first"))
+    # Spark applies a limit on the rank before the shuffle, so the copies of one text do not meet in one task.
+    rank = F.row_number().over(Window.partitionBy("fingerprint").orderBy(doc_id))
+    earliest = corpus.select("doc_id", "fingerprint", rank.alias("rank")).where(F.col("rank") <= 2)
+    pairs = earliest.groupBy("fingerprint").agg(F.min(doc_id).alias("first"), F.max(doc_id).alias("second"))
+    copies = pairs.where(F.col("first") < F.col("second"))
+    matches = within_radius(queries, corpus, radius, blocks).join(holders.toDF("match", "count", "first"), "match")
+    around = matches.groupBy(F.col("query").alias("fingerprint")).agg(
+        F.sum("count").alias("count"),
+        F.min(F.when(F.col("distance") > 0, F.struct("distance", "first"))).alias("unequal"),
+    )
+    copy = F.when(doc_id == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    return queries.join(around, "fingerprint").join(copies, "fingerprint", "left").select(
+        "doc_id",
+        (F.col("count") - 1).alias("n_within_radius"),
+        F.coalesce(copy, "unequal.first").alias("nearest_doc_id"),
+        F.when(copy.isNotNull(), 0).otherwise(F.col("unequal.distance")).alias("nearest_distance"),
+    )
