@@ -3,12 +3,13 @@
 import random
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows, prose, records
-from tillhouse.llm.license_templates import TEMPLATES
+from tillhouse.llm.license_templates import ALL_TEMPLATES, TEMPLATES, WHOLE_TEXTS
 from tillhouse.llm.licenses import Scanner, scan_licenses
 from tillhouse.llm.patience import align, longest_increasing
 
@@ -73,3 +74,22 @@ def test_whole_texts_are_scanned_and_odd_rows_have_no_notices(spark):
     assert (
         hit["license"], len(hit["notices"]), hit["notices"][0]["start"]
     ) == ("LicenseRef-All-Rights-Reserved", 2, len(long) + 1)
+
+
+@pytest.mark.parametrize("license", ["MIT", "ISC", "BSD"])
+def test_no_single_changed_word_hides_a_quoted_license(license):
+    quoted = max((template.text for template in TEMPLATES if template.license == license), key=len).split()
+    # Made-up misspellings, one word at a time.
+    texts = [" ".join([FILLER, *quoted[:n], "mis spelt", *quoted[n + 1 :], FILLER]) for n in range(len(quoted))]
+    for (finding,) in Scanner(ALL_TEMPLATES, 0.8).scan_all(pa.array(texts)):
+        assert finding.license == license and 0.9 < finding.coverage < 1
+
+
+def test_whole_licenses_that_open_alike_are_told_apart_also_side_by_side():
+    scanner = Scanner(ALL_TEMPLATES, 0.8)
+    for template in ALL_TEMPLATES:
+        text = f"{FILLER}\n{template.text}\n{FILLER}"
+        ((license, coverage, start, end),) = scanner.scan(text)
+        assert (license, coverage, text[start:end]) == (template.license, 1.0, template.text.rstrip("."))
+    found = scanner.scan("\n".join(template.text for template in WHOLE_TEXTS))
+    assert [(each.license, each.coverage) for each in found] == [(each.license, 1.0) for each in WHOLE_TEXTS]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillhouse.llm.columns import column, with_computed
-from tillhouse.llm.license_templates import TEMPLATES, Template
+from tillhouse.llm.license_templates import ALL_TEMPLATES, Template
 from tillhouse.llm.patience import align
 
 _WORD = re.compile("[0-9A-Za-z]+")
@@ -37,37 +37,56 @@ def _words(text: str) -> list[str]:
     return [word.lower() for word in _WORD.findall(text)]
 
 
+def _seeds(wording: Sequence[str], key_words: Sequence[str], least_coverage: float) -> list[int]:
+    """Places in a template of which every match holds one.
+
+    That is its first key word, or else its rarest words, one more of them than a match may lack.
+    """
+    if key_words:
+        return [wording.index(key_words[0])]
+    counts = Counter(wording)
+    rarest = sorted(range(len(wording)), key=lambda at: (counts[wording[at]], -len(wording[at])))
+    return rarest[: sum(matched / len(wording) >= least_coverage for matched in range(1, len(wording) + 1))]
+
+
 class Scanner:
-    """Aligns each template around every place where a text has its first key word."""
+    """Aligns each template around every place where a text has one of its seed words."""
 
     def __init__(self, templates: Sequence[Template], least_coverage: float):
         self._least_coverage = least_coverage
         self._by_seed = defaultdict(list)
         for template in templates:
             wording, key_words = _words(template.text), _words(template.key_words)
-            self._by_seed[key_words[0]].append((template.license, wording, wording.index(key_words[0]), set(key_words)))
+            for seed in _seeds(wording, key_words, least_coverage):
+                self._by_seed[wording[seed]].append((template, wording, seed, set(key_words)))
+
+    def _matches(self, found: Sequence[str], at: int, aligned: set[tuple]) -> Iterator[tuple[int, Finding]]:
+        """The templates that fit around the word `at`, each with the number of matched words; spans count words.
 
-    def _matches(self, found: Sequence[str], at: int) -> Iterator[tuple[int, Finding]]:
-        """The templates that fit around the word `at`, each with the number of matched words; spans count words."""
-        for license, wording, seed, key_words in self._by_seed[found[at]]:
+        `aligned` gathers the words that matches have paired, so that a notice is not aligned again from each seed.
+        """
+        for template, wording, seed, key_words in self._by_seed[found[at]]:
+            if (template, seed, at) in aligned:
+                continue
             low = max(0, at - int(seed * _STRETCH) - 1)
             high = at + int((len(wording) - seed) * _STRETCH) + 1
             nearby = set(found[low:high])
             if not key_words <= nearby or sum(word in nearby for word in wording) < self._least_coverage * len(wording):
                 continue
             # Both sides are aligned outwards from the seed, so that a neighbouring notice cannot draw the match away.
-            before = [at - 1 - j for _, j in align(wording[:seed][::-1], found[low:at][::-1])]
-            places = before[::-1] + [at + j for _, j in align(wording[seed:], found[at:high])]
+            before = [(seed - 1 - i, at - 1 - j) for i, j in align(wording[:seed][::-1], found[low:at][::-1])]
+            pairs = before[::-1] + [(seed + i, at + j) for i, j in align(wording[seed:], found[at:high])]
+            places = [place for _, place in pairs]
             coverage = len(places) / len(wording)
             if coverage >= self._least_coverage and key_words <= {found[place] for place in places}:
-                yield len(places), Finding(license, coverage, places[0], places[-1] + 1)
+                aligned.update((template, *pair) for pair in pairs)
+                yield len(places), Finding(template.license, coverage, places[0], places[-1] + 1)
 
     def scan(self, text: str) -> list[Finding]:
         """The notices in `text`, in order. Of overlapping ones the best stays: most words, weighted by coverage."""
-        found = _words(text)
-        matches = [
-            match for at, word in enumerate(found) if word in self._by_seed for match in self._matches(found, at)
-        ]
+        found, aligned = _words(text), set()
+        seeded = (at for at, word in enumerate(found) if word in self._by_seed)
+        matches = [match for at in seeded for match in self._matches(found, at, aligned)]
         taken, chosen = bytearray(len(found)), []
         for _, finding in sorted(matches, key=lambda match: (-match[0] * match[1].coverage ** 2, match[1])):
             if not any(taken[finding.start : finding.end]):
@@ -78,14 +97,18 @@ class Scanner:
         return [each._replace(start=spans[each.start][0], end=spans[each.end - 1][1]) for each in chosen]
 
     def scan_all(self, texts: pa.Array) -> list[list[Finding]]:
-        """`scan` for each text. One without any template's first key word cannot match, so it is not split up."""
+        """`scan` for each text. One without any template's seed words cannot match, so it is not split up."""
         seeds = rf"(^|[^0-9a-z])({'|'.join(self._by_seed)})($|[^0-9a-z])"
         seeded = pc.match_substring_regex(pc.ascii_lower(texts), seeds).to_pylist()
         return [self.scan(text.as_py()) if has_seed else [] for text, has_seed in zip(texts, seeded, strict=True)]
 
 
 def scan_licenses(
-    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, *, least_coverage: float = 0.8, text: str = "text"
+    documents: DataFrame,
+    templates: Sequence[Template] = ALL_TEMPLATES,
+    *,
+    least_coverage: float = 0.8,
+    text: str = "text",
 ) -> DataFrame:
     """`documents` with the `notices` in their whole text, and the `license` and `coverage` of the best covered one.
 
