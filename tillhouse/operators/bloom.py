@@ -99,7 +99,8 @@ def sifted(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Data
     if size <= least:
         return history
     # Equal keys only hash alike in the same type.
-    alike = materialize(incoming.select(*[F.col(key).cast(history.schema[key].dataType) for key in keys]).distinct())
+    types = dict(history.dtypes)
+    alike = materialize(incoming.select(*[F.col(key).cast(types[key]) for key in keys]).distinct())
     count = alike.count()
     if size < count * _LEAST_HISTORY_BYTES_PER_KEY:
         return history
