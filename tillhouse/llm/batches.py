@@ -40,6 +40,15 @@ def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Join the groups of each pair, leaving every entry of `roots` at its group's smallest member."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        roots[np.maximum(one, other)] = np.minimum(one, other)
+        while ((higher := roots[roots]) != roots).any():
+            roots[:] = higher
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts back to back, and each text's offset in them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -13,6 +13,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Where every step ends in a written table, this setting lets Spark drop each step's shuffle files at once.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""

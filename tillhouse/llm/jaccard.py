@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.cliques import clique_links, find_cliques
-from tillhouse.llm.columns import column, row_key, setting, unused
+from tillhouse.llm.columns import RELEASE_SHUFFLES, column, row_key, setting, unused
 from tillhouse.llm.shingles import screen, with_shingles
 from tillhouse.llm.signature_tree import link_sets
 from tillhouse.operators.components import connected_components
@@ -34,8 +34,6 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.scratch import materialize, materialized
 
-# Each step here ends in a written table, so Spark may drop its shuffle files at once.
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # What a class weighs in a branch besides its shingles. This bounds the number of small sets in one.
 _CLASS_WEIGHT = 250
 
@@ -157,7 +155,7 @@ def jaccard_groups(
     texts = documents.select(_key(id, text).alias("key"), column(text).alias("text"))
     rank = F.struct(F.col("key.id").isNull().alias("unnumbered"), "key")
 
-    with setting(documents.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with setting(documents.sparkSession, RELEASE_SHUFFLES, "true"):
         screened = screen(texts, shingle_words, bound)
         suspects = texts.join(screened.where("suspect").select("key"), "key", "left_semi")
         with materialized(with_shingles(suspects, shingle_words)) as sets:

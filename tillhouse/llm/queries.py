@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.centroids import cluster_vectors
 from tillhouse.llm.columns import or_empty
 from tillhouse.llm.cotraining import classify_quality
 from tillhouse.llm.jaccard import jaccard_groups
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_rules import apply_line_rules
+from tillhouse.llm.minhash import minhash_groups
 from tillhouse.llm.mixing import apply_mix, cycled_weights, plan_mix, word_counts
 from tillhouse.llm.packing import pack
+from tillhouse.llm.prefix_trie import prefix_trie
 from tillhouse.llm.sharding import shuffle_into_shards
 from tillhouse.llm.tokens import tokenize_pieces
 from tillhouse.llm.warc import read_archive, write_archive
@@ -24,6 +32,7 @@ WEIGHT_CYCLE = (1, 2, 3)
 
 _LEAST_TASK_BYTES = 1_500_000
 _MOST_DEALT_TASKS = 64
+_DIGESTS_AT_ONCE = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +104,46 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = apply_mix(sizes, plan_mix(sizes, cycled_weights(sizes, WEIGHT_CYCLE)))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def _ending_digests(endings: DataFrame) -> DataFrame:
+    """Per node, the SHA-256 of its ending ids. That hash cannot be split, so their lists stream through it in order."""
+
+    def digests(rows: Iterable[tuple]) -> Iterator[dict]:
+        for (conv_id, depth), lists in groupby(rows, lambda row: row[:2]):
+            running = hashlib.sha256(next(lists)[2])
+            for *_, ids in lists:
+                running.update(b"," + ids)
+            yield {"conv_id": conv_id, "depth": depth, "ends_sha256": running.hexdigest()}
+
+    def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(digests(rows), _DIGESTS_AT_ONCE))
+
+    ids = F.array_join(F.col("ending").cast("array<string>"), ",").cast("binary").alias("ids")
+    in_order = endings.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "shard")
+    schema = "conv_id bigint, depth bigint, ends_sha256 string"
+    return in_order.select("conv_id", "depth", ids).mapInArrow(stream, schema)
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a checksum of the ids of those that end there."""
+    trie = prefix_trie(turns, conversations)
+    nodes = trie.nodes.join(_ending_digests(trie.endings), ["conv_id", "depth"], "left")
+    return nodes.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+
+
+def minhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and whether it is kept, where links join texts that share 80% of their 4-word shingles."""
+    groups = minhash_groups(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.8)
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("is_first").alias("kept"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster of 16 and its distance, with the inertias and a checksum of the centroid."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings"), clusters=16, rounds=3, dimensions=64, scale=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    inertia = F.lit(found.inertia).cast("bigint").alias("inertia")
+    clusters = found.clusters.select("cluster", "cluster_inertia", inertia, digest)
+    described = found.vectors.select("vec_id", "cluster", "distance").join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from tillhouse.llm.batches import offsets_of
+from tillhouse.llm.batches import offsets_of, unite
 
 _FAN_OUT = 4
 # Node pairs are compared this many bitmap words at a time, which fits the processor's cache.
@@ -84,15 +84,6 @@ def _traverse(left: Level, right: Level, threshold: Fraction) -> Iterator[tuple[
         pending += [(height - 1, i[at : at + at_once], j[at : at + at_once]) for at in range(0, len(i), at_once)]
 
 
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Join the groups of each pair, leaving every entry of `roots` at its group's smallest member."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        roots[np.maximum(one, other)] = np.minimum(one, other)
-        while ((higher := roots[roots]) != roots).any():
-            roots[:] = higher
-
-
 def link_sets(
     tokens: np.ndarray,
     offsets: np.ndarray,
@@ -149,9 +140,9 @@ def link_sets(
             np.add.at(chained, last, -1)
         np.add.at(own, start[~mirrored], 1)
         np.add.at(own, stop[~mirrored], -1)
-        _unite(roots, start, other_start)
+        unite(roots, start, other_start)
     follows = np.flatnonzero(np.cumsum(chained)[:-1])
-    _unite(roots, follows, follows - 1)
+    unite(roots, follows, follows - 1)
     groups[order] = order[roots]
     links[order] = np.cumsum(gained)[:-1] - np.cumsum(own)[:-1] * weights[order]
     return groups, links
