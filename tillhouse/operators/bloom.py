@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
@@ -18,7 +18,7 @@ from tillhouse.schema import Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Change, Snapshot
 
-# Session setting: a history up to this many bytes is simply shuffled, because screening it would cost more.
+# Session setting: a history up to this many bytes is simply shuffled, because a screen or index would cost more.
 SCREEN_ABOVE_BYTES = "spark.tillhouse.screenAboveBytes"
 _DEFAULT_SCREEN_ABOVE_BYTES = 256 * 1024 * 1024
 # The screen of this many keys takes 180 MB, which is as much as is ever broadcast.
@@ -87,33 +87,30 @@ class KeyScreen:
         return probed.select(*rows.columns, F.coalesce(_all_bits_set(), F.lit(False)).alias(name))
 
 
-def sifted(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`history`, perhaps without rows whose keys are surely not in `incoming`, for an exact join to follow.
+def long_history_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SCREEN_ABOVE_BYTES, str(_DEFAULT_SCREEN_ABOVE_BYTES)))
+
+
+def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` without nearly all whose keys are not in the written table `wanted`, for an exact join to follow.
 
-    That join would shuffle all of history for every batch. So a history that is much larger than the batch is
-    sifted, as it is scanned, through a broadcast screen of the incoming keys. More keys than fit one broadcast are
-    split by hash, and each share is sifted in a pass of its own. What is shuffled thus follows the batch's size.
+    They pass a broadcast screen as they are scanned. If the keys are too many for that, all rows go on to the join.
     """
-    least = int(history.sparkSession.conf.get(SCREEN_ABOVE_BYTES, str(_DEFAULT_SCREEN_ABOVE_BYTES)))
+    if (count := wanted.count()) > _MOST_BROADCAST_KEYS:
+        return rows
+    flagged = KeyScreen.build(wanted, keys, count).flag(rows, "_suspect", broadcast=True)
+    return flagged.where("_suspect").drop("_suspect")
+
+
+def sifted(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`history`, `screened` by the keys of a batch if it is so much larger that shuffling it would cost more."""
     size = estimated_bytes(history)
-    if size <= least:
+    if size <= long_history_bytes(history.sparkSession):
         return history
     # Equal keys only hash alike in the same type.
     types = dict(history.dtypes)
     alike = materialize(incoming.select(*[F.col(key).cast(types[key]) for key in keys]).distinct())
-    count = alike.count()
-    if size < count * _LEAST_HISTORY_BYTES_PER_KEY:
-        return history
-    passes = max(1, -(-count // _MOST_BROADCAST_KEYS))
-
-    def suspects(share: int) -> DataFrame:
-        own = F.pmod(F.xxhash64(F.lit(2), *keys), F.lit(passes)) == share
-        screen = KeyScreen.build(alike.where(own), keys, count // passes)
-        found = screen.flag(history.where(own), "_suspect", broadcast=True).where("_suspect").drop("_suspect")
-        # Writing a pass down lets go of its screen before the next one is built.
-        return materialize(found) if passes > 1 else found
-
-    return stack(map(suspects, range(passes)))
+    return history if size < alike.count() * _LEAST_HISTORY_BYTES_PER_KEY else screened(history, alike, keys)
 
 
 def rows_matching(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
