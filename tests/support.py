@@ -101,6 +101,11 @@ def write_files(root: Path, files: Mapping[str, Sequence[str]]) -> None:
         (root / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+def files_below(root: Path) -> dict[str, int]:
+    """Every file with the time that it was written."""
+    return {str(file): file.stat().st_mtime_ns for file in root.rglob("*") if file.is_file()}
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """DuckDB's answer, with each table of the export in `folder` as a view."""
     with duckdb.connect() as connection:

@@ -1,43 +1,77 @@
-"""What a load may cost: jobs per scheduled run, rows shuffled out of a long history, and rows rewritten."""
+"""What a load may cost: jobs per scheduled run, keys shuffled out of a long history, and folders rewritten or read."""
 
+import re
 from contextlib import contextmanager
 from datetime import timedelta
-from unittest.mock import patch
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LOAD_TIME, bag, day, settings, table_of
+from tests.support import LOAD_TIME, bag, day, files_below, plan_of, settings, table_of
 from tests.test_deliveries import new_lake, voucher_file
 from tests.test_loading import NOON, stop_before_commit, vouchers
-from tillhouse.operators import bloom
+from tillhouse.operators.bloom import SCREEN_ABOVE_BYTES
+from tillhouse.operators.constraints import mark_held
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.loading import load_batches
 from tillhouse.plans.maintenance import change_keys, compact, delete_rows
-from tillhouse.schema import PROMO_FEED, PROMOTIONS, TABLES, USER_FEED, USERS
-from tillhouse.sources.lake import Export, trial_lake
+from tillhouse.plans.queries import suspect_batch_transactions
+from tillhouse.schema import (
+    FEEDS,
+    PROFILE_LEVELS,
+    PROMO_FEED,
+    PROMOTIONS,
+    TABLES,
+    TRANS_FEED,
+    TRANS_TYPES,
+    USER_FEED,
+    USERS,
+)
+from tillhouse.sources.key_index import KEY_BUCKETS, KeyIndex
+from tillhouse.sources.lake import Export, Lake, trial_lake
 from tillhouse.sources.ledger import Counts
-from tillhouse.sources.warehouse import updates_of
 
 HISTORY_ROWS = 200_000
+# A stored key is 128 random bits, which no compression can shrink.
+HISTORY_BYTES = HISTORY_ROWS * 16
+LIKE_A_LONG_HISTORY = {"spark.sql.autoBroadcastJoinThreshold": "-1", SCREEN_ABOVE_BYTES: "1000000"}
 
 
 @contextmanager
 def measured(spark):
-    """Fills a dict with the block's number of `jobs` and of `shuffled` rows."""
+    """Fills a dict with the block's number of `jobs` and of `shuffled` bytes.
+
+    Spark forgets old stages in a long session, but never an executor's totals.
+    """
     context, costs = spark.sparkContext, {}
-    context.setJobGroup(group := f"measured-{id(costs)}", "a measured load")
+
+    def shuffled() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return context._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled()
+    context.setJobGroup(group := uuid4().hex, "a measured load")
     try:
         yield costs
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = tracker.getJobIdsForGroup(group)
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    costs |= {
-        "jobs": len(jobs), "shuffled": sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-    }
+    costs |= {"shuffled": shuffled() - before, "jobs": len(context.statusTracker().getJobIdsForGroup(group))}
+
+
+def codes(spark, *bounds: int):
+    return spark.range(*bounds).selectExpr("md5(string(id)) AS vouchercode")
+
+
+@pytest.fixture
+def long_history(spark, tmp_path):
+    lake = new_lake(spark, tmp_path, {})
+    others = ["7 AS userid", "'USED' AS status", "1 AS campaignid", f"'{NOON}' AS promotime", "NULL AS modifieddate"]
+    with lake.warehouse.change() as change:
+        change.append(PROMOTIONS, codes(spark, HISTORY_ROWS).selectExpr("*", *others))
+    with settings(spark, LIKE_A_LONG_HISTORY):
+        yield lake
 
 
 def test_a_scheduled_run_of_one_feed_takes_few_jobs(spark, tmp_path):
@@ -45,45 +79,100 @@ def test_a_scheduled_run_of_one_feed_takes_few_jobs(spark, tmp_path):
     run_daily(lake)
     with measured(spark) as costs:
         assert run_daily(lake) == {PROMO_FEED: {day(2): Counts(1, 1, 1)}}
-    assert 0 < costs["jobs"] <= 20
+    assert 0 < costs["jobs"] <= 14
 
 
-@pytest.mark.parametrize("keys_per_broadcast", [1000, 40], ids=["one screen", "several screens"])
-def test_a_days_load_does_not_shuffle_the_history_also_after_deleting_and_rekeying(spark, tmp_path, keys_per_broadcast):
-    lake = new_lake(spark, tmp_path, {})
-    history = spark.range(HISTORY_ROWS).select(
-        F.md5(F.col("id").cast("string")).alias("code"), F.col("id").alias("userid")
-    )
+def test_a_scheduled_run_of_three_feeds_with_bad_lines_and_rows_in_each_takes_at_most_44_jobs(spark, tmp_path):
+    # Made-up files, each with a good row, a refused row and a cut line.
+    def files(n: int) -> dict[str, list[str]]:
+        payments = [f"t{n}{kind}\t1\t7\t{NOON}\t1\t{kind}\t5\t" for kind in (1, 9)]
+        return {
+            f"users/{day(n)}/a.csv": ["userid\tgender\tupdatedTime", f"7\t1\t{day(n)} 12:00:00", "8\t1\t", "cut"],
+            f"promotions/{day(n)}/a.csv": [*voucher_file(str(n), ""), "cut"],
+            f"transactions/{day(n)}/a.csv": ["\t".join(TRANS_FEED.header), *payments, "cut"],
+        }
+
+    lake = new_lake(spark, tmp_path, files(1) | files(2))
     with lake.warehouse.change() as change:
-        columns = ["code AS vouchercode", "userid", "'USED' AS status", "1 AS campaignid", f"'{NOON}' AS promotime"]
-        change.append(PROMOTIONS, history.selectExpr(*columns, "NULL AS modifieddate"))
-    kept, deleted, moved = (row.code for row in history.head(3))
+        for table in (PROFILE_LEVELS, TRANS_TYPES):
+            change.append(table, table_of(spark, table, [(1, "listed")]))
+    run_daily(lake)
+    with measured(spark) as costs:
+        assert run_daily(lake) == dict.fromkeys(FEEDS, {day(2): Counts(3, 1, 1)})
+    assert 0 < costs["jobs"] <= 44
+
+
+def test_a_days_load_does_not_shuffle_the_history_also_after_deleting_and_rekeying(spark, long_history):
+    lake, (kept, deleted, moved) = long_history, (row.vouchercode for row in codes(spark, 3).collect())
+    with measured(spark) as indexing:
+        load_batches(lake, {PROMO_FEED: vouchers(spark, ("first", 1, day(1)))})
+    assert indexing["shuffled"] > HISTORY_BYTES
     delete_rows(lake.warehouse, {PROMOTIONS: F.col("vouchercode") == deleted})
     change_keys(lake.warehouse, PROMOTIONS, spark.sql(f"VALUES ('{moved}', 'moved here')"))
 
-    batch = vouchers(spark, *[(code, 1, day(1)) for code in [kept, deleted, moved, "moved here", *map(str, range(96))]])
-    like_a_long_history = {"spark.sql.autoBroadcastJoinThreshold": "-1", bloom.SCREEN_ABOVE_BYTES: "1000000"}
-    with settings(spark, like_a_long_history), patch.object(bloom, "_MOST_BROADCAST_KEYS", keys_per_broadcast):
-        with measured(spark) as costs:
-            assert load_batches(lake, {PROMO_FEED: batch}) == {PROMO_FEED: {day(1): Counts(100, 100, 98)}}
-    assert 0 < costs["shuffled"] < HISTORY_ROWS / 50
-    assert {row.vouchercode for row in lake.refused_rows(PROMO_FEED).read().collect()} == {kept, "moved here"}
+    index = files_below(Path(lake.warehouse.root) / "key_index")
+    staged = [kept, deleted, moved, "moved here", "first", *map(str, range(95))]
+    with measured(spark) as costs:
+        outcome = load_batches(lake, {PROMO_FEED: vouchers(spark, *[(code, 1, day(2)) for code in staged])})
+    assert outcome == {PROMO_FEED: {day(2): Counts(100, 100, 97)}}
+    assert 0 < costs["shuffled"] < HISTORY_BYTES / 50
+    assert {row.vouchercode for row in lake.refused_rows(PROMO_FEED).read().collect()} == {kept, "moved here", "first"}
+
+    extended = files_below(Path(lake.warehouse.root) / "key_index")
+    assert index.items() <= extended.items()
+    assert spark.read.parquet(*[file for file in extended.keys() - index if file.endswith(".parquet")]).count() == 97
+
+
+@pytest.mark.parametrize(("batch_bytes", "join"), [(1000, "ShuffledHashJoin"), (10**15, "SortMergeJoin")])
+def test_a_batch_of_any_size_reads_the_stored_keys_once_and_without_an_exchange(spark, long_history, batch_bytes, join):
+    with settings(spark, {KEY_BUCKETS: "5"}):
+        KeyIndex(long_history.warehouse.snapshot(), PROMOTIONS).update()
+    # A later application starts with an empty catalog.
+    for namespace in spark.catalog.listDatabases("tillhouse_keys_*"):
+        for table in spark.catalog.listTables(namespace.name):
+            spark.sql(f"DROP TABLE {namespace.name}.{table.name}")
+    written = files_below(Path(long_history.root))
+
+    index = KeyIndex(Lake(spark, long_history.root).warehouse.snapshot(), PROMOTIONS, batch_bytes)
+    marked = mark_held(codes(spark, HISTORY_ROWS - 70, 3 * HISTORY_ROWS), "vouchercode", index)
+    plan = plan_of(marked)
+    assert join in plan and re.findall("Exchange|Range|FileScan", plan) == ["Exchange", "Range", "FileScan"]
+    assert "Bucketed: true" in plan and "5 out of 5" in plan
+    assert bag(marked.groupBy("held").count()) == bag([(True, 70), (False, 2 * HISTORY_ROWS)])
+    assert files_below(Path(long_history.root)) == written
 
 
-def test_updating_one_user_writes_one_row_and_a_stop_leaves_the_table_as_it_was(spark, sample, monkeypatch):
+def test_updating_one_user_rewrites_one_folder_and_a_stop_leaves_the_table_as_it_was(spark, sample, monkeypatch):
     data = Export(spark, sample)
     lake, user = trial_lake(data, *TABLES), data.table(USERS).dropna(subset="vouchercode").first()
+    with lake.warehouse.change() as change:
+        change.replace(USERS, data.table(USERS).repartition(32))
     code, label = data.table(TABLES[0]).first()
-    folders, later = lake.folders(USERS), user.updatedtime + timedelta(1)
+    folders, later = set(lake.folders(USERS)), user.updatedtime + timedelta(1)
     update = {USER_FEED: table_of(spark, USER_FEED.staged, [(user.userid, None, None, code, later, day(1))])}
     with stop_before_commit(monkeypatch):
         load_batches(lake, update)
     assert bag(lake.table(USERS)) == bag(data.table(USERS))
 
     load_batches(lake, update, load_time=LOAD_TIME)
-    assert lake.folders(USERS) == folders and lake.table(updates_of(USERS)).count() == 1
+    assert len(folders) == len(lake.folders(USERS)) == 4 and len(folders.intersection(lake.folders(USERS))) == 3
     changed = bag([(user.userid, None, None, label, later, user.vouchercode, LOAD_TIME)])
     expected = bag(data.table(USERS)) - bag([user]) + changed
-    assert bag(lake.table(USERS)) == bag(trial_lake(lake, USERS).table(USERS)) == expected
+    assert bag(spark.read.parquet(*lake.folders(USERS))) == bag(trial_lake(lake, USERS).table(USERS)) == expected
     compact(lake.warehouse, USERS)
-    assert bag(lake.table(USERS)) == expected and not lake.folders(updates_of(USERS))
+    assert bag(lake.table(USERS)) == expected and len(lake.folders(USERS)) == 1
+
+
+def test_one_batch_is_read_without_the_others_also_after_compacting(spark, tmp_path):
+    lake = new_lake(spark, tmp_path, {})
+    for batch in ([("a", 1, day(1)), ("b", 1, day(2))], [("c", 1, day(3))]):
+        load_batches(lake, {PROMO_FEED: vouchers(spark, *batch)})
+    for _ in range(2):
+        second = lake.warehouse.snapshot().filed(PROMOTIONS).where(F.col("batch_date") == day(2))
+        assert "PartitionFilters: [isnotnull(batch_date" in plan_of(second)
+        assert [row.vouchercode for row in second.collect()] == ["b"]
+        compact(lake.warehouse, PROMOTIONS)
+
+
+def test_a_join_with_the_ledger_prunes_batches_while_it_runs(spark, awkward):
+    assert "dynamicpruningexpression(batch_date" in plan_of(suspect_batch_transactions(spark, awkward))

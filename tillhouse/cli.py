@@ -12,12 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_queries
+from tillhouse.plans.changes import adopt_sql_inserts
 from tillhouse.plans.corrections import correct_transactions
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.database import copy_warehouse, database_options, publish_new
+from tillhouse.plans.erasure import erase_users
 from tillhouse.plans.inferred import TEXT_COLUMNS, load_inferred
 from tillhouse.plans.landing import LandingZone
-from tillhouse.plans.late import load_new_files
+from tillhouse.plans.late import load_new_files, unrecorded_files
 from tillhouse.plans.loading import Outcome, load_days
 from tillhouse.plans.lookups import refresh_lookups, set_up
 from tillhouse.plans.maintenance import compact, link_vouchers, normalise_voucher_codes
@@ -29,10 +31,11 @@ from tillhouse.schema import FEED_REPAIRS, FEEDS, TABLES, TRANS_FEED, Feed
 from tillhouse.session import start_session
 from tillhouse.sources.jdbc import SETTINGS_PREFIX, Database, open_database
 from tillhouse.sources.lake import Lake
-from tillhouse.streaming.ingest import FileIngest
+from tillhouse.streaming.ingest import FileIngest, NoticeIngest
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _TABLES = {table.name: table for table in TABLES}
+_USUAL_NAMESPACE = "wallet"
 
 
 def _feeds(args: argparse.Namespace) -> dict[str, Feed]:
@@ -75,7 +78,7 @@ def _setup(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _daily(lake: Lake, args: argparse.Namespace) -> None:
-    """Stage and load the files that came late for recorded days, and then each feed's next batch."""
+    """Stage and load the late and changed files of recorded days, and then each feed's next batch."""
     feeds = list(_feeds(args).values())
     with _named_database(lake) if args.database else nullcontext() as database:
         options = database_options(database) if database else {}
@@ -93,7 +96,29 @@ def _replay(lake: Lake, args: argparse.Namespace) -> None:
 
 def _correct(lake: Lake, args: argparse.Namespace) -> None:
     """Apply staged days of transactions as corrections, keeping the earlier versions."""
-    _print_outcome({TRANS_FEED: correct_transactions(lake, lake.staging(TRANS_FEED).read(args.days))})
+    with _named_database(lake) if args.database else nullcontext() as database:
+        options = database_options(database, correcting=True) if database else {}
+        _print_outcome({TRANS_FEED: correct_transactions(lake, lake.staging(TRANS_FEED).read(args.days), **options)})
+
+
+def _pending(lake: Lake, args: argparse.Namespace) -> None:
+    """List the data files that are new, or were extended or replaced since they were loaded."""
+    _print_all(unrecorded_files(lake).select("file_path", "file_state", "size").orderBy("file_path"))
+
+
+def _erase(lake: Lake, args: argparse.Namespace) -> None:
+    """Erase users from the tables, their earlier versions and the staged batches."""
+    print(f"{erase_users(lake, lake.spark.read.parquet(args.requests).select('userid'))} rows erased")
+
+
+def _sql(lake: Lake, args: argparse.Namespace) -> None:
+    """Run a statement on the named tables. What it inserts is then held to their constraints."""
+    lake = Lake(lake.spark, lake.root, args.source, args.namespace or _USUAL_NAMESPACE)
+    lake.sql_tables.follow(lake.warehouse.snapshot())
+    session = lake.spark.newSession()
+    session.catalog.setCurrentDatabase(lake.sql_tables.namespace)
+    session.sql(args.statement).show(truncate=False)
+    adopt_sql_inserts(lake)
 
 
 def _stage(lake: Lake, args: argparse.Namespace) -> None:
@@ -128,7 +153,12 @@ def _calendar(lake: Lake, args: argparse.Namespace) -> None:
 
 def _ingest(lake: Lake, args: argparse.Namespace) -> None:
     """Stage and load one feed's new files as a stream."""
-    FileIngest(lake, _feeds(args)[args.feed], by_name=args.by_name, load=True).run(args.every)
+    FileIngest(lake, _feeds(args)[args.feed], by_name=args.by_name, load=True).run(every=args.every)
+
+
+def _notices(lake: Lake, args: argparse.Namespace) -> None:
+    """Stage and load the files that arrival notices name, listing no source folder."""
+    NoticeIngest(lake, list(_feeds(args).values()), load=True).run(every=args.every)
 
 
 def _tidy(lake: Lake, args: argparse.Namespace) -> None:
@@ -170,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         sub.add_argument("root", help="the data folder")
         sub.add_argument("--source", help="the folder of delivered files, if it is not ROOT/source")
+        sub.add_argument("--namespace", help="keep the tables under SQL names in this database of Spark's catalog")
         sub.add_argument(
             "--alias",
             nargs=3,
@@ -187,12 +218,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_land).add_argument("archive", help="the folder that keeps every batch as it came")
     command(_stage, dated=True).add_argument("--infer", action="store_true", help="infer each day's column types")
     command(_publish).add_argument("table", nargs="?", choices=_TABLES)
-    command(_correct).add_argument("days", nargs="+", type=date.fromisoformat, metavar="DATE")
+    command(_pending)
+    command(_erase).add_argument("requests", help="Parquet with a userid column")
+    command(_sql).add_argument("statement")
 
-    daily, replay = command(_daily), command(_replay)
+    daily, replay, correct = command(_daily), command(_replay), command(_correct)
     daily.add_argument("--catch-up", action="store_true", help="make all runs that are due at once")
     replay.add_argument("repairs", help="Parquet with feed, batch_date and the feeds' staged columns")
-    for sub in (daily, replay):
+    correct.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DATE")
+    for sub in (daily, replay, correct):
         sub.add_argument("--database", action="store_true", help="write the loaded rows to the database too")
 
     load = command(_load, dated=True).add_mutually_exclusive_group()
@@ -202,7 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command(_ingest)
     ingest.add_argument("feed", choices=_FEEDS)
     ingest.add_argument("--by-name", action="store_true", help="match columns by header name, not by position")
-    ingest.add_argument("--every", help="keep watching at this interval, such as '2 minutes'")
+    for sub in (ingest, command(_notices)):
+        sub.add_argument("--every", help="keep watching at this interval, such as '2 minutes'")
 
     tidy = command(_tidy)
     tidy.add_argument("--normalise-vouchers", action="store_true")
@@ -219,4 +254,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    args.job(Lake(spark or start_session(), args.root, args.source), args)
+    args.job(Lake(spark or start_session(), args.root, args.source, args.namespace), args)

@@ -26,3 +26,8 @@ def is_used(status: Column) -> Column:
 def joined_names(names: Column) -> Column:
     """An array of names as one comma-separated text; null if the array is empty."""
     return F.when(F.size(names) > 0, F.array_join(names, ","))
+
+
+def sql_text(text: str) -> str:
+    """`text` as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import mark_held
-from tillhouse.operators.skew import find_hot_keys, hot_key_rows, skew_join
+from tillhouse.operators.skew import find_hot_keys, skew_join
 from tillhouse.schema import BATCH_DATE
+from tillhouse.sources.key_index import KeyIndex
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
@@ -30,26 +31,29 @@ def _settle(claims: DataFrame, key: str) -> DataFrame:
     return claims.withColumn("reason", reason).drop("variants", "held")
 
 
-def judge_keys(rows: DataFrame, key: str, stored: DataFrame, most_rows: int | None = None) -> DataFrame:
+def judge_keys(rows: DataFrame, key: str, stored: DataFrame | KeyIndex) -> DataFrame:
     """The `distinct_records` of valid `rows`, each with the `reason` why its key bars it, or null to load it.
 
     A key that is stored, or was loaded from an earlier batch, is 'already_stored'. Records of one batch
-    that share a free key are all a 'key_clash' and leave it free. Knowing that there are at `most_rows` may save
-    the pass that looks for busy keys.
+    that share a free key are all a 'key_clash' and leave it free.
     """
-    if (most_rows is None or most_rows >= hot_key_rows(rows.sparkSession)) and find_hot_keys(rows, key):
+    if find_hot_keys(rows, key):
         # Count each key's records before they meet, and hand the verdicts back to the records.
         records = distinct_records(rows)
         claims = records.groupBy(key, BATCH_DATE).agg(F.count("*").alias("variants"))
         verdicts = _settle(mark_held(claims, key, stored), key)
         return skew_join(records, verdicts, [key, BATCH_DATE], hot=find_hot_keys(rows, key, BATCH_DATE))
     # With no busy key, one shuffle by key serves the deduplication, the windows and the join.
-    records = distinct_records(rows.repartition(key))
-    counted = records.withColumn("variants", F.count("*").over(Window.partitionBy(key, BATCH_DATE)))
-    return _settle(mark_held(counted, key, stored, source=rows), key)
+    return judge_marked(mark_held(rows.repartition(key), key, stored, source=rows), key)
 
 
-def key_deliveries(checked: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+def judge_marked(rows: DataFrame, key: str) -> DataFrame:
+    """`judge_keys` for rows that have been through `mark_held` and have no busy key."""
+    variants = F.count("*").over(Window.partitionBy(key, BATCH_DATE))
+    return _settle(distinct_records(rows).withColumn("variants", variants), key)
+
+
+def key_deliveries(checked: DataFrame, key: str, stored: DataFrame | KeyIndex) -> DataFrame:
     """Per batch and key: its `row_count`, a `reason` against it, and the `earlier` batches that have it.
 
     `checked` has each row's own `reason`. A key that comes twice in a batch is a 'repeated_key' even if

@@ -1,50 +1,275 @@
-"""ON DELETE CASCADE and ON UPDATE CASCADE along the foreign keys that the schema declares."""
+"""Inserts, updates, deletes and key changes with their cascades, worked out and judged before anything is written.
+
+A draft keeps only the rows that it has touched. Stored tables are scanned to find those, but never copied or held.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import TableReader, join_parent
-from tillhouse.schema import TABLES, Field, Table
+from tillhouse.functions.times import day_of, timestamp
+from tillhouse.operators.bloom import rows_matching, sifted
+from tillhouse.operators.conform import match_columns
+from tillhouse.operators.constraints import (
+    ConstraintError,
+    broken_rules,
+    domain_rules,
+    orphans,
+    required_rules,
+    row_key,
+    violation_report,
+)
+from tillhouse.operators.frames import stack
+from tillhouse.operators.newest import repeated_keys
+from tillhouse.operators.skew import lookup_join
+from tillhouse.schema import BATCH_DATE, TABLES, Field, Table
+from tillhouse.session import concurrently
+from tillhouse.sources.scratch import materialize, materialized
+from tillhouse.sources.warehouse import FOLDER, Change
 
+# What a draft notes on each row that it touches, as they start out. Only a deleted row has an origin.
+_NOTES = {
+    "_origin": "string(NULL)",
+    "_changed": "false",
+    "_written": "CAST(array() AS array<string>)",
+    "_unconverted": "CAST(array() AS array<string>)",
+}
 
-def mark_deletions(read: TableReader, conditions: Mapping[Table, Column]) -> dict[Table, DataFrame]:
-    """Each affected table with an `origin`: the key, as text, of the deleted row that a row goes with.
 
-    Rows that meet their table's condition are their own origin, and survivors have none. Null foreign
-    keys delete nothing, and neither do those that were dangling already.
-    """
-    marked: dict[Table, DataFrame] = {}
-    for table in TABLES:
-        links = [field for field in table.foreign_keys if field.parent in marked]
-        if not links and table not in conditions:
-            continue
-        own = F.when(conditions.get(table, F.lit(False)), F.col(table.key).cast("string"))
-        rows = read(table).withColumn("origin", own)
-        for field in links:
-            gone = marked[field.parent].where(F.col("origin").isNotNull())
-            rows = join_parent(rows, field, gone.select(field.parent.key, F.col("origin").alias("inherited")), "left")
-            rows = rows.withColumn("origin", F.coalesce("origin", "inherited")).drop("inherited")
-        marked[table] = rows
-    return marked
-
-
-def apply_new_keys(read: TableReader, table: Table, new_keys: DataFrame) -> dict[Table, DataFrame]:
-    """`table` and its children after changing keys all at once, so that no key is mapped twice.
-
-    `new_keys` has the table's key column and `new_key`, for keys that the table holds.
+class ChangeRejected(ConstraintError):
+    """`violations` has the table_name, rule_name, column_name and row_key of all that is at fault."""
+
+    def __init__(self, violations: DataFrame):
+        self.violations = violations
+        counts = sorted(violations.groupBy("table_name", "column_name", "rule_name").count().collect())
+        super().__init__("; ".join(f"{table}.{column}: {count} {rule}" for table, column, rule, count in counts))
+
+
+class _Delta(NamedTuple):
+    """A table's touched rows, and the folders that held those of them which have changed."""
+
+    rows: DataFrame
+    folders: list[str]
+
+    @property
+    def alive(self) -> DataFrame:
+        return self.rows.where("_origin IS NULL")
+
+
+def _references_to(table: Table) -> list[tuple[Table, Field]]:
+    return [(child, field) for child in TABLES for field in child.foreign_keys if field.parent == table]
+
+
+def _assigned(rows: DataFrame, table: Table, values: Mapping[str, Column]) -> DataFrame:
+    """`rows` with new values in those that are `_hit`. All are computed from the row as it was."""
+    hit, changed = F.col("_hit"), F.lit(False)
+    typed = {name: value.try_cast(table.types[name]) for name, value in values.items()}
+    for name, value in typed.items():
+        changed |= ~value.eqNullSafe(F.col(name))
+    lost = F.array(*[F.when(values[name].isNotNull() & typed[name].isNull(), name) for name in values])
+    notes = {
+        "_changed": F.col("_changed") | changed,
+        "_written": F.array_union("_written", F.lit(list(values))),
+        "_unconverted": F.concat(F.array_except("_unconverted", F.lit(list(values))), F.array_compact(lost)),
+    }
+    return rows.withColumns({name: F.when(hit, new).otherwise(F.col(name)) for name, new in (typed | notes).items()})
+
+
+def _deleted(rows: DataFrame, origin: Column) -> DataFrame:
+    return rows.withColumns({"_origin": F.when(F.col("_hit"), origin), "_changed": F.expr("_changed OR _hit")})
+
+
+class Draft:
+    """Changes on top of the tables of `change`. Each sees the ones before it, and cascades at once.
+
+    A change that leaves a key null, or a key or unique value repeated, raises `ChangeRejected` on the spot. All else
+    is judged by `check`, on the state at the end.
     """
 
-    def rekeyed(target: Table, fields: list[Field]) -> DataFrame:
-        rows = read(target)
-        for field in fields:
-            rows = join_parent(rows, field, new_keys, "left")
-            rows = rows.withColumn(field.name, F.coalesce("new_key", field.name)).drop("new_key")
-        return rows.select(*target.columns)
+    def __init__(self, change: Change, scratch: ExitStack):
+        self._change, self._scratch = change, scratch
+        self._deltas: dict[Table, _Delta] = {}
+
+    def insert(self, table: Table, rows: DataFrame, load_time: datetime) -> None:
+        """Add rows by column name, in any case. Omitted columns get their defaults. Facts may name their batch."""
+        dated = table.filed_by == BATCH_DATE
+        given = match_columns(rows, table, [BATCH_DATE] * dated)
+        defaults = {each.name: timestamp(load_time) for each in table.fields if each.defaults_to_load_time}
+        values = dict.fromkeys(table.columns, F.lit(None)) | defaults
+        values |= {name: F.col("_given")[name] for name in given.columns}
+        batch = values.pop(BATCH_DATE, F.col("modifieddate"))
+
+        blank = {name: f"CAST(NULL AS {kind})" for name, kind in table.types.items()}
+        blank |= {"_stored_key": blank[table.key], "_key_before": blank[table.key], FOLDER: "string(NULL)"}
+        blank |= _NOTES | {"_changed": "true", "_hit": "true"}
+        empty = given.selectExpr("struct(*) AS _given", *[f"{value} AS {name}" for name, value in blank.items()])
+        added = _assigned(empty, table, values).withColumns({BATCH_DATE: day_of(batch)} if dated else {}).drop("_given")
+        earlier = [self._deltas[table].rows.withColumn("_hit", F.lit(False))] if table in self._deltas else []
+        if self._record(table, [added, *earlier]):
+            self._check_keys(table, table.columns)
+
+    def update(
+        self, table: Table, values: Mapping[str, Column], where: Column | None = None, among: DataFrame | None = None
+    ) -> None:
+        """Set columns in the rows that meet `where` and equal a row of `among` in its columns. New keys cascade."""
+        if unknown := values.keys() - set(table.columns):
+            raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
+        self._set(table, self._chooser(where, among), values)
+
+    def change_keys(self, table: Table, new_keys: DataFrame) -> None:
+        """Give rows new keys, from a frame of old and new. All change at once, so they may be swapped."""
+        moves = self._keep(new_keys.toDF(table.key, "_new_key").distinct())
+        self._set(table, lambda rows: self._matched(rows, moves, [table.key]), {table.key: F.col("_new_key")})
+
+    def delete(self, table: Table, where: Column | None = None, among: DataFrame | None = None) -> None:
+        """Delete rows, chosen as for `update`, and in turn all that refer to them. Null references delete nothing."""
+        choose = self._chooser(where, among)
+        if self._edit(table, lambda rows: _deleted(choose(rows), F.col(table.key).cast("string"))):
+            self._cascade_deletions(table)
+
+    def deletions(self) -> list[DataFrame]:
+        """Per touched table: its deleted rows' table_name, row_key, and the `origin` key that each goes back to."""
+        return [
+            delta.rows.where("_origin IS NOT NULL").select(
+                F.lit(table.name).alias("table_name"), row_key(table.key), F.col("_origin").alias("origin")
+            )
+            for table, delta in self._deltas.items()
+        ]
+
+    def check(self) -> None:
+        """Raise `ChangeRejected` if a value that the draft wrote does not fit, or is a reference that now dangles.
+
+        Faults in the stored values that it left alone are not held against it.
+        """
+        reports = []
+        for table, delta in self._deltas.items():
+            rows = delta.alive
+            broken = broken_rules(rows, required_rules(rows, table) + domain_rules(rows, table))
+            own = broken.where("array_contains(array_except(_written, _unconverted), column_name)")
+            unconverted = rows.withColumn("column_name", F.explode("_unconverted"))
+            reports += [
+                violation_report(own, table, F.col("rule_name"), F.col("column_name"), table.key),
+                violation_report(unconverted, table, "bad_value", F.col("column_name"), table.key),
+                *[self._dangling(table, field) for field in table.foreign_keys],
+            ]
+        self._reject(reports)
+
+    def write(self) -> None:
+        """Rewrite the folders that held a changed row. Changed facts stay in their batch."""
+
+        def rewrite(table: Table) -> None:
+            delta = self._deltas[table]
+            gone = delta.rows.where(f"_changed AND {FOLDER} IS NOT NULL").select(F.col("_stored_key").alias(table.key))
+            rows = delta.alive.where("_changed")
+            if delta.folders or not rows.isEmpty():
+                self._change.rewrite(table, delta.folders, gone, rows)
+
+        concurrently(self._change.spark, rewrite, self._deltas)
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        return self._scratch.enter_context(materialized(rows))
+
+    def _untouched(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The stored rows that the draft has no version of. They are narrowed first, so that few meet the join."""
+        notes = {"_stored_key": table.key, "_key_before": table.key, **_NOTES}
+        stored = narrow(self._change.filed(table).withColumns({name: F.expr(sql) for name, sql in notes.items()}))
+        if table not in self._deltas:
+            return stored
+        return stored.join(self._deltas[table].rows.select("_stored_key").dropna(), "_stored_key", "left_anti")
+
+    @staticmethod
+    def _matched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+        joined = lookup_join(rows, others.withColumn("_hit", F.lit(True)), on, "left")
+        return joined.withColumn("_hit", F.col("_hit").isNotNull())
+
+    def _chooser(self, where: Column | None, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        meets = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+        if among is None:
+            return lambda rows: rows.withColumn("_hit", meets)
+        listed = self._keep(among.distinct())
+        return lambda rows: self._matched(rows, listed, listed.columns).withColumn("_hit", F.col("_hit") & meets)
+
+    def _edit(self, table: Table, edit: Callable[[DataFrame], DataFrame]) -> bool:
+        """Put all living rows through `edit`, which flags those that it touches as `_hit`. Tells whether any are."""
+        parts = [self._untouched(table, lambda rows: edit(rows).where("_hit").select(*rows.columns, "_hit"))]
+        if delta := self._deltas.get(table):
+            again = edit(delta.alive.drop("_hit").withColumn("_key_before", F.col(table.key)))
+            dead = delta.rows.where("_origin IS NOT NULL").withColumn("_hit", F.lit(False))
+            parts += [again.select(*dead.columns), dead]
+        return self._record(table, parts)
+
+    def _record(self, table: Table, parts: Sequence[DataFrame]) -> bool:
+        seen, folders = Observation(), F.collect_set(F.when(F.col("_changed"), F.col(FOLDER))).alias("folders")
+        rows = self._keep(stack(parts).observe(seen, F.count_if("_hit").alias("hits"), folders))
+        if any_hit := bool(seen.get.get("hits")):
+            self._deltas[table] = _Delta(rows, list(seen.get["folders"]))
+        return any_hit
+
+    def _set(self, table: Table, choose: Callable[[DataFrame], DataFrame], values: Mapping[str, Column]) -> None:
+        if not self._edit(table, lambda rows: _assigned(choose(rows), table, values)):
+            return
+        self._check_keys(table, list(values))
+        moved = self._deltas[table].rows.where(f"_hit AND _key_before != {table.key}")
+        for child, field in _references_to(table) if table.key in values else ():
+            self._repoint(child, field, moved.selectExpr(f"_key_before AS {field.name}", f"{table.key} AS _new_key"))
+
+    def _repoint(self, child: Table, field: Field, moves: DataFrame) -> None:
+        values = {field.name: F.col("_new_key")}
+        self._edit(child, lambda rows: _assigned(self._matched(rows, moves, [field.name]), child, values))
+
+    def _cascade_deletions(self, table: Table) -> None:
+        gone = self._deltas[table].rows.where("_hit")
+        for child, field in _references_to(table):
+            self._delete_children(child, field, gone.selectExpr(f"{table.key} AS {field.name}", "_origin AS _cause"))
+
+    def _delete_children(self, child: Table, field: Field, parents: DataFrame) -> None:
+        if self._edit(child, lambda rows: _deleted(self._matched(rows, parents, [field.name]), F.col("_cause"))):
+            self._cascade_deletions(child)
+
+    def _check_keys(self, table: Table, written: Sequence[str]) -> None:
+        """Judge the keys and unique values among the `written` columns of the latest change."""
+        hits = self._deltas[table].rows.where("_hit")
+        unique = [table.key, *[field.name for field in table.fields if field.unique]]
+        reports = [report for name in unique if name in written for report in self._repeats(table, name)]
+        if table.key in written:
+            torn = repeated_keys(hits.select("_key_before").dropna(), ["_key_before"])
+            reports += [
+                violation_report(hits.where(F.isnull(table.key)), table, "null_required", table.key, "_key_before"),
+                violation_report(torn, table, "several_new_keys", table.key, "_key_before"),
+            ]
+        self._reject(reports)
+
+    def _repeats(self, table: Table, name: str) -> list[DataFrame]:
+        holders = self._deltas[table].alive.dropna(subset=name).groupBy(name)
+        values = self._keep(holders.agg(F.count("*").alias("rows"), F.bool_or("_hit").alias("new")).where("new"))
+        taken = self._untouched(table, lambda rows: rows_matching(rows.dropna(subset=name), values, [name]))
+        return [
+            violation_report(values.where("rows > 1"), table, "repeated_key", name, name),
+            violation_report(taken, table, "already_stored", name, name),
+        ]
+
+    def _dangling(self, table: Table, field: Field) -> DataFrame:
+        rows, key = self._deltas[table].alive.where(F.array_contains("_written", field.name)), field.parent.key
+        wanted = rows.select(F.col(field.name).alias(key))
+        parents = [self._untouched(field.parent, lambda stored: sifted(stored, wanted, [key])).select(key)]
+        parents += [self._deltas[field.parent].alive.select(key)] if field.parent in self._deltas else []
+        dangling = orphans(rows, field, lambda _: stack(parents))
+        return violation_report(dangling, table, f"unknown_{field.parent.noun}", field.name, table.key)
+
+    def _reject(self, reports: Sequence[DataFrame]) -> None:
+        if reports and not (found := self._keep(stack(reports))).isEmpty():
+            raise ChangeRejected(materialize(found))
+
 
-    links = {child: [field for field in child.foreign_keys if field.parent == table] for child in TABLES}
-    links[table] = [Field(table.key, parent=table)]
-    return {target: rekeyed(target, fields) for target, fields in links.items() if fields}
+@contextmanager
+def drafting(change: Change) -> Iterator[Draft]:
+    """A draft that is written to `change` when the block ends, unless it raises."""
+    with ExitStack() as scratch:
+        yield (draft := Draft(change, scratch))
+        draft.write()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import timestamp
-from tillhouse.schema import Field, Table
+from tillhouse.schema import BATCH_DATE, Field, Table
 
 
 def current_load_time() -> datetime:
@@ -37,7 +37,7 @@ def name_by_position(rows: DataFrame, table: Table) -> DataFrame:
 def conform(
     rows: DataFrame, table: Table, load_time: datetime | None = None, ignore: Collection[str] = ()
 ) -> DataFrame:
-    """`rows` in the table's columns, order and types, without the columns in `ignore`.
+    """`rows` in the table's columns, order and types, without the columns in `ignore`. Facts keep their batch.
 
     An omitted column gets its default, or null if it has none; an explicit null stays null.
     Check the values first: one that does not fit its type cannot be converted.
@@ -51,4 +51,5 @@ def conform(
             return F.col(field.name)
         return now if field.defaults_to_load_time else F.lit(None)
 
-    return matched.select(*[value(field).cast(field.type).alias(field.name) for field in table.fields])
+    batch = given & {BATCH_DATE} & {table.filed_by}
+    return matched.select(*[value(field).cast(field.type).alias(field.name) for field in table.fields], *batch)

@@ -15,6 +15,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.newest import repeated_keys
 from tillhouse.operators.skew import lookup_join, skew_join
 from tillhouse.schema import MONEY, Field, Table
+from tillhouse.sources.key_index import KeyIndex
 
 # Gives the rows that a table holds, or will hold once the load at hand is in.
 TableReader = Callable[[Table], DataFrame]
@@ -109,12 +110,17 @@ def orphans(rows: DataFrame, field: Field, read: TableReader) -> DataFrame:
     return join_parent(rows.where(F.col(field.name).isNotNull()), field, parents, "left_anti")
 
 
-def mark_held(incoming: DataFrame, key: str, stored: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """`incoming`, which has few rows per key, with `held`: whether the stored table has that primary key.
+def mark_held(
+    incoming: DataFrame, key: str, stored: DataFrame | KeyIndex, source: DataFrame | None = None
+) -> DataFrame:
+    """`incoming`, which has few rows per key, with `held`: whether the stored table, or its index, has that key.
 
     `source` may be a frame with the same keys, also few rows of each, that is cheaper to compute again.
     """
-    keys = sifted(stored.select(key), incoming if source is None else source, [key])
+    if isinstance(stored, KeyIndex):
+        incoming, keys = stored.aligned(incoming), stored.keys()
+    else:
+        keys = sifted(stored.select(key), incoming if source is None else source, [key])
     marked = incoming.join(keys.withColumn("held", F.lit(True)), key, "left")
     return marked.withColumn("held", F.col("held").isNotNull())
 
@@ -137,28 +143,29 @@ def with_fault(rows: DataFrame, table: Table, read: TableReader, more_rules: Seq
     return checked.select(*rows.columns, reason.alias("reason"))
 
 
+def violation_report(found: DataFrame, table: Table, rule: Column | str, column: Column | str, key: str) -> DataFrame:
+    """Each row of `found` as a violation: table_name, rule_name, column_name, and its column `key` as row_key."""
+    names = {"table_name": table.name, "rule_name": rule, "column_name": column}
+    return found.select(*[F.lit(value).alias(name) for name, value in names.items()], row_key(key))
+
+
 def violations(rows: DataFrame, table: Table, read: TableReader, stored: DataFrame | None = None) -> DataFrame:
     """Every constraint that `rows` break, as (table_name, rule_name, column_name, row_key).
 
     Pass the table's `stored` rows to also find values of unique columns that are taken already.
     Repeated and taken values are listed once each, with the value as `row_key`. Nulls never collide.
     """
-
-    def report(found: DataFrame, rule: Column, column: Column, key: str) -> DataFrame:
-        name = F.lit(table.name).alias("table_name")
-        return found.select(name, rule.alias("rule_name"), column.alias("column_name"), row_key(key))
-
     single = broken_rules(rows, required_rules(rows, table) + domain_rules(rows, table))
-    reports = [report(single, F.col("rule_name"), F.col("column_name"), table.key)]
+    reports = [violation_report(single, table, F.col("rule_name"), F.col("column_name"), table.key)]
     for field in (field for field in table.fields if field.name in rows.columns):
-        name = F.lit(field.name)
+        name = field.name
         if field.parent:
-            unknown = F.lit(f"unknown_{field.parent.noun}")
-            reports.append(report(orphans(rows, field, read), unknown, name, table.key))
-        if field.unique or field.name == table.key:
-            values = rows.select(F.col(field.name).try_cast(field.type).alias(field.name)).dropna()
-            reports.append(report(repeated_keys(values, [field.name]), F.lit("repeated_key"), name, field.name))
+            unknown = f"unknown_{field.parent.noun}"
+            reports.append(violation_report(orphans(rows, field, read), table, unknown, name, table.key))
+        if field.unique or name == table.key:
+            values = rows.select(F.col(name).try_cast(field.type).alias(name)).dropna()
+            reports.append(violation_report(repeated_keys(values, [name]), table, "repeated_key", name, name))
             if stored is not None:
-                taken = rows_matching(stored.select(field.name).dropna(), values.distinct(), [field.name])
-                reports.append(report(taken, F.lit("already_stored"), name, field.name))
+                taken = rows_matching(stored.select(name).dropna(), values.distinct(), [name])
+                reports.append(violation_report(taken, table, "already_stored", name, name))
     return stack(reports)

@@ -4,35 +4,37 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import on_days
 from tillhouse.operators.admission import distinct_records
 from tillhouse.operators.bloom import sifted
 from tillhouse.operators.conform import conform, current_load_time
-from tillhouse.operators.constraints import with_fault
+from tillhouse.operators.constraints import padding_rules, with_fault
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import skew_join
-from tillhouse.plans.loading import count_by_day
-from tillhouse.plans.staging import write_by_delivery
+from tillhouse.plans.loading import Checks, Sink, count_by_day
+from tillhouse.plans.repairs import content_name, row_hash
+from tillhouse.plans.staging import files_behind, write_by_delivery
 from tillhouse.schema import BATCH_DATE, MONEY, TRANS_FEED, TRANSACTIONS, Table
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Counts, Delivery, Ledger
 from tillhouse.sources.scratch import materialized
-from tillhouse.sources.warehouse import Snapshot
+from tillhouse.sources.warehouse import FOLDER, Change, Snapshot, regrouped
 
 _KEY = TRANSACTIONS.key
 _VALUES = {name: kind for name, kind in TRANSACTIONS.types.items() if name not in (_KEY, "modifieddate")}
-_DELIVERY = "corrections"
+_NAME_PREFIX = "corrections-"
 
 # Every version that a correcting load wrote or replaced. Rows are only added; a version ends where the next begins.
 VERSIONS = Table.plain("transaction_versions", transid="string", version_no="bigint", **_VALUES, valid_from="date")
 
 
-def _judge(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+def _judge(rows: DataFrame, snapshot: Snapshot, checks: Checks) -> DataFrame:
     """The batches' distinct records with their `copies` and the `reason` against them, if any."""
-    records = distinct_records(with_fault(rows, TRANSACTIONS, snapshot.read))
+    more_rules = padding_rules(rows, TRANSACTIONS) if checks.padding else ()
+    records = distinct_records(with_fault(rows, TRANSACTIONS, snapshot.read, more_rules))
     valid = records.where(F.col("reason").isNull())
     rivals = valid.groupBy(_KEY, BATCH_DATE).agg((F.count("*") > 1).alias("clashes")).where("clashes")
     marked = skew_join(records, rivals, [_KEY, BATCH_DATE], "left")
@@ -50,7 +52,7 @@ def _new_versions(accepted: DataFrame, snapshot: Snapshot) -> DataFrame:
     def narrow(history: DataFrame) -> DataFrame:
         return sifted(history, accepted, [_KEY])
 
-    stored = snapshot.read(TRANSACTIONS, narrow).select(_KEY, F.struct(*_VALUES).alias("stored"))
+    stored = narrow(snapshot.filed(TRANSACTIONS)).select(_KEY, F.struct(*_VALUES).alias("stored"), BATCH_DATE, FOLDER)
     logged = narrow(snapshot.read(VERSIONS).select(_KEY, "version_no")).groupBy(_KEY).agg(
         F.max("version_no").alias("logged")
     )
@@ -64,47 +66,70 @@ def _new_versions(accepted: DataFrame, snapshot: Snapshot) -> DataFrame:
         {
             "version_no": versions_before + F.row_number().over(in_order),
             "is_current": F.lead("valid_from").over(in_order).isNull(),
+            BATCH_DATE: F.when(F.isnull("stored"), F.first("valid_from").over(in_order)).otherwise(F.col(BATCH_DATE)),
         }
     )
 
 
-def correct_transactions(lake: Lake, rows: DataFrame, load_time: datetime | None = None) -> dict[date, Counts]:
+def _due_deliveries(rows: DataFrame, ledger: Ledger) -> dict[date, str]:
+    """A name for each batch's pass, after its content and its place. A repeat of the batch's last pass gets none."""
+    contents = dict(rows.groupBy(BATCH_DATE).agg(content_name(_NAME_PREFIX, row_hash(rows.columns))).collect())
+    due = {}
+    for day, names in ledger.delivery_names(TRANS_FEED, contents).items():
+        passes = [name for name in names if name.startswith(_NAME_PREFIX)]
+        if f"{contents[day]}-{len(passes)}" not in passes:
+            due[day] = f"{contents[day]}-{len(passes) + 1}"
+    return due
+
+
+def _store(change: Change, versions: DataFrame, folders: list[str], load_time: datetime, sink: Sink | None) -> None:
+    """Log the versions and put the current ones into the table, of which only the `folders` with old ones change."""
+    current = versions.where("is_current")
+    originals = current.where("stored IS NOT NULL AND logged IS NULL").selectExpr(_KEY, "1 AS version_no", "stored.*")
+    change.append(VERSIONS, stack([versions.select(_KEY, "version_no", "values.*", "valid_from"), originals]))
+    rows = conform(current.select(_KEY, "values.*", BATCH_DATE), TRANSACTIONS, load_time, ignore=[BATCH_DATE])
+    change.rewrite(TRANSACTIONS, folders, gone=rows, rows=regrouped(TRANSACTIONS, rows))
+    if sink:
+        sink(TRANSACTIONS, rows.drop(BATCH_DATE))
+
+
+def correct_transactions(
+    lake: Lake,
+    rows: DataFrame,
+    load_time: datetime | None = None,
+    *,
+    checks: Checks = Checks(),
+    sink: Sink | None = None,
+) -> dict[date, Counts]:
     """Apply staged transactions in date order: insert the new ones, and update those that differ from what is stored.
 
     Invalid rows, and valid ones that compete for a key within their batch, go to quarantine. The table keeps each
-    transaction's current version and `VERSIONS` the history; both change in one commit with the ledger, where the
-    pass counts as a delivery of each batch. A batch that has had it is skipped, so a retry adds no version.
+    transaction's current version, in the batch that first brought it, and `VERSIONS` the history. Both change in one
+    commit with the ledger, where the pass counts as a delivery of each batch. That is named after its content, so a
+    retry adds no version, while other rows correct the batch anew. A `sink` gets the written rows before the commit.
     """
     load_time, passes = load_time or current_load_time(), F.col("reason").isNull()
+    rows = rows.select(*TRANS_FEED.staged.columns)
     with lake.warehouse.change() as change:
-        ledger = Ledger(change)
-        done = ledger.done(TRANS_FEED, dict.fromkeys(ledger.days(TRANS_FEED), Delivery(_DELIVERY)))
-        due = rows.select(*TRANS_FEED.staged.columns).where(~on_days(BATCH_DATE, done))
+        ledger, seen = Ledger(change), Observation()
+        if not (names := _due_deliveries(rows, ledger)):
+            return {}
+        folders = F.collect_set(FOLDER).alias("folders")
         with (
-            materialized(_judge(due, change)) as judged,
-            materialized(_new_versions(judged.where(passes), change)) as versions,
+            materialized(_judge(rows.where(on_days(BATCH_DATE, names)), change, checks)) as judged,
+            materialized(_new_versions(judged.where(passes), change).observe(seen, folders)) as versions,
         ):
             written = versions.select(F.col("valid_from").alias(BATCH_DATE), F.lit(1).alias("rows_written"))
             counts = count_by_day(stack([judged.withColumnRenamed("copies", "rows_read"), written]))
-            if not counts:
-                return {}
             corrected = dict(versions.where(F.col("version_no") > 1).groupBy("valid_from").count().collect())
             refused = judged.where(~passes).select(*TRANS_FEED.staged.columns, "copies", "reason")
-            write_by_delivery(lake.refused_rows(TRANS_FEED), refused, dict.fromkeys(counts, _DELIVERY))
-
-            current, is_new = versions.where("is_current"), F.col("stored").isNull()
-            originals = current.where(~is_new & F.col("logged").isNull()).select(
-                _KEY, F.lit(1).alias("version_no"), "stored.*"
-            )
-            change.append(VERSIONS, stack([versions.select(_KEY, "version_no", "values.*", "valid_from"), originals]))
-            if corrected:
-                change.upsert(
-                    TRANSACTIONS, conform(current.where(~is_new).select(_KEY, "values.*"), TRANSACTIONS, load_time)
-                )
-            change.append(
-                TRANSACTIONS, conform(current.where(is_new).select(_KEY, "values.*"), TRANSACTIONS, load_time)
-            )
-        deliveries = {day: Delivery(_DELIVERY, rows_corrected=corrected.get(day, 0)) for day in counts}
+            write_by_delivery(lake.refused_rows(TRANS_FEED), refused, names)
+            _store(change, versions, seen.get.get("folders", []), load_time, sink)
+        staged = files_behind(lake, TRANS_FEED, {day: each.rows_read for day, each in counts.items()})
+        deliveries = {
+            day: Delivery(name, staged.get(day, Delivery()).files, rows_corrected=corrected.get(day, 0))
+            for day, name in names.items()
+        }
         ledger.record(change, {TRANS_FEED: counts}, load_time, deliveries={TRANS_FEED: deliveries})
     return counts
 

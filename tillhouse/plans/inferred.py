@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.frames import frame_of, named, stack
 from tillhouse.plans.loading import Outcome, load_batches
-from tillhouse.plans.staging import inferred_folder, stage_inferred
+from tillhouse.plans.staging import inferred_folder, stage_inferred, staged_delivery
 from tillhouse.schema import BATCH_DATE, FEEDS, TIMESTAMP, Feed
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
@@ -92,7 +92,7 @@ def load_inferred(lake: Lake, days: Mapping[Feed, Collection[date]], load_time:
         )
         lost = dict(quarantine.read(notes).groupBy(BATCH_DATE).count().collect())
         return rows.where(fits), {
-            day: Delivery(files=tuple(notes[day]["files"]), unreadable=lost.get(day, 0)) for day in notes
+            day: Delivery(files=staged_delivery(staging, day).files, unreadable=lost.get(day, 0)) for day in notes
         }
 
     prepared = dict(zip(days, concurrently(lake.spark, prepare, days), strict=True))

@@ -8,27 +8,28 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import stored_length
 from tillhouse.functions.times import on_days
-from tillhouse.operators.admission import distinct_records, judge_keys
+from tillhouse.operators.admission import distinct_records, judge_keys, judge_marked
 from tillhouse.operators.bloom import sifted
 from tillhouse.operators.codes import decode
 from tillhouse.operators.conform import conform, current_load_time
-from tillhouse.operators.constraints import TableReader, padding_rules, with_fault
+from tillhouse.operators.constraints import TableReader, mark_held, padding_rules, with_fault
 from tillhouse.operators.frames import stack
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import estimated_bytes, hot_key_rows, lookup_join
 from tillhouse.plans.lookups import seed
-from tillhouse.plans.staging import staged_delivery, write_by_delivery
+from tillhouse.plans.staging import files_behind, staged_delivery, write_by_delivery
 from tillhouse.schema import BATCH_DATE, GENDER_CODES, TABLES, USERS, Feed, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
+from tillhouse.sources.key_index import stored_keys
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Counts, Deliveries, Delivery, Ledger
 from tillhouse.sources.scratch import materialized
-from tillhouse.sources.warehouse import Change
+from tillhouse.sources.warehouse import FOLDER, Change, regrouped
 from tillhouse.transforms.users import merge_changes, newest_profiles, repeated_users
 
 Outcome = dict[Feed, dict[date, Counts]]
@@ -61,6 +62,8 @@ class _Verdict:
     counts: dict[date, Counts]
     accepted: DataFrame
     findings: dict[DayFolders, DataFrame]
+    # The folders that hold the stored rows which accepted ones replace.
+    folders: Collection[str] = ()
 
     def with_files(self, deliveries: Mapping[date, Delivery]) -> _Verdict:
         """Also counting as read the lines that never became rows, and as a batch the files that gave none."""
@@ -93,38 +96,51 @@ def count_by_day(rows: DataFrame) -> dict[date, Counts]:
 
 @dataclass(frozen=True)
 class _Judge:
-    """Validates feeds against the tables of a change. Its verdicts can be read as long as `scratch` is open."""
+    """Validates a feed against the tables of a change. Its verdict can be read as long as `scratch` is open.
+
+    A `small` batch has fewer rows than one hot key. It stays in one task, which saves every shuffle.
+    """
 
     lake: Lake
     change: Change
     read: TableReader
     checks: Checks
     scratch: ExitStack
+    small: bool
 
     def upserts(self, feed: Feed, rows: DataFrame) -> _Verdict:
         checked, valid = check_user_updates(rows, self.read, self.checks), F.col("reason").isNull()
-        stored = self.change.read(USERS, lambda users: sifted(users, rows, ["userid"]))
-        changes = merge_changes(checked.where(valid), stored, carry=["vouchercode"])
+        # Three steps read the checked rows. For few rows, writing them down is cheaper than checking them again.
+        checked = self._keep(checked) if self.small else checked
+        stored, seen = sifted(self.change.filed(USERS), rows, ["userid"]), Observation()
+        changes = merge_changes(checked.where(valid), stored, carry=["vouchercode", FOLDER])
         written = changes.where(F.col("merge_action").isin("insert", "update"))
-        written = self._keep(written.select("userid", "profile.*", "updatedtime", BATCH_DATE, "vouchercode"))
+        written = written.observe(seen, F.collect_set(FOLDER).alias("folders"))
+        written = written.select("userid", "profile.*", "updatedtime", BATCH_DATE, "vouchercode")
+        written = self._keep(decode(written, "gender", self.read(GENDER_CODES)))
         tallies = [
             checked.selectExpr(BATCH_DATE, "1 AS rows_read", "INT(reason IS NULL) AS rows_valid"),
             written.selectExpr(BATCH_DATE, "1 AS rows_written"),
         ]
         findings = {
             self.lake.refused_rows(feed): distinct_records(checked.where(~valid)),
-            repeated_users_report(self.lake): repeated_users(rows),
+            repeated_users_report(self.lake): repeated_users(self._gathered(rows)),
         }
-        profiles = decode(newest_profiles(written), "gender", self.read(GENDER_CODES))
-        return _Verdict(count_by_day(stack(tallies)), profiles, findings)
+        counts = count_by_day(self._gathered(stack(tallies)))
+        return _Verdict(counts, newest_profiles(written), findings, seen.get.get("folders", ()))
 
-    def appends(self, feed: Feed, rows: DataFrame, most_rows: int | None) -> _Verdict:
+    def appends(self, feed: Feed, rows: DataFrame) -> _Verdict:
         more_rules = padding_rules(rows, feed.target) if self.checks.padding else ()
         checked, passes = with_fault(rows, feed.target, self.read, more_rules), F.col("reason").isNull()
-        stored = self.change.appended(feed.target)
-        valid = judge_keys(checked.where(passes).drop("reason"), feed.key, stored, most_rows)
-        faulty = distinct_records(checked.where(~passes))
-        judged = self._keep(stack([valid.withColumn("rows_valid", F.col("copies")), faulty]))
+        stored = stored_keys(self.change, feed.target, batch_bytes=estimated_bytes(rows))
+        if self.small:
+            checked = self._keep(mark_held(checked, feed.key, stored))
+            valid = judge_marked(checked.where(passes).drop("reason"), feed.key)
+        else:
+            valid = judge_keys(checked.where(passes).drop("reason"), feed.key, stored)
+        faulty = distinct_records(checked.where(~passes).drop("held"))
+        judged = stack([valid.withColumn("rows_valid", F.col("copies")), faulty])
+        judged = self._gathered(judged) if self.small else self._keep(judged)
         tallies = judged.selectExpr(
             BATCH_DATE, "copies AS rows_read", "rows_valid", "INT(reason IS NULL) AS rows_written"
         )
@@ -133,10 +149,14 @@ class _Judge:
         findings = {} if clean and counts.keys().isdisjoint(refused.days()) else {
             refused: judged.where(~passes).drop("rows_valid")
         }
-        return _Verdict(counts, judged.where(passes).select(*rows.columns), findings)
+        accepted = judged.where(passes).select(*rows.columns)
+        return _Verdict(counts, regrouped(feed.target, accepted) if len(counts) > 1 else accepted, findings)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1) if self.small else rows
 
     def _keep(self, rows: DataFrame) -> DataFrame:
-        return self.scratch.enter_context(materialized(rows))
+        return self._gathered(self.scratch.enter_context(materialized(rows)))
 
 
 def load_batches(
@@ -174,42 +194,47 @@ def load_batches(
             arriving = conform(lookups[table], table, load_time)
             return stack([stored, arriving.join(stored, table.key, "left_anti")])
 
-        judge = _Judge(lake, change, after_load, checks, scratch)
-
         def verdict_on(feed: Feed) -> _Verdict:
             known = deliveries.get(feed, {})
             done = ledger.done(feed, known)
             rows = batches[feed].select(*feed.staged.columns).where(~on_days(BATCH_DATE, done))
             sizes = [delivery.staged for delivery in known.values()]
-            most_rows = sum(sizes) if sizes and None not in sizes else None
-            verdict = judge.upserts(feed, rows) if feed.target == USERS else judge.appends(feed, rows, most_rows)
+            small = bool(sizes) and None not in sizes and sum(sizes) < hot_key_rows(lake.spark)
+            judge = _Judge(lake, change, after_load, checks, scratch, small)
+            verdict = judge.upserts(feed, rows) if feed.target == USERS else judge.appends(feed, rows)
             return verdict.with_files({day: delivery for day, delivery in known.items() if day not in done})
 
         verdicts = dict(zip(feeds, concurrently(lake.spark, verdict_on, feeds), strict=True))
         outcome = {feed: verdict.counts for feed, verdict in verdicts.items()}
         written = {
-            feed.target: conform(verdict.accepted, feed.target, load_time, ignore=[BATCH_DATE])
+            feed: conform(verdict.accepted, feed.target, load_time, ignore=[BATCH_DATE])
             for feed, verdict in verdicts.items()
             if any(counts.rows_written for counts in verdict.counts.values())
         }
 
+        def to_table(feed: Feed) -> None:
+            if folders := verdicts[feed].folders:
+                change.rewrite(feed.target, folders, gone=written[feed], rows=written[feed])
+            else:
+                change.append(feed.target, written[feed])
+
+        def to_ledger() -> None:
+            sources = {feed: dict(deliveries.get(feed, {})) for feed in feeds}
+            for feed, known in sources.items():
+                if bare := {day: counts.rows_read for day, counts in outcome[feed].items() if day not in known}:
+                    known |= files_behind(lake, feed, bare)
+            ledger.record(change, outcome, load_time, ledger.next_run_no() if one_run else None, sources)
+
         def to_sink() -> None:
-            for table, rows in written.items():
-                sink(table, rows)
-
-        run_no = ledger.next_run_no() if one_run else None
-        writes = [
-            partial(seed, change, lookups, load_time),
-            partial(ledger.record, change, outcome, load_time, run_no, deliveries),
-            *[
-                partial(change.upsert if table == USERS else change.append, table, rows)
-                for table, rows in written.items()
-            ],
-            *[to_sink] * bool(sink),
-        ]
+            for feed, rows in written.items():
+                sink(feed.target, rows.drop(BATCH_DATE))
+
+        writes = [*[partial(to_table, feed) for feed in written], partial(seed, change, lookups, load_time), to_ledger]
+        writes += [to_sink] * bool(sink)
         for feed, verdict in verdicts.items():
             names = {day: deliveries.get(feed, {}).get(day, Delivery()).name for day in verdict.counts}
-            writes += [partial(write_by_delivery, target, rows, names) for target, rows in verdict.findings.items()]
+            for target, rows in verdict.findings.items():
+                writes.append(partial(write_by_delivery, target, rows, names, regroup=len(names) > 1))
         concurrently(lake.spark, lambda write: write(), writes)
     return outcome
 

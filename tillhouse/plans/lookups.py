@@ -57,9 +57,10 @@ def seed(change: Change, seeds: Mapping[Table, DataFrame], load_time: datetime)
 def set_up(
     warehouse: Warehouse, seeds: Mapping[Table, DataFrame] | None = None, load_time: datetime | None = None
 ) -> dict[str, int]:
-    """Seed the lookups and create every table that is missing. Running it again changes nothing.
+    """Create every table that is missing and insert the seed rows that it lacks. Running it again changes nothing.
 
-    Seed columns count by position, and those left out at the end get their defaults.
+    Seeds are the lookups, and any rows that an earlier system has loaded. Their columns count by position, and those
+    left out at the end get their defaults.
     """
     named = {table: name_by_position(rows, table) for table, rows in (seeds or {}).items()}
     with warehouse.change() as change:

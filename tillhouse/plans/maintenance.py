@@ -5,59 +5,32 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.operators.cascade import apply_new_keys, mark_deletions
-from tillhouse.operators.constraints import ConstraintError, row_key
-from tillhouse.operators.frames import stack
-from tillhouse.operators.newest import repeated_keys
-from tillhouse.schema import PROMOTIONS, USERS, Feed, Table
-from tillhouse.session import concurrently
+
+from tillhouse.operators.cascade import drafting
+from tillhouse.operators.frames import frame_of, stack
+from tillhouse.schema import PROMOTIONS, TABLES, USERS, Feed, Table
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.scratch import materialized
+from tillhouse.sources.warehouse import Warehouse, regrouped
 from tillhouse.transforms.vouchers import blocked_codes, link_latest_vouchers, merge_deliveries, normalised_codes
 
 DELETED_ROWS = Table.plain("deleted_rows", table_name="string", row_key="string", origin="string")
 BLOCKED_VOUCHERS = Table.plain("blocked_vouchers", vouchercode="string", normal_form="string")
 
 
-def _replace_all(change: Change, tables: Mapping[Table, DataFrame]) -> None:
-    concurrently(change.spark, lambda table: change.replace(table, tables[table]), tables)
-
-
 def delete_rows(warehouse: Warehouse, conditions: Mapping[Table, Column]) -> DataFrame:
     """Delete the rows that meet their table's condition, and all rows that refer to them in turn.
 
     Returns each deleted row's table and key, and as `origin` the key that its deletion goes back to.
     The table `deleted_rows` keeps these records.
     """
-    gone = F.col("origin").isNotNull()
-    with warehouse.change() as change:
-        marked = mark_deletions(change.read, conditions)
-        records = stack(
-            rows.where(gone).select(F.lit(table.name).alias("table_name"), row_key(table.key), "origin")
-            for table, rows in marked.items()
-        )
-        deleted = change.append(DELETED_ROWS, records)
-        touched = {name for (name,) in deleted.select("table_name").distinct().collect()}
-        _replace_all(change, {table: rows.where(~gone) for table, rows in marked.items() if table.name in touched})
-    return deleted
-
-
-def _change_keys(change: Change, table: Table, new_keys: DataFrame) -> None:
-    held = new_keys.toDF(table.key, "new_key").join(change.read(table), table.key, "left_semi")
-    moves = materialize(held.withColumn("new_key", F.col("new_key").cast(table.fields[0].type)))
-    rekeyed = apply_new_keys(change.read, table, moves)
-    faults = [
-        moves.where(F.col("new_key").isNull()),
-        repeated_keys(moves, [table.key]),
-        repeated_keys(rekeyed[table], [table.key]),
-    ]
-    if fault := stack(rows.select(table.key) for rows in faults).first():
-        raise ConstraintError(f"The new keys of {table.name} are not unique or are null, as at {fault[0]!r}")
-    _replace_all(change, rekeyed)
+    with warehouse.change() as change, drafting(change) as draft:
+        # Children go first, so that a row which meets its own condition is its own origin.
+        for table in sorted(conditions, key=TABLES.index, reverse=True):
+            draft.delete(table, conditions[table])
+        records = draft.deletions()
+        return change.appended(DELETED_ROWS, stack(records)) if records else frame_of(change.spark, DELETED_ROWS.ddl)
 
 
 def change_keys(warehouse: Warehouse, table: Table, new_keys: DataFrame) -> None:
@@ -65,8 +38,9 @@ def change_keys(warehouse: Warehouse, table: Table, new_keys: DataFrame) -> None
 
     All keys change at once, so they may be swapped. Raises `ConstraintError` unless they end up unique.
     """
-    with warehouse.change() as change:
-        _change_keys(change, table, new_keys)
+    with warehouse.change() as change, drafting(change) as draft:
+        draft.change_keys(table, new_keys)
+        draft.check()
 
 
 def normalise_voucher_codes(warehouse: Warehouse) -> None:
@@ -76,9 +50,9 @@ def normalise_voucher_codes(warehouse: Warehouse) -> None:
     """
     with warehouse.change() as change:
         promotions = change.read(PROMOTIONS)
-        normalised = materialize(normalised_codes(promotions))
-        change.replace(BLOCKED_VOUCHERS, blocked_codes(promotions, normalised))
-        _change_keys(change, PROMOTIONS, normalised)
+        with materialized(normalised_codes(promotions)) as normalised, drafting(change) as draft:
+            change.replace(BLOCKED_VOUCHERS, blocked_codes(promotions, normalised))
+            draft.change_keys(PROMOTIONS, normalised)
 
 
 def link_vouchers(warehouse: Warehouse) -> None:
@@ -88,9 +62,9 @@ def link_vouchers(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that many daily appends have spread over small files."""
+    """Rewrite a table that many daily appends have spread over small files. Facts stay in their batches."""
     with warehouse.change() as change:
-        change.replace(table, change.read(table).hint("rebalance"))
+        change.replace(table, regrouped(table, change.filed(table)))
 
 
 def refile_by_event(lake: Lake, feed: Feed, rows: DataFrame) -> DayFolders:

@@ -7,15 +7,16 @@ there. The folder itself is never changed. The load time is fixed by default, so
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normal_form
 from tillhouse.functions.times import timestamp
-from tillhouse.operators.constraints import row_key
+from tillhouse.operators.constraints import mark_held, row_key
 from tillhouse.operators.frames import stack
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import estimated_bytes, skew_join
 from tillhouse.plans.corrections import correct_transactions, transaction_history
 from tillhouse.plans.database import DATABASE_TABLES, copy_warehouse, import_table, publish
 from tillhouse.plans.loading import Checks, load_batches
@@ -34,6 +35,8 @@ from tillhouse.schema import (
     PROMO_FEED,
     PROMOTIONS,
     TABLES,
+    TIMESTAMP,
+    TOTAL,
     TRANS_FEED,
     TRANS_TYPES,
     TRANSACTIONS,
@@ -42,20 +45,25 @@ from tillhouse.schema import (
     Feed,
 )
 from tillhouse.sources.jdbc import open_database
+from tillhouse.sources.key_index import KeyIndex
 from tillhouse.sources.lake import Lake, open_data, trial_lake
 from tillhouse.sources.ledger import LEDGER, Counts
 from tillhouse.sources.lookup_files import CAMPAIGN_FILE, lookup_rows
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.sql_tables import SQL_NAMES
 from tillhouse.sources.text import text_of_table
 
 TRIAL_TIME = datetime(2024, 4, 1)
+LONG_EXPIRED = datetime(2023, 11, 1)
+
+# These trials judge the feeds. A label that is too long is a fault of the lookup, which `audit_warehouse` reports.
+_FEED_CHECKS = Checks(labels=False)
 
 
 def _loaded(spark: SparkSession, folder: str, feeds: tuple[Feed, ...], load_time: datetime) -> Lake:
     data = open_data(spark, folder)
     lake = trial_lake(data, *TABLES)
-    # These trials judge the feeds. A label that is too long is a fault of the lookup, which `audit_warehouse` reports.
-    load_batches(lake, {feed: data.feed(feed) for feed in feeds}, load_time=load_time, checks=Checks(labels=False))
+    load_batches(lake, {feed: data.feed(feed) for feed in feeds}, load_time=load_time, checks=_FEED_CHECKS)
     return lake
 
 
@@ -74,6 +82,29 @@ def warehouse_setup(spark: SparkSession, folder: str, *, load_time: datetime = T
     return stack(rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in stored.items())
 
 
+def sql_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """What plain SQL sees of each named table and batch after a setup, a load of all feeds and a second setup."""
+    data = open_data(spark, folder)
+    lake = Lake(spark, scratch_folder(spark, "trial"), namespace=f"trial_{uuid4().hex}")
+    seeds = {table: data.table(table) for table in TABLES}
+    seeds[CAMPAIGNS] = seeds[CAMPAIGNS].select(*CAMPAIGN_FILE.columns)
+    set_up(lake.warehouse, seeds, TRIAL_TIME)
+    load_batches(lake, {feed: data.feed(feed) for feed in FEEDS}, load_time=TRIAL_TIME, checks=_FEED_CHECKS)
+    set_up(lake.warehouse, seeds, TRIAL_TIME)
+
+    times = {feed.target: feed.event_time for feed in FEEDS} | {CAMPAIGNS: "expiredate"}
+    rows = " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, {BATCH_DATE if table.filed_by == BATCH_DATE else "NULL"} AS batch_date,
+            CAST({times.get(table, "NULL")} AS {TIMESTAMP}) AS event_time,
+            {"amount" if table == TRANSACTIONS else "NULL"} AS amount FROM {lake.sql_tables.name(table)}"""
+        for table, name in SQL_NAMES.items()
+    )
+    return spark.sql(
+        f"""SELECT table_name, batch_date, count(*) AS row_count, max(event_time) AS latest_time,
+            CAST(sum(amount) AS {TOTAL}) AS total_amount FROM ({rows}) GROUP BY table_name, batch_date"""
+    )
+
+
 def transform_and_load(spark: SparkSession, folder: str, *, load_time: datetime = TRIAL_TIME) -> DataFrame:
     """The ledger after loading every staged batch of all three feeds."""
     return _loaded(spark, folder, FEEDS, load_time).table(LEDGER).select("feed", BATCH_DATE, *Counts._fields)
@@ -110,6 +141,18 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return refused.groupBy("feed", BATCH_DATE, "reason").agg(*counts)
 
 
+def suspect_batch_transactions(spark: SparkSession, folder: str, *, faulty_percent: int = 2) -> DataFrame:
+    """The transactions that did get in from batches with many invalid rows, for a second look.
+
+    The ledger picks the batches, and the join hands them to the scan, so no other batch's files are read.
+    """
+    snapshot = _loaded(spark, folder, (TRANS_FEED,), TRIAL_TIME).warehouse.snapshot()
+    suspect = snapshot.read(LEDGER).where(f"100 * (rows_read - rows_valid) >= {faulty_percent} * rows_read")
+    # The ledger has one row per feed and day.
+    found = snapshot.filed(TRANSACTIONS).join(F.broadcast(suspect), BATCH_DATE)
+    return found.select(BATCH_DATE, "transid", "userid", "amount", "rows_read", "rows_valid")
+
+
 def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after loading all staged batches, users into an empty table, and then replaying the repairs."""
     data = open_data(spark, folder)
@@ -148,9 +191,7 @@ def deferred_campaign_references(spark: SparkSession, folder: str) -> DataFrame:
     return parent_states(promotions, "campaignid", before=data.table(CAMPAIGNS), after=lake.table(CAMPAIGNS))
 
 
-def cascade_delete_campaigns(
-    spark: SparkSession, folder: str, *, expired_before: datetime = datetime(2023, 11, 1)
-) -> DataFrame:
+def cascade_delete_campaigns(spark: SparkSession, folder: str, *, expired_before: datetime = LONG_EXPIRED) -> DataFrame:
     """The campaigns, promotions and users that go when long-expired campaigns are deleted."""
     lake = trial_lake(open_data(spark, folder), CAMPAIGNS, PROMOTIONS, USERS)
     deleted = delete_rows(lake.warehouse, {CAMPAIGNS: F.col("expiredate") < timestamp(expired_before)})
@@ -195,6 +236,24 @@ def cascade_rekey_vouchers(spark: SparkSession, folder: str) -> DataFrame:
     return compared.select("userid", old, "vouchercode", outcome.alias("outcome"))
 
 
+def indexed_key_conflicts(spark: SparkSession, folder: str, *, expired_before: datetime = LONG_EXPIRED) -> DataFrame:
+    """The staged voucher codes that the key index holds before or after a clean-up, which frees some and takes others.
+
+    The clean-up deletes the long-expired campaigns with their promotions and normalises the remaining codes.
+    """
+    data = open_data(spark, folder)
+    lake, staged = trial_lake(data, CAMPAIGNS, PROMOTIONS), data.feed(PROMO_FEED).select("vouchercode")
+
+    def marked(codes: DataFrame, name: str) -> DataFrame:
+        index = KeyIndex(lake.warehouse.snapshot(), PROMOTIONS, estimated_bytes(staged))
+        return mark_held(codes, "vouchercode", index).withColumnRenamed("held", name)
+
+    before = marked(staged.distinct(), "held_before")
+    delete_rows(lake.warehouse, {CAMPAIGNS: F.col("expiredate") < timestamp(expired_before)})
+    normalise_voucher_codes(lake.warehouse)
+    return marked(before, "held_after").where("held_before OR held_after")
+
+
 def link_user_vouchers(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's voucher after those without one were given their latest, and whether it is new."""
     data = open_data(spark, folder)

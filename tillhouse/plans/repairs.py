@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import on_days
@@ -16,6 +17,15 @@ from tillhouse.sources.ledger import DELIVERIES, LEDGER, Counts, Delivery, Ledge
 _NAME_PREFIX = "repairs-"
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.to_json(F.array(*[F.col(name).cast("string") for name in columns])))
+
+
+def content_name(prefix: str, hashes: Column) -> Column:
+    """An aggregate that names rows after their `hashes`. These are summed, so neither order nor repeats cancel out."""
+    return F.concat(F.lit(prefix), F.hex(F.xxhash64(F.sum(hashes.cast("decimal(38,0)")))))
+
+
 def unfiled_repairs(lake: Lake) -> str:
     """Where the repairs go that name no recorded batch."""
     return lake.quarantine_path("unfiled_repairs")
@@ -31,17 +41,12 @@ def replay_repairs(lake: Lake, repairs: DataFrame, load_time: datetime | None =
     ledger = Ledger(lake.warehouse.snapshot())
     recorded = {feed: ledger.days(feed) for feed in FEEDS}
     filed = {feed: (F.col("feed") == feed.name) & on_days(BATCH_DATE, days) for feed, days in recorded.items()}
-    # Only a feed's own columns are its content. Hashes are summed, so that neither order nor repeats cancel out.
-    content = F.coalesce(
-        *[F.when(filed[feed], F.xxhash64(F.to_json(F.struct(*feed.staged.columns)))) for feed in FEEDS]
-    )
+    # Only a feed's own columns are its content.
+    content = F.coalesce(*[F.when(filed[feed], row_hash(feed.staged.columns)) for feed in FEEDS])
     hashed = repairs.withColumn("content", content)
     batch = [F.when(F.col("content").isNotNull(), F.col(name)).alias(name) for name in ("feed", BATCH_DATE)]
-    summed = F.sum(F.coalesce("content", F.xxhash64(F.to_json(F.struct(*repairs.columns)))).cast("decimal(38,0)"))
-    names = {
-        (feed, day): f"{_NAME_PREFIX}{int(total) % 2**64:016x}"
-        for feed, day, total in hashed.groupBy(*batch).agg(summed).collect()
-    }
+    named = hashed.groupBy(*batch).agg(content_name(_NAME_PREFIX, F.coalesce("content", row_hash(repairs.columns))))
+    names = {(feed, day): name for feed, day, name in named.collect()}
 
     if name := names.get((None, None)):
         unfiled = hashed.where(F.col("content").isNull()).drop("content").withColumn("delivery", F.lit(name))

@@ -8,18 +8,20 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import on_days
 from tillhouse.operators.frames import stack
+from tillhouse.operators.skew import skew_join
 from tillhouse.schema import BATCH_DATE, Feed
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.feed_files import REJECTED_LINES, parse_records
 from tillhouse.sources.inference import infer_columns, typed_records
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.ledger import FIRST, Delivery
+from tillhouse.sources.ledger import FIRST, Delivery, Ledger
+from tillhouse.sources.raw_files import SourceFile
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -56,7 +58,48 @@ def write_by_delivery(
 def delivered_rows(staging: DayFolders, deliveries: Mapping[date, Delivery]) -> DataFrame:
     """The staged rows of just these deliveries."""
     later = {day: delivery.name for day, delivery in deliveries.items() if delivery.name != FIRST}
-    return stack([staging.read(deliveries.keys() - later.keys()), staging.read_added(later)])
+    return staging.read_deliveries(deliveries.keys() - later.keys(), later.items())
+
+
+def is_loaded(staging: DayFolders, day: date, loaded: Mapping[str, set[SourceFile]]) -> bool:
+    """Whether what the day was last staged from, if anything, is known to be among the `loaded` files."""
+    files = set(staged_delivery(staging, day).files)
+    return files <= set().union(*loaded.values()) if files else not staging.has(day)
+
+
+def _digests(lake: Lake, feed: Feed) -> DayFolders:
+    return DayFolders(lake.spark, f"{lake.root}/delivered/{feed.name}", f"digest binary, {BATCH_DATE} date")
+
+
+def _digested(lake: Lake, feed: Feed) -> dict[DayFolders, Column]:
+    """The feed's staged rows and unreadable lines, each with a digest that equal ones share. Minus zero is zero."""
+    values = [F.col(name) + 0.0 if feed.staged.types[name] == "double" else F.col(name) for name in feed.header]
+    contents = {lake.staging(feed): values, lake.rejected_lines(feed): [F.col("file_path"), F.col("line_text")]}
+    return {
+        folders: F.unhex(F.md5(F.to_json(F.array(*[value.cast("string") for value in content])))).alias("digest")
+        for folders, content in contents.items()
+    }
+
+
+def _remember_loaded(lake: Lake, feed: Feed, days: Collection[date]) -> None:
+    """Keep digests of what loads have taken from these days, before that is replaced. Repeating it does no harm."""
+    loaded, staging = Ledger(lake.warehouse.snapshot()).files(feed, days), lake.staging(feed)
+    if later := [(day, name) for day in days for name in loaded[day]]:
+        first = [day for day in days if loaded[day] and is_loaded(staging, day, loaded[day])]
+        digests = stack(
+            folders.read_deliveries(first, later).select(digest, BATCH_DATE)
+            for folders, digest in _digested(lake, feed).items()
+        )
+        digests.write.partitionBy(BATCH_DATE).mode("append").parquet(_digests(lake, feed).path)
+
+
+def undelivered(lake: Lake, feed: Feed, days: Collection[date]) -> list[DataFrame]:
+    """Of days that were staged anew: the rows, and the unreadable lines, that equal none which a load has taken."""
+    known = _digests(lake, feed).read(days).distinct()
+    return [
+        skew_join(folders.read(days).select("*", digest), known, ["digest", BATCH_DATE], "left_anti").drop("digest")
+        for folders, digest in _digested(lake, feed).items()
+    ]
 
 
 def stage_records(
@@ -88,7 +131,8 @@ def stage_files(lake: Lake, feed: Feed, deliveries: Mapping[date, Delivery]) ->
     """Stage exactly the files of each day's delivery. A first one leaves a note of them for `staged_delivery`."""
     if not deliveries:
         return {}
-    with lake.source.read([path for delivery in deliveries.values() for path in delivery.files]) as text:
+    _remember_loaded(lake, feed, [day for day, delivery in deliveries.items() if delivery.name == FIRST])
+    with lake.source.read_files([file for delivery in deliveries.values() for file in delivery.files]) as text:
         staged = stage_records(lake, feed, parse_records(text, feed), deliveries)
     staging = lake.staging(feed)
     for day, delivery in deliveries.items():
@@ -100,7 +144,15 @@ def stage_files(lake: Lake, feed: Feed, deliveries: Mapping[date, Delivery]) ->
 def staged_delivery(staging: DayFolders, day: date) -> Delivery:
     """The files that a day was staged from, and how many of their lines were staged and set aside."""
     note = staging.note(day)
-    return Delivery(files=tuple(note.get("files", ())), unreadable=note.get("rejected", 0), staged=note.get("rows"))
+    rows = note["rows"] - note.get("dropped", 0) if "rows" in note else None
+    return Delivery(FIRST, tuple(map(SourceFile._make, note.get("files", ()))), note.get("rejected", 0), staged=rows)
+
+
+def files_behind(lake: Lake, feed: Feed, rows_read: Mapping[date, int]) -> dict[date, Delivery]:
+    """For a load that was handed just rows: each day's staged files, where it has read as many rows as they gave."""
+    staging = lake.staging(feed)
+    noted = {day: staged_delivery(staging, day) for day in rows_read.keys() & set(staging.days())}
+    return {day: Delivery(files=noted[day].files) for day in noted if noted[day].staged == rows_read[day]}
 
 
 def stage_feed(lake: Lake, feed: Feed, days: Collection[date] | None = None) -> dict[date, Staged]:
@@ -126,7 +178,7 @@ def stage_inferred(
     leading zeros must. Returns each staged column with its type and counts.
     """
     due = {feed: _delivered(lake, feed, asked) for feed, asked in days.items()}
-    with lake.source.read([path for each in due.values() for day in each for path in each[day].files]) as text:
+    with lake.source.read_files([file for each in due.values() for day in each for file in each[day].files]) as text:
         kind = F.when(F.col("column_name").isin(*as_text), "string").otherwise(F.col("column_type"))
         columns = materialize(infer_columns(text).withColumn("column_type", kind))
     schemas: dict[tuple[str, date], dict[str, str]] = defaultdict(dict)
@@ -141,7 +193,7 @@ def stage_inferred(
 
     def write(group: tuple[Feed, tuple]) -> None:
         feed, types = group
-        with lake.source.read([path for day in alike[group] for path in due[feed][day].files]) as text:
+        with lake.source.read_files([file for day in alike[group] for file in due[feed][day].files]) as text:
             # Parquet needs a column even for a day none of whose files could be used.
             rows = typed_records(text, dict(types) or {feed.key: "string"})
             target = DayFolders(lake.spark, inferred_folder(lake, feed), rows.schema.toDDL())

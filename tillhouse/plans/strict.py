@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import on_days
 from tillhouse.operators.admission import accepted_days, key_deliveries, settle_deliveries
-from tillhouse.operators.conform import conform, current_load_time, match_columns
-from tillhouse.operators.constraints import ConstraintError, violations, with_fault
-from tillhouse.operators.frames import frame_of, stack
-from tillhouse.schema import BATCH_DATE, TABLES, USERS, Feed, Table
+from tillhouse.operators.conform import conform, current_load_time
+from tillhouse.operators.constraints import with_fault
+from tillhouse.operators.frames import frame_of
+from tillhouse.operators.skew import estimated_bytes
+from tillhouse.plans.changes import Insert, apply_changes
+from tillhouse.plans.staging import files_behind
+from tillhouse.schema import BATCH_DATE, USERS, Feed, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
+from tillhouse.sources.key_index import stored_keys
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Counts, Ledger
 from tillhouse.sources.scratch import materialized
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse, regrouped
 
 _SUMMARY = "feed string, batch_date date, rows_read bigint, rows_faulty bigint, accepted boolean, table_rows bigint"
 
@@ -31,7 +35,7 @@ def violations_report(lake: Lake, feed: Feed) -> DayFolders:
 
 
 def _load_feed(lake: Lake, change: Change, feed: Feed, rows: DataFrame, load_time: datetime) -> list[tuple]:
-    stored = change.read(feed.target)
+    stored = stored_keys(change, feed.target, batch_bytes=estimated_bytes(rows))
     checked = with_fault(rows, feed.target, change.read)
     with materialized(key_deliveries(checked, feed.key, stored)) as deliveries:
         accepted = accepted_days(deliveries)
@@ -41,9 +45,9 @@ def _load_feed(lake: Lake, change: Change, feed: Feed, rows: DataFrame, load_tim
         batches = sorted(settled.groupBy(BATCH_DATE).agg(*sizes).collect())
         violations_report(lake, feed).write(settled.where(faulty), [day for day, *_ in batches])
 
-    table_rows = stored.count()
+    table_rows = change.read(feed.target).count()
     if accepted:
-        whole = rows.where(on_days(BATCH_DATE, accepted))
+        whole = regrouped(feed.target, rows.where(on_days(BATCH_DATE, accepted)))
         change.append(feed.target, conform(whole, feed.target, load_time, ignore=[BATCH_DATE]))
     summary = []
     for day, rows_read, rows_faulty in batches:
@@ -69,11 +73,12 @@ def load_whole_batches(lake: Lake, batches: Mapping[Feed, DataFrame], load_time:
             return _load_feed(lake, change, feed, unrecorded, load_time)
 
         summaries = dict(zip(batches, concurrently(lake.spark, load, batches), strict=True))
-        loaded: dict[Feed, dict[date, Counts]] = {
-            feed: {day: Counts(size, size, size) for _, day, size, _, accepted, _ in summary if accepted}
+        sizes = {
+            feed: {day: size for _, day, size, _, accepted, _ in summary if accepted}
             for feed, summary in summaries.items()
         }
-        ledger.record(change, loaded, load_time)
+        loaded = {feed: {day: Counts(size, size, size) for day, size in sizes[feed].items()} for feed in sizes}
+        ledger.record(change, loaded, load_time, None, {feed: files_behind(lake, feed, sizes[feed]) for feed in sizes})
     return frame_of(lake.spark, _SUMMARY, [row for summary in summaries.values() for row in summary])
 
 
@@ -83,19 +88,4 @@ def insert_rows(warehouse: Warehouse, inserts: Mapping[Table, DataFrame], load_t
     Columns are matched by name in any case. Foreign keys are deferred: they are judged on the state
     after the insert, so parents may come along with their children.
     """
-    load_time = load_time or current_load_time()
-    inserts = {table: match_columns(inserts[table], table) for table in TABLES if table in inserts}
-    with warehouse.change() as change:
-
-        def keys_after(table: Table) -> DataFrame:
-            stored = change.read(table).select(table.key)
-            if table not in inserts:
-                return stored
-            arriving = inserts[table].select(F.col(table.key).try_cast(table.fields[0].type).alias(table.key))
-            return stack([stored, arriving.distinct()])
-
-        found = stack(violations(rows, table, keys_after, change.read(table)) for table, rows in inserts.items())
-        if broken := sorted(found.groupBy("table_name", "column_name", "rule_name").count().collect()):
-            raise ConstraintError("; ".join(f"{table}.{column}: {n} {rule}" for table, column, rule, n in broken))
-        for table, rows in inserts.items():
-            change.append(table, conform(rows, table, load_time))
+    apply_changes(warehouse, [Insert(table, rows) for table, rows in inserts.items()], load_time)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 BATCH_DATE = "batch_date"
+SLICE = "slice"
 TIMESTAMP = "timestamp_ntz"
 MONEY = "decimal(12,2)"
 TOTAL = "decimal(38,2)"
@@ -28,12 +29,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its first field is the primary key, and `noun` says what one row is."""
+    """A stored table. Its first field is the primary key, and `noun` says what one row is.
+
+    A large table is `filed_by` batch or in slices of bounded size, so that a change rewrites only some folders.
+    """
 
     name: str
     fields: tuple[Field, ...]
     noun: str = "row"
     is_lookup: bool = False
+    filed_by: str | None = None
 
     @classmethod
     def plain(cls, name: str, /, **types: str) -> Table:
@@ -127,6 +132,7 @@ PROMOTIONS = Table(
         _MODIFIED,
     ),
     noun="voucher",
+    filed_by=BATCH_DATE,
 )
 
 USERS = Table(
@@ -141,6 +147,7 @@ USERS = Table(
         _MODIFIED,
     ),
     noun="user",
+    filed_by=SLICE,
 )
 
 TRANSACTIONS = Table(
@@ -157,10 +164,12 @@ TRANSACTIONS = Table(
         _MODIFIED,
     ),
     noun="transaction",
+    filed_by=BATCH_DATE,
 )
 
 # Parents come before their children.
 TABLES = (GENDER_CODES, MERCHANTS, PROFILE_LEVELS, TRANS_TYPES, CAMPAIGNS, PROMOTIONS, USERS, TRANSACTIONS)
+FACTS = (PROMOTIONS, TRANSACTIONS)
 
 USER_FEED = Feed(
     "users",

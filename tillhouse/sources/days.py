@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import frame_of, named, stack
+from tillhouse.operators.frames import stack
 from tillhouse.schema import BATCH_DATE
-from tillhouse.sources.storage import Storage
+from tillhouse.sources.partitions import Partitions
+from tillhouse.sources.storage import NULL_PARTITION, Storage
 
-# Spark's folder name for a null partition value.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _NOTE = "_note.json"
 
 
@@ -26,42 +25,37 @@ class DayFolders:
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, day: str = BATCH_DATE):
         self.spark, self.path, self.ddl, self.day = spark, path, ddl, day
-        self._storage, self._later = Storage(spark, path), f"{path}.later"
+        self._storage, self._first = Storage(spark, path), Partitions(spark, path, ddl, [day])
+        self._later = Partitions(spark, f"{path}.later", ddl, [day, "delivery"])
 
-    def folder(self, day: date | None, root: str | None = None) -> str:
-        return f"{root or self.path}/{self.day}={day or _UNDATED}"
+    def folder(self, day: date | None) -> str:
+        return f"{self.path}/{self._name(day)}"
+
+    def has(self, day: date) -> bool:
+        return self._storage.exists(self.folder(day))
 
     def days(self) -> list[date | None]:
         """The days that have a folder, even an empty one. None stands for the undated rows."""
         prefix = f"{self.day}="
         values = [name.removeprefix(prefix) for name in self._storage.names(self.path) if name.startswith(prefix)]
-        return [None if value == _UNDATED else date.fromisoformat(value) for value in values]
+        return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """All days, or just `days` without listing any others. A missing day gives zero typed rows."""
-        nothing = frame_of(self.spark, self.ddl)
-        parts = []
-        for root in (self.path, self._later):
-            wanted = [root] if days is None else [self.folder(day, root) for day in days]
-            if found := [path for path in wanted if self._storage.exists(path)]:
-                reader = self.spark.read.schema(self.ddl).option("basePath", root)
-                parts.append(reader.parquet(*found).select(*map(named, nothing.columns)))
-        return stack(parts or [nothing])
-
-    def read_added(self, deliveries: Mapping[date, str]) -> DataFrame:
-        """Just the rows that were added to each day under the name of its delivery."""
-        nothing = frame_of(self.spark, self.ddl)
-        wanted = [f"{self.folder(day, self._later)}/delivery={name}" for day, name in deliveries.items()]
-        found = [path for path in wanted if self._storage.exists(path)]
-        reader = self.spark.read.schema(self.ddl).option("basePath", self._later)
-        return reader.parquet(*found).select(*map(named, nothing.columns)) if found else nothing
+        folders = [""] if days is None else list(map(self._name, days))
+        added = [self._later.read(folders)] if self._storage.exists(self._later.path) else []
+        return stack([self._first.read(folders), *added])
+
+    def read_deliveries(self, first: Collection[date], later: Collection[tuple[date, str]]) -> DataFrame:
+        """Just the rows that some days were `first` written with, and those of `later` deliveries, by day and name."""
+        added = [self._later.read([f"{self._name(day)}/delivery={name}" for day, name in later])] if later else []
+        return stack([self._first.read(list(map(self._name, first))), *added])
 
     def add(self, rows: DataFrame, deliveries: Mapping[date, str], *, regroup: bool = True) -> None:
         """Add rows to their days, each day's under the name of its delivery. Adding them again replaces them."""
         names = F.create_map(*[F.lit(part) for pair in deliveries.items() for part in pair])
         grouped = rows.hint("rebalance", self.day) if regroup else rows
-        writer = grouped.withColumn("delivery", names[F.col(self.day)]).write.partitionBy(self.day, "delivery")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._later)
+        self._later.write(grouped.withColumn("delivery", names[F.col(self.day)]))
 
     def annotate(self, day: date, note: Mapping) -> None:
         """Leave a small note in a day that has just been written. It goes when the day is replaced."""
@@ -78,20 +72,30 @@ class DayFolders:
         Turn that off if each task holds few days already, as after a scan of dated files.
         """
         seen = Observation()
-        label = F.coalesce(F.col(self.day).cast("string"), F.lit(_UNDATED))
+        label = F.coalesce(F.col(self.day).cast("string"), F.lit(NULL_PARTITION))
         grouped = rows.hint("rebalance", self.day) if regroup else rows
-        writer = grouped.observe(seen, F.collect_set(label).alias("days")).write.partitionBy(self.day)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._first.write(grouped.observe(seen, F.collect_set(label).alias("days")))
 
         # A dynamic overwrite leaves a day alone when it gets no rows.
-        has_later = self._storage.exists(self._later)
+        has_later = self._storage.exists(self._later.path)
         written = set(seen.get["days"]) if days or has_later else set()
         nothing = rows.drop(self.day).limit(0)
-        for folder in (self.folder(day) for day in days if str(day or _UNDATED) not in written):
+        for folder in (self.folder(day) for day in days if str(day or NULL_PARTITION) not in written):
             if self._storage.names(folder):
                 nothing.write.mode("overwrite").parquet(folder)
             else:
                 self._storage.make_folder(folder)
-        for folder in (self.folder(day, self._later) for day in written | set(map(str, days)) if has_later):
-            for delivery in self._storage.names(folder):
+        for day in written | set(map(str, days)) if has_later else ():
+            for delivery in self._storage.names(folder := f"{self._later.path}/{self._name(day)}"):
                 nothing.write.mode("overwrite").parquet(f"{folder}/{delivery}")
+
+    def drop_rows(self, mark: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+        """`Partitions.drop_rows` for all deliveries of all days, which keep their notes."""
+        notes = {day: note for day in self.days() if (note := self.note(day))}
+        lost = self._first.drop_rows(mark)
+        for day in (day for day in notes if self._name(day) in lost):
+            self.annotate(day, notes[day] | {"dropped": notes[day].get("dropped", 0) + lost[self._name(day)]})
+        return lost | self._later.drop_rows(mark)
+
+    def _name(self, day: date | str | None) -> str:
+        return f"{self.day}={day or NULL_PARTITION}"

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, suppress
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, suppress
 from datetime import date
+from functools import cached_property, partial
+from threading import Lock
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +17,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.frames import frame_of, stack
 from tillhouse.schema import BATCH_DATE, FEEDS, Feed
-from tillhouse.session import concurrently
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.raw_files import LISTING, OPEN_COST_BYTES, LineSource, RawFolder, SourceFile, list_paths
 from tillhouse.sources.storage import ANY_FILE_AGE, Storage, escape_glob
 from tillhouse.sources.text import Text, text_of_blocks, with_blocks
 
 DATA_SUFFIX = ".csv"
 
-_FEED_NAMES = [feed.name for feed in FEEDS]
-_COPY_MARK = "copy-"
-_DAY_FILE = rf"\A({'|'.join(_FEED_NAMES)})/([^/]+)/[^/]+\z"
-_ALL_DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
+_DAY_FILE = rf"\A({'|'.join(feed.name for feed in FEEDS)})/([^/]+)/[^/]+\z"
+# Names that Spark's own readers neither skip nor stumble over, whatever the JVM's locale.
+_PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9 ._+%~-]*"
+_RELATIVE_MARK = "./"
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
+_prepared: WeakSet[SparkSession] = WeakSet()
+_preparing = Lock()
 
 
 def day_files(files: DataFrame) -> DataFrame:
@@ -44,20 +51,27 @@ def data_files(files: DataFrame) -> DataFrame:
     return day_files(files).where(is_data_file())
 
 
-def _is_hidden(path: str) -> bool:
-    return path.rpartition("/")[2].startswith(("_", "."))
+def has_plain_name() -> Column:
+    return F.col("file_path").rlike(rf"/{_PLAIN_NAME}\z")
 
 
 class SourceFolder:
-    """The folder that deliveries arrive in.
+    """The folder that deliveries arrive in, on a file system that both Spark and PyArrow can reach.
 
-    A data file is known by its suffix alone. Spark's readers skip names that start with . or _, so such files are
-    read from a copy under another name. Making it costs the submitting machine one pass over the file.
+    A data file is known by its suffix alone. Those with plain names go through Spark's text reader and all others
+    through `LineSource`. Either way tasks read them, in splits.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self._storage = Storage(spark, root)
+
+    @cached_property
+    def _location(self) -> str:
+        return Storage(self.spark, self.root).absolute(self.root)
+
+    @cached_property
+    def _raw(self) -> RawFolder:
+        return RawFolder(self._location)
 
     def day_folder(self, feed: Feed, day: date) -> str:
         return f"{feed.name}/{day}"
@@ -65,85 +79,89 @@ class SourceFolder:
     def dated_folders(self, feed: Feed) -> list[date]:
         """The dates that name a folder of the feed, earliest first, whatever the folders hold."""
         days = []
-        for name in self._storage.names(f"{self.root}/{feed.name}"):
+        for name in self._raw.names(feed.name):
             if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", name):
                 with suppress(ValueError):
                     days.append(date.fromisoformat(name))
         return days
 
-    def day_data(self, feed: Feed, day: date) -> list[str]:
-        """The relative paths of a day's data files, sorted."""
-        return self._storage.files(self.root, f"{self.day_folder(feed, day)}/*{DATA_SUFFIX}")
+    def day_data(self, feed: Feed, day: date) -> list[SourceFile]:
+        """A day's data files, sorted."""
+        return [file for file in self._data(self.day_folder(feed, day)) if file.path.count("/") == 2]
 
     def delivered(self, feed: Feed, days: Iterable[date]) -> Iterator[date]:
         """Those of `days` whose folder holds a data file. Folders are only listed as days are asked for."""
         return (day for day in days if self.day_data(feed, day))
 
+    def day_listing(self, days: Mapping[Feed, Collection[date]]) -> DataFrame:
+        """The data files of many days, listed by tasks: `file_path`, `size`, `modified`, `feed` and `batch_date`."""
+        folders = [(self.day_folder(feed, day),) for feed in days for day in days[feed]]
+        return data_files(self._listing(frame_of(self.spark, "file_path string", folders)))
+
+    def look_up(self, paths: DataFrame) -> DataFrame:
+        """Those of the `paths` that name a file, with its `size` and `modified` time. No folder is listed."""
+        return self._listing(paths.repartition(self.spark.sparkContext.defaultParallelism), descend=False)
+
     def files(self) -> DataFrame:
         """The `file_path` of every file below the root that is not empty, without reading any of them."""
-        hidden = frame_of(self.spark, "file_path string", [(path,) for path in self._hidden_data("")])
-        if not self._storage.exists(self.root):
-            return hidden
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(self.root))
-        return listing.select(self._relative("_metadata.file_path", self.root).alias("file_path")).union(hidden)
-
-    @contextmanager
-    def read(self, paths: Sequence[str]) -> Iterator[Text]:
+        tops = {top: self._raw.names(top) for top in self._raw.names("")}
+        paths = [(path,) for top, names in tops.items() for path in [f"{top}/{name}" for name in names] or [top]]
+        return self._listing(frame_of(self.spark, "file_path string", paths)).where("size > 0").select("file_path")
+
+    def read(self, paths: Sequence[str]) -> AbstractContextManager[Text]:
         """The data files at or below the relative `paths`, for a `with` block. A missing path adds nothing."""
-        found = [path for path in paths if self._storage.exists(f"{self.root}/{path}")]
-        visible = [f"{self.root}/{path}" for path in found if not _is_hidden(path)]
-        copies = scratch_folder(self.spark, "unhidden")
-        visible += self._unhide([hidden for path in found for hidden in self._hidden_data(path)], copies)
-        scan = self.spark.read.options(**_ALL_DATA_FILES).text([escape_glob(path) for path in visible])
-        try:
-            with self.text(with_blocks(scan), copies) as text:
-                yield text
-        finally:
-            Storage(self.spark, copies).remove(copies)
-
-    def watch(self, feed: Feed, files_per_batch: int, copies: str) -> DataFrame:
-        """A stream of the feed's data files, each whole in one micro-batch. Pass those to `text`.
-
-        Files with hidden names enter it once `unhide` has put them into the lasting folder `copies`.
-        """
-        streams = []
-        for folder in (f"{self.root}/{feed.name}", copies):
-            Storage(self.spark, folder).make_folder(folder)
-            reader = self.spark.readStream.options(
-                **_ALL_DATA_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
-            )
-            streams.append(with_blocks(reader.text(escape_glob(folder))))
-        return stack(streams)
-
-    def unhide(self, feed: Feed, copies: str) -> None:
-        self._unhide(self._hidden_data(feed.name), copies)
-
-    def text(self, blocks: DataFrame, copies: str) -> AbstractContextManager[Text]:
-        copied = F.regexp_replace(self._relative("_uri", copies), f"/{_COPY_MARK}", "/")
-        is_copy = F.col("_uri").contains(f"/{copies.rpartition('/')[2]}/") & copied.rlike(_DAY_FILE)
-        return text_of_blocks(blocks, F.when(is_copy, copied).otherwise(self._relative("_uri", self.root)))
-
-    def _hidden_data(self, path: str) -> list[str]:
-        """The data files with hidden names at or below `path`: a file, a day's or a feed's folder, or the root."""
-        parts = [escape_glob(part) for part in path.split("/") if part]
-        if len(parts) > 2:
-            return [path] if _is_hidden(path) else []
-        feed, day = [*parts, "*", "*"][:2]
-        found = self._storage.files(self.root, f"{feed}/{day}/[._]*")
-        return [path for path in found if path.endswith(DATA_SUFFIX) and path.partition("/")[0] in _FEED_NAMES]
-
-    def _unhide(self, paths: Sequence[str], copies: str) -> list[str]:
-        targets = {path: f"{copies}/{f'/{_COPY_MARK}'.join(path.rsplit('/', 1))}" for path in paths}
-
-        def copy(path: str) -> str:
-            storage = Storage(self.spark, copies)
-            if not storage.exists(targets[path]):
-                storage.copy(f"{self.root}/{path}", targets[path])
-            return targets[path]
-
-        return concurrently(self.spark, copy, targets)
-
-    def _relative(self, uri: str, root: str) -> Column:
-        below_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Storage(self.spark, root).depth(root)}}}/(.*)"
+        return self.read_files([file for path in paths for file in self._data(path)])
+
+    def read_files(self, files: Collection[SourceFile]) -> AbstractContextManager[Text]:
+        plain = {file for file in files if all(re.fullmatch(_PLAIN_NAME, name) for name in file.path.split("/"))}
+        scans = [with_blocks(self.spark.read.text([escape_glob(f"{self.root}/{file.path}") for file in sorted(plain)]))]
+        if others := sorted(set(files) - plain):
+            scans.append(self._raw_scan(others))
+        is_relative = F.col("_uri").startswith(_RELATIVE_MARK)
+        path = F.when(is_relative, F.substr("_uri", F.lit(len(_RELATIVE_MARK) + 1))).otherwise(self._relative("_uri"))
+        return text_of_blocks(stack(scans), path, small=_reading_cost(files) <= _LEAST_SPLIT_BYTES)
+
+    def watch(self, feed: Feed, files_per_batch: int) -> DataFrame:
+        """A stream with the `file_path` of each of the feed's data files that has a plain name. None is opened."""
+        folder = f"{self.root}/{feed.name}"
+        Storage(self.spark, folder).make_folder(folder)
+        reader = self.spark.readStream.format("binaryFile").options(
+            **ANY_FILE_AGE, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+        )
+        listed = reader.schema(self.spark.read.format("binaryFile").load([]).schema).load(escape_glob(folder))
+        paths = listed.select(self._relative("_metadata.file_path").alias("file_path"))
+        return paths.where(is_data_file() & has_plain_name())
+
+    def prepare_session(self) -> None:
+        """Make `LineSource` known to the session. A stream works on a copy of that, so it must come before the start."""
+        with _preparing:
+            if self.spark not in _prepared:
+                self.spark.dataSource.register(LineSource)
+                _prepared.add(self.spark)
+
+    def _listing(self, paths: DataFrame, *, descend: bool = True) -> DataFrame:
+        in_tasks = partial(list_paths, location=self._location, descend=descend)
+        return paths.select("file_path").mapInArrow(in_tasks, LISTING)
+
+    def _data(self, path: str) -> list[SourceFile]:
+        return [file for file in self._raw.files(path) if file.path.endswith(DATA_SUFFIX)]
+
+    def _raw_scan(self, files: Sequence[SourceFile]) -> DataFrame:
+        """The files in the columns of `with_blocks`, cut into splits by the rule of Spark's own readers."""
+        self.prepare_session()
+        most = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        split = min(most, max(_LEAST_SPLIT_BYTES, _reading_cost(files) // self.spark.sparkContext.defaultParallelism))
+        reader = self.spark.read.format(LineSource.name())
+        lines = reader.options(location=self._location, files=json.dumps(files), split_bytes=split).load()
+        return lines.selectExpr(
+            f"'{_RELATIVE_MARK}' || file_path AS _uri", "block_start AS _block", "string(line) AS line_text"
+        )
+
+    def _relative(self, uri: str) -> Column:
+        below_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Storage(self.spark, self.root).depth(self.root)}}}/(.*)"
         # In a URI a plus is a plus, but url_decode would read it as a space.
         return F.url_decode(F.replace(F.regexp_extract(uri, below_root, 1), F.lit("+"), F.lit("%2B")))
+
+
+def _reading_cost(files: Iterable[SourceFile]) -> int:
+    return sum(file.size + OPEN_COST_BYTES for file in files)

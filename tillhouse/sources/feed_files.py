@@ -77,6 +77,15 @@ def check_headers(headers: DataFrame) -> DataFrame:
     )
 
 
+def declared_files(text: Text, feed: Feed, *, by_position: bool = False) -> DataFrame:
+    """The feed's files with the column `names` that they declare, and whether those leave them `readable`."""
+    expected = _texts(feed.header)
+    declared = _translated(header_names(), feed.aliases) if feed.aliases else header_names()
+    files = data_files(text.files).where(F.col("feed") == feed.name)
+    named = files.withColumn("names", expected if by_position else declared)
+    return named.withColumn("readable", _is_readable(F.col("names"), expected))
+
+
 def parse_records(text: Text, feed: Feed, *, by_position: bool = False) -> DataFrame:
     """The feed's record lines with their typed values, and the `reason` why a line cannot be used.
 
@@ -84,12 +93,8 @@ def parse_records(text: Text, feed: Feed, *, by_position: bool = False) -> DataF
     every line of a file with an unknown or repeated name, 'field_count', and 'bad_value' with the
     leftmost such `column_name`. With `by_position` headers are skipped unread and the usual order applies.
     """
-    expected = _texts(feed.header)
-    declared = _translated(header_names(), feed.aliases) if feed.aliases else header_names()
-    names = expected if by_position else declared
-    files = data_files(text.files).where(F.col("feed") == feed.name).withColumn("names", names)
     places = {f"{name}_at": place_of(name) for name in feed.header}
-    files = files.withColumns({**places, "readable": _is_readable(F.col("names"), expected)})
+    files = declared_files(text, feed, by_position=by_position).withColumns(places)
 
     fields = text.records(files).withColumn("fields", tab_fields(F.col("line_text")))
     texts = fields.withColumns({f"{name}_text": F.get("fields", f"{name}_at") for name in feed.header})

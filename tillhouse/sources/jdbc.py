@@ -82,10 +82,11 @@ class Database:
         with self._staged(table, rows) as (source, values):
             self._apply(_insert_from(table, source, values))
 
-    def merge(self, table: Table, rows: DataFrame, *, if_later: str | None = None) -> None:
+    def merge(self, table: Table, rows: DataFrame, *, if_later: str | None = None, replace_all: bool = False) -> None:
         """Insert the rows whose key is absent. Repeating it changes nothing.
 
-        A stored row stays as it is, unless the new one has a greater `if_later`; then the given columns are updated.
+        A stored row stays as it is, unless `replace_all` is set or the new one has a greater `if_later`. Then the given
+        columns are updated.
         """
         with self._staged(table, rows) as (source, values):
             same = f"t.{table.key} = s.{table.key}"
@@ -95,11 +96,12 @@ class Database:
             stamped = {field.name: "CURRENT_TIMESTAMP" for field in table.fields if field.defaults_to_load_time}
             fetched = {name: f"(SELECT {value} FROM {source} s WHERE {same})" for name, value in values.items()}
             changes = ", ".join(f"{name} = {value}" for name, value in (stamped | fetched).items() if name != table.key)
-            outdated = f"EXISTS (SELECT 1 FROM {source} s WHERE {same} AND s.{if_later} > t.{if_later})"
+            newer = f" AND s.{if_later} > t.{if_later}" if if_later else ""
+            outdated = f"EXISTS (SELECT 1 FROM {source} s WHERE {same}{newer})"
             update = f"UPDATE {table.name} t SET {changes} WHERE {outdated}"
             absent = f"NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {same})"
             insert = f"{_insert_from(table, source, values)} WHERE {absent}"
-            self._apply(*[update] * bool(if_later), insert)
+            self._apply(*[update] * bool(if_later or replace_all), insert)
 
     def scan(self, table: Table) -> DataFrame:
         """The table's rows, read in parallel key ranges of equal size however the keys are spread."""

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import SOURCE_LINES, Feed, Table
+from tillhouse.schema import BATCH_DATE, SOURCE_LINES, Feed, Table
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.deliveries import SourceFolder
 from tillhouse.sources.feed_files import REJECTED_LINES
+from tillhouse.sources.key_index import update_key_indexes
+from tillhouse.sources.partitions import Partitions
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.sql_tables import SqlTables
 from tillhouse.sources.storage import Storage
 from tillhouse.sources.text import file_headers
-from tillhouse.sources.warehouse import Warehouse, updates_of
+from tillhouse.sources.warehouse import Warehouse
+
+MICRO_BATCH = "micro_batch"
 
 
 class Lake:
@@ -19,18 +24,23 @@ class Lake:
 
         source/                    delivered files, unless `source` names another folder
         staging/<feed>/            typed, unchecked rows, one folder per batch_date
+        delivered/<feed>/          digests of the loaded rows of days that were staged anew
         quarantine/lines/<feed>/   lines that could not be read
         quarantine/rows/<feed>/    rows that the warehouse refused
         quarantine/<job>/          what a load of inferred types, a replay or a database copy refused
         reports/<name>/            findings that jobs leave for people
         streams/<name>/            each stream's checkpoint and tables
-        warehouse/                 the checked tables and the ledger
+        warehouse/                 the checked tables, their key indexes and the ledger
+
+    With a `namespace`, the tables are also kept under SQL names in that database of the session's catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, source: str | None = None, namespace: str | None = None):
         self.spark, self.root = spark, root.rstrip("/")
         self.source = SourceFolder(spark, (source or f"{self.root}/source").rstrip("/"))
-        self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
+        self.sql_tables = SqlTables(spark, f"{self.root}/warehouse", namespace) if namespace else None
+        followers = [self.sql_tables.follow] if namespace else []
+        self.warehouse = Warehouse(spark, f"{self.root}/warehouse", [*followers, update_key_indexes])
 
     def staging(self, feed: Feed) -> DayFolders:
         return DayFolders(self.spark, f"{self.root}/staging/{feed.name}", feed.staged.ddl)
@@ -51,6 +61,14 @@ class Lake:
     def stream_path(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
+    def streams(self) -> list[str]:
+        return Storage(self.spark, self.root).names(self.stream_path(""))
+
+    def streamed(self, feed: Feed, stream: str) -> Partitions:
+        """The rows that a stream has staged, each with the file that it came from."""
+        path, ddl = f"{self.stream_path(stream)}/staged/{feed.name}", f"{feed.staged.ddl}, file_path string"
+        return Partitions(self.spark, path, ddl, (BATCH_DATE, MICRO_BATCH))
+
     def location(self, feed: Feed) -> str:
         return self.staging(feed).path
 
@@ -118,6 +136,4 @@ def trial_lake(data: Lake | Export, *tables: Table) -> Lake:
     with lake.warehouse.change() as change:
         for table in tables:
             change.attach(table, data.folders(table))
-            if isinstance(data, Lake) and (updates := data.folders(updates_of(table))):
-                change.attach(updates_of(table), updates)
     return lake

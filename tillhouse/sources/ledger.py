@@ -2,23 +2,27 @@
 
 It holds dates rather than a position, so a folder that arrives late is simply one more date to load.
 A batch can get further deliveries, such as late files or repairs. The ledger has each batch's totals, and the
-table `deliveries` each delivery's own counts and files.
+table `deliveries` each delivery's own counts. The table `loaded_files` says which edition of which file each brought.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import on_days
 from tillhouse.operators.frames import frame_of
-from tillhouse.schema import TIMESTAMP, Feed, Table
+from tillhouse.schema import BATCH_DATE, TIMESTAMP, Feed, Table
+from tillhouse.session import concurrently
+from tillhouse.sources.raw_files import SourceFile
 from tillhouse.sources.warehouse import Change, Snapshot
 
 LEDGER = Table.plain(
@@ -38,16 +42,27 @@ DELIVERIES = Table.plain(
     batch_date="date",
     delivery="string",
     run_no="bigint",
-    files="array<string>",
+    file_count="bigint",
+    rows_staged="bigint",
     rows_read="bigint",
     rows_valid="bigint",
     rows_written="bigint",
     rows_corrected="bigint",
     loaded_at=TIMESTAMP,
 )
+LOADED_FILES = Table.plain(
+    "loaded_files",
+    file_path="string",
+    size="bigint",
+    modified="bigint",
+    feed="string",
+    batch_date="date",
+    delivery="string",
+    run_no="bigint",
+)
 FIRST = "first"
 
-_MOST_DELIVERY_FOLDERS = 32
+_MOST_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -55,7 +70,7 @@ class Delivery:
     """What is known of some rows of a batch besides the rows. A batch takes each `name` only once."""
 
     name: str = FIRST
-    files: tuple[str, ...] = ()
+    files: tuple[SourceFile, ...] = ()
     # Lines or rows that were set aside before the load saw them.
     unreadable: int = 0
     rows_corrected: int = 0
@@ -80,6 +95,18 @@ def _entries(spark: SparkSession, *folders: str) -> tuple[Row, ...]:
     return tuple(spark.read.schema(LEDGER.ddl).parquet(*folders).collect()) if folders else ()
 
 
+def unrecorded(listing: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The files of a listing whose size or time is not that of their last loaded edition.
+
+    The `file_state` says that a file is 'new', or that it has been 'extended' or else 'replaced' since it was loaded.
+    """
+    edition = F.struct("size", "modified")
+    loaded = snapshot.read(LOADED_FILES).groupBy("file_path").agg(F.max_by(edition, "run_no").alias("loaded"))
+    state = F.when(F.isnull("loaded"), "new").when(F.col("size") > F.col("loaded.size"), "extended")
+    differing = listing.join(loaded, "file_path", "left").where(~edition.eqNullSafe(F.col("loaded")))
+    return differing.withColumn("file_state", state.otherwise("replaced")).drop("loaded")
+
+
 class Ledger:
     """The ledger of a snapshot. With one entry per feed and day it is small enough to hold in memory."""
 
@@ -87,19 +114,30 @@ class Ledger:
         self._snapshot = snapshot
         self.entries = list(_entries(snapshot.spark, *snapshot.folders(LEDGER)))
 
-    @cached_property
-    def _names(self) -> set[tuple[str, date, str]]:
-        return set(map(tuple, self._snapshot.read(DELIVERIES).select("feed", "batch_date", "delivery").collect()))
+    def _of_days(self, table: Table, feed: Feed, days: Collection[date]) -> list[Row]:
+        if not (recorded := self.days(feed).intersection(days)):
+            return []
+        return self._snapshot.read(table).where((F.col("feed") == feed.name) & on_days(BATCH_DATE, recorded)).collect()
 
     def done(self, feed: Feed, deliveries: Mapping[date, Delivery]) -> set[date]:
         """The days for which there is nothing to load: their delivery, by default the first, is recorded."""
         later = {day: delivery.name for day, delivery in deliveries.items() if delivery.name != FIRST}
-        return {day for day in self.days(feed) if day not in later or (feed.name, day, later[day]) in self._names}
-
-    def files(self, feed: Feed) -> dict[date, list[list[str]]]:
-        """Per day, the files of each of its deliveries that came from files."""
-        own = self._snapshot.read(DELIVERIES).where((F.col("feed") == feed.name) & (F.size("files") > 0))
-        return dict(own.groupBy("batch_date").agg(F.collect_list("files")).collect())
+        recorded = self.delivery_names(feed, later)
+        return {day for day in self.days(feed) if day not in later or later[day] in recorded[day]}
+
+    def delivery_names(self, feed: Feed, days: Collection[date]) -> dict[date, list[str]]:
+        """For just these days, the names of their deliveries, earliest first."""
+        names = {day: [] for day in days}
+        for row in sorted(self._of_days(DELIVERIES, feed, days), key=lambda row: row.run_no):
+            names[row.batch_date].append(row.delivery)
+        return names
+
+    def files(self, feed: Feed, days: Collection[date]) -> dict[date, dict[str, set[SourceFile]]]:
+        """For just these days, the files that each delivery brought."""
+        found = {day: defaultdict(set) for day in days}
+        for row in self._of_days(LOADED_FILES, feed, days):
+            found[row.batch_date][row.delivery].add(SourceFile(row.file_path, row.size, row.modified))
+        return found
 
     def days(self, feed: Feed) -> set[date]:
         return {entry.batch_date for entry in self.entries if entry.feed == feed.name}
@@ -123,7 +161,7 @@ class Ledger:
         """
         runs_before = change.notes.get("runs") or max((entry.run_no for entry in self.entries), default=0)
         entries = {(entry.feed, entry.batch_date): entry.asDict() for entry in self.entries}
-        added = []
+        added, files = [], []
         for feed, days in batches.items():
             batch_nos = count(len(self.days(feed)) + 1)
             for step, day in enumerate(sorted(days), start=1):
@@ -133,18 +171,20 @@ class Ledger:
                     entries[feed.name, day] = dict(zip(LEDGER.columns, opened, strict=True))
                 entry = entries[feed.name, day]
                 entry |= {name: entry[name] + more for name, more in days[day]._asdict().items()}
-                added.append(
-                    (feed.name, day, delivery.name, run, delivery.files, *days[day], delivery.rows_corrected, load_time)
-                )
+                batch = (feed.name, day, delivery.name, run)
+                sizes = (len(delivery.files), delivery.staged, *days[day], delivery.rows_corrected)
+                added.append((*batch, *sizes, load_time))
+                files += [(*file, *batch) for file in delivery.files]
                 change.notes["runs"] = max(run, change.notes.get("runs", 0))
-        if not added:
-            return
-        change.replace(
-            LEDGER, frame_of(change.spark, LEDGER.ddl, [entry.values() for entry in entries.values()]).coalesce(1)
-        )
-        change.append(DELIVERIES, frame_of(change.spark, DELIVERIES.ddl, added).coalesce(1))
-        if len(change.folders(DELIVERIES)) > _MOST_DELIVERY_FOLDERS:
-            change.replace(DELIVERIES, change.read(DELIVERIES).hint("rebalance"))
+        rows = {LEDGER: [entry.values() for entry in entries.values()], DELIVERIES: added, LOADED_FILES: files}
+
+        def write(table: Table) -> None:
+            store = change.replace if table == LEDGER else change.append
+            store(table, frame_of(change.spark, table.ddl, rows[table]).coalesce(1))
+            if len(change.folders(table)) > _MOST_FOLDERS:
+                change.replace(table, change.read(table).hint("rebalance"))
+
+        concurrently(change.spark, write, [table for table in rows if added and rows[table]])
 
     def next_run_no(self) -> int:
         return self._snapshot.notes.get("runs", 0) + 1

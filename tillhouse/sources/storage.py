@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # By default a file stream ignores files a week older than the newest, which a late delivery may well be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def escape_glob(path: str) -> str:
@@ -41,19 +43,6 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def files(self, folder: str, pattern: str) -> list[str]:
-        """The files that match a glob `pattern` below `folder`, relative to it and sorted. Hidden ones count."""
-        matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
-        paths = (match.getPath().toString() for match in matches if match.isFile())
-        return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths)
-
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file from any file system to a new one here, which appears whole or not at all."""
-        origin, draft = self._path(source), self._draft(target)
-        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(origin.getFileSystem(self._settings), origin, self._system, draft, False, self._settings)
-        self._publish(draft, target)
-
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
@@ -70,17 +59,11 @@ class Storage:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never in place of another."""
-        draft = self._draft(path)
+        draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._publish(draft, path)
-
-    def _draft(self, path: str):
-        return self._path(f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
-
-    def _publish(self, draft, path: str) -> None:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)

@@ -71,14 +71,15 @@ def _pinned(scan: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def text_of_blocks(lines: DataFrame, file_path: Column) -> Iterator[Text]:
+def text_of_blocks(lines: DataFrame, file_path: Column, *, small: bool = False) -> Iterator[Text]:
     """The text in `with_blocks`, for use inside the block. `file_path` names a file from its `_uri`.
 
     Large files are read in parallel and no line is shuffled or kept: its number is its position in its block
-    plus the sizes of the blocks before, which a first pass finds along with the headers.
+    plus the sizes of the blocks before, which a first pass finds along with the headers. If the files together are
+    `small` enough for one task, that pass needs no shuffle either.
     """
     body = _pinned(lines).withColumn("_position", F.monotonically_increasing_id())
-    blocks = body.groupBy("_uri", "_block").agg(
+    blocks = (body.coalesce(1) if small else body).groupBy("_uri", "_block").agg(
         F.count("*").alias("size"),
         F.min("_position").alias("start"),
         F.min_by("line_text", "_position").alias("opening"),

@@ -1,36 +1,44 @@
 """Parquet tables that change together or not at all.
 
-Data folders are written once and never altered. A numbered file in `_commits` lists the folders that
-make up each table, and readers follow the highest number. A job that stops before its commit therefore
-leaves every table as it was. One job writes to a warehouse at a time.
+A table is the plain Parquet in some folders. Each write makes new ones, `<table>/part=<id>`, with a folder per batch
+below it for promotions and transactions and per slice for users. A numbered file in `_commits` lists the current
+folders, and readers follow the highest number. A job that stops before its commit therefore leaves every table as it
+was. One job writes to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.times import day_of
 from tillhouse.operators.frames import frame_of, stack
 from tillhouse.operators.skew import estimated_bytes
-from tillhouse.schema import Table
-from tillhouse.sources.storage import Storage
+from tillhouse.schema import BATCH_DATE, SLICE, Table
+from tillhouse.sources.storage import NULL_PARTITION, Storage, escape_glob
 
-# Updated rows are kept apart from a table until they have grown to this share of it.
-_MOST_UPDATED_SHARE = 0.25
+PART = "part"
+FOLDER = "_folder"
 
+_PARTITIONS = rf"/{PART}=[0-9a-f]{{32}}(?:/\w+=[^/]+)?"
+# A slice is what this many tasks write, about a gigabyte, so cutting a table into slices takes no shuffle.
+_TASKS_PER_SLICE = 8
+_TASK_BYTES = 128 * 1024 * 1024
+_MOST_TASKS = 2**31 - 1
 
-def updates_of(table: Table) -> Table:
-    """The rows that stand in for those with the same key in `table`."""
-    return replace(table, name=f"{table.name}_updates")
 
-
-def _overlaid(rows: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
-    return stack([rows.join(updates.select(table.key), table.key, "left_anti"), updates]).select(*table.columns)
+def split_folder(folder: str) -> tuple[str, dict[str, str]]:
+    """A folder's table directory and its partition values. One that another tool wrote is its own and has none."""
+    if found := re.fullmatch(f"(.*)({_PARTITIONS})", folder):
+        return found[1], dict(level.split("=") for level in found[2].split("/")[1:])
+    return folder, {}
 
 
 class Snapshot:
@@ -44,77 +52,122 @@ class Snapshot:
     def folders(self, table: Table) -> list[str]:
         return [self._resolve(folder) for folder in self.tables.get(table.name, [])]
 
-    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows; zero rows in its schema if it has none.
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows; zero rows in its schema if it has none."""
+        folders = self.folders(table)
+        return self._scan(table.ddl, folders).select(*table.columns) if folders else frame_of(self.spark, table.ddl)
 
-        `narrow` may leave out keys that the caller has no use for, before rows are matched with their updates.
-        """
-        rows = narrow(self.appended(table))
-        return _overlaid(rows, self.appended(updates_of(table)), table) if self.folders(updates_of(table)) else rows
+    def filed(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or some folders with the `FOLDER` that each lies in, and its batch if the table has them.
 
-    def appended(self, table: Table) -> DataFrame:
-        """The rows without their updates, which is all it takes to tell the keys that were appended."""
-        folders = self.folders(table)
-        if not folders:
-            return frame_of(self.spark, table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*folders).select(*table.columns)
+        The batch is a partition column, so a filter or join on it skips all other batches' files.
+        """
+        dated = table.filed_by == BATCH_DATE
+        ddl = table.ddl + f", {BATCH_DATE} date" * dated
+        by_directory, scans = defaultdict(list), []
+        for folder in self.folders(table) if folders is None else folders:
+            by_directory[split_folder(folder)[0]].append(folder)
+        # Spark prunes a union by a join only if its first scan has partitions, and attached folders are the oldest.
+        for directory, own in reversed(by_directory.items()):
+            if own == [directory]:
+                rows, below = _dated(table, self._scan(table.ddl, own).select(*table.columns)), F.lit("")
+            else:
+                rows = self._scan(f"{ddl}, {PART} string", own, basePath=directory)
+                below = F.regexp_extract("_metadata.file_path", rf"({_PARTITIONS})/[^/]+\z", 1)
+            folder = F.concat(F.lit(directory), below).alias(FOLDER)
+            scans.append(rows.select(*table.columns, *[BATCH_DATE] * dated, folder))
+        return stack(scans or [frame_of(self.spark, f"{ddl}, {FOLDER} string")])
+
+    def _scan(self, ddl: str, folders: Collection[str], **options: str) -> DataFrame:
+        return self.spark.read.schema(ddl).options(**options).parquet(*map(escape_glob, folders))
 
     def _resolve(self, folder: str) -> str:
         """The warehouse's own folders are listed relative to its root, so that it can be moved."""
         return f"{self.root}/{folder[2:]}" if folder.startswith("./") else folder
 
 
+def _dated(table: Table, rows: DataFrame) -> DataFrame:
+    """Facts that came with no batch count towards the day on which they were last modified."""
+    return rows.withColumn(BATCH_DATE, day_of("modifieddate")) if table.filed_by == BATCH_DATE else rows
+
+
+def regrouped(table: Table, rows: DataFrame) -> DataFrame:
+    """`rows` shuffled so that each of the table's folders gets few files, and a large one many tasks."""
+    return rows.hint("rebalance", *[BATCH_DATE] * (table.filed_by == BATCH_DATE))
+
+
 class Change(Snapshot):
     """Writes on top of a snapshot. It reads its own writes, which nobody else sees before the commit."""
 
     def create(self, table: Table) -> None:
         """Add an empty table, unless it exists."""
         if table.name not in self.tables:
-            self.replace(table, frame_of(self.spark, table.ddl))
+            folder = _new_part(table) + (f"/{table.filed_by}={NULL_PARTITION}" if table.filed_by else "")
+            frame_of(self.spark, table.ddl).write.parquet(self._resolve(folder))
+            self.tables[table.name] = [folder]
 
     def attach(self, table: Table, folders: Sequence[str]) -> None:
         """Take Parquet that lies elsewhere as the table's rows, without copying or ever changing it."""
         self.tables[table.name] = [Storage(self.spark, folder).absolute(folder) for folder in folders]
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, matched by column name, and return them as written."""
-        folder = self._write(table, rows)
-        self.tables.setdefault(table.name, []).append(folder)
-        return self.spark.read.schema(table.ddl).parquet(self._resolve(folder))
+    def append(self, table: Table, rows: DataFrame) -> list[str]:
+        """Add rows, matched by column name, and return the folders that they were written to."""
+        written = self._write(table, rows)
+        self.tables.setdefault(table.name, []).extend(written)
+        return [self._resolve(folder) for folder in written]
+
+    def appended(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`append` rows and return them as written."""
+        return self.filed(table, self.append(table, rows)).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.tables[table.name] = [self._write(table, rows)]
-        self.tables.pop(updates_of(table).name, None)
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Let whole rows, one per key, stand in for the stored ones. The table is rewritten only now and then."""
-        updates = updates_of(table)
-        if not self.folders(table):
-            self.replace(table, rows)
-        elif not self.folders(updates):
-            self.replace(updates, rows)
-        elif estimated_bytes(self.appended(updates)) > estimated_bytes(self.appended(table)) * _MOST_UPDATED_SHARE:
-            self.replace(table, _overlaid(self.read(table), rows, table))
-        else:
-            self.replace(updates, _overlaid(self.appended(updates), rows, table))
+        self.tables[table.name] = self._write(table, rows)
+
+    def rewrite(self, table: Table, folders: Collection[str], gone: DataFrame, rows: DataFrame) -> None:
+        """Take the keys in `gone` out of the `folders` that hold them, and add `rows`. No other folder is touched."""
+        stored = self.filed(table, folders).drop(FOLDER)
+        merged = stack([stored.join(gone.select(table.key), table.key, "left_anti"), rows])
+        if table.filed_by != BATCH_DATE:
+            # Without this, each rewrite would leave more and smaller files than it found.
+            tasks = (estimated_bytes(stored) + estimated_bytes(rows)) // _TASK_BYTES + 1
+            merged = merged.coalesce(min(tasks, _MOST_TASKS))
+        elif not all(split_folder(folder)[1] for folder in folders):
+            merged = regrouped(table, merged)
+        replaced = set(folders)
+        untouched = [folder for folder in self.tables.get(table.name, []) if self._resolve(folder) not in replaced]
+        self.tables[table.name] = untouched + self._write(table, merged)
 
     def merge_latest(self, table: Table, count: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table's `count` newest folders by one with their merged rows. Older ones stay as they are."""
-        newest = self.spark.read.schema(table.ddl).parquet(*self.folders(table)[-count:])
-        self.tables[table.name][-count:] = [self._write(table, merge(newest))]
+        newest = self._scan(table.ddl, self.folders(table)[-count:])
+        self.tables[table.name][-count:] = self._write(table, merge(newest))
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        part, typed = _new_part(table), [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
+        if not table.filed_by:
+            rows.selectExpr(*typed).write.parquet(self._resolve(part))
+            return [part]
+        if table.filed_by == SLICE:
+            rows = rows.withColumn(SLICE, F.expr(f"spark_partition_id() div {_TASKS_PER_SLICE}"))
+        elif BATCH_DATE not in rows.columns:
+            rows = regrouped(table, _dated(table, rows))
+        rows.selectExpr(*typed, table.filed_by).write.partitionBy(table.filed_by).parquet(self._resolve(part))
+        return [f"{part}/{name}" for name in Storage(self.spark, self.root).names(self._resolve(part)) if "=" in name]
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"./{table.name}/{uuid4().hex}"
-        typed = [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields]
-        rows.selectExpr(*typed).write.parquet(self._resolve(folder))
-        return folder
+
+def _new_part(table: Table) -> str:
+    return f"./{table.name}/{PART}={uuid4().hex}"
 
 
 class Warehouse:
-    """The tables below `root`."""
+    """The tables below `root`.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    `followers` keep something in step with the tables, such as an index. Each gets the state after every change, and
+    must be able to catch up from any earlier one, since a job may stop before they are called.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, followers: Sequence[Callable[[Snapshot], None]] = ()):
+        self.spark, self.root, self._followers = spark, root, followers
         self._storage = Storage(spark, root)
         self._known_version = 0
 
@@ -153,6 +206,8 @@ class Warehouse:
         if (change.tables, change.notes) != (before.tables, before.notes):
             commit = json.dumps({"tables": change.tables, "notes": change.notes}, indent=1)
             self._storage.publish_text(self._commit_path(version + 1), commit)
+        for follow in self._followers:
+            follow(change)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
