@@ -30,7 +30,7 @@ from tillhouse.llm.columns import RELEASE_SHUFFLES, column, row_key, setting
 from tillhouse.llm.meetings import Verifier
 from tillhouse.llm.odd_sketch import Sketcher
 from tillhouse.llm.shingles import shingle_sets
-from tillhouse.operators.bloom import rows_matching
+from tillhouse.operators.bloom import screened
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import skew_join
@@ -72,7 +72,7 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame
             yield pa.record_batch({"class": batch["class"], "tokens": blobs(*shingle_sets(batch["text"], width))})
 
     wanted = candidates.select("key", "class")
-    own = rows_matching(texts, wanted, ["key"]).dropDuplicates(["key"]).join(wanted, "key")
+    own = screened(texts, wanted, ["key"]).dropDuplicates(["key"]).join(wanted, "key")
     return own.select("class", "text").mapInArrow(shingle, "class bigint, tokens binary")
 
 
@@ -96,7 +96,7 @@ class _Linker:
         """The classes that share a bucket, with just those `buckets`, their `leader` and their `block`."""
         entries = classes.select("class", F.explode("buckets").alias("bucket"))
         crowds = self.keep(entries.groupBy("bucket").count().where(F.col("count") > 1))
-        sharing = skew_join(entries, crowds, "bucket").groupBy("class")
+        sharing = skew_join(self.keep(screened(entries, crowds, ["bucket"])), crowds, "bucket").groupBy("class")
         standing = F.struct(F.sum("count").alias("meets"), "class").alias("standing")
         shared = self.keep(sharing.agg(F.collect_list("bucket").alias("buckets"), standing))
 
