@@ -38,16 +38,38 @@ def test_replies_are_linked_through_rewrapped_trimmed_and_nested_quotes(spark):
             (1, 2, "Two hours.", 0, 0, 1, 1),
             (1, 3, "Then keep it warm.\nMy baker wrote:\nuse the oven", 0, 0, 1, 2),
             (1, 4, "Thanks, 3 > 2.", 2, 0, 2, 3),
-            (1, 5, "Agreed.", 2, 0, 2, 4),
+            (1, 5, "> a message that was lost\nAgreed.", 2, 0, 2, 4),
             (1, 1, "An unrelated notice", None, 1, 0, 5),
-            (1, 6, "Too early.", None, 6, 0, 6),
+            (1, 6, "> Said only later\nToo early.", None, 6, 0, 6),
             (1, 7, "Said only later", None, 7, 0, 7),
-            (2, 8, "Another conversation.", None, 8, 0, 0),
+            (2, 8, "> Two hours.\nAnother conversation.", None, 8, 0, 0),
         ]
     )
     chats = {(row["conv_id"], row["part"]): row for row in records(format_chats(linked, part_messages=5))}
     assert [[each["turn"] for each in chats[1, part]["messages"]] for part in (0, 1)] == [[0, 2, 3, 4, 5], [1, 6, 7]]
-    assert chats[2, 0]["text"] == "<|eve|>\nAnother conversation."
+    assert chats[2, 0]["text"] == "<|eve|>\n> Two hours.\nAnother conversation."
+
+
+def test_code_and_quotes_from_elsewhere_stay_while_quoted_code_goes(spark):
+    code = "Try this:\n```python\n>>> 1 + 2\n\n> three\n```\nIt adds."
+    saying = "My grandmother said:\n> Haste makes waste.\n>\n> And waste makes want.\nSo wait."
+    reply = "Bo wrote:\n> " + code.replace("\n", "\n> ") + f"\n{saying}"
+    texts = ["three", code, saying, reply, "~~~\n> three"]
+    linked = link_quotations(frame_of(spark, MESSAGES, [(1, n, "user", text) for n, text in enumerate(texts)]))
+    assert bag(linked.select("turn", "text", "reply_to")) == bag(
+        [(0, "three", None), (1, code, None), (2, saying, None), (3, saying, 1), (4, texts[4], None)]
+    )
+
+
+def test_short_and_repeated_passages_link_to_the_last_one_who_said_them(spark, as_on_a_cluster):
+    rng, sayings = random.Random(5), ["Yes.", "No", "Yes, please go ahead.", "Why?"]
+    said, quoted = ([rng.choice(sayings) for _ in range(80)] for _ in range(2))
+    own = [f"{prose(rng, 3)}\n{saying}" for saying in said]
+    rows = [(1, n, "user", f"> {quoted[n]}\n{own[n]}") for n in range(80)]
+    parents = [max((earlier for earlier in range(n) if said[earlier] == quoted[n]), default=None) for n in range(80)]
+    assert bag(link_quotations(frame_of(spark, MESSAGES, rows)).select("turn", "reply_to", "text")) == bag(
+        (n, parent, rows[n][3] if parent is None else own[n]) for n, parent in enumerate(parents)
+    )
 
 
 def test_a_deep_chain_and_a_much_quoted_message_are_rebuilt(spark, as_on_a_cluster):

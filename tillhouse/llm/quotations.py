@@ -1,15 +1,18 @@
 """Rebuilding conversations from messages that quote each other, as in mail and forums.
 
-Quoted passages are hashed and joined to the messages that first said them. That gives each message its parent;
+Quoted passages are hashed and joined to the messages that last said them. That gives each message its parent;
 pointer jumping gives it its thread and depth. No step holds a whole conversation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import column, let, or_empty, with_computed, words
+from tillhouse.operators.bloom import screened
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import cumulative
 from tillhouse.sources.scratch import materialize, materialized
@@ -17,65 +20,123 @@ from tillhouse.sources.scratch import materialize, materialized
 _QUOTE_MARKS = r"^[ \t>]*"
 # How mail programs introduce a quotation, in English, French, German and Spanish.
 _ATTRIBUTION = r"(?iu)\b(wrote|writes|said|a écrit|schrieb|escribió) ?:\s*$"
-# A single line of a passage is evidence only from this length on.
-_LEAST_LINE_CHARS = 20
+_FENCE = r" {0,3}(```|~~~)"
+# A fenced block of code, up to its closing fence or the end, or else one line.
+_BLOCK_OR_LINE = rf"(?sd)(?:\A|\G(?<=\n))((?={_FENCE}[^`\n]*\n).*?(?:\n {{0,3}}\2[^\n]*|\z)|[^\n]*)\n?"
 
 
 def _parse_lines(text: Column) -> Column:
-    """Each line's `raw` text, quote `level` and `plain` words. A line that introduces a quotation is left out."""
+    """Each line's `raw` text, quote `level` and `plain` words, and whether it is the writer's `own`.
+
+    Fenced code is never a quotation. A line that introduces one is not the writer's own and has no plain words.
+    """
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        plain = F.array_join(words(F.lower(F.regexp_replace(line, _QUOTE_MARKS, ""))), " ")
-        return F.struct(line.alias("raw"), level.alias("level"), plain.alias("plain"))
+    def parse(line: Column, fenced: Column) -> Column:
+        marks = F.when(fenced, "").otherwise(F.regexp_extract(line, _QUOTE_MARKS, 0))
+        plain = F.array_join(words(F.lower(F.ltrim(line, F.lit(" \t>")))), " ")
+        return F.struct(line.alias("raw"), F.length(F.translate(marks, " \t", "")).alias("level"), plain.alias("plain"))
 
-    def without_attributions(lines: Column) -> Column:
-        def stays(line: Column, at: Column) -> Column:
+    def block_lines(block: Column) -> Column:
+        return let(F.split(block, "\n"), lambda lines: F.transform(lines, lambda line: parse(line, F.size(lines) > 1)))
+
+    def with_attributions(lines: Column) -> Column:
+        def marked(line: Column, at: Column) -> Column:
             opens_quote = F.coalesce(F.get(lines, at + 1)["level"] > line["level"], F.lit(False))
-            return ~(opens_quote & line["raw"].rlike(_ATTRIBUTION))
+            introduction = line.withField("plain", F.lit("")).withField("own", F.lit(False))
+            introduces = opens_quote & line["raw"].rlike(_ATTRIBUTION)
+            return F.when(introduces, introduction).otherwise(line.withField("own", line["level"] == 0))
 
-        return F.filter(lines, stays)
+        return F.transform(lines, marked)
 
-    return let(F.transform(F.split(or_empty(text), "\r?\n"), parse), without_attributions)
+    blocks = F.regexp_extract_all(F.replace(or_empty(text), F.lit("\r\n"), F.lit("\n")), F.lit(_BLOCK_OR_LINE))
+    return let(F.flatten(F.transform(blocks, block_lines)), with_attributions)
 
 
-def _passages(lines: Column) -> Column:
-    """The `level`, `hash` and `chars` of each paragraph, which survives rewrapping, and of each longer line."""
+def _places(lines: Column, wanted: Callable[[Column, Column], Column]) -> Column:
+    return F.array_compact(F.transform(lines, lambda line, at: F.when(wanted(line, at), at)))
 
-    def marked(line: Column, at: Column) -> Column:
-        before = F.get(lines, at - 1)
-        continues = (before["level"] == line["level"]) & (before["plain"] != "")
-        opening = F.when(continues, " ").otherwise(F.concat(F.lit("\n"), line["level"], F.lit(" ")))
-        return F.when(line["plain"] != "", F.concat(opening, line["plain"]))
 
-    def passage(level: Column, plain: Column) -> Column:
-        return F.struct(level.alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("chars"))
+def _quoted_places(lines: Column) -> Column:
+    return _places(lines, lambda line, _: (line["level"] > 0) & (line["plain"] != ""))
 
-    def paragraph(run: Column) -> Column:
-        return let(F.split(run, " ", 2), lambda parts: passage(parts[0].cast("int"), parts[1]))
 
-    runs = F.array_remove(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), "")
-    long_lines = F.filter(lines, lambda line: F.length(line["plain"]) >= _LEAST_LINE_CHARS)
-    return F.concat(
-        F.transform(runs, paragraph), F.transform(long_lines, lambda line: passage(line["level"], line["plain"]))
-    )
+def _passages(lines: Column, scope: Column) -> Column:
+    """Each paragraph, which survives rewrapping, and each line: `hash`, `level`, `chars`, `first` and `last` line."""
+
+    def edges(step: int) -> Column:
+        def is_edge(line: Column, at: Column) -> Column:
+            beside = F.get(lines, at + step)
+            joins = F.coalesce((beside["level"] == line["level"]) & (beside["plain"] != ""), F.lit(False))
+            return (line["plain"] != "") & ~joins
+
+        return _places(lines, is_edge)
+
+    def passage(first: Column, last: Column) -> Column:
+        def described(plain: Column) -> Column:
+            facts = {"hash": F.xxhash64(scope, plain), "level": lines[first]["level"], "chars": F.length(plain)}
+            return F.struct(*[value.alias(name) for name, value in (facts | {"first": first, "last": last}).items()])
+
+        return let(F.array_join(F.transform(F.sequence(first, last), lambda at: lines[at]["plain"]), " "), described)
+
+    def with_lines(first: Column, last: Column) -> Column:
+        whole, parts = F.array(passage(first, last)), F.transform(F.sequence(first, last), lambda at: passage(at, at))
+        return F.when(first == last, whole).otherwise(F.concat(whole, parts))
 
+    return F.flatten(F.zip_with(edges(-1), edges(1), with_lines))
 
-def _own_text(lines: Column) -> Column:
-    own = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["raw"], "\n")
-    return F.btrim(own, F.lit("\n\r\t "))
+
+def _own_text(lines: Column, strange: Column) -> Column:
+    """The writer's own lines, and the quoted ones at the places `strange` with the lines that lead up to them."""
+    wordless = _places(lines, lambda line, _: line["plain"] == "")
+    leading = F.array_intersect(wordless, F.flatten(F.transform(strange, lambda at: F.array(at - 1, at - 2))))
+    staying = F.sort_array(F.array_union(_places(lines, lambda line, _: line["own"]), F.concat(strange, leading)))
+    return F.btrim(F.array_join(F.transform(staying, lambda at: lines[at]["raw"]), "\n"), F.lit("\n\r\t "))
+
+
+def _latest_speakers(quotes: DataFrame, said: DataFrame) -> DataFrame:
+    """`quotes` with the last earlier message that said their passage as `parent`, however many have said it."""
+    speakers = said.join(quotes.select("hash").distinct(), "hash").distinct().withColumn("level", F.lit(0))
+    # A message's quotes sort before its own words, so that it never answers itself.
+    order, speaks = [F.col("message"), F.col("level").desc(), F.col("first")], F.col("level") == 0
+    counted = cumulative(stack([quotes.distinct(), speakers]), ["hash"], order, nth=speaks.cast("int"))
+    parents = counted.where(speaks).select("hash", "nth", F.col("message").alias("parent"))
+    return counted.where(~speaks).join(parents, ["hash", "nth"]).select(*quotes.columns, "parent")
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """Per message that quotes an earlier one, its `parent`: the source of most text at the shallowest level found."""
-    passages = parsed.select("scope", "message", F.inline("passages"))
-    firsts = passages.where(F.col("level") == 0).groupBy("scope", "hash").agg(F.min("message").alias("parent"))
-    with materialized(firsts) as originals:
-        quotes = passages.where(F.col("level") > 0).join(originals, ["scope", "hash"])
-        earlier = quotes.where(F.col("parent") < F.col("message"))
-        evidence = earlier.groupBy("scope", "message", "parent", "level").agg(F.sum("chars").alias("chars"))
+    """Per message that quotes earlier ones: the places of the `matched` lines, and its `parent`.
+
+    That is the source of most text at the shallowest level found.
+    """
+    passages, message = parsed.select("scope", "message", F.inline("passages")), F.col("message")
+    said, quoted = passages.where("level = 0").select("hash", "message"), passages.where("level > 0")
+    spans = said.groupBy("hash").agg(F.min(message).alias("earliest"), F.max(message).alias("parent"))
+    with (
+        materialized(spans) as originals,
+        materialized(quoted.join(originals, "hash").where(message > F.col("earliest")).drop("earliest")) as quotes,
+    ):
+        # Nearly always the last message to say a passage comes before the quote, and then there is no need to search.
+        sourced, between = quotes.where(message > F.col("parent")), quotes.where(message <= F.col("parent"))
+        if not between.isEmpty():
+            sourced = stack([sourced, _latest_speakers(between.drop("parent"), said)])
+        by_source = sourced.repartition("scope", "message").groupBy("scope", "message", "parent", "level")
+        evidence = by_source.agg(F.sum("chars").alias("chars"), F.collect_set(F.sequence("first", "last")).alias("at"))
         best = F.max(F.struct(-F.col("level"), "chars", "parent"))["parent"]
-        return materialize(evidence.groupBy("scope", "message").agg(best.alias("parent")))
+        matched = F.array_distinct(F.flatten(F.flatten(F.collect_list("at"))))
+        return materialize(evidence.groupBy("scope", "message").agg(best.alias("parent"), matched.alias("matched")))
+
+
+def _texts(keyed: DataFrame, parsed: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each message's text without the quotes that were matched. Only those that have others are read a second time."""
+    on, nothing = ["scope", "message"], F.array().cast("array<int>")
+    compared = parsed.select(*on, "quoted").where(F.size("quoted") > 0).distinct().join(parents, on, "left")
+    strange = compared.select(*on, F.array_except("quoted", F.coalesce("matched", nothing)).alias("strange"))
+    strange, texts = materialize(strange.where(F.size("strange") > 0)), parsed.select(*on, "text").dropDuplicates(on)
+    if strange.isEmpty():
+        return texts
+    again = screened(keyed, strange, on).dropDuplicates(on).join(strange, on)
+    kept = let(_parse_lines(F.col("text")), lambda lines: _own_text(lines, F.col("strange")))
+    return stack([texts.join(strange, on, "left_anti"), again.select(*on, kept.alias("text"))])
 
 
 def _threads(parents: DataFrame) -> DataFrame:
@@ -113,9 +174,11 @@ def link_quotations(
     scope, thread by thread and depth by depth, so that a message always follows the one it answers. If the directly
     quoted message is missing, a deeper quote level links to the nearest ancestor that is there.
 
-    A passage that several messages say belongs to the first; ties between parents go to the later one. A message
-    with no known quote begins a thread, so a conversation without quotes keeps its order. Null text is empty, a null
-    scope is a scope and a null turn comes first. Equal rows are one message. Other columns are ignored.
+    Only what was matched to a message is removed, with the line that introduces it. Fenced code and quotes from
+    elsewhere stay. A passage that several messages say belongs to the last one before the quote, and ties between
+    parents go to the later one. A message with no known quote begins a thread, so a conversation without quotes keeps
+    its order. Null text is empty and a long one counts whole, a null scope is a scope and a null turn comes first.
+    Equal rows are one message, and no rows give no rows. Other columns are ignored.
     """
     identity = F.struct(
         column(order).alias("turn"), column(role).alias("role"), F.xxhash64(or_empty(column(text))).alias("content")
@@ -123,18 +186,20 @@ def link_quotations(
     keyed = messages.select(
         F.struct(column(scope).alias("id")).alias("scope"), identity.alias("message"), column(text).alias("text")
     )
-    lined = with_computed(keyed, "lines", _parse_lines(F.col("text")))
-    parsed = materialize(
-        lined.select(
-            "scope", "message", _own_text(F.col("lines")).alias("text"), _passages(F.col("lines")).alias("passages")
-        )
-    )
-
-    placed = parsed.select("scope", "message").distinct().join(_threads(_parents(parsed)), ["scope", "message"], "left")
+    lines = F.col("lines")
+    found = {
+        "text": _own_text(lines, F.array().cast("array<int>")),
+        "passages": _passages(lines, F.col("scope")),
+        "quoted": _quoted_places(lines),
+    }
+    parsed = materialize(with_computed(keyed, "lines", _parse_lines(F.col("text"))).withColumns(found).drop("lines"))
+    parents = _parents(parsed)
+
+    threads = _threads(parents.drop("matched"))
+    placed = parsed.select("scope", "message").distinct().join(threads, ["scope", "message"], "left")
     placed = placed.withColumns({"root": F.coalesce("root", "message"), "depth": F.coalesce("depth", F.lit(0))})
     ordered = cumulative(placed, ["scope"], [F.col("root"), F.col("depth"), F.col("message")], position=F.lit(1))
-    texts = parsed.select("scope", "message", "text").dropDuplicates(["scope", "message"])
-    return ordered.join(texts, ["scope", "message"]).select(
+    return ordered.join(_texts(keyed, parsed, parents), ["scope", "message"]).select(
         F.col("scope.id").alias("conv_id"),
         "message.turn",
         "message.role",
