@@ -1,6 +1,7 @@
 """Patience alignment, and notices planted in made-up text."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows, prose, records
 from tillhouse.llm.license_templates import ALL_TEMPLATES, TEMPLATES, WHOLE_TEXTS
-from tillhouse.llm.licenses import Scanner, scan_licenses
+from tillhouse.llm.licenses import UNKNOWN, Scanner, scan_licenses
 from tillhouse.llm.patience import align, longest_increasing
 
 SCANNER = Scanner(TEMPLATES, 0.8)
@@ -93,3 +94,68 @@ def test_whole_licenses_that_open_alike_are_told_apart_also_side_by_side():
         assert (license, coverage, text[start:end]) == (template.license, 1.0, template.text.rstrip("."))
     found = scanner.scan("\n".join(template.text for template in WHOLE_TEXTS))
     assert [(each.license, each.coverage) for each in found] == [(each.license, 1.0) for each in WHOLE_TEXTS]
+
+
+def gnu_header(subject: str, name: str, version: str) -> str:
+    return (
+        f"This {subject} is free software; you can redistribute it and/or modify it under the terms of the {name} "
+        f"General Public License as published by the Free Software Foundation; either version {version} of the "
+        "License, or (at your option) any later version."
+    )
+
+
+def commons(name: str) -> str:
+    return f"This work is licensed under a Creative Commons {name} License."
+
+
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        (gnu_header("program", "GNU Affero", "3"), ["AGPL-3.0-or-later"]),
+        (gnu_header("library", "GNU Lesser", "3"), ["LGPL-3.0-or-later"]),
+        (gnu_header("library", "GNU Lesser", "2.1"), ["LGPL-2.1-or-later"]),
+        (gnu_header("library", "GNU Lesser", "2"), [UNKNOWN]),
+        (gnu_header("program", "Affero GNU", "3"), [UNKNOWN]),
+        (commons("Attribution-NoDerivs 3.0 Unported"), ["CC-BY-ND-3.0"]),
+        (commons("Attribution-Share Alike 3.0"), ["CC-BY-SA-3.0"]),
+        (commons("Attribution-Non-Commercial 4.0 International"), ["CC-BY-NC-4.0"]),
+        (commons("Attribution-NoRobots 4.0"), [UNKNOWN]),
+        ("Licensed under the Apache Software License, Version 2.0", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"]),
+        ("This file is not licensed under the MIT License.", []),
+        ("It is no longer released under the terms of the GNU General Public License, version 3.", []),
+    ],
+)
+def test_qualifiers_are_never_passed_over_and_denials_are_no_notices(text, licenses):
+    assert [finding.license for finding in SCANNER.scan(f"{FILLER} {text} {FILLER}")] == licenses
+
+
+def common_words(one: list[str], other: list[str]) -> int:
+    """The length of a longest common subsequence."""
+    best = [0] * (len(other) + 1)
+    for word in one:
+        before = best[:]
+        for at, each in enumerate(other):
+            best[at + 1] = before[at] + 1 if word == each else max(before[at + 1], best[at])
+    return best[-1]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_a_reworded_notice_gets_the_license_that_aligning_every_template_at_every_place_gives(seed):
+    def split(text: str) -> list[str]:
+        return re.findall("[0-9a-z]+", text.lower())
+
+    rng = random.Random(seed)
+    planted = rng.choice([template for template in TEMPLATES if 10 <= len(split(template.text)) <= 16])
+    notice = split(planted.text)
+    notice[rng.choice([at for at, word in enumerate(notice[:4]) if word not in split(planted.key_words)])] = "changed"
+    text, ranked = [*prose(rng, 3).split(), *notice, *prose(rng, 3).split()], []
+    for template in TEMPLATES:
+        wording, key_words = split(template.text), set(split(template.key_words))
+        for start, end in combinations(range(len(text) + 1), 2) if key_words <= set(text) else ():
+            if (matched := common_words(wording, text[start:end])) >= 0.8 * len(wording):
+                coverage = matched / max(len(wording), end - start)
+                ranked.append((matched * coverage**2, template.license, coverage))
+    (finding,) = SCANNER.scan(" ".join(text))
+    assert finding[:2] == max(ranked)[1:] and finding.license == planted.license

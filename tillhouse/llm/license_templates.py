@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,30 @@ _NAMED = (
     ("AGPL-3.0", "GNU Affero General Public License, version 3", "affero gnu 3"),
     ("CC0-1.0", "CC0 1.0", "cc0"),
 )
-# The Creative Commons conditions beyond attribution, abbreviated and in full.
-_CREATIVE_COMMONS = (
-    ("", ""),
-    ("-SA", "-ShareAlike"),
-    ("-ND", "-NoDerivatives"),
-    ("-NC", "-NonCommercial"),
-    ("-NC-SA", "-NonCommercial-ShareAlike"),
-    ("-NC-ND", "-NonCommercial-NoDerivatives"),
+# The Creative Commons conditions beyond attribution with their usual spellings, and how licenses combine them.
+_CONDITIONS = {
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "SA": ("ShareAlike", "Share Alike"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+}
+_COMBINATIONS = ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND"))
+# The GNU licenses as their standard headers give them: SPDX identifier, qualifier and version.
+_GNU_HEADERS = (
+    ("GPL-2.0", "", "2"),
+    ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library ", "2"),
+    ("LGPL-2.1", "Lesser ", "2.1"),
+    ("LGPL-3.0", "Lesser ", "3"),
+    ("AGPL-3.0", "Affero ", "3"),
 )
+# Words that turn one license into another, so that no match may pass over them next to its name.
+QUALIFIERS = frozenset(
+    "affero lesser library nc nd sa non noncommercial commercial sharealike alike noderivs noderivatives".split()
+)
+# Words that may stand within a license's name without making it another.
+FILLERS = frozenset("the software public license licence version v".split())
+# Words that deny the notice which they stand in or just before; t is the end of isn't.
+NEGATIONS = frozenset("not never longer t".split())
 # The sentences of the short licenses.
 _MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -115,13 +131,13 @@ _QUOTED = (
     ),
     *(
         Template(
-            f"GPL-{version}.0-or-later",
+            f"{license}-or-later",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            f"General Public License as published by the Free Software Foundation, either version {version} of the "
-            "License, or (at your option) any later version.",
-            f"gnu general {version}",
+            f"{qualifier}General Public License as published by the Free Software Foundation, either version {version} "
+            "of the License, or (at your option) any later version.",
+            f"gnu {qualifier}general {version}",
         )
-        for version in (2, 3)
+        for license, qualifier, version in _GNU_HEADERS
     ),
     Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
 )
@@ -129,16 +145,23 @@ _QUOTED = (
 
 def _creative_commons() -> list[Template]:
     templates = []
-    for short, full in _CREATIVE_COMMONS:
-        for version in (3, 4):
-            license = f"CC-BY{short}-{version}.0"
-            templates += _declarations(license, f"CC BY{short} {version}.0", f"cc by{short} {version}")
-            sentence = f"This work is licensed under a Creative Commons Attribution{full} {version}.0 License"
-            templates.append(Template(license, sentence, f"commons attribution{full} {version}"))
+    for conditions, version in product(_COMBINATIONS, (3, 4)):
+        short = "-".join(("BY", *conditions))
+        license = f"CC-{short}-{version}.0"
+        templates += _declarations(license, f"CC {short} {version}.0", f"cc {short} {version}")
+        for spellings in product(*map(_CONDITIONS.get, conditions)):
+            full = "-".join(("Attribution", *spellings))
+            sentence = f"This work is licensed under a Creative Commons {full} {version}.0 License"
+            templates.append(Template(license, sentence, f"commons {full} {version}"))
     return templates
 
 
-TEMPLATES = (*(template for named in _NAMED for template in _declarations(*named)), *_creative_commons(), *_QUOTED)
+_NOTICES = (*(template for named in _NAMED for template in _declarations(*named)), *_creative_commons(), *_QUOTED)
+_TAGS = (
+    Template(license, f"SPDX-License-Identifier: {license}", f"spdx {license}")
+    for license in sorted({template.license for template in _NOTICES} | {"0BSD", "BSD-4-Clause", "MIT-0"})
+)
+TEMPLATES = (*_NOTICES, *_TAGS)
 # Whole texts tell apart the licenses that open alike. Where one matches, it outweighs its own granting sentence.
 WHOLE_TEXTS = (
     Template("MIT", f"{_MIT_GRANT}: {_MIT_CONDITION} {_MIT_DISCLAIMER}"),

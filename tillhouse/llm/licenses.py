@@ -15,17 +15,21 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillhouse.llm.columns import column, with_computed
-from tillhouse.llm.license_templates import ALL_TEMPLATES, Template
-from tillhouse.llm.patience import align
+from tillhouse.llm.license_templates import ALL_TEMPLATES, FILLERS, NEGATIONS, QUALIFIERS, Template
+from tillhouse.llm.patience import Pair, align
+
+# The SPDX term for a notice whose license cannot be told.
+UNKNOWN = "NOASSERTION"
 
 _WORD = re.compile("[0-9A-Za-z]+")
 _FINDINGS = "array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
 # A notice may stretch to this many times its template's words.
 _STRETCH = 1.5
+_DENIED = ""
 
 
 class Finding(NamedTuple):
-    """A notice: the share of its template's words that were matched, and its span in code points."""
+    """A notice: the matched share of its template's words or, if lower, of its own, and its span in code points."""
 
     license: str
     coverage: float
@@ -49,6 +53,23 @@ def _seeds(wording: Sequence[str], key_words: Sequence[str], least_coverage: flo
     return rarest[: sum(matched / len(wording) >= least_coverage for matched in range(1, len(wording) + 1))]
 
 
+def _license_of(template: Template, key_words: set[str], found: Sequence[str], pairs: Sequence[Pair]) -> str:
+    """What an alignment shows, given the words that it passed over.
+
+    These can deny a declaration, or make the license that it names another. Quoted texts have no name to alter.
+    """
+    places = [place for _, place in pairs]
+    if not (name := [place for place in places if found[place] in key_words]):
+        return template.license
+    passed = set(range(places[0], places[-1])).difference(places)
+    before = found[max(0, places[0] - pairs[0][0] - 1) : places[0]]
+    if NEGATIONS.intersection([*before, *[found[at] for at in passed if at < name[0]]]):
+        return _DENIED
+    within = {found[at] for at in passed if name[0] < at < name[-1]}
+    around = {found[at] for at in passed if at >= name[0] - 1}
+    return UNKNOWN if within - FILLERS or around & QUALIFIERS else template.license
+
+
 class Scanner:
     """Aligns each template around every place where a text has one of its seed words."""
 
@@ -77,23 +98,27 @@ class Scanner:
             before = [(seed - 1 - i, at - 1 - j) for i, j in align(wording[:seed][::-1], found[low:at][::-1])]
             pairs = before[::-1] + [(seed + i, at + j) for i, j in align(wording[seed:], found[at:high])]
             places = [place for _, place in pairs]
-            coverage = len(places) / len(wording)
-            if coverage >= self._least_coverage and key_words <= {found[place] for place in places}:
+            if len(places) / len(wording) >= self._least_coverage and key_words <= {found[place] for place in places}:
                 aligned.update((template, *pair) for pair in pairs)
-                yield len(places), Finding(template.license, coverage, places[0], places[-1] + 1)
+                license, start, end = _license_of(template, key_words, found, pairs), places[0], places[-1] + 1
+                yield len(places), Finding(license, len(places) / max(len(wording), end - start), start, end)
 
     def scan(self, text: str) -> list[Finding]:
-        """The notices in `text`, in order. Of overlapping ones the best stays: most words, weighted by coverage."""
+        """The notices in `text`, in order.
+
+        Of overlapping ones the best stays: one that is not unknown, and then the most words, weighted by coverage.
+        """
         found, aligned = _words(text), set()
         seeded = (at for at, word in enumerate(found) if word in self._by_seed)
         matches = [match for at in seeded for match in self._matches(found, at, aligned)]
         taken, chosen = bytearray(len(found)), []
-        for _, finding in sorted(matches, key=lambda match: (-match[0] * match[1].coverage ** 2, match[1])):
+        ranked = sorted((each.license == UNKNOWN, -matched * each.coverage**2, each) for matched, each in matches)
+        for *_, finding in ranked:
             if not any(taken[finding.start : finding.end]):
                 taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
                 chosen.append(finding)
         spans = [word.span() for word in _WORD.finditer(text)] if chosen else []
-        chosen.sort(key=lambda finding: finding.start)
+        chosen = sorted((each for each in chosen if each.license != _DENIED), key=lambda finding: finding.start)
         return [each._replace(start=spans[each.start][0], end=spans[each.end - 1][1]) for each in chosen]
 
     def scan_all(self, texts: pa.Array) -> list[list[Finding]]:
@@ -112,10 +137,13 @@ def scan_licenses(
 ) -> DataFrame:
     """`documents` with the `notices` in their whole text, and the `license` and `coverage` of the best covered one.
 
-    A notice has its license, the share of the template's words that align, and its span in code points from 0,
-    end excluded. Words are runs of ASCII letters and digits, in any case. Ties in coverage go to the earlier
-    notice. Null and empty texts have no notices and a null license. Each row is scanned on its own, without a
-    shuffle, so ids may be null or repeat.
+    A notice has its license, its coverage, and its span in code points from 0, end excluded. It takes `least_coverage`
+    of a template's words; extra words lower the coverage that is reported. A notice with an unfamiliar qualifier is
+    `UNKNOWN`, and a denied one ("not licensed under") is none. Words are runs of ASCII letters and digits, in any case.
+
+    Ties in coverage go to the earlier notice. Null and empty texts have no notices and a null license. Each row is
+    scanned whole and on its own, without a shuffle, so ids may be null or repeat and no rows give no rows. Other
+    columns pass through, unless a result has their name.
     """
     scanner, arrow_type = Scanner(templates, least_coverage), to_arrow_type(DataType.fromDDL(_FINDINGS))
 
