@@ -1,7 +1,8 @@
 """The quality rules against counting in plain Python."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 from tests.llm.corpus import documents, odd_rows, prose, records, words_of
 from tests.support import plan_of
@@ -57,6 +58,50 @@ def test_lines_above_a_hosts_limits_go_and_depleted_documents_are_rejected(spark
         return tuple(found[doc_id][name] for name in ("clean_text", "n_removed_lines", "n_removed_words", "reason"))
 
     assert [verdict(n) for n in range(11)] == [(f"\n{bodies[n]}", 2, 10, None) for n in range(11)]
-    assert [verdict(n) for n in range(11, 16)] == [(bodies[n], 1, 35, "depleted") for n in range(11, 16)]
+    assert verdict(11) == (f"{banner}\n{bodies[11]}", 0, 0, None)
+    assert [verdict(n) for n in range(12, 16)] == [(bodies[n], 1, 35, "depleted") for n in range(12, 16)]
     assert all(verdict(doc_id) == (text, 0, 0, None) for doc_id, text, _ in rows if doc_id >= 20)
     assert all(row["kept"] == (row["reason"] is None) for row in found.values())
+
+
+def plainly_cleaned(rows: list[tuple]) -> dict[int, str]:
+    """Each text without the lines that go by the default limits."""
+
+    def plain(text: str) -> tuple:
+        return tuple(words_of(re.sub("[0-9]+", "0", text.lower())))
+
+    contents, holders, texts = defaultdict(set), defaultdict(list), {doc_id: text for doc_id, text, _ in rows}
+    lines = {doc_id: [(host, plain(line)) for line in text.split("\n")] for doc_id, text, host in rows}
+    for doc_id, text, host in rows:
+        contents[host].add(plain(text))
+        for line in filter(lambda line: line[1], lines[doc_id]):
+            holders[line].append(doc_id)
+    counts = {line: len({plain(texts[doc_id]) for doc_id in ids}) for line, ids in holders.items()}
+    frequent = {line for line, n in counts.items() if n > 10 or n > max(4, 0.3 * len(contents[line[0]]))}
+    sizes = {doc_id: len(plain(text)) for doc_id, text in texts.items()}
+    lost = {doc_id: sum(len(line[1]) for line in own if line in frequent) for doc_id, own in lines.items()}
+    keepers = {}
+    for line in frequent:
+        depleted = [each for each in holders[line] if 2 * lost[each] > sizes[each] or sizes[each] - lost[each] < 20]
+        if 2 * len(depleted) > len(holders[line]):
+            keepers[line] = min((each for each in depleted if sizes[each] >= 20), default=None)
+
+    def cleaned(doc_id: int) -> str:
+        both = zip(texts[doc_id].split("\n"), lines[doc_id])
+        return "\n".join(raw for raw, line in both if line not in frequent or keepers.get(line) == doc_id)
+
+    return {doc_id: cleaned(doc_id) for doc_id in texts}
+
+
+def test_line_removal_equals_plain_counting_and_near_copies_leave_their_text_once(spark):
+    rng = random.Random(6)
+    common, article = [prose(rng, rng.randint(1, 15)) for _ in range(25)], [prose(rng, 12) for _ in range(12)]
+    pages = [[*rng.choices(common, k=rng.randrange(6)), prose(rng, rng.randrange(50))] for _ in range(200)]
+    rows = [(n, "\n".join(page), rng.choice(["a", "a", "a", "b", None])) for n, page in enumerate(pages)]
+    rows += [(300 + n, "\n".join([*article[:n], prose(rng, 12), *article[n + 1 :]]), "a") for n in range(12)]
+    rows += [(400 + n, "\n".join([*article, f"{n} views"]), "c") for n in range(11)]
+    found = {row["doc_id"]: row for row in records(apply_line_rules(documents(spark, rows)))}
+
+    assert {doc_id: row["clean_text"] for doc_id, row in found.items()} == plainly_cleaned(rows)
+    whole = [n for n, row in found.items() if n >= 300 and row["kept"] and row["clean_text"] == row["text"]]
+    assert sorted(whole) == [300, *range(400, 411)]

@@ -29,6 +29,9 @@ class Limits:
     repeated_percent: int = 30
     removed_percent: int = 50
 
+    def depletes(self, removed: Column, n_words: Column) -> Column:
+        return (removed * 100 > n_words * self.removed_percent) | (n_words - removed < self.least_words)
+
 
 def _window_hashes(items: Column, width: int = 1) -> Column:
     """A hash of every run of `_WINDOW_WORDS` items, by pairing runs of `width` items into runs twice as long."""
@@ -79,19 +82,24 @@ def text_measures(text: Column) -> Column:
 
 
 def _hashed_lines(documents: DataFrame, key: Column, host: Column, text: Column) -> DataFrame:
-    """One row per line with a word. Its hash ignores case, spacing and the values of numbers."""
+    """One row per line with a word. Its hash, like its text's `content`, ignores case, spacing and numbers' values."""
     plain = F.regexp_replace(F.lower(text), "[0-9]+", "0")
     keyed = documents.select(key.alias("key"), F.xxhash64(host).alias("host"), plain.alias("text"))
-    lines = keyed.select("key", "host", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+
+    def summary(found: Column) -> Column:
+        return F.struct(F.xxhash64(found).alias("content"), F.size(found).alias("total"))
+
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    lines = with_computed(keyed, "whole", let(words(F.col("text")), summary)).select("key", "host", "whole", numbered)
     worded = with_computed(lines, "words", words(F.col("text"))).where(F.size("words") > 0)
     return worded.select(
-        "key", "host", "line_no", F.xxhash64("host", "words").alias("line"), F.size("words").alias("n")
+        "key", "host", "whole.*", "line_no", F.xxhash64("host", "words").alias("line"), F.size("words").alias("n")
     )
 
 
 def _frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
-    """The lines above the limits. Exact copies count as one document, so a copied text is not its own boilerplate."""
-    holders = lines.select("host", "line", F.col("key.content").alias("content"))
+    """The lines above the limits. Texts of equal content count once, so a copied text is not its own boilerplate."""
+    holders = lines.select("host", "line", "content")
     per_line = holders.groupBy("host", "line").agg(F.count_distinct("content").alias("holders"))
     per_host = materialize(holders.groupBy("host").agg(F.count_distinct("content").alias("documents")))
     suspects = per_line.where(F.col("holders") > min(limits.line_documents, limits.least_line_documents))
@@ -99,6 +107,27 @@ def _frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
     return lookup_join(suspects, per_host, "host").where(above).select("line")
 
 
+def _removals(hits: DataFrame, limits: Limits) -> DataFrame:
+    """Per document, which of its frequent lines are `removed`.
+
+    Lines that deplete most of their holders are the body of a text that was copied with small changes. So that it is
+    not lost altogether, each stays in the first document that it would deplete.
+    """
+    found = hits.groupBy("key", "total").agg(F.collect_set(F.struct("line_no", "n", "line")).alias("lines"))
+    depleted = limits.depletes(_word_count(F.col("lines")), F.col("total").cast("bigint"))
+    with materialized(found.withColumn("depleted", depleted)) as holders:
+        held = holders.select("key", "total", "depleted", F.inline("lines"))
+        keeper = F.min(F.when(F.col("depleted") & (F.col("total") >= limits.least_words), F.col("key")))
+        tallies = held.groupBy("line").agg(keeper.alias("key"), F.avg(F.col("depleted").cast("int")).alias("share"))
+        with materialized(tallies.where(F.col("share") > 0.5)) as spared:
+            removed = held.join(spared, ["line", "key"], "left_anti").groupBy("key")
+            return materialize(removed.agg(F.collect_list(F.struct("line_no", "n")).alias("removed")))
+
+
+def _word_count(lines: Column) -> Column:
+    return F.coalesce(F.aggregate(lines["n"], F.lit(0).cast("bigint"), lambda total, more: total + more), F.lit(0))
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -114,29 +143,30 @@ def apply_line_rules(
 
     `base_failed` marks texts that are too short or repeat themselves. The others are `kept` unless removing
     lines depletes them: it takes too large a share of their words or leaves too few. `reason` says which, and
-    `n_removed_lines` and `n_removed_words` how much went.
+    `n_removed_lines` and `n_removed_words` how much went. Of near copies that would deplete each other, the one with
+    the smallest id keeps its text.
 
-    Null and blank texts fail as too short and stay as they are. Null is a host of its own. Rows with null or
-    repeated ids are judged by their own text, and copies alike. Texts are shuffled only if `clean_text` or
-    `text` is read afterwards; frequent lines are split over tasks by Spark's adaptive join.
+    Null and blank texts fail as too short and stay as they are; long ones count whole. A line right at a limit stays.
+    Null is a host of its own. Rows with null or repeated ids are judged by their own text, and copies alike. An empty
+    table gives no rows. Other columns pass through, unless a result has their name. Texts are shuffled only if
+    `clean_text` or `text` is read afterwards; frequent lines are split over tasks by Spark's adaptive join.
     """
     key = row_key(column(id), column(host), column(text))
     with (
         materialized(_hashed_lines(documents, key, column(host), column(text))) as lines,
         materialized(_frequent_lines(lines, limits)) as frequent,
     ):
-        hits = lines.join(frequent, "line", "left_semi")
-        removals = materialize(hits.groupBy("key").agg(F.collect_set(F.struct("line_no", "n")).alias("removed")))
+        removals = _removals(lines.join(frequent, "line", "left_semi"), limits)
 
     own_key, measured, gone = unused(documents, "key", "measured", "gone")
     judged = with_computed(documents.withColumn(own_key, key), measured, text_measures(column(text)))
     judged = attach(judged, F.col(own_key), removals.withColumnRenamed("removed", gone))
     counts = {name: F.col(measured)[name] for name in judged.schema[measured].dataType.names}
     n_words = counts["n_words"]
-    removed = F.coalesce(F.aggregate(F.col(gone)["n"], F.lit(0).cast("bigint"), lambda a, b: a + b), F.lit(0))
+    removed = _word_count(F.col(gone))
     too_short = n_words < limits.least_words
     repetitive = counts["n_repeat_words"] * 100 > n_words * limits.repeated_percent
-    depleted = (removed * 100 > n_words * limits.removed_percent) | (n_words - removed < limits.least_words)
+    depleted = limits.depletes(removed, n_words)
     reason = F.when(too_short, "too_short").when(repetitive, "repetitive").when(depleted, "depleted")
     verdict = {
         "base_failed": too_short | repetitive,
