@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, records
 from tests.support import bag
-from tillhouse.llm.sharding import communication_matrix, draw_without_replacement, shuffle_into_shards
+from tillhouse.llm import sharding
+from tillhouse.llm.sharding import communication_matrix, draw_without_replacement, matrix_lines, shuffle_into_shards
 
 
 def test_draws_follow_the_hypergeometric_law():
@@ -20,10 +21,34 @@ def test_draws_follow_the_hypergeometric_law():
 
 def test_the_matrix_has_exact_margins_beyond_a_billion_rows():
     blocks, targets = np.array([7 * 10**11, 0, 3 * 10**11 + 1]), np.array([5 * 10**11, 5 * 10**11 + 1])
-    matrix = communication_matrix(blocks, targets, seed=-1)
+    matrix = np.array(list(matrix_lines(np.random.default_rng(1), blocks, targets)))
     assert (matrix.sum(axis=1) == blocks).all() and (matrix.sum(axis=0) == targets).all() and matrix.min() == 0
 
 
+def test_a_matrix_drawn_level_by_level_is_filled_like_that_of_a_plain_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_FAN_OUT", 5)
+    sizes = spark.range(100).selectExpr("id AS number", "200L AS rows")
+    matrix = np.zeros((100, 100), np.int64)
+    for cell in communication_matrix(sizes, sizes, 20_000, 100, seed=-1).collect():
+        matrix[cell.block, cell.target] += cell.rows
+    assert set(matrix.sum(axis=0)) == set(matrix.sum(axis=1)) == {200}
+    plain = np.bincount(np.arange(20_000) // 200 * 100 + np.random.default_rng(0).permutation(20_000) // 200)
+    assert np.bincount(matrix.ravel())[:7] == pytest.approx(np.bincount(plain)[:7], abs=200)
+
+
+def test_blocks_keep_their_size_however_many_there_are(spark, monkeypatch):
+    largest = []
+
+    def watched(blocks, targets, *rest):
+        largest.extend(side.agg({"rows": "max"}).first()[0] for side in (blocks, targets))
+        return communication_matrix(blocks, targets, *rest)
+
+    monkeypatch.setattr(sharding, "communication_matrix", watched)
+    sharded = shuffle_into_shards(spark.range(10_000), 1, key=["id"], block_rows=1)
+    assert bag(sharded.select("slot")) == bag((slot,) for slot in range(10_000))
+    assert largest[0] < 10 and largest[1] == 1
+
+
 @pytest.mark.parametrize("shards", [1, 7, 500])
 def test_every_row_gets_a_slot_and_sizes_differ_by_one_at_most(spark, shards):
     table = documents(spark, [(n, "same") for n in range(300)] + odd_rows(), clashing=True)

@@ -3,22 +3,25 @@
 After Gustedt, "Efficient sampling of random permutations" (2008): if the number of rows that each source block
 sends to each target follows the multivariate hypergeometric law, then permuting before and after the exchange
 makes every order of all rows equally likely. No step sorts more than one block or one part of a shard.
+
+The matrix is drawn from coarse to fine. It starts as one cell, and tasks split its lines and its columns in turn,
+keeping only the cells that are not zero. So it is never in one place, and blocks keep their size in any corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import column, unused, with_range
-from tillhouse.operators.frames import frame_of
+from tillhouse.llm.columns import column, unused
+from tillhouse.sources.scratch import materialize, materialized
 
-_MOST_BLOCKS = 4096
-# The matrix is drawn in one place and broadcast. Fewer blocks are used rather than exceeding this (128 MB).
-_MOST_MATRIX_ENTRIES = 4096 * 4096
+_FAN_OUT = 64
+_SIDES = ("block", "target")
 
 
 def draw_without_replacement(random: np.random.Generator, colours: np.ndarray, wanted: int) -> np.ndarray:
@@ -34,14 +37,59 @@ def draw_without_replacement(random: np.random.Generator, colours: np.ndarray, w
     return taken
 
 
-def communication_matrix(block_sizes: np.ndarray, target_sizes: np.ndarray, seed: int) -> np.ndarray:
-    """The rows that each block sends to each target in a uniformly random permutation."""
-    random, room = np.random.default_rng(seed % 2**64), target_sizes.copy()
-    matrix = np.zeros((len(block_sizes), len(target_sizes)), np.int64)
-    for block, size in enumerate(block_sizes):
-        matrix[block] = draw_without_replacement(random, room, int(size))
-        room -= matrix[block]
-    return matrix
+def matrix_lines(random: np.random.Generator, line_sums: np.ndarray, column_sums: np.ndarray) -> Iterator[np.ndarray]:
+    """Line by line, a matrix with these margins, as a uniformly random permutation would fill it."""
+    room = column_sums.copy()
+    for wanted in line_sums:
+        yield (line := draw_without_replacement(random, room, int(wanted)))
+        room -= line
+
+
+def _generator(seed: int, *place: int) -> np.random.Generator:
+    """Each draw has a generator of its own, so a retried task repeats it."""
+    return np.random.default_rng([seed % 2**64, len(place), *place])
+
+
+def _refined(cells: DataFrame, sizes: DataFrame, axis: int, level: int, seed: int) -> DataFrame:
+    """Split each group of blocks, or of targets, into the groups of the next finer `level`."""
+    side, other = _SIDES[axis], _SIDES[1 - axis]
+
+    def split(key: tuple, coarse: pa.Table, parts: pa.Table) -> pa.Table:
+        coarse, parts = coarse.sort_by(other), parts.sort_by("part")
+        random = _generator(seed, axis, level, key[0].as_py())
+        lines, found = matrix_lines(random, parts["rows"].to_numpy(), coarse["rows"].to_numpy()), []
+        for part, line in zip(parts["part"], lines):
+            filled = np.flatnonzero(line)
+            columns = {side: pa.repeat(part, len(filled)), other: coarse[other].take(filled), "rows": line[filled]}
+            found.append(pa.table(columns))
+        return pa.concat_tables(found)
+
+    finer = sizes.groupBy(F.expr(f"number div {_FAN_OUT**level}").alias("part")).agg(F.sum("rows").alias("rows"))
+    paired = cells.groupBy(side).cogroup(finer.withColumn(side, F.expr(f"part div {_FAN_OUT}")).groupBy(side))
+    return paired.applyInArrow(split, "block bigint, target bigint, rows bigint")
+
+
+def communication_matrix(blocks: DataFrame, targets: DataFrame, total: int, extent: int, seed: int) -> DataFrame:
+    """The `rows` that each `block` sends to each `target`, where it sends any.
+
+    Both frames have each `number`, below `extent`, with its `rows`, which are above zero and add up to `total`.
+    """
+    cells = blocks.sparkSession.range(min(total, 1)).selectExpr("id AS block", "id AS target", f"{total}L AS rows")
+    levels = next(count for count in range(1, 64) if _FAN_OUT**count >= extent)
+    for level in reversed(range(levels)):
+        cells = _refined(_refined(cells, blocks, 0, level, seed), targets, 1, level, seed)
+    return cells
+
+
+def _routes(cells: DataFrame, seed: int) -> DataFrame:
+    """Per block, the `targets` of its rows in a random order, which is the permutation before the exchange."""
+
+    def permute(key: tuple, sent: pa.Table) -> pa.Table:
+        block, sent = key[0].as_py(), sent.sort_by("target")
+        targets = np.repeat(sent["target"].to_numpy(), sent["rows"].to_numpy())
+        return pa.table({"block": [block], "targets": [_generator(seed, block).permutation(targets)]})
+
+    return cells.groupBy("block").applyInArrow(permute, "block bigint, targets array<bigint>")
 
 
 def shuffle_into_shards(
@@ -49,47 +97,38 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """`rows` with a `shard` below `shards` and a gapless `slot` in it. Shard sizes differ by one row at most.
 
-    The outcome depends on the rows and `seed` only, not on files, partitions or retries: blocks are chosen by
-    a hash of the `key` columns, which should be nearly unique, and hold about `block_rows` rows until there are
-    4096 of them. Rows with null or repeated keys, whole copies included, are placed like all others. No rows give
-    no rows, and with fewer rows than shards the last shards stay empty.
+    The outcome depends on the rows and `seed` only, not on files, partitions or retries: blocks are chosen by a hash
+    of the `key` columns, which should be nearly unique, and hold about `block_rows` rows however many there are. Rows
+    with null or repeated keys, whole copies included, are placed like all others, whatever their length. No rows give
+    no rows, and with fewer rows than shards the last shards stay empty. Other columns pass through, but `shard` and
+    `slot` replace those of the same name.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    block, serial, rank, sent, target, drawn = unused(rows, "block", "serial", "rank", "sent", "target", "drawn")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *map(column, key)), F.lit(_MOST_BLOCKS))
-    counts = rows.select(bucket.alias("bucket")).groupBy("bucket").count().collect()
-    total = sum(count for _, count in counts)
-
+    block, rank, route, target = unused(rows, "block", "rank", "route", "target")
+    total = rows.count()
+    blocks = max(1, -(-total // block_rows))
     # A shard is filled in consecutive parts, so that it is never one task's work.
-    blocks = max(1, min(-(-total // block_rows), _MOST_BLOCKS))
-    parts = max(1, blocks // shards)
-    blocks = max(1, min(blocks, _MOST_MATRIX_ENTRIES // (parts * shards)))
-    block_sizes = np.zeros(blocks, np.int64)
-    for number, count in counts:
-        block_sizes[number % blocks] += count
-    shard_sizes = total // shards + (np.arange(shards) < total % shards)
-    part_sizes = np.diff(np.outer(shard_sizes, np.arange(parts + 1)) // parts).ravel()
-    matrix = communication_matrix(block_sizes, part_sizes, seed)
-    routes = frame_of(rows.sparkSession, f"{block} bigint, {sent} array<bigint>", enumerate(matrix.cumsum(axis=1)))
-
-    # Numbering the rows first gives copies a draw of their own.
-    in_block = Window.partitionBy(block)
+    parts = -(-blocks // shards)
+
+    def shard_of(number: str) -> Column:
+        return F.expr(f"{number} div {parts}")
+
+    def part_start(number: str, further: int = 0) -> Column:
+        shard_size = F.lit(total // shards) + (shard_of(number) < total % shards).cast("bigint")
+        return F.call_function("div", shard_size * (F.col(number) % parts + further), F.lit(parts))
+
+    dealt = rows.withColumn(block, F.pmod(F.xxhash64(F.lit(seed), *map(column, key)), F.lit(blocks)))
+    part_sizes = rows.sparkSession.range(shards * parts).select("id", part_start("id", 1) - part_start("id"))
+    with materialized(dealt.groupBy(block).count().toDF("number", "rows")) as block_sizes:
+        filled = part_sizes.toDF("number", "rows").where("rows > 0")
+        routes = materialize(_routes(communication_matrix(block_sizes, filled, total, shards * parts, seed), seed))
+
     hashable = [column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     content = F.xxhash64(*[part for each in hashable for part in (each.isNull(), each)])
-    permuted = (
-        rows.withColumn(block, bucket % blocks)
-        .withColumn(serial, F.row_number().over(in_block.orderBy(content)))
-        .withColumn(rank, F.row_number().over(in_block.orderBy(F.xxhash64(F.lit(seed), block, serial), serial)) - 1)
-    )
-    routed = with_range(permuted.join(F.broadcast(routes), block), target, F.col(rank), F.col(sent), len(part_sizes))
-
-    shard = F.expr(f"{target} div {parts}")
-    shard_size = F.lit(total // shards).cast("bigint") + (shard < total % shards).cast("int")
-    part_start = F.call_function("div", shard_size * (F.col(target) % parts), F.lit(parts))
+    ranked = dealt.withColumn(rank, F.row_number().over(Window.partitionBy(block).orderBy(content)) - 1)
+    routed = ranked.join(routes.toDF(block, route).hint("merge"), block).withColumn(target, F.get(route, rank))
+    drawn = F.xxhash64(F.lit(seed), target, block, rank)
     place = F.row_number().over(Window.partitionBy(target).orderBy(drawn, block, rank)) - 1
-    return (
-        routed.withColumn(drawn, F.xxhash64(F.lit(seed), target, block, rank))
-        .withColumns({"shard": shard.cast("int"), "slot": part_start + place})
-        .drop(block, serial, rank, sent, target, drawn)
-    )
+    placed = {"shard": shard_of(target).cast("int"), "slot": part_start(target) + place}
+    return routed.drop(route).withColumns(placed).drop(block, rank, target)
