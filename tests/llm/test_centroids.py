@@ -29,7 +29,8 @@ def sha256(text: str) -> str:
 
 def plain_clusters(rows: list[tuple]) -> list[tuple]:
     """The rows of `embedding_clusters`."""
-    usable = [row for row in rows if row[1] and len(row[1]) == 64 and all(x is not None and math.isfinite(x) for x in row[1])]
+    complete = [row for row in rows if len(row[1] or ()) == 64 and None not in row[1]]
+    usable = [row for row in complete if all(map(math.isfinite, row[1]))]
     points = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector in usable]
     centroids = [point for _, point in sorted(points, key=lambda row: (sha256(f"1:{row[0]}"), row[1]))[:16]]
     for _ in range(3):

@@ -65,5 +65,6 @@ def test_odd_rows_are_scored_and_what_cannot_be_learned_rejects_nothing(spark):
     assert all(0 <= row["quality_score"] <= 1 for row in found)
     assert all(row["kept"] == (row["doc_id"] % 2 == 0) for row in found if row["source"] == "src")
 
-    unlabelled = classify_quality(documents(spark, odd_rows()), frame_of(spark, LABELS))
-    assert {(row["quality_score"], row["kept"]) for row in records(unlabelled)} == {(None, True)}
+    for too_few in ([], labels[1:4]):
+        unlearned = classify_quality(documents(spark, rows), frame_of(spark, LABELS, too_few))
+        assert {(row["quality_score"], row["kept"]) for row in records(unlearned)} == {(None, True)}

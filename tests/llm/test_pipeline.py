@@ -52,6 +52,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, plan
     assert ids["near_duplicates"] == list(range(100))
     assert Counter(row["source"] for row in left["source_mix"]) == {"a": 40, "b": 60}
     assert ids["packing"] == ids["source_mix"]
+    assert len({(row["row_no"], row["piece"]) for row in left["packing"]}) == len(left["packing"])
+
+
+def test_eleven_near_copies_leave_exactly_one_whole_document(spark, planted):
+    article = "\n".join(prose(random.Random(n), 15) for n in range(8))
+    docs = documents(spark, [(n, f"{article}\nViewed {n} times") for n in range(11)])
+    for name in ("quality_rules", "near_duplicates"):
+        docs = materialize(STAGES[name](spark, docs, planted))
+    assert [(row["doc_id"], row["text"]) for row in records(docs)] == [(0, f"{article}\nViewed 0 times")]
 
 
 @pytest.mark.parametrize("name", STAGES)
@@ -62,7 +71,18 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, planted, name):
 
 
 @pytest.mark.parametrize(
-    "query", [corpus_pipeline.run, queries.license_notices, queries.shuffled_shards, queries.archived_pages]
+    "query",
+    [
+        corpus_pipeline.run,
+        queries.packed_documents,
+        queries.license_notices,
+        queries.quality_scores,
+        queries.near_duplicate_groups,
+        queries.line_rule_verdicts,
+        queries.shuffled_shards,
+        queries.archived_pages,
+        queries.source_mix,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, nothing, query):
     assert query(spark, nothing).isEmpty()

@@ -33,14 +33,15 @@ def plain_trie(conversations: dict[int, list[tuple]]) -> list[tuple]:
         leaves[parent] += leaves[node]
         saved[parent] += saved[node]
         digest = hashlib.sha256(",".join(map(str, ends[node])).encode()).hexdigest()
-        above = members[parent][0] if depth else None
-        rows.append((members[node][0], depth, above, len(members[node]), children[node], leaves[node], saved[node], digest))
+        name = (members[node][0], depth, members[parent][0] if depth else None)
+        rows.append((*name, len(members[node]), children[node], leaves[node], saved[node], digest))
     return rows
 
 
 def odd_turns() -> list[tuple]:
     """Nulls in every column, tied and repeated turns, a very long text, and ids that are negative or huge."""
-    rows = [(conv_id, turn, "user", f"t{turn}") for conv_id in (*range(-12, 12), 2**63 - 1) for turn in range(conv_id % 11)]
+    ids = (*range(-12, 12), 2**63 - 1)
+    rows = [(conv_id, turn, "user", f"t{turn}") for conv_id in ids for turn in range(conv_id % 11)]
     rows += [(5, None, None, None), (5, 1, "user", "t1"), (5, 2, "assistant", "é😀"), (6, 0, None, "x" * 300_000)]
     return [*rows, (None, 0, "user", "lost"), (51, 0, "user", None), (52, 7, "user", "")]
 
@@ -89,7 +90,8 @@ def test_odd_rows_have_the_stated_results(spark):
 def test_tied_turns_fall_into_one_order_and_each_node_can_show_its_turn(spark):
     rows = [(1, 0, "user", "one two"), (1, 0, "user", "three"), (2, 4, "user", "three"), (2, 4, "user", "one two")]
     turns = frame_of(spark, TURNS, rows)
-    nodes = with_last_turn(prefix_trie(turns, tokens=F.size(F.split("text", " "))).nodes, turns).orderBy("depth").collect()
+    trie = prefix_trie(turns, tokens=F.size(F.split("text", " ")))
+    nodes = with_last_turn(trie.nodes, turns).orderBy("depth").collect()
     assert [node.n_convs for node in nodes] == [2, 2, 2]
     assert {node.text for node in nodes} == {None, "one two", "three"}
     assert [node.saved_tokens for node in nodes] == [3, 3, len(nodes[2].text.split())]

@@ -36,6 +36,8 @@ class Training:
     """How much is learned from. These bounds limit what a task holds to fit a model; every document is scored."""
 
     most_labelled: int = 20_000
+    # With fewer labels of either kind than this, a model would learn little more than which is the commoner.
+    least_labelled: int = 8
     rounds: int = 2
     # How many more pseudo-labels each view may hand over per round and target.
     picks_per_round: int = 1_000
@@ -152,9 +154,11 @@ def _logits(views: DataFrame, fits: _Fits) -> DataFrame:
 
 
 def _cotrain(views: DataFrame, sample: DataFrame, targets: Sequence[str], training: Training) -> _Fits:
-    """Both views' models of each target whose labels in the `sample` are not all alike."""
-    positives = sample.agg(*[F.avg(F.col(f"label_{n}").cast("int")) for n in range(len(targets))]).first()
-    shares = {name: (1 - share, share) for name, share in zip(targets, positives) if 0 < (share or 0) < 1}
+    """Both views' models of each target that has enough labels of both kinds in the `sample`."""
+    labels = [F.col(f"label_{n}") for n in range(len(targets))]
+    counts = sample.agg(*[F.array(F.count_if(~label), F.count_if(label)) for label in labels]).first()
+    learnable = {name: both for name, both in zip(targets, counts) if min(both) >= max(1, training.least_labelled)}
+    shares = {name: [count / sum(both) for count in both] for name, both in learnable.items()}
     models = [(target, view) for target in shares for view in VIEWS]
     if not models:
         return {}
@@ -189,8 +193,9 @@ def score_documents(
 
     `<target>_content_score` and `<target>_page_score` are what each view says alone. Null text is empty text, and
     null metadata a value of its own. Rows with null or repeated ids are scored by their own content. Null labels
-    are ignored, and repeated ones go by their majority or, in a tie, are ignored too. A target whose sampled
-    labels are missing or all alike cannot be learned and gets null scores.
+    are ignored, and repeated ones go by their majority or, in a tie, are ignored too. A target with too few
+    labels of either kind cannot be learned and gets null scores. Long texts are scored whole, and an empty table gives
+    no rows. Other columns pass through, unless a result has their name.
     """
     key = row_key(column(id), column(text), *map(column, metadata))
     with (
@@ -212,8 +217,8 @@ def score_documents(
 def classify_quality(documents: DataFrame, labels: DataFrame, training: Training = Training(), **columns) -> DataFrame:
     """`score_documents` for the labels `quality` and `toxic`, and whether a document is `kept`.
 
-    It is rejected if it is more likely poor than good, or more likely toxic than not. What could not be learned
-    rejects nothing.
+    It is rejected if it is more likely poor than good, or more likely toxic than not, so an even chance keeps it. What
+    could not be learned rejects nothing.
     """
     scored = score_documents(documents, labels, ("quality", "toxic"), training, **columns)
     rejected = (F.col("quality_score") < 0.5) | (F.col("toxic_score") > 0.5)

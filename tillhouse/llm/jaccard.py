@@ -147,7 +147,9 @@ def jaccard_groups(
 
     A text with fewer than `shingle_words` words has one shingle; a null or blank one has none and links with nothing.
     Rows with null or repeated ids are documents like any other, and null counts as the largest id. Other columns are
-    ignored. A task holds two branches of about `branch_weight` shingles each.
+    ignored, long texts count whole and an empty table gives no rows.
+
+    A task holds two branches of about `branch_weight` shingles each.
     """
     bound = Fraction(str(threshold))
     if not 0 < bound <= 1:

@@ -91,7 +91,8 @@ def plan_mix(
     `max_epochs` times, and what is taken misses the target by half a document at most.
 
     A null source is a source, null sizes count as 0, and a source without a positive weight gets nothing.
-    Rows with the same id, or with none, draw the same number and so are taken or left together.
+    Rows with the same id, or with none, draw the same number and so are taken or left together. A document is
+    never cut, however long; one that would miss the target by as much either way is taken. No rows give no plan.
     """
     size = F.coalesce(F.col("size"), F.lit(0)).alias("size")
     drawn = sizes.select(_source_key(F.col("source")).alias("key"), size, _draw(F.col("doc_id"), seed).alias("draw"))
@@ -120,7 +121,8 @@ def apply_mix(
 ) -> DataFrame:
     """`rows` with the `copies` of each that the plan's budget `share` takes, and their `source_size` and `target`.
 
-    Rows of a source that the plan does not know get no copies.
+    Rows of a source that the plan does not know get no copies. Other columns pass through, unless a result has their
+    name.
     """
     key, terms = unused(rows, "key", "terms")
     chosen = plan.where(F.col("share") == share).select(F.col("key").alias(key), F.struct("*").alias(terms))

@@ -21,10 +21,11 @@ from tillhouse.llm.mixing import apply_mix, cycled_weights, plan_mix, word_count
 from tillhouse.llm.packing import pack
 from tillhouse.llm.prefix_trie import prefix_trie
 from tillhouse.llm.sharding import shuffle_into_shards
+from tillhouse.llm.simhash import as_hex, likeness, nearest_neighbours, simhash
 from tillhouse.llm.tokens import tokenize_pieces
 from tillhouse.llm.warc import read_archive, write_archive
 from tillhouse.operators.skew import estimated_bytes
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
@@ -33,6 +34,7 @@ WEIGHT_CYCLE = (1, 2, 3)
 _LEAST_TASK_BYTES = 1_500_000
 _MOST_DEALT_TASKS = 64
 _DIGESTS_AT_ONCE = 10_000
+_QUERY_EVERY = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,6 +70,44 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def fingerprint_report(documents: DataFrame) -> DataFrame:
+    """How near each document's fingerprint stays to that of its `edited` text, and to that of the document `next_id`.
+
+    Every hundredth doc_id is also searched for among all documents; n_within_radius counts the others that it finds,
+    and nearest_doc_id is the closest of them, nearest_distance bits away. Rows refer to each other by id, so each
+    needs its own, and those without one are left out.
+    """
+    versions = documents.select("doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    both = [
+        F.max(F.when(F.col("version") == n, F.col("fingerprint"))).alias(name)
+        for n, name in enumerate(("own", "changed"))
+    ]
+    prints = simhash(versions, ("doc_id", "version")).groupBy("doc_id").agg(*both)
+    facts = documents.select(
+        "doc_id",
+        "next_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+    )
+    rows = materialize(facts.join(prints, "doc_id"))
+
+    corpus = rows.select("doc_id", F.col("own").alias("fingerprint"))
+    searched = materialize(nearest_neighbours(corpus, F.col("doc_id") % _QUERY_EVERY == 0))
+    following = corpus.toDF("next_id", "following")
+    return rows.join(following, "next_id").join(searched, "doc_id", "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_hex(F.col("own")).alias("fingerprint"),
+        as_hex(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("own"), F.col("following")).alias("near_next"),
+        "n_within_radius",
+        "nearest_doc_id",
+        "nearest_distance",
+    )
+
+
 def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, how much of it is its source's boilerplate, and whether it is kept."""
     judged = apply_line_rules(read_table(spark, folder, "documents"))
