@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before kept. All but the last return the
 columns of the documents table; other input columns are dropped. Null and blank texts go in the first stage. Each
-stage also takes them, null and repeated ids, and an empty table on its own, as its operator describes.
+stage also takes them, very long texts, ties, null and repeated ids and an empty table, as its operator describes.
 """
 
 from __future__ import annotations
@@ -48,8 +48,14 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ids and its place in a sequence; `assemble_sequences` joins them."""
-    return pack(tokenize_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS).pieces
+    """Every piece of every row with its token ids and its place in a sequence; `assemble_sequences` joins them.
+
+    The pieces of one row share a `row_no`, which tells the mix's repeats of a document apart.
+    """
+    numbered = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row_no")).alias("doc_id"), "text")
+    pieces = tokenize_pieces(numbered, SEQUENCE_TOKENS)
+    named = pieces.withColumns({"doc_id": F.col("doc_id.doc_id"), "row_no": F.col("doc_id.row_no")})
+    return pack(named, SEQUENCE_TOKENS).pieces
 
 
 STAGES = [

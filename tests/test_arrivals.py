@@ -40,7 +40,8 @@ def test_byte_ranges_give_each_line_once_wherever_they_are_cut(folder, text, ste
 
 
 def test_tasks_read_a_hidden_file_in_splits_exactly_as_spark_reads_its_twin(spark, lake):
-    content = "\N{BYTE ORDER MARK}header\r\n" + "".join(f"line é {n}" * (n % 3) + ("\n", "\r\n", "\r")[n % 7 % 3] for n in range(900))
+    lines = [f"line é {n}" * (n % 3) + ("\n", "\r\n", "\r")[n % 7 % 3] for n in range(900)]
+    content = "".join(["\N{BYTE ORDER MARK}header\r\n", *lines])
     (home := Path(lake.source.root, "users", str(day(1)))).mkdir(parents=True)
     for name in ("_twin.csv", "twin.csv"):
         (home / name).write_bytes(content.encode() + b"no line end")

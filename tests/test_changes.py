@@ -123,8 +123,8 @@ def test_a_set_that_changes_no_value_writes_nothing(unchanging):
 def test_changing_one_key_rewrites_one_folder_per_table_and_leaves_no_orphan(spark, stocked, deleting):
     before, files = folders(stocked), files_below(Path(stocked.root))
     among = spark.sql("SELECT 'c' AS vouchercode")
-    change = Delete(PROMOTIONS, among=among) if deleting else Update(PROMOTIONS, {"vouchercode": F.lit("z")}, None, among)
-    apply_changes(stocked.warehouse, [change])
+    renaming = Update(PROMOTIONS, {"vouchercode": F.lit("z")}, among=among)
+    apply_changes(stocked.warehouse, [Delete(PROMOTIONS, among=among) if deleting else renaming])
 
     replaced = sorted(folder.split("/")[-3] for folder in before - folders(stocked))
     assert replaced == [PROMOTIONS.name, USERS.name] and len(folders(stocked)) == len(before)

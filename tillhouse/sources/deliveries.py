@@ -133,7 +133,7 @@ class SourceFolder:
         return paths.where(is_data_file() & has_plain_name())
 
     def prepare_session(self) -> None:
-        """Make `LineSource` known to the session. A stream works on a copy of that, so it must come before the start."""
+        """Make `LineSource` known to the session. A stream works on a copy of that, so call this before it starts."""
         with _preparing:
             if self.spark not in _prepared:
                 self.spark.dataSource.register(LineSource)
