@@ -14,6 +14,7 @@ from tillhouse.operators.constraints import mark_held
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join, skew_join
 from tillhouse.schema import BATCH_DATE, TRANS_FEED
+from tillhouse.sources.key_index import KeyIndex
 
 
 def repeats_within_batch(rows: DataFrame, key: str) -> DataFrame:
@@ -23,7 +24,7 @@ def repeats_within_batch(rows: DataFrame, key: str) -> DataFrame:
     return keys.where(F.col("row_count") > 1)
 
 
-def keys_seen_before(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+def keys_seen_before(rows: DataFrame, key: str, stored: DataFrame | KeyIndex) -> DataFrame:
     """Per batch, the keys that the table holds or that an earlier batch had, valid or not."""
     deliveries = rows.dropna(subset=key).groupBy(key, BATCH_DATE).agg(F.count("*").alias("row_count"))
     before = Window.partitionBy(key).orderBy(BATCH_DATE).rowsBetween(Window.unboundedPreceding, -1)

@@ -108,7 +108,7 @@ def check_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
     data = open_data(spark, folder)
 
     def report(feed: Feed, rows: DataFrame) -> DataFrame:
-        seen = integrity.keys_seen_before(rows, feed.key, data.table(feed.target))
+        seen = integrity.keys_seen_before(rows, feed.key, data.keys(feed.target))
         return seen.select(BATCH_DATE, row_key(feed.key), "in_warehouse", "first_batch", "row_count")
 
     return _each_feed(data, report)

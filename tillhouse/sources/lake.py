@@ -8,7 +8,7 @@ from tillhouse.schema import BATCH_DATE, SOURCE_LINES, Feed, Table
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.deliveries import SourceFolder
 from tillhouse.sources.feed_files import REJECTED_LINES
-from tillhouse.sources.key_index import update_key_indexes
+from tillhouse.sources.key_index import KeyIndex, update_key_indexes
 from tillhouse.sources.partitions import Partitions
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.sql_tables import SqlTables
@@ -78,6 +78,11 @@ class Lake:
     def table(self, table: Table) -> DataFrame:
         return self.warehouse.read(table)
 
+    def keys(self, table: Table) -> KeyIndex | DataFrame:
+        """What a report checks keys against: the index if the loads keep one, or else the table."""
+        index = KeyIndex(self.warehouse.snapshot(), table)
+        return index if index.exists else self.table(table)
+
     def feed(self, feed: Feed) -> DataFrame:
         return self.staging(feed).read()
 
@@ -108,6 +113,9 @@ class Export:
     def table(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(*self.folders(table)).select(*table.columns)
 
+    def keys(self, table: Table) -> DataFrame:
+        return self.table(table)
+
     def feed(self, feed: Feed) -> DataFrame:
         return self.table(feed.staged)
 

@@ -36,7 +36,7 @@ def stream_upsert_users(spark: SparkSession, folder: str, *, state: str | None =
 def stream_load_transactions(spark: SparkSession, folder: str, *, state: str | None = None) -> DataFrame:
     """Each new valid transaction once, however often and however late it is delivered."""
     data = open_data(spark, folder)
-    return _caught_up(NewTransactions(spark, _path(spark, state), data.table), feed_stream(data, TRANS_FEED))
+    return _caught_up(NewTransactions(spark, _path(spark, state), data), feed_stream(data, TRANS_FEED))
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str, *, state: str | None = None) -> DataFrame:

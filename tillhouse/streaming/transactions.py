@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import as_total, fits_money, to_money
 from tillhouse.functions.times import day_of, hour_start
 from tillhouse.operators.bloom import sifted
-from tillhouse.operators.constraints import TableReader, mark_held, with_fault
+from tillhouse.operators.constraints import mark_held, with_fault
 from tillhouse.schema import BATCH_DATE, TIMESTAMP, TOTAL, TRANS_FEED, TRANSACTIONS, Table
+from tillhouse.sources.lake import Export, Lake
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming.job import EVENT_DATE, Partials, StreamJob, accumulate, first_seen
 
@@ -31,22 +32,22 @@ class NewTransactions(StreamJob):
     """From transactions, the first valid delivery of each transid that the warehouse does not hold.
 
     'First' goes by the rows' values and not by arrival, so the result is the same in any order.
-    `read` gives the warehouse's transactions and types. Invalid rows go to the table `quarantine`.
+    `data` has the warehouse's transactions and types. Invalid rows go to the table `quarantine`.
     """
 
     ACCEPTED = Partials(Table.plain("accepted", **_STAGED.types), _first_deliveries)
     QUARANTINE = Table.plain("quarantine", **_STAGED.types, reason="string")
 
-    def __init__(self, spark: SparkSession, path: str, read: TableReader):
+    def __init__(self, spark: SparkSession, path: str, data: Lake | Export):
         super().__init__(spark, path)
-        self.read = read
+        self.data = data
 
     def absorb(self, change: Change, rows: DataFrame) -> None:
-        checked, valid = with_fault(rows, TRANSACTIONS, self.read), F.col("reason").isNull()
+        checked, valid = with_fault(rows, TRANSACTIONS, self.data.table), F.col("reason").isNull()
         accumulate(change, self.QUARANTINE, checked.where(~valid), lambda parts: parts.hint("rebalance"))
 
         offers = _first_deliveries(checked.where(valid))
-        new = mark_held(offers, "transid", self.read(TRANSACTIONS)).where(~F.col("held"))
+        new = mark_held(offers, "transid", self.data.keys(TRANSACTIONS)).where(~F.col("held"))
         # A repeat is only written if it takes precedence over the delivery that is there.
         earlier = sifted(change.read(self.ACCEPTED.table), offers, ["transid"])
         rivals = earlier.groupBy("transid").agg(F.min(_precedence()).alias("rival"))
