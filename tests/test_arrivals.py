@@ -39,6 +39,10 @@ def test_byte_ranges_give_each_line_once_wherever_they_are_cut(folder, text, ste
     assert sum(chunks, []) == text.encode().splitlines()
 
 
+def test_a_name_that_no_file_can_have_is_absent(folder):
+    assert [RawFolder(f"file:{folder}").files(name) for name in ("a\0.csv", "a" * 5000)] == [[], []]
+
+
 def test_tasks_read_a_hidden_file_in_splits_exactly_as_spark_reads_its_twin(spark, lake):
     lines = [f"line é {n}" * (n % 3) + ("\n", "\r\n", "\r")[n % 7 % 3] for n in range(900)]
     content = "".join(["\N{BYTE ORDER MARK}header\r\n", *lines])

@@ -6,6 +6,7 @@ so such files are read by a Python data source, in byte ranges that tasks take i
 
 from __future__ import annotations
 
+import errno
 import json
 import re
 import sys
@@ -69,7 +70,14 @@ class RawFolder:
                 at = following
 
     def _info(self, path: str) -> FileInfo:
-        return self._system.get_file_info((self._prefix + path).rstrip("/"))
+        """A name that the file system could not even hold is simply not there."""
+        try:
+            if "\0" not in path:
+                return self._system.get_file_info((self._prefix + path).rstrip("/"))
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+        return FileInfo(path, FileType.NotFound)
 
     def _below(self, info: FileInfo, *, recursive: bool) -> list[FileInfo]:
         is_folder = info.type == FileType.Directory
