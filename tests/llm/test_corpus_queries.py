@@ -62,7 +62,7 @@ def test_fingerprints_are_compared_with_their_edits_and_successors(spark):
     table = frame_of(spark, "doc_id bigint, text string, next_id bigint, edited string", rows)
 
     def near(one: str, other: str) -> float:
-        return 1 - ((fingerprint(one) ^ fingerprint(other)) % 2**64).bit_count() / 64
+        return 1 - (fingerprint(one) ^ fingerprint(other)).bit_count() / 128
 
     assert bag(queries.fingerprint_report(table).select("doc_id", "near_edited", "near_next")) == bag(
         (n, near(text, edited), near(text, texts[following])) for n, text, following, edited in rows

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from functools import cache
+from math import comb
 
 import pytest
 import xxhash
@@ -9,31 +11,51 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import bag, plan_of
-from tillhouse.llm.simhash import count_neighbours, likeness, nearest_neighbours, simhash, within_radius
+from tillhouse.llm.simhash import (
+    BITS,
+    BLOCKS,
+    RADIUS,
+    REACH,
+    as_hex,
+    block_tables,
+    count_neighbours,
+    halves,
+    likeness,
+    nearest_neighbours,
+    simhash,
+    within_radius,
+)
 from tillhouse.operators.frames import frame_of
+from tillhouse.sources.scratch import materialize
 
-
-def signed(bits: int) -> int:
-    return (bits + 2**63) % 2**64 - 2**63
+FINGERPRINT = "struct<low: bigint, high: bigint>"
 
 
+@cache
 def fingerprint(text: str | None) -> int:
     found = [word.encode() for word in words_of((text or "").lower())]
-    votes = [0] * 64
+    votes = [0] * BITS
     for term, count in Counter(tuple(found[at : at + 5]) for at in range(max(1, len(found) - 4))).items():
         # Spark hashes several values by seeding each with the hash so far, starting from 42.
         bits = 42
         for word in term:
             bits = xxhash.xxh64_intdigest(word, bits)
+        bits |= xxhash.xxh64_intdigest(bits.to_bytes(8, "little"), 42) << 64
         weight = count * sum(map(len, term))
         votes = [vote + (weight if bits >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
-    return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
+    return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
+
+
+def flipped(rng: random.Random, value: int, count: int) -> int:
+    return value ^ sum(1 << bit for bit in rng.sample(range(BITS), count))
 
 
 def test_fingerprints_equal_plain_voting(spark):
     rows = [*odd_rows(), (1, "aa bb cc dd ee ff", "a tie wherever its two terms differ")]
     prints = simhash(documents(spark, rows, clashing=True), ("doc_id", "odd.name"))
-    assert bag(prints) == bag((doc_id, "mine", fingerprint(text)) for doc_id, text, _ in set(rows))
+    assert bag(prints.withColumn("fingerprint", as_hex(F.col("fingerprint")))) == bag(
+        (doc_id, "mine", f"{fingerprint(text):032x}") for doc_id, text, _ in set(rows)
+    )
     assert "Python" not in plan_of(prints) and simhash(documents(spark, [])).isEmpty()
 
 
@@ -41,23 +63,22 @@ def test_a_small_edit_stays_near_and_another_text_does_not(spark):
     rng = random.Random(7)
     text = prose(rng, 600)
     prints = dict(simhash(documents(spark, [(0, text), (1, f"{text} added"), (2, prose(rng, 600))])).collect())
-    near, far = spark.range(1).select(*[likeness(F.lit(prints[0]), F.lit(prints[n])) for n in (1, 2)]).first()
+    pairs = frame_of(spark, f"one {FINGERPRINT}, other {FINGERPRINT}", [(prints[0], prints[n]) for n in (1, 2)])
+    (near,), (far,) = pairs.select(likeness(F.col("one"), F.col("other"))).collect()
     assert near >= 0.9 and far <= 0.7
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(0, 1), (3, 6), (6, 7)])
 def test_the_tables_find_each_pair_within_the_radius_once(spark, as_on_a_cluster, radius, blocks):
     rng = random.Random(radius)
-    centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(6))]
-    values = [
-        signed(centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5)))) for centre in centres * 30
-    ]
-    corpus = frame_of(spark, "fingerprint bigint", [(value,) for value in [*values, None]])
-    apart = {(a, b): ((a ^ b) % 2**64).bit_count() for a in values for b in values}
-    assert bag(within_radius(corpus, corpus, radius, blocks)) == bag(
-        (*pair, bits) for pair, bits in apart.items() if bits <= radius
+    centres = [0, 2**BITS - 1, *(rng.getrandbits(BITS) for _ in range(6))]
+    values = [flipped(rng, centre, rng.randrange(5)) for centre in centres * 30]
+    corpus = frame_of(spark, f"fingerprint {FINGERPRINT}", zip([*map(halves, values), None]))
+    apart = {(a, b): (a ^ b).bit_count() for a in values for b in values}
+    assert bag(within_radius(corpus, corpus, radius, blocks).collect()) == bag(
+        (*map(halves, pair), bits) for pair, bits in apart.items() if bits <= radius
     )
-    counts = {a: sum(apart[a, b] <= radius for b in values) for a in values}
+    counts = {halves(a): sum(apart[a, b] <= radius for b in values) for a in values}
     assert dict(count_neighbours(corpus, corpus, radius, blocks).collect()) == counts
 
 
@@ -66,25 +87,30 @@ def test_the_default_search_finds_nine_in_ten_copies_at_a_similarity_of_four_fif
     # Made-up pairs of texts with 90 shingles each, of which they share 80.
     starts = [prose(rng, 84) for _ in range(300)]
     rows = [(2 * n + side, f"{start} {prose(rng, 10)}") for n, start in enumerate(starts) for side in (0, 1)]
-    prints = dict(simhash(documents(spark, rows)).collect())
-    corpus = frame_of(spark, "doc_id bigint, fingerprint bigint", prints.items())
-    found = {(row.query, row.match) for row in within_radius(corpus.where("doc_id % 2 = 0"), corpus).collect()}
-    assert sum((prints[2 * n], prints[2 * n + 1]) in found for n in range(len(starts))) >= 0.9 * len(starts)
+    found = nearest_neighbours(materialize(simhash(documents(spark, rows))), F.col("doc_id") % 2 == 0)
+    assert found.where("nearest_doc_id = doc_id + 1").count() >= 0.9 * len(starts)
+
+
+def test_a_query_meets_few_unrelated_fingerprints_and_hardly_ever_matches_one_in_a_million():
+    def chance(bits: int, most: int) -> float:
+        return sum(comb(bits, count) for count in range(most + 1)) / 2**bits
+
+    assert sum(chance(mask.bit_count(), slack) for mask, slack in block_tables(RADIUS, BLOCKS)) < 1 / 1000
+    assert chance(BITS, REACH) * 1_000_000 < 0.01
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(14, 4), (12, 5)])
+@pytest.mark.parametrize(("radius", "blocks"), [(RADIUS, BLOCKS), (12, 5)])
 def test_a_wide_search_counts_every_neighbour_and_names_the_nearest(spark, as_on_a_cluster, radius, blocks):
     rng = random.Random(radius)
-    centres = [0, 2**64 - 1, rng.getrandbits(64)]
-    edits = [0, 0, 0, *range(1, 18), *[radius, radius + 1] * 10]
-    values = [centre ^ sum(1 << bit for bit in rng.sample(range(64), count)) for centre in centres for count in edits]
-    prints = dict(enumerate([*values, rng.getrandbits(64)]))
-    rows = [(doc_id, signed(value)) for doc_id, value in prints.items()]
-    corpus = frame_of(spark, "doc_id bigint, fingerprint bigint", [*rows, (-1, None)])
+    edits = [0, 0, 0, *range(1, 22), *[radius, radius + 1] * 10]
+    values = [flipped(rng, centre, count) for centre in (0, 2**BITS - 1, rng.getrandbits(BITS)) for count in edits]
+    prints = dict(enumerate([*values, rng.getrandbits(BITS)]))
+    rows = [(doc_id, halves(value)) for doc_id, value in prints.items()]
+    corpus = frame_of(spark, f"doc_id bigint, fingerprint {FINGERPRINT}", [*rows, (-1, None)])
 
     expected = []
     for doc_id in prints.keys() - {1}:
         apart = [((prints[doc_id] ^ value).bit_count(), other) for other, value in prints.items() if other != doc_id]
         near = [pair for pair in apart if pair[0] <= radius]
         expected.append((doc_id, len(near), *min(near, default=(None, None))[::-1]))
-    assert bag(nearest_neighbours(corpus, F.col("doc_id") != 1, radius, blocks)) == bag(expected)
+    assert bag(nearest_neighbours(corpus, F.col("doc_id") != 1, radius, blocks, reach=radius)) == bag(expected)

@@ -73,7 +73,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_report(documents: DataFrame) -> DataFrame:
     """How near each document's fingerprint stays to that of its `edited` text, and to that of the document `next_id`.
 
-    Every hundredth doc_id is also searched for among all documents; n_within_radius counts the others that it finds,
+    Every hundredth doc_id is also searched for among all documents; n_matches counts the others that it finds,
     and nearest_doc_id is the closest of them, nearest_distance bits away. Rows refer to each other by id, so each
     needs its own, and those without one are left out.
     """
@@ -102,7 +102,7 @@ def fingerprint_report(documents: DataFrame) -> DataFrame:
         as_hex(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"),
-        "n_within_radius",
+        "n_matches",
         "nearest_doc_id",
         "nearest_distance",
     )

@@ -4,30 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import column, constant_array, row_key, with_computed, words
 
-BITS = 64
-# Texts whose shingles have a Jaccard similarity of 0.8 lie about 10 bits apart, and 19 in 20 of them within 14.
-RADIUS = 14
-BLOCKS = 4
+BITS = 128
+# Texts whose shingles have a Jaccard similarity of 0.8 lie about 19 bits apart, and unrelated ones about 64. The tables
+# for this radius find every fingerprint within it, and with those that they meet beyond it 19 in 20 of such copies.
+RADIUS = 18
+BLOCKS = 6
+# A fingerprint that is met counts as a match up to here. One unrelated text in 150 million comes so close.
+REACH = 32
+
+_HALVES = ("low", "high")
+_HALF_BITS = BITS // 2
+_LANE_BITS = 32
 
 
 def simhash(
     rows: DataFrame, keys: Sequence[str] = ("doc_id",), *, text: str = "text", shingle_words: int = 5
 ) -> DataFrame:
-    """The `keys` of each row and the 64-bit `fingerprint` of its whole text.
+    """The `keys` of each row and the 128-bit `fingerprint` of its whole text, as its `low` and `high` half.
 
     Terms are shingles of lower-cased words, or the whole sequence if it is shorter. Every occurrence votes for
     each bit of its hash that is set and against each that is not, weighted by its bytes, since long words are the
     rarer ones. A bit whose votes tie is 0, so null and blank texts have fingerprint 0.
 
-    Keys may be null or repeat; rows that are equal in keys and text give one row. Other columns are ignored.
-    Votes are summed where the text is read, so only one row per document is shuffled.
+    Keys may be null or repeat; rows that are equal in keys and text give one row, and no rows give none. Other columns
+    are ignored. Votes are summed where the text is read, so only one row per document is shuffled. Two tallies share
+    each 64-bit sum, which leaves room for a text of 400 MB.
     """
     names = [f"key_{n}" for n in range(len(keys))]
     content = row_key(F.lit(0), column(text))["content"]
@@ -43,20 +51,38 @@ def simhash(
     terms = worded.select(*names, "content", F.inline_outer(F.arrays_zip(*shifted)))
 
     weight = sum(F.coalesce(F.octet_length(place), F.lit(0)) for place in places)
-    hashed = terms.select(*names, "content", F.xxhash64(*places).alias("hash"), weight.cast("bigint").alias("weight"))
+    hashes = [F.xxhash64(*places).alias("low"), F.xxhash64(F.xxhash64(*places)).alias("high")]
+    hashed = terms.select(*names, "content", *hashes, weight.cast("bigint").alias("weight"))
     ayes = [
-        F.sum(F.expr(f"shiftright(shiftleft(hash, {BITS - 1 - bit}), {BITS - 1}) & weight")).alias(f"ayes_{bit}")
-        for bit in range(BITS)
+        F.expr(f"sum((shiftrightunsigned({half}, {bit}) & {1 + 2**_LANE_BITS}L) * weight) AS {half}_{bit}")
+        for half in _HALVES
+        for bit in range(_LANE_BITS)
     ]
     tallies = hashed.groupBy(*names, "content").agg(F.sum("weight").alias("votes"), *ayes)
-    fingerprint = " | ".join(f"shiftleft(CAST(ayes_{bit} * 2 > votes AS BIGINT), {bit})" for bit in range(BITS))
-    return tallies.select(
-        *[F.col(name).alias(key) for key, name in zip(keys, names)], F.expr(fingerprint).alias("fingerprint")
-    )
+    fingerprint = F.struct(*map(_elected, _HALVES)).alias("fingerprint")
+    return tallies.select(*[F.col(name).alias(key) for key, name in zip(keys, names)], fingerprint)
+
+
+def _elected(half: str) -> Column:
+    """The half of a fingerprint in which each bit is set if it got the majority of the votes."""
+
+    def ayes(bit: int) -> str:
+        return f"(shiftright({half}_{bit % _LANE_BITS}, {bit - bit % _LANE_BITS}) & {2**_LANE_BITS - 1}L)"
+
+    bits = (f"shiftleft(CAST({ayes(bit)} * 2 > votes AS BIGINT), {bit})" for bit in range(_HALF_BITS))
+    return F.expr(" | ".join(bits)).alias(half)
 
 
-def distance(one: Column, other: Column) -> Column:
-    return F.bit_count(one.bitwiseXOR(other))
+def halves(bits: int) -> tuple[int, int]:
+    """128 bits as the signed `low` and `high` half of a fingerprint."""
+    low, high = ((part + 2**63) % 2**64 - 2**63 for part in (bits, bits >> _HALF_BITS))
+    return low, high
+
+
+def distance(one: Column, other: Column, mask: int = 2**BITS - 1) -> Column:
+    """In how many of the mask's bits two fingerprints differ."""
+    low, high = (one[half].bitwiseXOR(other[half]).bitwiseAND(part) for half, part in zip(_HALVES, halves(mask)))
+    return F.bit_count(low) + F.bit_count(high)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -65,40 +91,39 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def as_hex(fingerprint: Column) -> Column:
-    return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
-
-
-def _signed(bits: int) -> int:
-    return (bits + 2**63) % 2**64 - 2**63
+    return F.lower(F.concat(*[F.lpad(F.hex(fingerprint[half]), _HALF_BITS // 4, "0") for half in reversed(_HALVES)]))
 
 
 def block_tables(radius: int, blocks: int) -> list[tuple[int, int]]:
-    """The bits that lead each permuted table, as a signed mask, and its slack: in how many of them a match may differ.
+    """The bits that lead each permuted table, as a mask, and its slack: in how many of them a match may differ.
 
     With more blocks than the radius, every choice of all but `radius` blocks leads a table without slack. Otherwise
     each block leads one, and it takes `radius` + 1 differing bits to exceed the slack of them all.
     """
     if radius < 0 or not 0 < blocks <= BITS:
         raise ValueError("The radius cannot be negative, and there must be from one block to as many as bits")
-    spans = [(1 << BITS * (n + 1) // blocks) - (1 << BITS * n // blocks) for n in range(blocks)]
+    edges = [-(-BITS * n // blocks) for n in range(blocks + 1)]
+    spans = [(1 << stop) - (1 << start) for start, stop in pairwise(edges)]
     if radius < blocks:
-        return [(_signed(sum(chosen)), 0) for chosen in combinations(spans, blocks - radius)]
-    return [(_signed(span), (radius - n) // blocks) for n, span in enumerate(spans)]
+        return [(sum(chosen), 0) for chosen in combinations(spans, blocks - radius)]
+    return [(span, (radius - n) // blocks) for n, span in enumerate(spans)]
 
 
 def _flips(mask: int, most: int) -> list[int]:
     """Every choice of up to `most` of the mask's bits."""
     bits = [1 << bit for bit in range(BITS) if mask >> bit & 1]
-    return [_signed(sum(chosen)) for count in range(most + 1) for chosen in combinations(bits, count)]
+    return [sum(chosen) for count in range(most + 1) for chosen in combinations(bits, count)]
 
 
-def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+def within_radius(
+    queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS, reach: int = 0
+) -> DataFrame:
     """Each `query` fingerprint with every `match` in the corpus at a `distance` of at most `radius` bits.
 
     Both frames have a `fingerprint` column; pass the same one twice for a self-join. So few differing bits stay
-    within some table's slack, and a query looks up every key within it, so nothing is missed. The defaults make 4
-    tables, in which a query looks up 2,228 keys of 16 bits and so meets about one in 30 unrelated fingerprints.
-    One in 280,000 lies within the radius by chance: in a large corpus, compare the texts of distant matches.
+    within some table's slack, and a query looks up every key within it, so nothing is missed. More distant fingerprints
+    that it meets on the way are matches too, up to `reach` bits. The defaults make 6 tables, in which a query looks up
+    2,976 keys of 21 or 22 bits and so meets fewer than one in 1,000 unrelated fingerprints.
 
     Equal fingerprints are searched once, and null ones not at all. A pair is reported by the first table that finds
     it. A crowded key is split over tasks by Spark's adaptive join.
@@ -109,17 +134,19 @@ def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, b
     def entries(rows: DataFrame, name: str, keys: Sequence[tuple[int, int, int]]) -> DataFrame:
         # Spark cannot foresee how many keys a row makes, so it must neither merge partitions nor broadcast them.
         known = rows.select(F.col("fingerprint").alias(name)).dropna().distinct().repartition(partitions, name)
-        listed = F.arrays_zip(*[constant_array(values, "bigint") for values in zip(*keys)])
-        keyed = known.select(name, F.inline(listed).alias("table", "mask", "flip"))
-        return keyed.select(name, "table", F.expr(f"({name} & mask) ^ flip").alias("leading")).hint("merge")
+        columns = zip(*[(table, *halves(mask), *halves(flip)) for table, mask, flip in keys])
+        listed = F.arrays_zip(*[constant_array(values, "bigint") for values in columns])
+        keyed = known.select(name, F.inline(listed).alias("table", "low_mask", "high_mask", "low_flip", "high_flip"))
+        leading = [f"({name}.{half} & {half}_mask) ^ {half}_flip AS {half}" for half in _HALVES]
+        return keyed.selectExpr(name, "table", *leading).hint("merge")
 
     stored = [(n, mask, 0) for n, (mask, _) in enumerate(tables)]
     sought = [(n, mask, flip) for n, (mask, slack) in enumerate(tables) for flip in _flips(mask, slack)]
     query, match = F.col("query"), F.col("match")
-    agrees = [F.bit_count(query.bitwiseXOR(match).bitwiseAND(mask)) <= slack for mask, slack in tables]
+    agrees = [distance(query, match, mask) <= slack for mask, slack in tables]
     first_table = reduce(lambda case, n: case.when(agrees[n], n), range(1, len(tables)), F.when(agrees[0], 0))
-    candidates = entries(queries, "query", sought).join(entries(corpus, "match", stored), ["table", "leading"])
-    found = candidates.where((distance(query, match) <= radius) & (F.col("table") - first_table == 0))
+    candidates = entries(queries, "query", sought).join(entries(corpus, "match", stored), ["table", *_HALVES])
+    found = candidates.where((distance(query, match) <= max(radius, reach)) & (F.col("table") - first_table == 0))
     return found.select("query", "match", distance(query, match).alias("distance"))
 
 
@@ -130,11 +157,13 @@ def count_neighbours(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS
     return matches.groupBy(F.col("query").alias("fingerprint")).agg(F.sum("count").alias("n_within_radius"))
 
 
-def nearest_neighbours(corpus: DataFrame, asked: Column, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
-    """For each `asked` row: how many others are `n_within_radius`, the `nearest_doc_id` and its `nearest_distance`.
+def nearest_neighbours(
+    corpus: DataFrame, asked: Column, radius: int = RADIUS, blocks: int = BLOCKS, reach: int = REACH
+) -> DataFrame:
+    """For each `asked` row: its `n_matches` among the others, the `nearest_doc_id` and its `nearest_distance`.
 
-    The corpus has one `fingerprint` per `doc_id`. Ties go to the smaller id. A row without neighbours has a null
-    nearest one, and a row without a fingerprint is left out.
+    Matches are those of `within_radius`. The corpus has one `fingerprint` per `doc_id`. Ties go to the smaller id. A
+    row without matches has a null nearest one, and a row without a fingerprint is left out.
     """
     queries, doc_id = corpus.where(asked).select("doc_id", "fingerprint"), F.col("doc_id")
     holders = corpus.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min(doc_id).alias("first"))
@@ -143,7 +172,8 @@ def nearest_neighbours(corpus: DataFrame, asked: Column, radius: int = RADIUS, b
     earliest = corpus.select("doc_id", "fingerprint", rank.alias("rank")).where(F.col("rank") <= 2)
     pairs = earliest.groupBy("fingerprint").agg(F.min(doc_id).alias("first"), F.max(doc_id).alias("second"))
     copies = pairs.where(F.col("first") < F.col("second"))
-    matches = within_radius(queries, corpus, radius, blocks).join(holders.toDF("match", "count", "first"), "match")
+    found = within_radius(queries, corpus, radius, blocks, reach)
+    matches = found.join(holders.toDF("match", "count", "first"), "match")
     around = matches.groupBy(F.col("query").alias("fingerprint")).agg(
         F.sum("count").alias("count"),
         F.min(F.when(F.col("distance") > 0, F.struct("distance", "first"))).alias("unequal"),
@@ -151,7 +181,7 @@ def nearest_neighbours(corpus: DataFrame, asked: Column, radius: int = RADIUS, b
     copy = F.when(doc_id == F.col("first"), F.col("second")).otherwise(F.col("first"))
     return queries.join(around, "fingerprint").join(copies, "fingerprint", "left").select(
         "doc_id",
-        (F.col("count") - 1).alias("n_within_radius"),
+        (F.col("count") - 1).alias("n_matches"),
         F.coalesce(copy, "unequal.first").alias("nearest_doc_id"),
         F.when(copy.isNotNull(), 0).otherwise(F.col("unequal.distance")).alias("nearest_distance"),
     )
