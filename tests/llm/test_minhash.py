@@ -29,7 +29,8 @@ def sketched_pairs(shared: int, own: int, pairs: int = 1500):
     """The band keys and sketches of pairs of random sets with `shared` tokens in common and `own` more each."""
     tokens = np.random.default_rng(shared).integers(0, 2**64, (pairs, shared + 2 * own), np.uint64)
     sketcher, offsets = Sketcher(), offsets_of([shared + own] * pairs)
-    return [sketcher.fold(sketcher.minima(side.ravel(), offsets)) for side in (tokens[:, own:], tokens[:, : shared + own])]
+    sides = tokens[:, own:], tokens[:, : shared + own]
+    return [sketcher.fold(sketcher.minima(side.ravel(), offsets)) for side in sides]
 
 
 @pytest.mark.parametrize(("shared", "own", "spread"), [(50, 0, 1e-9), (190, 5, 0.02), (160, 20, 0.035), (8, 1, 0.035)])
@@ -62,22 +63,25 @@ def test_the_groups_are_those_of_comparing_every_pair(spark, as_on_a_cluster, bo
 
 def test_a_tie_at_the_threshold_links_and_one_shingle_less_does_not(spark):
     words = [f"w{n}" for n in range(100)]
-    rows = [(1, " ".join(words[:50])), (2, " ".join(words[:40])), (3, " ".join(words[50:])), (4, " ".join(words[50:89]))]
+    rows = enumerate(map(" ".join, [words[:50], words[:40], words[50:], words[50:89]]), start=1)
     groups = minhash_groups(documents(spark, rows), shingle_words=1)
     assert dict(groups.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3, 4: 4}
 
 
-def test_a_crowd_of_near_copies_is_settled_by_its_leader_alone(spark, monkeypatch):
+def test_a_crowds_close_copies_are_settled_and_its_distant_ones_cleared_without_comparing_them(spark, monkeypatch):
     rng, visits, sent = random.Random(1), minhash._Linker.visits, []
 
-    def counted(self, grouped):
-        sent.append((found := visits(self, grouped)).count())
+    def counted(self, entries):
+        sent.append((found := visits(self, entries)).count())
         return found
 
     monkeypatch.setattr(minhash._Linker, "visits", counted)
-    base = prose(rng, 300)
-    groups = minhash_groups(documents(spark, [(n, edited(rng, base, 2)) for n in range(1500)]), block_weight=50_000)
-    assert bag(groups.select("component_id")) == {(0,): 1500} and sent == [0]
+    base = prose(rng, 300).split()
+    rows = [(n, edited(rng, " ".join(base), 2)) for n in range(1000)]
+    for n in range(1000, 1600):
+        rows.append((n, " ".join(f"own{n}" if (at + n) % 30 == 0 else word for at, word in enumerate(base))))
+    groups = minhash_groups(documents(spark, rows))
+    assert bag(groups.select("component_id")) == bag(zip([0] * 1000 + [*range(1000, 1600)])) and sent == [0]
 
 
 def test_bands_that_would_overlook_links_are_refused(spark):
@@ -87,6 +91,7 @@ def test_bands_that_would_overlook_links_are_refused(spark):
 
 def test_the_query_on_the_sample_and_on_an_empty_table(spark, sample, tmp_path):
     rows = read_table(spark, sample, "documents").select("doc_id", "text").collect()
-    assert bag(minhash_duplicates(spark, sample)) == bag((*row, row[0] == row[2]) for row in plain_groups(rows, 4, "0.8"))
+    expected = [(*row, row[0] == row[2]) for row in plain_groups(rows, 4, "0.8")]
+    assert bag(minhash_duplicates(spark, sample)) == bag(expected)
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert minhash_duplicates(spark, str(tmp_path)).isEmpty()

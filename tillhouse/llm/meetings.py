@@ -13,6 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from tillhouse.llm.batches import offsets_of, run_starts, unblob, unite
 from tillhouse.llm.odd_sketch import Sketcher, differing_bits
@@ -53,7 +54,7 @@ class Verifier:
     threshold: Fraction
     least_estimate: float
 
-    def _reaches(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    def reaches(self, overlap: np.ndarray | Column, both_sizes: np.ndarray | Column) -> np.ndarray | Column:
         return overlap * self.threshold.denominator >= (both_sizes - overlap) * self.threshold.numerator
 
     def _close_pairs(self, rows: pa.Table, start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -65,7 +66,7 @@ class Verifier:
         for some in np.split(np.arange(len(rows)), np.flatnonzero(run_starts(before[:-1] // _PAIRS_AT_ONCE)))[1:]:
             one = np.repeat(some, stop[some] - start[some])
             other = np.arange(before[some[0]], before[some[-1] + 1]) - before[one] + start[one]
-            fits = self._reaches(np.minimum(size[one], size[other]), size[one] + size[other])
+            fits = self.reaches(np.minimum(size[one], size[other]), size[one] + size[other])
             open_pairs = fits & (group[one] != group[other])
             one, other = one[open_pairs], other[open_pairs]
             close = is_close[differing_bits(sketches.take(one, axis=0), sketches.take(other, axis=0))]
@@ -86,8 +87,8 @@ class Verifier:
     def links(self, rows: pa.Table) -> pa.Table:
         """Each `class` with one that it is `linked_to`, directly or not, as its full set of `tokens` confirms."""
         rows, start, stop = _seated(rows)
-        (tokens, offsets), size = unblob(rows["tokens"], np.uint64), rows["size"].to_numpy()
-        roots, first, last = np.arange(len(rows)), 0, 0
+        tokens, size = rows["tokens"].combine_chunks().flatten().to_numpy(), rows["size"].to_numpy()
+        offsets, roots, first, last = offsets_of(size), np.arange(len(rows)), 0, 0
         for ones, others in self._close_pairs(rows, start, stop):
             cuts = np.flatnonzero(run_starts(stop[ones]))
             for one, other in zip(np.split(ones, cuts)[1:], np.split(others, cuts)[1:]):
@@ -109,5 +110,5 @@ class Verifier:
             apart = roots[one] != roots[other]
             one, other = one[apart], other[apart]
             overlap = np.bitwise_count(bitmaps[one] & bitmaps[other]).sum(axis=1, dtype=np.int64)
-            confirmed = self._reaches(overlap, size[one] + size[other])
+            confirmed = self.reaches(overlap, size[one] + size[other])
             unite(roots, one[confirmed], other[confirmed])

@@ -1,15 +1,15 @@
 """Near-duplicate removal by banded MinHash, with odd sketches to verify candidates before their sets have to move.
 
 1. One pass over the texts gives each its band keys and its odd sketch. Equal sets become one class.
-2. Classes that share a band, a bucket, are candidates. Each follows the best connected class that it shares one with,
-   and a leader's followers are cut into blocks of bounded weight.
-3. Every block meets its leader. The followers that link with it form its group, whose pairs need no further look. A
-   crowd of near copies is thus settled in linear time, however large it is.
-4. The buckets that still span several groups are cut into parts, which meet with nothing but their sketches.
-5. A class's full set travels only to the blocks where a sketch came close to its own, to confirm the links there.
-
-No bucket is capped and no pair is written out. What is not linear is a crowd whose members share buckets without
-linking to their leader: their sketches are all compared, spread evenly over the cluster.
+2. Classes that share a band, a bucket, are candidates. Each follows the best connected class that it shares one with.
+3. A leader's family meets it in blocks of bounded weight. The followers that link with it form its group, whose pairs
+   need no further look. A crowd of near copies is thus settled in linear time, however large it is.
+4. In crowded buckets, the classes with too many shingles of their own to link there are cleared, also in linear time.
+5. The buckets that still span several groups are cut into parts, which meet with nothing but their sketches.
+6. A class's full set travels only to the blocks where a sketch came close to its own, to confirm the links there.
+
+No bucket is capped and no pair is written out. What is not linear is the rest of a crowd that neither links with its
+leader nor can be cleared: its sketches are compared with all of the crowd's, spread evenly over the cluster.
 """
 
 from __future__ import annotations
@@ -38,8 +38,6 @@ from tillhouse.sources.scratch import materialize, materialized
 
 _KEY = "key struct<id: bigint, content: bigint>"
 _BATCH_BYTES = 8 << 20
-# What a set weighs in a block besides its shingles. This bounds the number of small sets in one.
-_SET_WEIGHT = 250
 # A row with a sketch takes about as much room as this many shingles.
 _SKETCH_WEIGHT = 16
 
@@ -69,17 +67,26 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches, "text", _BATCH_BYTES):
-            yield pa.record_batch({"class": batch["class"], "tokens": blobs(*shingle_sets(batch["text"], width))})
+            tokens, offsets = shingle_sets(batch["text"], width)
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.view(np.int64))
+            yield pa.record_batch({"class": batch["class"], "tokens": lists})
 
     wanted = candidates.select("key", "class")
     own = screened(texts, wanted, ["key"]).dropDuplicates(["key"]).join(wanted, "key")
-    return own.select("class", "text").mapInArrow(shingle, "class bigint, tokens binary")
+    return own.select("class", "text").mapInArrow(shingle, "class bigint, tokens array<bigint>")
 
 
 def _part(count: Column) -> Column:
     return F.pmod(F.xxhash64("class"), count)
 
 
+def _mixed_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets with several groups: their `rows`, their `smallest` set and their `main`, or largest, group."""
+    groups = entries.groupBy("bucket", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
+    main, rows = F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("rows")
+    return groups.groupBy("bucket").agg(main, rows, F.min("size").alias("smallest")).where("rows > main.count")
+
+
 @dataclass(frozen=True)
 class _Linker:
     """The steps from classes to their links. What they write down lasts as long as `scratch` is open."""
@@ -93,7 +100,7 @@ class _Linker:
         return self.scratch.enter_context(materialized(rows))
 
     def candidates(self, classes: DataFrame) -> DataFrame:
-        """The classes that share a bucket, with just those `buckets`, their `leader` and their `block`."""
+        """The classes that share a bucket, with just those `buckets` and their `leader`."""
         entries = classes.select("class", F.explode("buckets").alias("bucket"))
         crowds = self.keep(entries.groupBy("bucket").count().where(F.col("count") > 1))
         sharing = skew_join(self.keep(screened(entries, crowds, ["bucket"])), crowds, "bucket").groupBy("class")
@@ -104,38 +111,31 @@ class _Linker:
         heads = self.keep(entries.groupBy("bucket").agg(F.max("standing").alias("head")))
         following = skew_join(entries.drop("standing"), heads, "bucket").groupBy("class")
         led = following.agg(F.collect_list("bucket").alias("buckets"), F.max("head")["class"].alias("leader"))
-        led = self.keep(led.join(classes.select("class", "key", "size", "sketch"), "class"))
-
-        blocks = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / self.block_weight).alias("blocks")
-        heavy = self.keep(led.groupBy("leader").agg(blocks).where(F.col("blocks") > 1))
-        block = F.xxhash64("leader", _part(F.coalesce("blocks", F.lit(1))))
-        return self.keep(skew_join(led, heavy, "leader", "left").withColumn("block", block).drop("blocks"))
+        return self.keep(led.join(classes.select("class", "key", "size", "sketch"), "class"))
 
     def links_to_leaders(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """Each follower that links with its leader. The leader is seated first, so it is what they are `linked_to`."""
-        followers = candidates.where(F.col("class") != F.col("leader")).withColumnRenamed("block", "meeting")
-        leaders = followers.selectExpr("meeting", "leader AS class", "0 AS side").distinct()
-        seats = stack([leaders, followers.selectExpr("meeting", "class", "1 AS side")])
+        followers = self._in_blocks(candidates.where(F.col("class") != F.col("leader")), F.col("leader"))
+        leaders = followers.selectExpr("block AS meeting", "leader AS class", "0 AS side").distinct()
+        seats = stack([leaders, followers.selectExpr("block AS meeting", "class", "1 AS side")])
         known = candidates.selectExpr("class", "class AS group", "size", "sketch")
         return self._confirmed(seats.join(known, "class"), sets)
 
-    def visits(self, grouped: DataFrame) -> DataFrame:
+    def links_between_groups(self, grouped: DataFrame, sets: DataFrame) -> DataFrame:
+        """The remaining links. A family's settled classes have blocks of their own, which never visit each other."""
+        placed = self.keep(self._in_blocks(grouped, F.xxhash64("leader", F.col("group") == F.col("leader"))))
+        meeting = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("meeting")
+        seats = self.visits(self._open_entries(placed, sets)).join(placed, "class").withColumn("side", F.col("block"))
+        return self._confirmed(seats.select(meeting, "side", "class", "group", "size", "sketch"), sets)
+
+    def visits(self, entries: DataFrame) -> DataFrame:
         """Each `class` with the `other` blocks, or its own, where a bucket's sketches show a likely link.
 
-        A bucket's `main` group is its largest. It has parts of its own, numbered last, which never meet each other.
+        A bucket's main group has parts of its own, numbered last, which never meet each other.
         """
-        entries = grouped.select("*", F.explode("buckets").alias("bucket")).drop("buckets", "key", "leader")
-        sizes = entries.groupBy("bucket", "group").count().groupBy("bucket")
-        spans = sizes.agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("rows"))
-        mixed = spans.where(F.col("rows") > F.col("main.count")).select(
-            "bucket",
-            F.col("main.group").alias("main"),
-            F.ceil((F.col("rows") - F.col("main.count")) / self.part_rows).alias("other_parts"),
-            F.ceil(F.col("main.count") / self.part_rows).alias("main_parts"),
-            "rows",
-        )
-        mixed = self.keep(mixed)
-        in_main, others, mains = F.col("group") == F.col("main"), F.col("other_parts"), F.col("main_parts")
+        mixed = self.keep(_mixed_buckets(entries))
+        in_main, mains = F.col("group") == F.col("main.group"), F.ceil(F.col("main.count") / self.part_rows)
+        others = F.ceil((F.col("rows") - F.col("main.count")) / self.part_rows)
         side = F.when(in_main, others + _part(mains)).otherwise(_part(others))
         faced = F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(in_main, others).otherwise(others + mains) - 1))
         seats = skew_join(entries, mixed, "bucket").withColumn("side", side).withColumn("faced", faced)
@@ -148,14 +148,37 @@ class _Linker:
         )
         return found.distinct()
 
-    def links_between_groups(self, grouped: DataFrame, sets: DataFrame) -> DataFrame:
-        meeting = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("meeting")
-        seats = self.visits(grouped).join(grouped, "class").withColumn("side", F.col("block"))
-        return self._confirmed(seats.select(meeting, "side", "class", "group", "size", "sketch"), sets)
+    def _in_blocks(self, classes: DataFrame, kin: Column) -> DataFrame:
+        """Give each class a `block` of its `kin`, with about `block_weight` shingles and `part_rows` sets at most."""
+        related = classes.withColumn("kin", kin)
+        blocks = F.ceil(F.greatest(F.sum("size") / self.block_weight, F.count("*") / self.part_rows)).alias("blocks")
+        heavy = self.keep(related.groupBy("kin").agg(blocks).where(F.col("blocks") > 1))
+        block = F.xxhash64("kin", _part(F.coalesce("blocks", F.lit(1))))
+        return skew_join(related, heavy, "kin", "left").select(*classes.columns, block.alias("block"))
+
+    def _open_entries(self, classes: DataFrame, sets: DataFrame) -> DataFrame:
+        """Each class in each `bucket` where it may still link with another `group`.
+
+        A family shares many buckets. So it counts as one group in those, and as a further bucket of its own.
+        """
+        facts = ("class", "block", "size", "sketch")
+        across = classes.select(F.explode("buckets").alias("bucket"), F.col("leader").alias("group"), *facts)
+        entries = stack([across, classes.select(F.xxhash64("leader").alias("bucket"), "group", *facts)])
+        entries = self.keep(skew_join(entries, self.keep(_mixed_buckets(entries)), "bucket"))
+
+        # A shingle that no other class of a crowded bucket has adds to no overlap there.
+        is_crowded = F.col("rows") > self.part_rows
+        crowd = sets.join(entries.where(is_crowded).select("class").distinct(), "class")
+        holders = crowd.select("class", F.explode("tokens").alias("token")).groupBy("token")
+        sole = holders.agg(F.min("class").alias("class"), F.count("*").alias("holders")).where(F.col("holders") == 1)
+        counted = entries.join(self.keep(sole.groupBy("class").agg(F.count("*").alias("own"))), "class", "left")
+        most_overlap, least_other = F.col("size") - F.coalesce("own", F.lit(0)), F.col("smallest")
+        may_link = self.verifier.reaches(most_overlap, F.col("size") + F.greatest(least_other, most_overlap))
+        return self.keep(counted.where(~is_crowded | may_link).select("bucket", "group", *facts))
 
     def _confirmed(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
         seats = self.keep(seats)
-        weight = seats.agg(F.sum(F.col("size") + _SET_WEIGHT))
+        weight = seats.agg(F.sum(F.col("size") + _SKETCH_WEIGHT))
         links = self._held(seats.join(sets, "class"), weight, self.verifier.links, "class bigint, linked_to bigint")
         return self.keep(links)
 
@@ -189,7 +212,7 @@ def minhash_groups(
 
     Every link is confirmed on the full sets of 64-bit shingle hashes, so none is false. A pair right at the threshold
     is overlooked with a probability below `risk`, and a closer pair far more seldom. A `sketcher` whose bands cannot
-    promise that is refused. A meeting holds two blocks of about `block_weight` shingles, or twice `part_rows` sketches.
+    promise that is refused. Each side of a meeting has about `part_rows` sets and `block_weight` shingles at most.
 
     Texts count whole, however long. One with fewer than `shingle_words` words has one shingle; a null or blank one has
     none and links with nothing. Rows with null or repeated ids are documents like any other, and null counts as the
@@ -215,7 +238,7 @@ def minhash_groups(
         sets = linker.keep(_full_sets(texts, candidates, shingle_words))
         settled = linker.links_to_leaders(candidates, sets)
         grouped = candidates.join(settled, "class", "left").withColumn("group", F.coalesce("linked_to", "class"))
-        links = stack([settled, linker.links_between_groups(linker.keep(grouped.drop("linked_to")), sets)])
+        links = stack([settled, linker.links_between_groups(linker.keep(grouped.drop("linked_to", "key")), sets)])
 
         placed = classes.join(connected_components(links).toDF("class", "component"), "class", "left")
         copied = placed.where(F.col("component").isNotNull() | (F.col("copies") > 1))
