@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of, timestamp
-from tillhouse.operators.bloom import rows_matching, sifted
+from tillhouse.operators.bloom import long_history_bytes, rows_matching, sifted
 from tillhouse.operators.conform import match_columns
 from tillhouse.operators.constraints import (
     ConstraintError,
@@ -27,7 +27,7 @@ from tillhouse.operators.constraints import (
 )
 from tillhouse.operators.frames import stack
 from tillhouse.operators.newest import repeated_keys
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import estimated_bytes, lookup_join
 from tillhouse.schema import BATCH_DATE, TABLES, Field, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize, materialized
@@ -175,13 +175,12 @@ class Draft:
     def _keep(self, rows: DataFrame) -> DataFrame:
         return self._scratch.enter_context(materialized(rows))
 
-    def _untouched(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The stored rows that the draft has no version of. They are narrowed first, so that few meet the join."""
-        notes = {"_stored_key": table.key, "_key_before": table.key, **_NOTES}
-        stored = narrow(self._change.filed(table).withColumns({name: F.expr(sql) for name, sql in notes.items()}))
+    def _untouched(self, table: Table, stored: DataFrame) -> DataFrame:
+        """Those of some `stored` rows that the draft has no version of."""
         if table not in self._deltas:
             return stored
-        return stored.join(self._deltas[table].rows.select("_stored_key").dropna(), "_stored_key", "left_anti")
+        touched = self._deltas[table].rows.select(F.col("_stored_key").alias(table.key)).dropna()
+        return stored.join(touched, table.key, "left_anti")
 
     @staticmethod
     def _matched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -197,7 +196,15 @@ class Draft:
 
     def _edit(self, table: Table, edit: Callable[[DataFrame], DataFrame]) -> bool:
         """Put all living rows through `edit`, which flags those that it touches as `_hit`. Tells whether any are."""
-        parts = [self._untouched(table, lambda rows: edit(rows).where("_hit").select(*rows.columns, "_hit"))]
+        notes = {name: F.expr(sql) for name, sql in _NOTES.items()}
+        notes |= dict.fromkeys(("_stored_key", "_key_before"), F.col(table.key))
+        stored = self._change.filed(table)
+        if estimated_bytes(stored) > long_history_bytes(stored.sparkSession):
+            # Finding the folders takes only the columns that choose the rows, so no other is read anywhere else.
+            holding = edit(stored.withColumns(notes)).where("_hit").select(FOLDER).distinct()
+            stored = self._change.filed(table, [folder for (folder,) in holding.collect()])
+        hits = edit(stored.withColumns(notes)).where("_hit").select(*stored.columns, *notes, "_hit")
+        parts = [self._untouched(table, hits)]
         if delta := self._deltas.get(table):
             again = edit(delta.alive.drop("_hit").withColumn("_key_before", F.col(table.key)))
             dead = delta.rows.where("_origin IS NOT NULL").withColumn("_hit", F.lit(False))
@@ -248,7 +255,7 @@ class Draft:
     def _repeats(self, table: Table, name: str) -> list[DataFrame]:
         holders = self._deltas[table].alive.dropna(subset=name).groupBy(name)
         values = self._keep(holders.agg(F.count("*").alias("rows"), F.bool_or("_hit").alias("new")).where("new"))
-        taken = self._untouched(table, lambda rows: rows_matching(rows.dropna(subset=name), values, [name]))
+        taken = self._untouched(table, rows_matching(self._change.read(table).dropna(subset=name), values, [name]))
         return [
             violation_report(values.where("rows > 1"), table, "repeated_key", name, name),
             violation_report(taken, table, "already_stored", name, name),
@@ -256,8 +263,8 @@ class Draft:
 
     def _dangling(self, table: Table, field: Field) -> DataFrame:
         rows, key = self._deltas[table].alive.where(F.array_contains("_written", field.name)), field.parent.key
-        wanted = rows.select(F.col(field.name).alias(key))
-        parents = [self._untouched(field.parent, lambda stored: sifted(stored, wanted, [key])).select(key)]
+        stored = sifted(self._change.read(field.parent).select(key), rows.select(F.col(field.name).alias(key)), [key])
+        parents = [self._untouched(field.parent, stored)]
         parents += [self._deltas[field.parent].alive.select(key)] if field.parent in self._deltas else []
         dangling = orphans(rows, field, lambda _: stack(parents))
         return violation_report(dangling, table, f"unknown_{field.parent.noun}", field.name, table.key)

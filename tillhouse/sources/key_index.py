@@ -1,7 +1,7 @@
 """The primary keys of a large fact table as a bucketed table, so that checking a batch never shuffles the history.
 
-The index has one partition for each write to the table, named after those of the write's folders that are still
-current. A load thus adds a partition with its own keys, a delete or key change gets new ones for the writes that it
+The index has a partition for each write to the table and month of batches, named after those of its folders that are
+still current. A load thus adds a partition with its own keys, a delete or key change gets new ones for those that it
 touched, and no partition can be out of date: one that is missing is made when it is needed.
 """
 
@@ -18,7 +18,7 @@ from tillhouse.functions.text import sql_text
 from tillhouse.operators.bloom import long_history_bytes
 from tillhouse.operators.frames import frame_of
 from tillhouse.operators.skew import estimated_bytes, lookup_join
-from tillhouse.schema import FACTS, Table
+from tillhouse.schema import BATCH_DATE, FACTS, Table
 from tillhouse.sources.storage import Storage
 from tillhouse.sources.warehouse import FOLDER, PART, Snapshot, split_folder
 
@@ -48,7 +48,7 @@ class KeyIndex:
         self._name = f"{self._namespace}.{table.name}_{self.buckets}"
 
     def update(self) -> list[str]:
-        """Index the writes that are not indexed yet, in one job, and return the names of all current partitions."""
+        """Index the folders that are not indexed yet, in one job, and return the names of all current partitions."""
         self._declare()
         partitions, done = self._partitions(), set(self._storage.names(f"{self.path}/_done"))
         if missing := {name: folders for name, folders in partitions.items() if name not in done}:
@@ -74,11 +74,11 @@ class KeyIndex:
         return rows.repartition(self.buckets, self.table.key).hint("shuffle_hash" if fits else "merge")
 
     def _partitions(self) -> dict[str, list[str]]:
-        writes = defaultdict(list)
+        groups, root = defaultdict(list), self.snapshot.root
         for folder in self.snapshot.folders(self.table):
-            writes[split_folder(folder)[1].get(PART, folder)].append(folder)
-        root = self.snapshot.root
-        return {_digest(*sorted(each.removeprefix(root) for each in folders)): folders for folders in writes.values()}
+            levels = split_folder(folder)[1]
+            groups[levels.get(PART, folder), levels.get(BATCH_DATE, "").rpartition("-")[0]].append(folder)
+        return {_digest(*sorted(each.removeprefix(root) for each in folders)): folders for folders in groups.values()}
 
     def _declare(self) -> None:
         """Spark only trusts buckets that its catalog knows of, and that may have been empty at the session's start."""
