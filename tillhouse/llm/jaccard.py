@@ -36,6 +36,9 @@ from tillhouse.sources.scratch import materialize, materialized
 
 # What a class weighs in a branch besides its shingles. This bounds the number of small sets in one.
 _CLASS_WEIGHT = 250
+# Where one crowd is much of the work, its branches shrink to a few tasks' share of it, but not below this weight.
+_MOST_TASK_SHARES = 4
+_LEAST_BRANCH_WEIGHT = 50_000
 
 
 def _key(id: str, text: str) -> Column:
@@ -63,10 +66,13 @@ def _in_branches(signatures: DataFrame, cliques: DataFrame, branch_weight: int)
 
     A clique is one node in as many parts as its weight needs. The other classes of an anchor are as many nodes.
     """
-    in_clique = F.col("clique").isNotNull()
+    in_clique, weight = F.col("clique").isNotNull(), F.sum(F.col("size") + _CLASS_WEIGHT).alias("weight")
+    partitions = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_weight = (signatures.agg(weight).first()[0] or 0) * _MOST_TASK_SHARES // partitions
+    branch_weight = min(branch_weight, max(fair_weight, _LEAST_BRANCH_WEIGHT))
     placed = signatures.join(cliques.select("class", "clique"), "class", "left")
     placed = placed.withColumn("family", F.xxhash64(in_clique, F.coalesce("clique", "anchor")))
-    weights = placed.groupBy("family").agg(F.sum(F.col("size") + _CLASS_WEIGHT).alias("weight"))
+    weights = placed.groupBy("family").agg(weight)
     heavy = weights.select("family", F.ceil(F.col("weight") / branch_weight).alias("needs")).where(F.col("needs") > 1)
     needs, draw = F.coalesce("needs", F.lit(1)), F.xxhash64("class")
     node = F.when(in_clique, F.col("family")).otherwise(F.xxhash64("family", F.pmod(draw, needs)))
