@@ -115,9 +115,9 @@ class _Judge:
         stored, seen = sifted(self.change.filed(USERS), rows, ["userid"]), Observation()
         changes = merge_changes(checked.where(valid), stored, carry=["vouchercode", FOLDER])
         written = changes.where(F.col("merge_action").isin("insert", "update"))
-        written = written.observe(seen, F.collect_set(FOLDER).alias("folders"))
-        written = written.select("userid", "profile.*", "updatedtime", BATCH_DATE, "vouchercode")
-        written = self._keep(decode(written, "gender", self.read(GENDER_CODES)))
+        profiles = written.select("userid", "profile.*", "updatedtime", BATCH_DATE, "vouchercode", FOLDER)
+        labelled = decode(profiles, "gender", self.read(GENDER_CODES))
+        written = self._keep(labelled.observe(seen, F.collect_set(FOLDER).alias("folders")).drop(FOLDER))
         tallies = [
             checked.selectExpr(BATCH_DATE, "1 AS rows_read", "INT(reason IS NULL) AS rows_valid"),
             written.selectExpr(BATCH_DATE, "1 AS rows_written"),

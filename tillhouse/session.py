@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Even a small shuffle may feed a write into a hundred day folders, which one task would make one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # A daily run compiles more than the default hundred classes, most of them once per feed.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column costs more than planning a small daily batch.
