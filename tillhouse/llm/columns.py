@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Where every step ends in a written table, this setting lets Spark drop each step's shuffle files at once.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Arrow batches lie outside the JVM's heap and again in Python, so large ones cost an executor twice.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:

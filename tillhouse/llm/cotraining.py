@@ -18,15 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import sized
-from tillhouse.llm.columns import attach, column, row_key, setting
+from tillhouse.llm.columns import ARROW_BATCH_BYTES, attach, column, row_key, setting
 from tillhouse.llm.logistic import Linear, calibrate, fit_linear
 from tillhouse.llm.views import VIEWS, document_views
 from tillhouse.operators.frames import stack
 from tillhouse.sources.scratch import materialize, materialized
 
 _BATCH_BYTES = 4 << 20
-# Arrow batches lie outside the JVM's heap and again in Python, so large ones cost an executor twice.
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CALIBRATION_EVERY = 4
 _FITTED = "model int, features binary, weights binary, bias double, held_logits binary, held_labels binary"
 
@@ -199,7 +197,7 @@ def score_documents(
     """
     key = row_key(column(id), column(text), *map(column, metadata))
     with (
-        setting(documents.sparkSession, _ARROW_BATCH_BYTES, str(_BATCH_BYTES)),
+        setting(documents.sparkSession, ARROW_BATCH_BYTES, str(_BATCH_BYTES)),
         materialized(document_views(documents, key, text, metadata)) as views,
         materialized(_labelled_sample(views, labels, id, targets, training.most_labelled)) as sample,
     ):

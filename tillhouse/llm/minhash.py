@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import blobs, sized
-from tillhouse.llm.columns import RELEASE_SHUFFLES, column, row_key, setting
+from tillhouse.llm.columns import ARROW_BATCH_BYTES, RELEASE_SHUFFLES, column, row_key, setting
 from tillhouse.llm.meetings import Verifier
 from tillhouse.llm.odd_sketch import Sketcher
 from tillhouse.llm.shingles import shingle_sets
@@ -37,7 +37,7 @@ from tillhouse.operators.skew import skew_join
 from tillhouse.sources.scratch import materialize, materialized
 
 _KEY = "key struct<id: bigint, content: bigint>"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 # A row with a sketch takes about as much room as this many shingles.
 _SKETCH_WEIGHT = 16
 
@@ -226,7 +226,11 @@ def minhash_groups(
     texts = documents.select(row_key(column(id).cast("bigint"), column(text)).alias("key"), column(text).alias("text"))
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
 
-    with setting(documents.sparkSession, RELEASE_SHUFFLES, "true"), ExitStack() as scratch:
+    with (
+        setting(documents.sparkSession, RELEASE_SHUFFLES, "true"),
+        setting(documents.sparkSession, ARROW_BATCH_BYTES, str(_BATCH_BYTES)),
+        ExitStack() as scratch,
+    ):
         linker = _Linker(verifier, block_weight, part_rows, scratch)
         sketched = linker.keep(_sketched(texts, shingle_words, sketcher))
         alike = [F.first(name).alias(name) for name in ("size", "buckets", "sketch")]
