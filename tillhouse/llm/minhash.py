@@ -200,7 +200,7 @@ def minhash_groups(
     sketcher: Sketcher = Sketcher(),
     risk: float = 1e-6,
     block_weight: int = 500_000,
-    part_rows: int = 250,
+    part_rows: int = 128,
     id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
