@@ -94,12 +94,20 @@ def long_history_bytes(spark: SparkSession) -> int:
 def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`rows` without nearly all whose keys are not in the written table `wanted`, for an exact join to follow.
 
-    They pass a broadcast screen as they are scanned. If the keys are too many for that, all rows go on to the join.
+    They pass a broadcast screen as they are scanned. More keys than fit one broadcast are split by hash, and each share
+    is screened in a pass of its own. Fact tables avoid those passes through their key index.
     """
-    if (count := wanted.count()) > _MOST_BROADCAST_KEYS:
-        return rows
-    flagged = KeyScreen.build(wanted, keys, count).flag(rows, "_suspect", broadcast=True)
-    return flagged.where("_suspect").drop("_suspect")
+    count = wanted.count()
+    passes = max(1, -(-count // _MOST_BROADCAST_KEYS))
+
+    def suspects(share: int) -> DataFrame:
+        own = F.pmod(F.xxhash64(F.lit(2), *keys), F.lit(passes)) == share if passes > 1 else F.lit(True)
+        screen = KeyScreen.build(wanted.where(own), keys, count // passes)
+        found = screen.flag(rows.where(own), "_suspect", broadcast=True).where("_suspect").drop("_suspect")
+        # Writing a pass down lets go of its screen before the next one is built.
+        return materialize(found) if passes > 1 else found
+
+    return stack(map(suspects, range(passes)))
 
 
 def sifted(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
