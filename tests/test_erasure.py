@@ -12,7 +12,7 @@ from tests.test_deliveries import HEADER
 from tests.test_loading import NOON
 from tillhouse.plans.changes import Update, apply_changes
 from tillhouse.plans.erasure import erase_users
-from tillhouse.plans.staging import stage_feed, staged_delivery
+from tillhouse.plans.staging import inferred_folder, stage_feed, stage_inferred, staged_delivery
 from tillhouse.schema import PROMO_FEED, PROMOTIONS, TRANSACTIONS, USER_FEED, USERS
 from tillhouse.sources.partitions import Partitions
 
@@ -59,3 +59,13 @@ def test_no_file_keeps_an_erased_row_other_folders_stay_and_a_stop_is_made_good(
     assert bag(lake.feed(USER_FEED)) == bag(updates.where("userid = 4"))
     assert [staged_delivery(lake.staging(PROMO_FEED), day(n)).staged for n in (1, 2, 3)] == [3, 0, 1]
     assert erase_users(lake, requests) == 0 and files_below(Path(lake.root)) == after
+
+
+def test_days_in_inferred_types_lose_the_user_whatever_type_the_userid_got(spark, lake):
+    # Made-up files, whose userids come out as fractions, as text, and not at all.
+    files = {1: ["userid\ta.b", "1.0\tx", "2.5\ty"], 2: ["userid", "1", "one"], 3: ["gender", "1"]}
+    write_files(Path(lake.source.root), {f"users/{day(n)}/a.csv": lines for n, lines in files.items()})
+    stage_inferred(lake, {USER_FEED: None})
+    assert erase_users(lake, spark.range(1, 2)) == 2
+    left = [bag(spark.read.parquet(f"{inferred_folder(lake, USER_FEED)}/batch_date={day(n)}")) for n in files]
+    assert left == [bag([("y", 2.5)]), bag([("one",)]), bag([(1,)])]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.changes import Delete, apply_changes
 from tillhouse.plans.corrections import VERSIONS
+from tillhouse.plans.inferred import convert
 from tillhouse.plans.loading import repeated_users_report
-from tillhouse.schema import FEEDS, PROMOTIONS, TRANSACTIONS, USERS, Table
+from tillhouse.plans.staging import inferred_folder
+from tillhouse.schema import FEEDS, PROMOTIONS, TRANSACTIONS, USERS, Feed, Table
 from tillhouse.session import concurrently
+from tillhouse.sources.days import DayFolders
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.partitions import UNWANTED, Partitions
+from tillhouse.sources.partitions import UNWANTED, Marker, Partitions
 from tillhouse.sources.scratch import materialized
+from tillhouse.sources.storage import Storage
 from tillhouse.sources.warehouse import PART
 
 _TABLES = (USERS, PROMOTIONS, TRANSACTIONS)
@@ -25,7 +29,7 @@ _TABLES = (USERS, PROMOTIONS, TRANSACTIONS)
 log = logging.getLogger(__name__)
 
 
-def _marker(*lists: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _marker(*lists: DataFrame) -> Marker:
     """Flags the rows whose value is in any of the `lists`, each of which has the distinct values of one column."""
 
     def mark(rows: DataFrame) -> DataFrame:
@@ -44,6 +48,26 @@ def _every_version(lake: Lake, table: Table) -> Partitions:
     return Partitions(lake.spark, f"{lake.warehouse.root}/{table.name}", table.ddl, levels)
 
 
+def _erase_inferred(lake: Lake, feed: Feed, of_user: Marker) -> int:
+    """Days that were staged in inferred types differ in schema, so those that share one are searched together."""
+    folder, alike = inferred_folder(lake, feed), defaultdict(list)
+    staging, storage = DayFolders(lake.spark, folder, feed.staged.ddl), Storage(lake.spark, folder)
+    for day in staging.days():
+        if note := staging.note(day):
+            alike[note["ddl"]].append(day)
+        elif any(name.endswith(".parquet") for name in storage.names(staging.folder(day))):
+            # A stop came between writing the day and noting its schema.
+            alike[lake.spark.read.option("basePath", folder).parquet(staging.folder(day)).schema.toDDL()].append(day)
+
+    def mark(rows: DataFrame) -> DataFrame:
+        kind = dict(rows.dtypes).get("userid")
+        userid = convert(F.col("userid"), kind, "bigint").alias("userid")
+        return of_user(rows.select(F.struct("*").alias("row"), userid)).select("row.*", UNWANTED)
+
+    groups = ((DayFolders(lake.spark, folder, ddl), days) for ddl, days in alike.items())
+    return sum(sum(same.drop_rows(mark, days).values()) for same, days in groups)
+
+
 def erase_users(lake: Lake, userids: DataFrame) -> int:
     """Erase every row of the users in the one column of `userids`. Returns how many went, counting each copy.
 
@@ -52,7 +76,7 @@ def erase_users(lake: Lake, userids: DataFrame) -> int:
     and the report of repeated users. All other rows and folders stay as they are. After a stop the tables are readable
     and a second call does the rest; after a finished one it finds nothing. Null and repeated userids do no harm.
 
-    Delivered files, unreadable lines, days staged in inferred types and the results of streams are not searched.
+    Delivered files, unreadable lines, copies made for other uses and the results of streams are not searched.
     """
     with materialized(userids.toDF("userid").select(F.col("userid").cast("bigint")).dropna().distinct()) as requested:
         for folder in (each for table in _TABLES for each in lake.folders(table)):
@@ -70,6 +94,7 @@ def erase_users(lake: Lake, userids: DataFrame) -> int:
         for feed in FEEDS:
             places += [lake.staging(feed), lake.refused_rows(feed), *map(partial(lake.streamed, feed), lake.streams())]
         erased += sum(concurrently(lake.spark, lambda place: sum(place.drop_rows(of_user).values()), places))
+        erased += sum(_erase_inferred(lake, feed, of_user) for feed in FEEDS)
     for table in _TABLES if lake.sql_tables else ():
         lake.spark.catalog.refreshTable(lake.sql_tables.name(table))
     return erased

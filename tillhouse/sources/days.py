@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.schema import BATCH_DATE
-from tillhouse.sources.partitions import Partitions
+from tillhouse.sources.partitions import Marker, Partitions
 from tillhouse.sources.storage import NULL_PARTITION, Storage
 
 _NOTE = "_note.json"
@@ -89,13 +89,14 @@ class DayFolders:
             for delivery in self._storage.names(folder := f"{self._later.path}/{self._name(day)}"):
                 nothing.write.mode("overwrite").parquet(f"{folder}/{delivery}")
 
-    def drop_rows(self, mark: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
-        """`Partitions.drop_rows` for all deliveries of all days, which keep their notes."""
-        notes = {day: note for day in self.days() if (note := self.note(day))}
-        lost = self._first.drop_rows(mark)
+    def drop_rows(self, mark: Marker, days: Collection[date] | None = None) -> dict[str, int]:
+        """`Partitions.drop_rows` for every delivery of all days, or of some. They keep their notes."""
+        folders = [""] if days is None else list(map(self._name, days))
+        notes = {day: note for day in days or self.days() if (note := self.note(day))}
+        lost = self._first.drop_rows(mark, folders)
         for day in (day for day in notes if self._name(day) in lost):
             self.annotate(day, notes[day] | {"dropped": notes[day].get("dropped", 0) + lost[self._name(day)]})
-        return lost | self._later.drop_rows(mark)
+        return lost | self._later.drop_rows(mark, folders)
 
     def _name(self, day: date | str | None) -> str:
         return f"{self.day}={day or NULL_PARTITION}"

@@ -13,6 +13,8 @@ from tillhouse.operators.frames import frame_of, named
 from tillhouse.sources.storage import NULL_PARTITION, Storage, escape_glob
 
 UNWANTED = "_unwanted"
+# Adds that flag to rows.
+Marker = Callable[[DataFrame], DataFrame]
 
 
 class Partitions:
@@ -38,17 +40,16 @@ class Partitions:
         writer = rows.write.partitionBy(*self.levels).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def drop_rows(self, mark: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
-        """Write again, without them, the folders with rows that `mark` flags as `UNWANTED`. Returns what each lost."""
+    def drop_rows(self, mark: Marker, within: Collection[str] = ("",)) -> dict[str, int]:
+        """Write again, without them, the folders that have `UNWANTED` rows. Returns how many each lost."""
         if not self._storage.exists(self.path):
             return {}
         names = [F.expr(f"'{level}=' || nvl(string({level}), '{NULL_PARTITION}')") for level in self.levels]
-        folders = mark(self._with_levels([""])).groupBy(F.concat_ws("/", *names).alias("name"))
+        folders = mark(self._with_levels(within)).groupBy(F.concat_ws("/", *names).alias("name"))
         sizes = folders.agg(F.count_if(UNWANTED).alias("lost"), F.bool_and(UNWANTED).alias("emptied"))
         affected = sizes.where("lost > 0").collect()
         if thinned := [folder.name for folder in affected if not folder.emptied]:
-            rows = self._with_levels(thinned)
-            self.write(mark(rows).where(~F.col(UNWANTED)).select(*rows.columns))
+            self.write(mark(self._with_levels(thinned)).where(~F.col(UNWANTED)).drop(UNWANTED))
         for name in (folder.name for folder in affected if folder.emptied):
             self._with_levels([]).drop(*self.levels).write.mode("overwrite").parquet(f"{self.path}/{name}")
         return {folder.name: folder.lost for folder in affected}
