@@ -33,6 +33,7 @@ from tillhouse.llm.shingles import shingle_sets
 from tillhouse.operators.bloom import screened
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stack
+from tillhouse.operators.ranking import cumulative
 from tillhouse.operators.skew import skew_join
 from tillhouse.sources.scratch import materialize, materialized
 
@@ -94,6 +95,7 @@ class _Linker:
     verifier: Verifier
     block_weight: int
     part_rows: int
+    tasks: int
     scratch: ExitStack
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -140,13 +142,8 @@ class _Linker:
         faced = F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(in_main, others).otherwise(others + mains) - 1))
         seats = skew_join(entries, mixed, "bucket").withColumn("side", side).withColumn("faced", faced)
         meeting = F.xxhash64("bucket", F.least("side", "faced"), F.greatest("side", "faced")).alias("meeting")
-        found = self._held(
-            seats.select(meeting, "side", "class", "group", "block", "size", "sketch"),
-            mixed.agg(F.sum(F.col("rows") * (others + 1) * _SKETCH_WEIGHT)),
-            self.verifier.visits,
-            "class bigint, other bigint",
-        )
-        return found.distinct()
+        seats = self._with_calls(seats.select(meeting, "side", "class", "group", "block", "size", "sketch"), F.lit(0))
+        return self._held(seats, self.verifier.visits, "class bigint, other bigint").distinct()
 
     def _in_blocks(self, classes: DataFrame, kin: Column) -> DataFrame:
         """Give each class a `block` of its `kin`, with about `block_weight` shingles and `part_rows` sets at most."""
@@ -177,19 +174,19 @@ class _Linker:
         return self.keep(counted.where(~is_crowded | may_link).select("bucket", "group", *facts))
 
     def _confirmed(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
-        seats = self.keep(seats)
-        weight = seats.agg(F.sum(F.col("size") + _SKETCH_WEIGHT))
-        links = self._held(seats.join(sets, "class"), weight, self.verifier.links, "class bigint, linked_to bigint")
-        return self.keep(links)
+        seats = self._with_calls(self.keep(seats), F.col("size")).join(sets, "class")
+        return self.keep(self._held(seats, self.verifier.links, "class bigint, linked_to bigint"))
+
+    def _with_calls(self, seats: DataFrame, shingles: Column) -> DataFrame:
+        """Most meetings are tiny, so a `call` takes as many as weigh one block, or one task's share if that is less."""
+        weights = seats.groupBy("meeting").agg(F.sum(shingles + _SKETCH_WEIGHT).alias("weight"))
+        queued = cumulative(weights, [], [F.col("meeting")], upto=F.col("weight"))
+        call = f"int((upto - weight) div least({self.block_weight}, upto_total div {self.tasks} + 1)) AS call"
+        return seats.join(queued.selectExpr("meeting", call), "meeting")
 
-    def _held(
-        self, seats: DataFrame, weight: DataFrame, hold: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Run `hold` on whole meetings. Most are tiny, so one call gets as many as weigh about one block."""
-        partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        calls = max(4 * partitions, int(weight.first()[0] or 0) // self.block_weight)
-        dealt = seats.withColumn("call", F.pmod("meeting", F.lit(calls)))
-        return dealt.groupBy("call").applyInArrow(lambda rows: hold(rows), schema)
+    def _held(self, seats: DataFrame, hold: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Run `hold` on each call. Calls go to the tasks in turn, which spreads them more evenly than hashing would."""
+        return seats.repartitionById(self.tasks, "call").groupBy("call").applyInArrow(lambda rows: hold(rows), schema)
 
 
 def minhash_groups(
@@ -231,7 +228,8 @@ def minhash_groups(
         setting(documents.sparkSession, ARROW_BATCH_BYTES, str(_BATCH_BYTES)),
         ExitStack() as scratch,
     ):
-        linker = _Linker(verifier, block_weight, part_rows, scratch)
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        linker = _Linker(verifier, block_weight, part_rows, tasks, scratch)
         sketched = linker.keep(_sketched(texts, shingle_words, sketcher))
         alike = [F.first(name).alias(name) for name in ("size", "buckets", "sketch")]
         merged = sketched.where(F.col("size") > 0).groupBy("digest")
