@@ -117,10 +117,11 @@ def mark_held(
 
     `source` may be a frame with the same keys, also few rows of each, that is cheaper to compute again.
     """
+    batch = incoming if source is None else source
     if isinstance(stored, KeyIndex):
-        incoming, keys = stored.aligned(incoming), stored.keys()
+        incoming, keys = stored.aligned(incoming), stored.keys_near(batch)
     else:
-        keys = sifted(stored.select(key), incoming if source is None else source, [key])
+        keys = sifted(stored.select(key), batch, [key])
     marked = incoming.join(keys.withColumn("held", F.lit(True)), key, "left")
     return marked.withColumn("held", F.col("held").isNotNull())
 

@@ -2,7 +2,8 @@
 
 The index has a partition for each write to the table and month of batches, named after those of its folders that are
 still current. A load thus adds a partition with its own keys, a delete or key change gets new ones for those that it
-touched, and no partition can be out of date: one that is missing is made when it is needed.
+touched, and no partition can be out of date: one that is missing is made when it is needed. Its files are
+sorted, so a batch reads only the pages whose keys lie near its own.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import sql_text
 from tillhouse.operators.bloom import long_history_bytes
 from tillhouse.operators.frames import frame_of
+from tillhouse.operators.key_ranges import covering_ranges, in_ranges
 from tillhouse.operators.skew import estimated_bytes, lookup_join
 from tillhouse.schema import BATCH_DATE, FACTS, Table
 from tillhouse.sources.storage import Storage
@@ -68,6 +70,16 @@ class KeyIndex:
             self.spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {listed}")
         return self.spark.table(self._name).where(F.col(PART).isin(current)).select(self.table.key)
 
+    def keys_near(self, batch: DataFrame) -> DataFrame:
+        """`keys`, or a part of them that has all those of `batch`. The filter reaches the scan.
+
+        Finding the batch's ranges takes two passes over its keys, which pay only if it is smaller than the index.
+        """
+        keys = self.keys()
+        if self.batch_bytes >= estimated_bytes(keys):
+            return keys
+        return keys.where(in_ranges(self.table.key, covering_ranges(batch, self.table.key)))
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """`rows` dealt to the index's buckets, for a join with `keys` that moves nothing else."""
         fits = self.batch_bytes <= self.buckets * _MOST_HASHED_BYTES
