@@ -11,11 +11,12 @@ from tests.test_loading import NOON, stop_before_commit
 from tillhouse.plans.corrections import correct_transactions, transaction_history
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.database import database_options
-from tillhouse.plans.late import load_new_files, unrecorded_files
+from tillhouse.plans.late import file_differences, load_new_files, unrecorded_files
 from tillhouse.plans.loading import load_batches
 from tillhouse.plans.staging import stage_feed
 from tillhouse.plans.strict import load_whole_batches
 from tillhouse.schema import PROMO_FEED, PROMOTIONS, TRANS_FEED, TRANS_TYPES, TRANSACTIONS
+from tillhouse.sources.deliveries import SourceFolder
 from tillhouse.sources.jdbc import open_database
 from tillhouse.sources.ledger import Counts
 from tillhouse.streaming.ingest import FileIngest
@@ -45,6 +46,49 @@ def test_grown_and_replaced_files_are_reported_and_only_their_new_rows_are_loade
     assert files_below(tmp_path / f"staging/promotions/batch_date={day(3)}") == untouched
 
 
+def test_a_renamed_file_doubles_nothing_and_a_stranger_of_the_same_size_loses_nothing(spark, tmp_path):
+    delivered = {FIRST: [*voucher_file("a", ""), "cut"], SECOND: voucher_file("b"), THIRD: voucher_file("c")}
+    lake, source = new_lake(spark, tmp_path, delivered), tmp_path / "source"
+    load_new_files(lake)
+    renamed, stranger = (f"promotions/{day(n)}/_z.csv" for n in (1, 2))
+    (source / FIRST).rename(source / renamed)
+    for expired in (SECOND, THIRD):
+        (source / expired).unlink()
+    write_files(source, {stranger: voucher_file("x")})
+    states = dict(file_differences(lake).select("file_path", "file_state").collect())
+    assert states == dict.fromkeys(delivered, "missing") | {renamed: "renamed", stranger: "renamed"}
+    assert file_differences(lake, [TRANS_FEED]).isEmpty()
+
+    assert load_new_files(lake, only_late=True) == {PROMO_FEED: {day(1): Counts(0, 0, 0), day(2): Counts(1, 1, 1)}}
+    assert load_new_files(lake) == {}
+    assert codes(lake.table(PROMOTIONS)) == ["a", "b", "c", "x"]
+    assert bag(lake.feed(PROMO_FEED).select("vouchercode")) == bag(zip(["a", None, "x", "c"]))
+    assert bag(lake.refused_rows(PROMO_FEED).read().select("reason")) == bag([("null_required",)])
+    assert bag(lake.rejected_lines(PROMO_FEED).read().select("file_path", "line_no")) == bag([(renamed, 4)])
+
+
+def test_only_the_files_with_unreadable_lines_are_read_again_and_mending_them_empties_the_quarantine(
+    spark, tmp_path, monkeypatch
+):
+    faulty = {f"promotions/{day(1)}/b c%.csv": [*voucher_file("b"), "cut"], f"promotions/{day(2)}/_d.csv": ["odd", "d"]}
+    lake = new_lake(spark, tmp_path, {FIRST: voucher_file(*map(str, range(150_000)))} | faulty)
+    opened, read_files = [], SourceFolder.read_files
+
+    def watched(folder: SourceFolder, files):
+        opened.append({file.path for file in files})
+        return read_files(folder, files)
+
+    monkeypatch.setattr(SourceFolder, "read_files", watched)
+    assert stage_feed(lake, PROMO_FEED) == {day(1): (150_001, 1), day(2): (0, 1)}
+    assert opened == [{FIRST, *faulty}, set(faulty)]
+    set_aside = lake.rejected_lines(PROMO_FEED).read().select("file_path", "line_no", "reason")
+    assert bag(set_aside) == bag(zip(faulty, [3, 2], ["field_count", "bad_header"]))
+
+    write_files(tmp_path / "source", dict.fromkeys(faulty, voucher_file("b")))
+    assert stage_feed(lake, PROMO_FEED) == {day(1): (150_001, 0), day(2): (1, 0)}
+    assert len(opened) == 3 and lake.rejected_lines(PROMO_FEED).read().isEmpty()
+
+
 def test_a_streamed_file_that_is_only_touched_loads_and_refuses_nothing(spark, tmp_path):
     lake = new_lake(spark, tmp_path, {FIRST: [*voucher_file("a"), "cut"]})
     FileIngest(lake, PROMO_FEED, load=True).run()

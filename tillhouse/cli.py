@@ -19,7 +19,7 @@ from tillhouse.plans.database import copy_warehouse, database_options, publish_n
 from tillhouse.plans.erasure import erase_users
 from tillhouse.plans.inferred import TEXT_COLUMNS, load_inferred
 from tillhouse.plans.landing import LandingZone
-from tillhouse.plans.late import load_new_files, unrecorded_files
+from tillhouse.plans.late import file_differences, load_new_files, unrecorded_files
 from tillhouse.plans.loading import Outcome, load_days
 from tillhouse.plans.lookups import refresh_lookups, set_up
 from tillhouse.plans.maintenance import compact, link_vouchers, normalise_voucher_codes
@@ -102,8 +102,9 @@ def _correct(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _pending(lake: Lake, args: argparse.Namespace) -> None:
-    """List the data files that are new, or were extended or replaced since they were loaded."""
-    _print_all(unrecorded_files(lake).select("file_path", "file_state", "size").orderBy("file_path"))
+    """List the data files that are new, or were extended, replaced or renamed since they were loaded."""
+    files = file_differences(lake) if args.missing else unrecorded_files(lake)
+    _print_all(files.select("file_path", "file_state", "size").orderBy("file_path"))
 
 
 def _erase(lake: Lake, args: argparse.Namespace) -> None:
@@ -218,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_land).add_argument("archive", help="the folder that keeps every batch as it came")
     command(_stage, dated=True).add_argument("--infer", action="store_true", help="infer each day's column types")
     command(_publish).add_argument("table", nargs="?", choices=_TABLES)
-    command(_pending)
+    command(_pending).add_argument("--missing", action="store_true", help="also list loaded files that are gone")
     command(_erase).add_argument("requests", help="Parquet with a userid column")
     command(_sql).add_argument("statement")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -26,6 +27,9 @@ from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Parsing less clean text than this a second time is cheaper than the extra job that it takes to leave it out.
+_LEAST_SKIPPED_BYTES = 4 * 1024 * 1024
+
 
 class Staged(NamedTuple):
     """How many of a day's record lines were staged, and how many were set aside."""
@@ -72,9 +76,12 @@ def _digests(lake: Lake, feed: Feed) -> DayFolders:
 
 
 def _digested(lake: Lake, feed: Feed) -> dict[DayFolders, Column]:
-    """The feed's staged rows and unreadable lines, each with a digest that equal ones share. Minus zero is zero."""
+    """The feed's staged rows and unreadable lines, each with a digest that equal ones share in whichever file.
+
+    Minus zero is zero.
+    """
     values = [F.col(name) + 0.0 if feed.staged.types[name] == "double" else F.col(name) for name in feed.header]
-    contents = {lake.staging(feed): values, lake.rejected_lines(feed): [F.col("file_path"), F.col("line_text")]}
+    contents = {lake.staging(feed): values, lake.rejected_lines(feed): [F.col("reason"), F.col("line_text")]}
     return {
         folders: F.unhex(F.md5(F.to_json(F.array(*[value.cast("string") for value in content])))).alias("digest")
         for folders, content in contents.items()
@@ -102,12 +109,31 @@ def undelivered(lake: Lake, feed: Feed, days: Collection[date]) -> list[DataFram
     ]
 
 
+@contextmanager
+def _with_all_faults(
+    lake: Lake, feed: Feed, records: DataFrame, files: Collection[SourceFile], faulty_paths: Collection[str]
+) -> Iterator[DataFrame]:
+    """Those `records` of `files` that include all unreadable ones and are cheapest to read again."""
+    faulty = [file for file in files if file.path in faulty_paths]
+    faulty_bytes, all_bytes = (sum(file.size for file in some) for some in (faulty, files))
+    if not faulty_paths:
+        yield records.limit(0)
+    elif len(faulty) < len(faulty_paths) or all_bytes - faulty_bytes < max(faulty_bytes, _LEAST_SKIPPED_BYTES):
+        yield records
+    else:
+        with lake.source.read_files(faulty) as text:
+            yield parse_records(text, feed)
+
+
 def stage_records(
     lake: Lake, feed: Feed, records: DataFrame, deliveries: Mapping[date, Delivery]
 ) -> dict[date, Staged]:
-    """Write `parse_records` to staging and, if there are any, the unreadable ones to quarantine. Nothing is cached."""
+    """Write `parse_records` to staging and, if there are any, the unreadable ones to quarantine. Nothing is cached.
+
+    The first write notes which files have unreadable lines, so that the second need not open the others.
+    """
     readable, names = F.col("reason").isNull(), {day: delivery.name for day, delivery in deliveries.items()}
-    staged = {}
+    staged, faulty = {}, set()
     for group in ({day: name for day, name in names.items() if (name == FIRST) == first} for first in (True, False)):
         if not group:
             continue
@@ -118,12 +144,16 @@ def stage_records(
             for test in ("NULL", "NOT NULL")
         ]
         own = records.where(on_days(BATCH_DATE, group))
-        rows = own.observe(seen, *counts).where(readable).select(*feed.staged.columns)
+        paths = F.collect_set(F.when(~readable, F.col("file_path"))).alias("faulty")
+        rows = own.observe(seen, paths, *counts).where(readable).select(*feed.staged.columns)
         write_by_delivery(lake.staging(feed), rows, group, regroup=False)
         staged |= {day: Staged(seen.get.get(f"{day} NULL", 0), seen.get.get(f"{day} NOT NULL", 0)) for day in group}
+        faulty.update(seen.get.get("faulty", ()))
     quarantine = lake.rejected_lines(feed)
-    if any(each.rejected for each in staged.values()) or names.keys() & set(quarantine.days()):
-        write_by_delivery(quarantine, records.where(~readable).select(*REJECTED_LINES.columns), names, regroup=False)
+    if faulty or names.keys() & set(quarantine.days()):
+        files = [file for delivery in deliveries.values() for file in delivery.files]
+        with _with_all_faults(lake, feed, records, files, faulty) as again:
+            write_by_delivery(quarantine, again.where(~readable).select(*REJECTED_LINES.columns), names, regroup=False)
     return staged
 
 

@@ -15,7 +15,7 @@ from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import on_days
@@ -61,6 +61,8 @@ LOADED_FILES = Table.plain(
     run_no="bigint",
 )
 FIRST = "first"
+MISSING = "missing"
+RENAMED = "renamed"
 
 _MOST_FOLDERS = 32
 
@@ -95,16 +97,39 @@ def _entries(spark: SparkSession, *folders: str) -> tuple[Row, ...]:
     return tuple(spark.read.schema(LEDGER.ddl).parquet(*folders).collect()) if folders else ()
 
 
+def _differences(listing: DataFrame, recorded: DataFrame, how: str) -> DataFrame:
+    edition, name = F.struct("size", "modified"), ["file_path", "feed", BATCH_DATE]
+    loaded = recorded.groupBy(*name).agg(F.max_by(edition, "run_no").alias("loaded"))
+    state = (
+        F.when(F.isnull("loaded"), "new")
+        .when(F.isnull("size"), MISSING)
+        .when(F.col("size") > F.col("loaded.size"), "extended")
+        .otherwise("replaced")
+    )
+    last_known = {each: F.coalesce(each, f"loaded.{each}") for each in ("size", "modified")}
+    differing = listing.join(loaded, name, how).where(~edition.eqNullSafe(F.col("loaded")))
+    return differing.withColumn("file_state", state).withColumns(last_known).drop("loaded")
+
+
 def unrecorded(listing: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The files of a listing whose size or time is not that of their last loaded edition.
 
     The `file_state` says that a file is 'new', or that it has been 'extended' or else 'replaced' since it was loaded.
     """
-    edition = F.struct("size", "modified")
-    loaded = snapshot.read(LOADED_FILES).groupBy("file_path").agg(F.max_by(edition, "run_no").alias("loaded"))
-    state = F.when(F.isnull("loaded"), "new").when(F.col("size") > F.col("loaded.size"), "extended")
-    differing = listing.join(loaded, "file_path", "left").where(~edition.eqNullSafe(F.col("loaded")))
-    return differing.withColumn("file_state", state.otherwise("replaced")).drop("loaded")
+    return _differences(listing, snapshot.read(LOADED_FILES), "left")
+
+
+def reconciled(listing: DataFrame, snapshot: Snapshot, feeds: Iterable[Feed]) -> DataFrame:
+    """`unrecorded` for a listing of all the feeds' recorded days, which also shows the loaded files that are `MISSING`.
+
+    A new file with the size of one that its day is missing is `RENAMED`. Times are not compared, since an object store
+    renames by copying. This is only a guess, so such a file's rows must be compared with those loaded, not skipped.
+    """
+    recorded = snapshot.read(LOADED_FILES).where(F.col("feed").isin([feed.name for feed in feeds]))
+    state = F.col("file_state")
+    fills_gap = F.bool_or(state == MISSING).over(Window.partitionBy("feed", BATCH_DATE, "size"))
+    guessed = F.when((state == "new") & fills_gap, RENAMED).otherwise(state)
+    return _differences(listing, recorded, "full").withColumn("file_state", guessed)
 
 
 class Ledger:
