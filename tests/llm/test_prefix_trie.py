@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING
 from tests.support import bag
+from tillhouse.llm.legs import cut_into_legs, with_depths
 from tillhouse.llm.prefix_trie import prefix_trie, with_last_turn
 from tillhouse.llm.queries import trie_report
 from tillhouse.operators.frames import frame_of
@@ -72,6 +73,26 @@ def test_the_nodes_are_the_same_wherever_the_shards_are_cut(spark, as_on_a_clust
     assert trie.endings.agg(F.max(F.size("ending"))).first()[0] <= shard_turns
 
 
+@pytest.mark.parametrize(("leg_turns", "shard_turns"), [(1, 300), (8, 30)])
+def test_the_nodes_and_endings_are_the_same_wherever_conversations_are_cut(spark, leg_turns, shard_turns):
+    conversations = branching(leg_turns)
+    trie = prefix_trie(*frames(spark, conversations), leg_turns=leg_turns, shard_turns=shard_turns)
+    assert bag(trie.nodes) == bag(row[:-1] for row in plain_trie(conversations))
+    assert bag(trie.endings.select("conv_id", "depth", F.explode("ending"))) == bag(
+        (min(other for other in conversations if conversations[other][: len(turns)] == turns), len(turns), conv_id)
+        for conv_id, turns in conversations.items()
+    )
+
+
+def test_no_leg_grows_with_a_conversation_of_one_repeated_turn(spark, as_on_a_cluster):
+    turns = spark.range(3000).selectExpr("IF(id < 1000, -1, id) conv_id", "0 turn", "md5('a') turn_id", "1L tokens")
+    legs = cut_into_legs(turns, None, 64).where("conv_id = -1").orderBy("base").collect()
+    assert [(leg.base, len(leg.tokens)) for leg in legs] == [(at, min(64, 1000 - at)) for at in range(0, 1000, 64)]
+    assert len({bytes(leg.stem) for leg in legs}) == len(legs)
+    depths = with_depths(turns, ["turn"], 64).select("conv_id", "depth")
+    assert bag(depths) == bag((-1, n + 1) if n < 1000 else (n, 1) for n in range(3000))
+
+
 def test_the_report_hashes_the_ids_of_a_crowd_that_spans_shards(spark):
     conversations = branching(0) | {conv_id: [("user", "hello")] for conv_id in range(9_990, 11_000)}
     assert bag(trie_report(*frames(spark, conversations))) == bag(plain_trie(conversations))

@@ -3,17 +3,19 @@
 Each conversation becomes a path of turn digests, so no text is shuffled. The paths are cut into sorted ranges with
 equally many turns, and each range finds its nodes on its own (`trie_shard`). A common opening, or a crowd of equal
 conversations, simply spans several ranges. Only the nodes along the cuts have to be put together again.
+A very long conversation is cut too, into `legs` that are sorted and sharded like whole ones.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import column, or_empty
-from tillhouse.llm.trie_shard import PARTS, TURN_ID_BYTES, node_parts
+from tillhouse.llm.legs import LEG_TURNS, cut_into_legs, with_depths
+from tillhouse.llm.trie_shard import LEG_SUMS, PARTS, TURN_ID_BYTES, leg_sums, node_parts
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import cumulative
 from tillhouse.sources.scratch import materialize, materialized
@@ -49,24 +51,33 @@ def _plain_turns(turns: DataFrame, id: str, turn: str, role: str, text: str, *mo
     )
 
 
-def _paths(turns: DataFrame) -> DataFrame:
-    """Per conversation its turn ids as one binary `path`, which sorts like the sequence, and their `tokens`."""
-    step = F.when(F.col("turn_id").isNotNull(), F.struct("turn", "turn_id", "tokens"))
-    steps = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    return steps.select("conv_id", F.unhex(F.array_join("steps.turn_id", "")).alias("path"), "steps.tokens")
-
-
-def _in_shards(paths: DataFrame, shard_turns: int) -> DataFrame:
-    """Give each path the `shard` of its place in sorted order. The last of each shard is lent to the next one too."""
-    least_shards = _SHARDS_PER_PARTITION * int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weighed = paths.withColumn("weight", F.size("tokens") + 1)
-    placed = cumulative(weighed, [], [F.col("path"), F.col("conv_id")], upto=F.col("weight"))
+def _in_shards(legs: DataFrame, shard_turns: int) -> DataFrame:
+    """Give each leg the `shard` of its place in sorted order. The last of each shard is lent to the next one too."""
+    least_shards = _SHARDS_PER_PARTITION * int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighed = legs.withColumn("weight", F.size("tokens") + 1)
+    placed = cumulative(weighed, [], [F.col("stem"), F.col("path"), F.col("conv_id")], upto=F.col("weight"))
     size = f"least({shard_turns}, upto_total div {least_shards} + 1)"
     home, following = F.expr(f"(upto - weight) div {size}"), F.expr(f"upto div {size}")
     lent = (following > home) & (F.col("upto") < F.col("upto_total"))
     sent = placed.withColumn("shard", F.explode(F.when(lent, F.array(home, following)).otherwise(F.array(home))))
     borrowed = F.col("shard") != home
-    return sent.select("shard", "conv_id", "path", "tokens", borrowed.alias("borrowed"), lent.alias("lent"))
+    return sent.select("shard", *legs.columns, borrowed.alias("borrowed"), lent.alias("lent"))
+
+
+def _sums_beyond(later_legs: DataFrame, shard_turns: int, leg_turns: int) -> DataFrame:
+    """Per leg that has a successor, the tokens `saved` and the `forks` in the rest of its conversation."""
+    sums = _in_shards(later_legs, shard_turns).groupBy("shard").applyInArrow(leg_sums, LEG_SUMS)
+    from_the_end = Window.partitionBy("conv_id").orderBy(F.col("base").desc())
+    totals = {name: F.sum(name).over(from_the_end) for name in ("saved", "forks")}
+    return materialize(sums.withColumns(totals).withColumn("base", F.col("base") - leg_turns))
+
+
+def _joined_at_stems(nodes: DataFrame, leg_turns: int) -> DataFrame:
+    """A node between legs is found twice. The legs that end there know all about it but its children."""
+    between = F.col("depth") % leg_turns == 0
+    upper = F.max_by(F.struct(*nodes.columns), F.col("parent_conv_id").isNotNull())
+    whole = upper.withField("n_children", F.sum("n_children")).alias("node")
+    return stack([nodes.where(~between), nodes.where(between).groupBy("conv_id", "depth").agg(whole).select("node.*")])
 
 
 def _recombined(parts: DataFrame) -> Trie:
@@ -91,12 +102,17 @@ def _recombined(parts: DataFrame) -> Trie:
     )
 
 
+def _trie_of(legs: DataFrame, shard_turns: int) -> Trie:
+    return _recombined(materialize(_in_shards(legs, shard_turns).groupBy("shard").applyInArrow(node_parts, PARTS)))
+
+
 def prefix_trie(
     turns: DataFrame,
     conversations: DataFrame | None = None,
     *,
     tokens: Column | None = None,
     shard_turns: int = 250_000,
+    leg_turns: int = LEG_TURNS,
     id: str = "conv_id",
     turn: str = "turn",
     role: str = "role",
@@ -106,19 +122,23 @@ def prefix_trie(
 
     The root has depth 0 and no turn. `conversations` may list further ids, which end there if they have no turns.
     `tokens` is what a turn costs, by default its text's UTF-8 bytes; it must be the same for equal turns. A task holds
-    about `shard_turns` turns and two conversations more, at 24 bytes a turn however long its text is.
+    about `shard_turns` turns and twice `leg_turns` more, at 24 bytes a turn, however long a text or conversation is.
 
     Turns go by `turn`, null first, and equal numbers by the turns' digests. A repeated row is a repeated turn. A null
     role or text is empty, and a turn without an id belongs to no conversation. Texts are compared whole, by 128 bits of
     SHA-256. Without conversations there is no node, not even the root. Other columns are ignored, whatever their names.
     """
     cost = F.coalesce(F.octet_length(column(text)) if tokens is None else tokens, F.lit(0)).cast("bigint")
-    plain = _plain_turns(turns, id, turn, role, text, cost.alias("tokens"))
+    plain = _plain_turns(turns, id, turn, role, text, cost.alias("tokens")).drop("role", "text")
     if conversations is not None:
-        plain = stack([plain, conversations.select(column(id).cast("bigint").alias("conv_id")).dropna()])
-    with materialized(_paths(plain)) as paths:
-        parts = materialize(_in_shards(paths, shard_turns).groupBy("shard").applyInArrow(node_parts, PARTS))
-    return _recombined(parts)
+        conversations = conversations.select(column(id).cast("bigint").alias("conv_id")).dropna()
+    with materialized(plain) as steps, materialized(cut_into_legs(steps, conversations, leg_turns)) as legs:
+        if (later_legs := legs.where(F.col("base") > 0)).isEmpty():
+            unknown = F.lit(None).cast("bigint")
+            return _trie_of(legs.withColumns({"saved": unknown, "forks": unknown}), shard_turns)
+        beyond = _sums_beyond(later_legs, shard_turns, leg_turns)
+        trie = _trie_of(legs.join(beyond, ["conv_id", "base"], "left"), shard_turns)
+    return replace(trie, nodes=_joined_at_stems(trie.nodes, leg_turns))
 
 
 def with_last_turn(
@@ -131,6 +151,5 @@ def with_last_turn(
     text: str = "text",
 ) -> DataFrame:
     """The trie's `nodes` with the `role` and `text` that lead to each, null for the root: every shared turn once."""
-    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "turn_id")).cast("bigint")
-    numbered = _plain_turns(turns, id, turn, role, text).select("conv_id", depth.alias("depth"), "role", "text")
+    numbered = with_depths(_plain_turns(turns, id, turn, role, text), ["turn", "turn_id"]).drop("turn", "turn_id")
     return nodes.join(numbered, ["conv_id", "depth"], "left")

@@ -6,7 +6,8 @@ values that a row finds by looking only at the row above. So the parts of a node
 each shard also sees the last conversation of the shard before it.
 
 One long conversation would pad all others to its length. Depths are therefore taken in bands of doubling width, and a
-band's matrix has only the conversations that reach it.
+band's matrix has only the conversations that reach it. A very long one comes as several `legs`, each a row of its own
+whose first column is its stem.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.batches import offsets_of, unblob
 
@@ -25,6 +27,7 @@ PARTS = (
     "shard bigint, depth bigint, conv_id bigint, seam binary, parent_conv_id bigint, parent_seam binary, "
     "n_convs bigint, n_children bigint, n_forks bigint, saved_tokens bigint, ending array<bigint>"
 )
+LEG_SUMS = "conv_id bigint, base bigint, saved bigint, forks bigint"
 
 _FIRST_WIDTH = 8
 _MOST_WIDTH = 1024
@@ -54,11 +57,14 @@ class _Band:
         return (np.cumsum(own) - 1).reshape(own.shape)
 
 
-def _bands(turn_ids: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Iterator[_Band]:
-    """Turn ids are positive, and 0 pads. Conversations that are equal so far go by their `places`."""
-    turn_ids, tokens = np.append(0, turn_ids), np.append(0, tokens)
+def _bands(shard: pa.Table) -> Iterator[_Band]:
+    """Turn ids are positive, and 0 pads. Of conversations that are equal so far the borrowed one is first."""
+    digests, offsets = unblob(shard["path"], f"S{TURN_ID_BYTES}")
+    turn_ids = np.append(0, np.unique(digests, return_inverse=True)[1] + 1)
+    tokens = np.append(0, shard["tokens"].combine_chunks().flatten().to_numpy())
+    places = np.argsort(np.lexsort([shard["conv_id"].to_numpy(), ~shard["borrowed"].to_numpy()]))
     rows, depth, width = np.arange(len(places)), 0, _FIRST_WIDTH
-    tops = np.ones(len(rows), np.int64)
+    tops = pc.rank(shard["stem"].combine_chunks(), tiebreaker="dense").to_numpy().astype(np.int64)
     while len(rows):
         depths, starts = np.arange(depth, depth + width + 1)[:, None], offsets[rows]
         cells = np.where((depths > 0) & (starts + depths <= offsets[rows + 1]), starts + depths, 0)
@@ -75,9 +81,9 @@ def _bands(turn_ids: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, places
         depth, width = depth + width, min(2 * width, _MOST_WIDTH)
 
 
-def _prefix_digests(path: bytes) -> Iterator[bytes]:
-    """What every shard calls the nodes along a path, from the root on."""
-    running = hashlib.blake2b(digest_size=TURN_ID_BYTES)
+def _prefix_digests(stem: bytes, path: bytes) -> Iterator[bytes]:
+    """What every shard calls the nodes along a path, from its stem on."""
+    running = hashlib.blake2b(key=stem, digest_size=TURN_ID_BYTES)
     for at in range(0, len(path) + 1, TURN_ID_BYTES):
         yield running.digest()
         running.update(path[at : at + TURN_ID_BYTES])
@@ -90,9 +96,12 @@ def _with_deeper(cells: np.ndarray, deeper: np.ndarray, rows: np.ndarray) -> np.
     return sums
 
 
-def _subtree_sums(bands: list[_Band], own: np.ndarray) -> list[dict[str, np.ndarray]]:
-    """Per band and run, the figures that add up. A fork is a child other than its parent's first."""
-    saved, forks = np.zeros((2, len(own)), np.int64)
+def _subtree_sums(bands: list[_Band], own: np.ndarray, deeper: np.ndarray) -> list[dict[str, np.ndarray]]:
+    """Per band and run, the figures that add up. A fork is a child other than its parent's first.
+
+    `deeper` has each conversation's saved tokens and forks beyond these bands, and gains those within them.
+    """
+    saved, forks = deeper
     sums = []
     for band in reversed(bands):
         opens, shares = band.present & band.changed, band.present & ~band.changed
@@ -107,20 +116,28 @@ def _subtree_sums(bands: list[_Band], own: np.ndarray) -> list[dict[str, np.ndar
     return sums[::-1]
 
 
+def leg_sums(shard: pa.Table) -> pa.Table:
+    """From legs to their `LEG_SUMS`: what each adds to the subtree of every node above it."""
+    own, sums = ~shard["borrowed"].to_numpy(), np.zeros((2, len(shard)), np.int64)
+    _subtree_sums(list(_bands(shard)), own, sums)
+    return pa.table([shard["conv_id"], shard["base"], *sums], ["conv_id", "base", "saved", "forks"]).filter(own)
+
+
 def node_parts(shard: pa.Table) -> pa.Table:
-    """From conversations to the `PARTS` of their nodes. Those that other shards may share have a `seam`.
+    """From legs to the `PARTS` of their nodes. Those that other shards may share have a `seam`.
 
-    A conversation has its `shard`, `conv_id`, `path` of turn ids and `tokens` per turn. The one that is `borrowed` from
-    the shard before counts for nothing, and the one that is `lent` to the next shard is the last of this one.
+    A leg also has its `shard`, and the sums of its conversation's later legs as `saved` and `forks`, null for the last.
+    The one that is `borrowed` from the shard before counts for nothing, and the one that is `lent` to the next shard is
+    the last of this one. The node that a leg grows from comes without a parent.
     """
-    ids, own = shard["conv_id"].to_numpy(), ~shard["borrowed"].to_numpy()
-    digests, offsets = unblob(shard["path"], f"S{TURN_ID_BYTES}")
-    lengths, tokens = np.diff(offsets), shard["tokens"].combine_chunks().flatten().to_numpy()
-    turn_ids = np.unique(digests, return_inverse=True)[1] + 1
-    bands = list(_bands(turn_ids, tokens, offsets, np.argsort(np.lexsort([ids, own]))))
+    ids, own, bases = shard["conv_id"].to_numpy(), ~shard["borrowed"].to_numpy(), shard["base"].to_numpy()
+    lengths, is_last = pc.list_value_length(shard["tokens"]).to_numpy(), shard["saved"].is_null().to_numpy()
+    deeper = np.stack([shard[name].fill_null(0).to_numpy() * own for name in ("saved", "forks")])
+    bands = list(_bands(shard))
 
     edges = np.flatnonzero(~own | shard["lent"].to_numpy())
-    seams = pa.array([seam for row in edges for seam in _prefix_digests(shard["path"][row].as_py())], pa.binary())
+    edge_legs = shard.select(["stem", "path"]).take(edges).to_pylist()
+    seams = pa.array([seam for leg in edge_legs for seam in _prefix_digests(**leg)], pa.binary())
     root_seam = np.full(len(ids), _NO_SEAM)
     root_seam[edges] = offsets_of(lengths[edges] + 1)[:-1]
 
@@ -129,7 +146,7 @@ def node_parts(shard: pa.Table) -> pa.Table:
 
     # A run is known by its smallest member and by the edge conversation in it. `above` has both for the band before.
     members, above, parts = np.where(own, ids, np.iinfo(np.int64).max), np.full((2, len(ids)), _NO_SEAM), []
-    for band, sums in zip(bands, _subtree_sums(bands, own), strict=True):
+    for band, sums in zip(bands, _subtree_sums(bands, own, deeper), strict=True):
         rows, runs, (line, first) = band.rows, band.run_numbers(), np.nonzero(band.changed[:-1])
         on_edge = np.where(band.present[:-1], root_seam[rows], _NO_SEAM)
         known = np.stack([band.per_run(np.minimum, members[rows]), band.per_run(np.maximum, on_edge)])
@@ -137,11 +154,11 @@ def node_parts(shard: pa.Table) -> pa.Table:
         above[:, rows] = known[:, runs[-1]]
 
         depths = band.depth + line
-        ends = np.nonzero(own[rows] & (lengths[rows] == band.depth + np.arange(len(runs))[:, None]))
+        ends = np.nonzero((own & is_last)[rows] & (lengths[rows] == band.depth + np.arange(len(runs))[:, None]))
         end_offsets = offsets_of(np.bincount(runs[ends], minlength=len(line))).astype(np.int32)
         columns = {
             "shard": np.full(len(line), shard["shard"][0].as_py()),
-            "depth": depths,
+            "depth": bases[rows[first]] + depths,
             "conv_id": known[0],
             "seam": seam_at(known[1], depths),
             "parent_conv_id": pa.array(parents[0], mask=depths == 0),
