@@ -1,5 +1,7 @@
 """Files under any name, and the stream of notices that announces them. All files are made up."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
@@ -18,7 +20,7 @@ from tillhouse.sources import raw_files
 from tillhouse.sources.deliveries import SourceFolder
 from tillhouse.sources.raw_files import RawFolder
 from tillhouse.sources.scratch import shared_folder
-from tillhouse.streaming.ingest import NoticeIngest
+from tillhouse.streaming.ingest import FileIngest, NoticeIngest
 
 ODD_NAMES = ["_x.csv", ".x.csv", "a:b.csv", "é [1]*{,}?.csv", "back\\slash.csv", ".csv"]
 
@@ -118,3 +120,26 @@ def test_announced_and_scheduled_loads_share_one_record_of_files(spark, tmp_path
     ingest.run()
     assert load_new_files(lake) == {} and counts(lake) == bag([("promotions", day(1), 2, 2, 2)])
     assert codes(lake.feed(PROMO_FEED)) == codes(lake.table(PROMOTIONS)) == ["a", "b"]
+
+
+def test_a_lone_hidden_file_wakes_a_stream_that_watches_folders(spark, tmp_path):
+    job = FileIngest(new_lake(spark, tmp_path, {}), PROMO_FEED)
+
+    def wait_for(condition) -> None:
+        deadline = time.monotonic() + 180
+        while not condition():
+            assert time.monotonic() < deadline and not watching.done(), watching
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(job.run, every="2 seconds")
+        try:
+            wait_for(lambda: spark.streams.active)
+            write_files(tmp_path / "upload", {f"{day(1)}/_x.csv": voucher_file("a")})
+            (tmp_path / f"upload/{day(1)}").rename(tmp_path / f"source/promotions/{day(1)}")
+            wait_for(job.tables.version)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(job.result()) == bag([(f"promotions/{day(1)}/_x.csv", "staged", 1, 0)])
+    assert codes(job.staged.read()) == ["a"]
