@@ -1,6 +1,7 @@
 """Inserts, updates, deletes and key changes with their cascades, worked out and judged before anything is written.
 
 A draft keeps only the rows that it has touched. Stored tables are scanned to find those, but never copied or held.
+Where rows are chosen by key and the table has a key index, only the folders that it names are opened.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of, timestamp
-from tillhouse.operators.bloom import long_history_bytes, rows_matching, sifted
+from tillhouse.operators.bloom import long_history_bytes, rows_matching
 from tillhouse.operators.conform import match_columns
 from tillhouse.operators.constraints import (
     ConstraintError,
@@ -30,6 +31,7 @@ from tillhouse.operators.newest import repeated_keys
 from tillhouse.operators.skew import estimated_bytes, lookup_join
 from tillhouse.schema import BATCH_DATE, TABLES, Field, Table
 from tillhouse.session import concurrently
+from tillhouse.sources.key_index import filed_near, held_keys
 from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.warehouse import FOLDER, Change
 
@@ -40,6 +42,7 @@ _NOTES = {
     "_written": "CAST(array() AS array<string>)",
     "_unconverted": "CAST(array() AS array<string>)",
 }
+_Step = Callable[[DataFrame], DataFrame]
 
 
 class ChangeRejected(ConstraintError):
@@ -120,17 +123,19 @@ class Draft:
         """Set columns in the rows that meet `where` and equal a row of `among` in its columns. New keys cascade."""
         if unknown := values.keys() - set(table.columns):
             raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
-        self._set(table, self._chooser(where, among), values)
+        among = self._listed(among)
+        self._set(table, self._chooser(where, among), values, among)
 
     def change_keys(self, table: Table, new_keys: DataFrame) -> None:
         """Give rows new keys, from a frame of old and new. All change at once, so they may be swapped."""
         moves = self._keep(new_keys.toDF(table.key, "_new_key").distinct())
-        self._set(table, lambda rows: self._matched(rows, moves, [table.key]), {table.key: F.col("_new_key")})
+        self._set(table, lambda rows: self._matched(rows, moves, [table.key]), {table.key: F.col("_new_key")}, moves)
 
     def delete(self, table: Table, where: Column | None = None, among: DataFrame | None = None) -> None:
         """Delete rows, chosen as for `update`, and in turn all that refer to them. Null references delete nothing."""
+        among = self._listed(among)
         choose = self._chooser(where, among)
-        if self._edit(table, lambda rows: _deleted(choose(rows), F.col(table.key).cast("string"))):
+        if self._edit(table, lambda rows: _deleted(choose(rows), F.col(table.key).cast("string")), among):
             self._cascade_deletions(table)
 
     def deletions(self) -> list[DataFrame]:
@@ -175,36 +180,41 @@ class Draft:
     def _keep(self, rows: DataFrame) -> DataFrame:
         return self._scratch.enter_context(materialized(rows))
 
-    def _untouched(self, table: Table, stored: DataFrame) -> DataFrame:
-        """Those of some `stored` rows that the draft has no version of."""
+    def _untouched(self, table: Table, stored: DataFrame, stored_key: str) -> DataFrame:
+        """Those of some `stored` rows that the draft has no version of, by the column that has their key as stored."""
         if table not in self._deltas:
             return stored
-        touched = self._deltas[table].rows.select(F.col("_stored_key").alias(table.key)).dropna()
-        return stored.join(touched, table.key, "left_anti")
+        touched = self._deltas[table].rows.select(F.col("_stored_key").alias(stored_key)).dropna()
+        return stored.join(touched, stored_key, "left_anti")
 
     @staticmethod
     def _matched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
         joined = lookup_join(rows, others.withColumn("_hit", F.lit(True)), on, "left")
         return joined.withColumn("_hit", F.col("_hit").isNotNull())
 
-    def _chooser(self, where: Column | None, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    def _listed(self, among: DataFrame | None) -> DataFrame | None:
+        return None if among is None else self._keep(among.distinct())
+
+    def _chooser(self, where: Column | None, among: DataFrame | None) -> _Step:
         meets = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
         if among is None:
             return lambda rows: rows.withColumn("_hit", meets)
-        listed = self._keep(among.distinct())
-        return lambda rows: self._matched(rows, listed, listed.columns).withColumn("_hit", F.col("_hit") & meets)
+        return lambda rows: self._matched(rows, among, among.columns).withColumn("_hit", F.col("_hit") & meets)
+
+    def _edit(self, table: Table, edit: _Step, among: DataFrame | None = None) -> bool:
+        """Put all living rows through `edit`, which flags those that it touches as `_hit`. Tells whether any are.
 
-    def _edit(self, table: Table, edit: Callable[[DataFrame], DataFrame]) -> bool:
-        """Put all living rows through `edit`, which flags those that it touches as `_hit`. Tells whether any are."""
+        Pass `among` if it touches only rows that match one of those.
+        """
         notes = {name: F.expr(sql) for name, sql in _NOTES.items()}
         notes |= dict.fromkeys(("_stored_key", "_key_before"), F.col(table.key))
-        stored = self._change.filed(table)
+        stored = self._change.filed(table) if among is None else filed_near(self._change, table, among)
         if estimated_bytes(stored) > long_history_bytes(stored.sparkSession):
             # Finding the folders takes only the columns that choose the rows, so no other is read anywhere else.
             holding = edit(stored.withColumns(notes)).where("_hit").select(FOLDER).distinct()
             stored = self._change.filed(table, [folder for (folder,) in holding.collect()])
         hits = edit(stored.withColumns(notes)).where("_hit").select(*stored.columns, *notes, "_hit")
-        parts = [self._untouched(table, hits)]
+        parts = [self._untouched(table, hits, "_stored_key")]
         if delta := self._deltas.get(table):
             again = edit(delta.alive.drop("_hit").withColumn("_key_before", F.col(table.key)))
             dead = delta.rows.where("_origin IS NOT NULL").withColumn("_hit", F.lit(False))
@@ -218,8 +228,8 @@ class Draft:
             self._deltas[table] = _Delta(rows, list(seen.get["folders"]))
         return any_hit
 
-    def _set(self, table: Table, choose: Callable[[DataFrame], DataFrame], values: Mapping[str, Column]) -> None:
-        if not self._edit(table, lambda rows: _assigned(choose(rows), table, values)):
+    def _set(self, table: Table, choose: _Step, values: Mapping[str, Column], among: DataFrame | None) -> None:
+        if not self._edit(table, lambda rows: _assigned(choose(rows), table, values), among):
             return
         self._check_keys(table, list(values))
         moved = self._deltas[table].rows.where(f"_hit AND _key_before != {table.key}")
@@ -255,16 +265,19 @@ class Draft:
     def _repeats(self, table: Table, name: str) -> list[DataFrame]:
         holders = self._deltas[table].alive.dropna(subset=name).groupBy(name)
         values = self._keep(holders.agg(F.count("*").alias("rows"), F.bool_or("_hit").alias("new")).where("new"))
-        taken = self._untouched(table, rows_matching(self._change.read(table).dropna(subset=name), values, [name]))
+        if name == table.key:
+            stored = held_keys(self._change, table, values)
+        else:
+            stored = rows_matching(self._change.read(table).dropna(subset=name), values, [name])
         return [
             violation_report(values.where("rows > 1"), table, "repeated_key", name, name),
-            violation_report(taken, table, "already_stored", name, name),
+            violation_report(self._untouched(table, stored, table.key), table, "already_stored", name, name),
         ]
 
     def _dangling(self, table: Table, field: Field) -> DataFrame:
         rows, key = self._deltas[table].alive.where(F.array_contains("_written", field.name)), field.parent.key
-        stored = sifted(self._change.read(field.parent).select(key), rows.select(F.col(field.name).alias(key)), [key])
-        parents = [self._untouched(field.parent, stored)]
+        stored = held_keys(self._change, field.parent, rows.select(F.col(field.name).alias(key)).distinct())
+        parents = [self._untouched(field.parent, stored, key)]
         parents += [self._deltas[field.parent].alive.select(key)] if field.parent in self._deltas else []
         dangling = orphans(rows, field, lambda _: stack(parents))
         return violation_report(dangling, table, f"unknown_{field.parent.noun}", field.name, table.key)

@@ -18,6 +18,7 @@ from tillhouse.plans.loading import Checks, Sink, count_by_day
 from tillhouse.plans.repairs import content_name, row_hash
 from tillhouse.plans.staging import files_behind, write_by_delivery
 from tillhouse.schema import BATCH_DATE, MONEY, TRANS_FEED, TRANSACTIONS, Table
+from tillhouse.sources.key_index import filed_near
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Counts, Delivery, Ledger
 from tillhouse.sources.scratch import materialized
@@ -52,7 +53,8 @@ def _new_versions(accepted: DataFrame, snapshot: Snapshot) -> DataFrame:
     def narrow(history: DataFrame) -> DataFrame:
         return sifted(history, accepted, [_KEY])
 
-    stored = narrow(snapshot.filed(TRANSACTIONS)).select(_KEY, F.struct(*_VALUES).alias("stored"), BATCH_DATE, FOLDER)
+    candidates = narrow(filed_near(snapshot, TRANSACTIONS, accepted))
+    stored = candidates.select(_KEY, F.struct(*_VALUES).alias("stored"), BATCH_DATE, FOLDER)
     logged = narrow(snapshot.read(VERSIONS).select(_KEY, "version_no")).groupBy(_KEY).agg(
         F.max("version_no").alias("logged")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_text
-from tillhouse.operators.bloom import long_history_bytes
+from tillhouse.operators.bloom import long_history_bytes, rows_matching
 from tillhouse.operators.frames import frame_of
 from tillhouse.operators.key_ranges import covering_ranges, in_ranges
 from tillhouse.operators.skew import estimated_bytes, lookup_join
@@ -65,26 +65,40 @@ class KeyIndex:
 
     def keys(self) -> DataFrame:
         """A bucketed scan of the current keys."""
-        if current := self.update():
-            listed = " ".join(f"PARTITION ({PART} = '{name}')" for name in current)
-            self.spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {listed}")
-        return self.spark.table(self._name).where(F.col(PART).isin(current)).select(self.table.key)
+        return self._entries().select(self.table.key)
 
     def keys_near(self, batch: DataFrame) -> DataFrame:
-        """`keys`, or a part of them that has all those of `batch`. The filter reaches the scan.
+        """`keys`, or a part of them that has all those of `batch`. The filter reaches the scan."""
+        return self._entries_near(batch).select(self.table.key)
+
+    def matches(self, batch: DataFrame) -> DataFrame:
+        """The keys of `batch` that are stored, each with the partition of the index that has it."""
+        wanted = batch.select(self.table.key).distinct()
+        return self.aligned(wanted).join(self._entries_near(batch), self.table.key)
 
-        Finding the batch's ranges takes two passes over its keys, which pay only if it is smaller than the index.
-        """
-        keys = self.keys()
-        if self.batch_bytes >= estimated_bytes(keys):
-            return keys
-        return keys.where(in_ranges(self.table.key, covering_ranges(batch, self.table.key)))
+    def folders_holding(self, batch: DataFrame) -> list[str]:
+        """The table's folders that may hold a key of `batch`: all those of each partition that does."""
+        partitions, found = self._partitions(), self.matches(batch).select(PART).distinct()
+        return [folder for (name,) in sorted(found.collect()) for folder in partitions[name]]
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """`rows` dealt to the index's buckets, for a join with `keys` that moves nothing else."""
         fits = self.batch_bytes <= self.buckets * _MOST_HASHED_BYTES
         return rows.repartition(self.buckets, self.table.key).hint("shuffle_hash" if fits else "merge")
 
+    def _entries(self) -> DataFrame:
+        if current := self.update():
+            listed = " ".join(f"PARTITION ({PART} = '{name}')" for name in current)
+            self.spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {listed}")
+        return self.spark.table(self._name).where(F.col(PART).isin(current))
+
+    def _entries_near(self, batch: DataFrame) -> DataFrame:
+        """Finding the batch's ranges takes two passes over its keys, which pay only if it is smaller than the index."""
+        entries = self._entries()
+        if self.batch_bytes >= estimated_bytes(entries):
+            return entries
+        return entries.where(in_ranges(self.table.key, covering_ranges(batch, self.table.key)))
+
     def _partitions(self) -> dict[str, list[str]]:
         groups, root = defaultdict(list), self.snapshot.root
         for folder in self.snapshot.folders(self.table):
@@ -111,6 +125,27 @@ def stored_keys(snapshot: Snapshot, table: Table, batch_bytes: float = math.inf)
     return index
 
 
+def _index_for(snapshot: Snapshot, table: Table, batch: DataFrame) -> KeyIndex | None:
+    """The table's index, if the loads keep one and `batch` has a column that can be looked up in it."""
+    if table not in FACTS or (table.key, table.types[table.key]) not in batch.dtypes:
+        return None
+    index = KeyIndex(snapshot, table, estimated_bytes(batch.select(table.key)))
+    return index if index.exists else None
+
+
+def filed_near(snapshot: Snapshot, table: Table, batch: DataFrame) -> DataFrame:
+    """`Snapshot.filed` without the folders that the index shows to hold no key of `batch`, which stay unlisted."""
+    index = _index_for(snapshot, table, batch)
+    return snapshot.filed(table, index.folders_holding(batch) if index else None)
+
+
+def held_keys(snapshot: Snapshot, table: Table, batch: DataFrame) -> DataFrame:
+    """The table's stored keys that occur in `batch`, from its index if it has one."""
+    index = _index_for(snapshot, table, batch)
+    found = index.matches(batch) if index else rows_matching(snapshot.read(table), batch, [table.key])
+    return found.select(table.key)
+
+
 def update_key_indexes(snapshot: Snapshot) -> None:
     """Bring the indexes that exist up to date, so that each change pays for its own keys."""
     for index in (KeyIndex(snapshot, table) for table in FACTS):
