@@ -11,6 +11,7 @@ from tests.test_loading import NOON, stop_before_commit
 from tillhouse.plans.corrections import correct_transactions, transaction_history
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.database import database_options
+from tillhouse.plans.erasure import erase_users
 from tillhouse.plans.late import file_differences, load_new_files, unrecorded_files
 from tillhouse.plans.loading import load_batches
 from tillhouse.plans.staging import stage_feed
@@ -89,6 +90,16 @@ def test_only_the_files_with_unreadable_lines_are_read_again_and_mending_them_em
     assert len(opened) == 3 and lake.rejected_lines(PROMO_FEED).read().isEmpty()
 
 
+def test_a_file_that_grows_does_not_bring_erased_rows_back(spark, tmp_path):
+    earlier = [*voucher_file("a"), f"8\tforgotten\tUSED\t1\t{NOON}"]
+    lake = new_lake(spark, tmp_path, {FIRST: earlier})
+    load_new_files(lake)
+    erase_users(lake, spark.sql("SELECT 8"))
+    write_files(tmp_path / "source", {FIRST: [*earlier, voucher_file("b")[1]]})
+    assert load_new_files(lake) == {PROMO_FEED: {day(1): Counts(1, 1, 1)}}
+    assert codes(lake.feed(PROMO_FEED)) == codes(lake.table(PROMOTIONS)) == ["a", "b"]
+
+
 def test_a_streamed_file_that_is_only_touched_loads_and_refuses_nothing(spark, tmp_path):
     lake = new_lake(spark, tmp_path, {FIRST: [*voucher_file("a"), "cut"]})
     FileIngest(lake, PROMO_FEED, load=True).run()

@@ -14,7 +14,7 @@ from tillhouse.plans.changes import Delete, apply_changes
 from tillhouse.plans.corrections import VERSIONS
 from tillhouse.plans.inferred import convert
 from tillhouse.plans.loading import repeated_users_report
-from tillhouse.plans.staging import inferred_folder
+from tillhouse.plans.staging import bar_from_staging, inferred_folder
 from tillhouse.schema import FEEDS, PROMOTIONS, TRANSACTIONS, USERS, Feed, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
@@ -76,7 +76,8 @@ def erase_users(lake: Lake, userids: DataFrame) -> int:
     and the report of repeated users. All other rows and folders stay as they are. After a stop the tables are readable
     and a second call does the rest; after a finished one it finds nothing. Null and repeated userids do no harm.
 
-    Delivered files, unreadable lines, copies made for other uses and the results of streams are not searched.
+    Delivered files, unreadable lines, copies made for other uses and the results of streams are not searched. Only a
+    digest stays of each erased staged row, which keeps it out if its day is staged from those files again.
     """
     with materialized(userids.toDF("userid").select(F.col("userid").cast("bigint")).dropna().distinct()) as requested:
         for folder in (each for table in _TABLES for each in lake.folders(table)):
@@ -89,6 +90,7 @@ def erase_users(lake: Lake, userids: DataFrame) -> int:
         with materialized(of_user(promotions.read()).where(UNWANTED).select("vouchercode").distinct()) as vouchers:
             erased = sum(_every_version(lake, USERS).drop_rows(_marker(requested, vouchers)).values())
 
+        concurrently(lake.spark, lambda feed: bar_from_staging(lake, feed, of_user), FEEDS)
         places = [promotions, _every_version(lake, TRANSACTIONS), _every_version(lake, VERSIONS)]
         places.append(repeated_users_report(lake))
         for feed in FEEDS:

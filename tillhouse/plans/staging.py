@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import on_days
 from tillhouse.operators.frames import stack
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import lookup_join, skew_join
 from tillhouse.schema import BATCH_DATE, Feed
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
@@ -22,6 +22,7 @@ from tillhouse.sources.feed_files import REJECTED_LINES, parse_records
 from tillhouse.sources.inference import infer_columns, typed_records
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import FIRST, Delivery, Ledger
+from tillhouse.sources.partitions import UNWANTED, Marker
 from tillhouse.sources.raw_files import SourceFile
 from tillhouse.sources.scratch import materialize
 
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 
 # Parsing less clean text than this a second time is cheaper than the extra job that it takes to leave it out.
 _LEAST_SKIPPED_BYTES = 4 * 1024 * 1024
+_BARRED = "barred"
 
 
 class Staged(NamedTuple):
@@ -71,21 +73,41 @@ def is_loaded(staging: DayFolders, day: date, loaded: Mapping[str, set[SourceFil
     return files <= set().union(*loaded.values()) if files else not staging.has(day)
 
 
-def _digests(lake: Lake, feed: Feed) -> DayFolders:
-    return DayFolders(lake.spark, f"{lake.root}/delivered/{feed.name}", f"digest binary, {BATCH_DATE} date")
+def _digests(lake: Lake, feed: Feed, kind: str = "delivered") -> DayFolders:
+    return DayFolders(lake.spark, f"{lake.root}/{kind}/{feed.name}", f"digest binary, {BATCH_DATE} date")
+
+
+def _digest(*values: Column) -> Column:
+    return F.unhex(F.md5(F.to_json(F.array(*[value.cast("string") for value in values])))).alias("digest")
+
+
+def _row_digest(feed: Feed) -> Column:
+    """Minus zero is zero."""
+    return _digest(*[F.col(name) + 0.0 if feed.staged.types[name] == "double" else F.col(name) for name in feed.header])
 
 
 def _digested(lake: Lake, feed: Feed) -> dict[DayFolders, Column]:
-    """The feed's staged rows and unreadable lines, each with a digest that equal ones share in whichever file.
+    """The feed's staged rows and unreadable lines, each with a digest that equal ones share in whichever file."""
+    line_digest = _digest(F.col("reason"), F.col("line_text"))
+    return {lake.staging(feed): _row_digest(feed), lake.rejected_lines(feed): line_digest}
 
-    Minus zero is zero.
-    """
-    values = [F.col(name) + 0.0 if feed.staged.types[name] == "double" else F.col(name) for name in feed.header]
-    contents = {lake.staging(feed): values, lake.rejected_lines(feed): [F.col("reason"), F.col("line_text")]}
-    return {
-        folders: F.unhex(F.md5(F.to_json(F.array(*[value.cast("string") for value in content])))).alias("digest")
-        for folders, content in contents.items()
-    }
+
+def bar_from_staging(lake: Lake, feed: Feed, mark: Marker) -> None:
+    """Keep digests of the staged rows that are `UNWANTED`, so that staging their day anew leaves them out."""
+    staging = lake.staging(feed)
+    if not staging.days():
+        return
+    if days := [day for (day,) in mark(staging.read()).where(UNWANTED).select(BATCH_DATE).distinct().collect()]:
+        digests = mark(staging.read(days)).where(UNWANTED).select(_row_digest(feed), BATCH_DATE).distinct()
+        digests.write.partitionBy(BATCH_DATE).mode("append").parquet(_digests(lake, feed, _BARRED).path)
+
+
+def _without_barred(lake: Lake, feed: Feed, records: DataFrame, days: Collection[date]) -> DataFrame:
+    barred = _digests(lake, feed, _BARRED)
+    if not (affected := set(barred.days()).intersection(days)):
+        return records
+    digested = records.withColumn("digest", F.when(F.col("reason").isNull(), _row_digest(feed)))
+    return lookup_join(digested, barred.read(affected), ["digest", BATCH_DATE], "left_anti").drop("digest")
 
 
 def _remember_loaded(lake: Lake, feed: Feed, days: Collection[date]) -> None:
@@ -143,7 +165,7 @@ def stage_records(
             for day in group
             for test in ("NULL", "NOT NULL")
         ]
-        own = records.where(on_days(BATCH_DATE, group))
+        own = _without_barred(lake, feed, records.where(on_days(BATCH_DATE, group)), group)
         paths = F.collect_set(F.when(~readable, F.col("file_path"))).alias("faulty")
         rows = own.observe(seen, paths, *counts).where(readable).select(*feed.staged.columns)
         write_by_delivery(lake.staging(feed), rows, group, regroup=False)
