@@ -122,6 +122,51 @@ def test_announced_and_scheduled_loads_share_one_record_of_files(spark, tmp_path
     assert codes(lake.feed(PROMO_FEED)) == codes(lake.table(PROMOTIONS)) == ["a", "b"]
 
 
+def test_a_notice_for_a_grown_or_renamed_file_loads_just_its_new_rows_across_a_stop(spark, tmp_path, monkeypatch):
+    grown, moved, same = (f"promotions/{day(n)}/a.csv" for n in (1, 2, 3))
+    renamed, twin = (f"promotions/{day(n)}/b.csv" for n in (2, 3))
+    delivered = {grown: voucher_file("a"), moved: voucher_file("b"), same: voucher_file("c")}
+    lake, source = new_lake(spark, tmp_path, delivered), tmp_path / "source"
+    announce(ingest := NoticeIngest(lake, load=True), *delivered)
+    ingest.run()
+
+    write_files(source, {grown: voucher_file("a", "d"), twin: voucher_file("e")})
+    (source / moved).rename(source / renamed)
+    announce(ingest, grown, renamed, same, twin)
+    listed, day_listing, absorb = [], SourceFolder.day_listing, NoticeIngest.absorb
+
+    def note_listing(self, days):
+        listed.append(days)
+        return day_listing(self, days)
+
+    def stop_after_loading(self, change, rows):
+        absorb(self, change, rows)
+        raise RuntimeError("stopped before the outcomes were committed")
+
+    monkeypatch.setattr(SourceFolder, "day_listing", note_listing)
+    with monkeypatch.context() as stopping, pytest.raises(Exception, match="stopped before"):
+        stopping.setattr(NoticeIngest, "absorb", stop_after_loading)
+        ingest.run()
+    ingest.run()
+
+    assert listed == [{PROMO_FEED: {day(1), day(2)}}] and load_new_files(lake) == {}
+    assert counts(lake) == bag(("promotions", day(n), rows, rows, rows) for n, rows in {1: 2, 2: 1, 3: 2}.items())
+    assert codes(lake.feed(PROMO_FEED)) == codes(lake.table(PROMOTIONS)) == ["a", "b", "c", "d", "e"]
+    assert lake.refused_rows(PROMO_FEED).read().isEmpty()
+
+
+def test_a_stream_that_reads_by_position_reports_a_grown_file_for_the_scheduled_run(spark, tmp_path, caplog):
+    grown = f"promotions/{day(1)}/a.csv"
+    lake = new_lake(spark, tmp_path, {grown: voucher_file("a")})
+    run_daily(lake)
+    write_files(tmp_path / "source", {grown: voucher_file("a", "b")})
+    announce(ingest := NoticeIngest(lake, by_name=False, load=True), grown)
+    ingest.run()
+    assert f"promotions/{day(1)} has changed" in caplog.text and codes(lake.table(PROMOTIONS)) == ["a"]
+    load_new_files(lake)
+    assert codes(lake.table(PROMOTIONS)) == ["a", "b"]
+
+
 def test_a_lone_hidden_file_wakes_a_stream_that_watches_folders(spark, tmp_path):
     job = FileIngest(new_lake(spark, tmp_path, {}), PROMO_FEED)
 
