@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, day, files_below, table_of, write_files
+from tests.test_arrivals import announce
 from tests.test_changes import column, dangling, stock
 from tests.test_deliveries import HEADER
 from tests.test_loading import NOON
 from tillhouse.plans.changes import Update, apply_changes
 from tillhouse.plans.erasure import erase_users
 from tillhouse.plans.staging import inferred_folder, stage_feed, stage_inferred, staged_delivery
-from tillhouse.schema import PROMO_FEED, PROMOTIONS, TRANSACTIONS, USER_FEED, USERS
+from tillhouse.schema import PROMO_FEED, PROMOTIONS, TRANS_FEED, TRANSACTIONS, USER_FEED, USERS
 from tillhouse.sources.partitions import Partitions
+from tillhouse.streaming.ingest import NoticeIngest
 
 
 def owners(file: str) -> set:
@@ -69,3 +71,30 @@ def test_days_in_inferred_types_lose_the_user_whatever_type_the_userid_got(spark
     assert erase_users(lake, spark.range(1, 2)) == 2
     left = [bag(spark.read.parquet(f"{inferred_folder(lake, USER_FEED)}/batch_date={day(n)}")) for n in files]
     assert left == [bag([("y", 2.5)]), bag([("one",)]), bag([(1,)])]
+
+
+@pytest.mark.parametrize("first", ["declared", "inferred", "streamed"])
+def test_rows_erased_after_one_way_of_staging_stay_out_of_all_three(spark, lake, first):
+    # A made-up file that lacks most columns, so that their nulls have to agree too.
+    lines = ["userid\ttransid\tamount\ttransactiontime", f"1\ta\t-0.0\t{NOON}", "1\t\t7\t", f"2\ta\t-0.0\t{NOON}"]
+    path = f"transactions/{day(1)}/a.csv"
+
+    def declared(_):
+        stage_feed(lake, TRANS_FEED)
+        return lake.feed(TRANS_FEED)
+
+    def inferred(_):
+        stage_inferred(lake, {TRANS_FEED: None})
+        return spark.read.parquet(inferred_folder(lake, TRANS_FEED))
+
+    def streamed(name):
+        announce(ingest := NoticeIngest(lake, name=name), path)
+        ingest.run()
+        return ingest.staged_rows(TRANS_FEED).read()
+
+    ways = {way.__name__: way for way in (declared, inferred, streamed)}
+    write_files(Path(lake.source.root), {path: lines})
+    assert ways[first]("before").count() == 3 and erase_users(lake, spark.range(1, 2)) == 2
+    write_files(Path(lake.source.root), {path: [*lines, "1\tlater\t7\t"]})
+    for way in ways.values():
+        assert bag(way("after").select("userid", "transid")) == bag([(2, "a"), (1, "later")])

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import convert
+from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.changes import Delete, apply_changes
 from tillhouse.plans.corrections import VERSIONS
-from tillhouse.plans.inferred import convert
 from tillhouse.plans.loading import repeated_users_report
 from tillhouse.plans.staging import bar_from_staging, inferred_folder
 from tillhouse.schema import FEEDS, PROMOTIONS, TRANSACTIONS, USERS, Feed, Table
@@ -48,6 +49,15 @@ def _every_version(lake: Lake, table: Table) -> Partitions:
     return Partitions(lake.spark, f"{lake.warehouse.root}/{table.name}", table.ddl, levels)
 
 
+def _staged(lake: Lake, feed: Feed) -> list[DayFolders | Partitions]:
+    """Where the scheduled run and the streams keep the feed's rows in its declared types."""
+    return [lake.staging(feed), *map(partial(lake.streamed, feed), lake.streams())]
+
+
+def _bar_staged(lake: Lake, of_user: Marker, feed: Feed) -> None:
+    bar_from_staging(lake, feed, of_user(stack(place.read() for place in _staged(lake, feed))).where(UNWANTED))
+
+
 def _erase_inferred(lake: Lake, feed: Feed, of_user: Marker) -> int:
     """Days that were staged in inferred types differ in schema, so those that share one are searched together."""
     folder, alike = inferred_folder(lake, feed), defaultdict(list)
@@ -64,7 +74,9 @@ def _erase_inferred(lake: Lake, feed: Feed, of_user: Marker) -> int:
         userid = convert(F.col("userid"), kind, "bigint").alias("userid")
         return of_user(rows.select(F.struct("*").alias("row"), userid)).select("row.*", UNWANTED)
 
-    groups = ((DayFolders(lake.spark, folder, ddl), days) for ddl, days in alike.items())
+    groups = [(DayFolders(lake.spark, folder, ddl), days) for ddl, days in alike.items()]
+    for same, days in groups:
+        bar_from_staging(lake, feed, mark(same.read(days)).where(UNWANTED))
     return sum(sum(same.drop_rows(mark, days).values()) for same, days in groups)
 
 
@@ -77,7 +89,7 @@ def erase_users(lake: Lake, userids: DataFrame) -> int:
     and a second call does the rest; after a finished one it finds nothing. Null and repeated userids do no harm.
 
     Delivered files, unreadable lines, copies made for other uses and the results of streams are not searched. Only a
-    digest stays of each erased staged row, which keeps it out if its day is staged from those files again.
+    digest stays of each erased staged row, which keeps it out if any job or stream stages those files again.
     """
     with materialized(userids.toDF("userid").select(F.col("userid").cast("bigint")).dropna().distinct()) as requested:
         for folder in (each for table in _TABLES for each in lake.folders(table)):
@@ -90,11 +102,11 @@ def erase_users(lake: Lake, userids: DataFrame) -> int:
         with materialized(of_user(promotions.read()).where(UNWANTED).select("vouchercode").distinct()) as vouchers:
             erased = sum(_every_version(lake, USERS).drop_rows(_marker(requested, vouchers)).values())
 
-        concurrently(lake.spark, lambda feed: bar_from_staging(lake, feed, of_user), FEEDS)
+        concurrently(lake.spark, partial(_bar_staged, lake, of_user), FEEDS)
         places = [promotions, _every_version(lake, TRANSACTIONS), _every_version(lake, VERSIONS)]
         places.append(repeated_users_report(lake))
         for feed in FEEDS:
-            places += [lake.staging(feed), lake.refused_rows(feed), *map(partial(lake.streamed, feed), lake.streams())]
+            places += [*_staged(lake, feed), lake.refused_rows(feed)]
         erased += sum(concurrently(lake.spark, lambda place: sum(place.drop_rows(of_user).values()), places))
         erased += sum(_erase_inferred(lake, feed, of_user) for feed in FEEDS)
     for table in _TABLES if lake.sql_tables else ():

@@ -6,14 +6,14 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse
+from tillhouse.functions.parsing import convert
 from tillhouse.operators.frames import frame_of, named, stack
 from tillhouse.plans.loading import Outcome, load_batches
 from tillhouse.plans.staging import inferred_folder, stage_inferred, staged_delivery
-from tillhouse.schema import BATCH_DATE, FEEDS, TIMESTAMP, Feed
+from tillhouse.schema import BATCH_DATE, FEEDS, Feed
 from tillhouse.session import concurrently
 from tillhouse.sources.days import DayFolders
 from tillhouse.sources.lake import Lake
@@ -28,19 +28,6 @@ def unconverted_rows(lake: Lake, feed: Feed) -> DayFolders:
     return DayFolders(lake.spark, lake.quarantine_path(f"unconverted/{feed.name}"), ddl)
 
 
-def convert(value: Column, staged: str, wanted: str) -> Column:
-    """`value` in the type `wanted`; null unless that loses nothing. Text is read as in the files."""
-    if staged == "string":
-        return parse(value, wanted)
-    if staged == wanted or (staged in ("int", "bigint") and wanted in ("bigint", "double")):
-        return value.cast(wanted)
-    if (staged, wanted) == ("double", "bigint"):
-        return F.when((value % 1 == 0) & (value >= -(2.0**63)) & (value < 2.0**63), value.cast(wanted))
-    if {staged, wanted} == {"date", TIMESTAMP}:
-        return F.when(value.cast("date").cast(staged) == value, value.cast(wanted))
-    return F.lit(None).cast(wanted)
-
-
 def _converted(rows: DataFrame, feed: Feed) -> DataFrame:
     """`rows` in the feed's staged columns, with a `reason` if a value would be lost on the way."""
     given = {name: kind for name, kind in rows.dtypes if name != BATCH_DATE}

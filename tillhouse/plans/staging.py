@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import convert
 from tillhouse.functions.times import on_days
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join, skew_join
@@ -22,9 +23,8 @@ from tillhouse.sources.feed_files import REJECTED_LINES, parse_records
 from tillhouse.sources.inference import infer_columns, typed_records
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import FIRST, Delivery, Ledger
-from tillhouse.sources.partitions import UNWANTED, Marker
 from tillhouse.sources.raw_files import SourceFile
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -81,33 +81,40 @@ def _digest(*values: Column) -> Column:
     return F.unhex(F.md5(F.to_json(F.array(*[value.cast("string") for value in values])))).alias("digest")
 
 
-def _row_digest(feed: Feed) -> Column:
-    """Minus zero is zero."""
-    return _digest(*[F.col(name) + 0.0 if feed.staged.types[name] == "double" else F.col(name) for name in feed.header])
+def _row_digest(feed: Feed, staged: Mapping[str, str]) -> Column:
+    """Of a row's values in the feed's types, whichever they were `staged` in. Minus zero is zero."""
+
+    def value(name: str, kind: str) -> Column:
+        typed = convert(F.col(name), staged[name], kind) if name in staged else F.lit(None)
+        return typed + 0.0 if kind == "double" else typed
+
+    return _digest(*[value(name, feed.staged.types[name]) for name in feed.header])
 
 
 def _digested(lake: Lake, feed: Feed) -> dict[DayFolders, Column]:
     """The feed's staged rows and unreadable lines, each with a digest that equal ones share in whichever file."""
     line_digest = _digest(F.col("reason"), F.col("line_text"))
-    return {lake.staging(feed): _row_digest(feed), lake.rejected_lines(feed): line_digest}
+    return {lake.staging(feed): _row_digest(feed, feed.staged.types), lake.rejected_lines(feed): line_digest}
 
 
-def bar_from_staging(lake: Lake, feed: Feed, mark: Marker) -> None:
-    """Keep digests of the staged rows that are `UNWANTED`, so that staging their day anew leaves them out."""
-    staging = lake.staging(feed)
-    if not staging.days():
-        return
-    if days := [day for (day,) in mark(staging.read()).where(UNWANTED).select(BATCH_DATE).distinct().collect()]:
-        digests = mark(staging.read(days)).where(UNWANTED).select(_row_digest(feed), BATCH_DATE).distinct()
-        digests.write.partitionBy(BATCH_DATE).mode("append").parquet(_digests(lake, feed, _BARRED).path)
+def bar_from_staging(lake: Lake, feed: Feed, rows: DataFrame) -> None:
+    """Keep digests of `rows`, in declared or inferred types, so that no way of staging their day takes them again."""
+    with materialized(rows.select(_row_digest(feed, dict(rows.dtypes)), BATCH_DATE).distinct()) as digests:
+        if not digests.isEmpty():
+            digests.write.partitionBy(BATCH_DATE).mode("append").parquet(_digests(lake, feed, _BARRED).path)
 
 
-def _without_barred(lake: Lake, feed: Feed, records: DataFrame, days: Collection[date]) -> DataFrame:
+def without_barred(
+    lake: Lake, feed: Feed, rows: DataFrame, days: Collection[date], among: Column | None = None
+) -> DataFrame:
+    """The `rows` of some `days` that `bar_from_staging` has not been given. Those not `among` the compared all stay."""
     barred = _digests(lake, feed, _BARRED)
     if not (affected := set(barred.days()).intersection(days)):
-        return records
-    digested = records.withColumn("digest", F.when(F.col("reason").isNull(), _row_digest(feed)))
-    return lookup_join(digested, barred.read(affected), ["digest", BATCH_DATE], "left_anti").drop("digest")
+        return rows
+    digest = _row_digest(feed, dict(rows.dtypes))
+    compared = digest if among is None else F.when(among, digest).alias("digest")
+    digested = rows.select(F.struct("*").alias("row"), compared, BATCH_DATE)
+    return lookup_join(digested, barred.read(affected), ["digest", BATCH_DATE], "left_anti").select("row.*")
 
 
 def _remember_loaded(lake: Lake, feed: Feed, days: Collection[date]) -> None:
@@ -165,7 +172,7 @@ def stage_records(
             for day in group
             for test in ("NULL", "NOT NULL")
         ]
-        own = _without_barred(lake, feed, records.where(on_days(BATCH_DATE, group)), group)
+        own = without_barred(lake, feed, records.where(on_days(BATCH_DATE, group)), group, among=readable)
         paths = F.collect_set(F.when(~readable, F.col("file_path"))).alias("faulty")
         rows = own.observe(seen, paths, *counts).where(readable).select(*feed.staged.columns)
         write_by_delivery(lake.staging(feed), rows, group, regroup=False)
@@ -227,7 +234,7 @@ def stage_inferred(
 
     This suits a feed whose columns are unknown or changing. Days differ in schema, so they go to
     `inferred/` and are read one by one. Columns named in `as_text` stay text whatever they hold, as codes with
-    leading zeros must. Returns each staged column with its type and counts.
+    leading zeros must. Returns each staged column with its type and the files' counts, barred rows included.
     """
     due = {feed: _delivered(lake, feed, asked) for feed, asked in days.items()}
     with lake.source.read_files([file for each in due.values() for day in each for file in each[day].files]) as text:
@@ -249,7 +256,7 @@ def stage_inferred(
             # Parquet needs a column even for a day none of whose files could be used.
             rows = typed_records(text, dict(types) or {feed.key: "string"})
             target = DayFolders(lake.spark, inferred_folder(lake, feed), rows.schema.toDDL())
-            target.write(rows, alike[group], regroup=False)
+            target.write(without_barred(lake, feed, rows, alike[group]), alike[group], regroup=False)
         for day in alike[group]:
             target.annotate(day, {"files": due[feed][day].files, "ddl": target.ddl})
 
