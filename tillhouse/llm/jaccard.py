@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.cliques import clique_links, find_cliques
 from tillhouse.llm.columns import RELEASE_SHUFFLES, column, row_key, setting, unused
+from tillhouse.llm.dealing import by_call, with_calls
 from tillhouse.llm.shingles import screen, with_shingles
 from tillhouse.llm.signature_tree import link_sets
 from tillhouse.operators.components import connected_components
@@ -126,14 +127,18 @@ def _link_classes(signatures: DataFrame, threshold: Fraction, branch_weight: int
     travelling = members.join(_visits(members, threshold), "class", "left")
     at_home = F.when(F.col("clique").isNull(), F.array("branch")).otherwise(F.array())
     other = F.explode(F.concat(F.coalesce("others", F.array()), at_home))
-    cells = travelling.select("class", "branch", "size", "copies", "tokens", other.alias("other"))
-    paired = cells.groupBy(F.least("branch", "other").alias("low"), F.greatest("branch", "other").alias("high"))
+    pair = {"low": F.least("branch", "other"), "high": F.greatest("branch", "other")}
+    visiting = travelling.select("class", "branch", "size", other.alias("other")).withColumns(pair).drop("other")
 
     def link(key: tuple, cell: pa.Table) -> pa.Table:
-        return _link_cell(cell, key[0].as_py(), key[1].as_py(), threshold)
-
-    traversed = paired.applyInArrow(link, "class bigint, linked_to bigint, links bigint")
-    return materialize(stack([traversed, clique_links(cliques)]))
+        _, low, high = key
+        return _link_cell(cell, low.as_py(), high.as_py(), threshold)
+
+    with materialized(visiting) as seats:
+        called = with_calls(seats, list(pair), F.col("size") + _CLASS_WEIGHT, branch_weight)
+        cells = by_call(called.join(signatures.select("class", "copies", "tokens"), "class"), *pair)
+        traversed = cells.applyInArrow(link, "class bigint, linked_to bigint, links bigint")
+        return materialize(stack([traversed, clique_links(cliques)]))
 
 
 def jaccard_groups(

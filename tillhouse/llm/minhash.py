@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import blobs, sized
 from tillhouse.llm.columns import ARROW_BATCH_BYTES, RELEASE_SHUFFLES, column, row_key, setting
+from tillhouse.llm.dealing import by_call, with_calls
 from tillhouse.llm.meetings import Verifier
 from tillhouse.llm.odd_sketch import Sketcher
 from tillhouse.llm.shingles import shingle_sets
 from tillhouse.operators.bloom import screened
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stack
-from tillhouse.operators.ranking import cumulative
 from tillhouse.operators.skew import skew_join
 from tillhouse.sources.scratch import materialize, materialized
 
@@ -95,7 +95,6 @@ class _Linker:
     verifier: Verifier
     block_weight: int
     part_rows: int
-    tasks: int
     scratch: ExitStack
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -179,14 +178,11 @@ class _Linker:
 
     def _with_calls(self, seats: DataFrame, shingles: Column) -> DataFrame:
         """Most meetings are tiny, so a `call` takes as many as weigh one block, or one task's share if that is less."""
-        weights = seats.groupBy("meeting").agg(F.sum(shingles + _SKETCH_WEIGHT).alias("weight"))
-        queued = cumulative(weights, [], [F.col("meeting")], upto=F.col("weight"))
-        call = f"int((upto - weight) div least({self.block_weight}, upto_total div {self.tasks} + 1)) AS call"
-        return seats.join(queued.selectExpr("meeting", call), "meeting")
+        return with_calls(seats, ["meeting"], shingles + _SKETCH_WEIGHT, self.block_weight)
 
-    def _held(self, seats: DataFrame, hold: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Run `hold` on each call. Calls go to the tasks in turn, which spreads them more evenly than hashing would."""
-        return seats.repartitionById(self.tasks, "call").groupBy("call").applyInArrow(lambda rows: hold(rows), schema)
+    @staticmethod
+    def _held(seats: DataFrame, hold: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return by_call(seats).applyInArrow(lambda rows: hold(rows), schema)
 
 
 def minhash_groups(
@@ -228,8 +224,7 @@ def minhash_groups(
         setting(documents.sparkSession, ARROW_BATCH_BYTES, str(_BATCH_BYTES)),
         ExitStack() as scratch,
     ):
-        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        linker = _Linker(verifier, block_weight, part_rows, tasks, scratch)
+        linker = _Linker(verifier, block_weight, part_rows, scratch)
         sketched = linker.keep(_sketched(texts, shingle_words, sketcher))
         alike = [F.first(name).alias(name) for name in ("size", "buckets", "sketch")]
         merged = sketched.where(F.col("size") > 0).groupBy("digest")
