@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import on_days
-from tillhouse.operators.admission import distinct_records
+from tillhouse.operators.admission import count_variants, distinct_records
 from tillhouse.operators.bloom import sifted
 from tillhouse.operators.conform import conform, current_load_time
 from tillhouse.operators.constraints import padding_rules, with_fault
 from tillhouse.operators.frames import stack
-from tillhouse.operators.skew import skew_join
 from tillhouse.plans.loading import Checks, Sink, count_by_day
 from tillhouse.plans.repairs import content_name, row_hash
 from tillhouse.plans.staging import files_behind, write_by_delivery
@@ -22,7 +21,7 @@ from tillhouse.sources.key_index import filed_near
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Counts, Delivery, Ledger
 from tillhouse.sources.scratch import materialized
-from tillhouse.sources.warehouse import FOLDER, Change, Snapshot, regrouped
+from tillhouse.sources.warehouse import FOLDER, Change, Snapshot
 
 _KEY = TRANSACTIONS.key
 _VALUES = {name: kind for name, kind in TRANSACTIONS.types.items() if name not in (_KEY, "modifieddate")}
@@ -35,16 +34,11 @@ VERSIONS = Table.plain("transaction_versions", transid="string", version_no="big
 def _judge(rows: DataFrame, snapshot: Snapshot, checks: Checks) -> DataFrame:
     """The batches' distinct records with their `copies` and the `reason` against them, if any."""
     more_rules = padding_rules(rows, TRANSACTIONS) if checks.padding else ()
-    records = distinct_records(with_fault(rows, TRANSACTIONS, snapshot.read, more_rules))
-    valid = records.where(F.col("reason").isNull())
-    rivals = valid.groupBy(_KEY, BATCH_DATE).agg((F.count("*") > 1).alias("clashes")).where("clashes")
-    marked = skew_join(records, rivals, [_KEY, BATCH_DATE], "left")
-    return marked.withColumns(
-        {
-            "rows_valid": F.when(F.col("reason").isNull(), F.col("copies")),
-            "reason": F.coalesce("reason", F.when(F.col("clashes"), "key_clash")),
-        }
-    ).drop("clashes")
+    checked, passes = with_fault(rows, TRANSACTIONS, snapshot.read, more_rules), F.col("reason").isNull()
+    valid = count_variants(checked.where(passes).drop("reason"), _KEY).withColumns(
+        {"rows_valid": F.col("copies"), "reason": F.when(F.col("variants") > 1, "key_clash")}
+    )
+    return stack([valid.drop("variants"), distinct_records(checked.where(~passes))])
 
 
 def _new_versions(accepted: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -90,7 +84,9 @@ def _store(change: Change, versions: DataFrame, folders: list[str], load_time: d
     originals = current.where("stored IS NOT NULL AND logged IS NULL").selectExpr(_KEY, "1 AS version_no", "stored.*")
     change.append(VERSIONS, stack([versions.select(_KEY, "version_no", "values.*", "valid_from"), originals]))
     rows = conform(current.select(_KEY, "values.*", BATCH_DATE), TRANSACTIONS, load_time, ignore=[BATCH_DATE])
-    change.rewrite(TRANSACTIONS, folders, gone=rows, rows=regrouped(TRANSACTIONS, rows))
+    # Written down, the replaced keys show their true size, and few of them need no shuffle of the stored rows.
+    with materialized(current.where("stored IS NOT NULL").select(_KEY)) as replaced:
+        change.rewrite(TRANSACTIONS, folders, gone=replaced, rows=rows, regroup=True)
     if sink:
         sink(TRANSACTIONS, rows.drop(BATCH_DATE))
 
