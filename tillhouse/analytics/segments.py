@@ -22,24 +22,41 @@ def _count(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def _active_days(transactions: DataFrame) -> DataFrame:
+    """Per user and stretch of 64 days, on how many `days` they transacted. Each day is one bit of a number."""
+    dated = transactions.select("userid", F.unix_date(day_of("transactiontime")).alias("day"))
+    seen = F.bit_or(F.expr("shiftleft(1L, day & 63)"))
+    stretches = dated.groupBy("userid", F.shiftright("day", 6)).agg(F.bit_count(seen).alias("days"))
+    return stretches.select("userid", "days")
+
+
+def _spending(transactions: DataFrame) -> DataFrame:
+    """Per user, the number, sum and span of their transactions, and the app with the most of them."""
+    totals = [
+        F.sum("transactions").alias("transactions"),
+        F.sum("amount").alias("amount"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    ]
+    times = dict.fromkeys(["first_time", "last_time"], F.col("transactiontime"))
+    by_app = transactions.withColumns({"transactions": F.lit(1), **times}).groupBy("userid", "appid").agg(*totals)
+    # Inverting the bits reverses the order of the ids, so a tie goes to the smallest.
+    favourite = F.max(F.struct("transactions", F.bitwise_not("appid").alias("inverted")))
+    return by_app.groupBy("userid").agg(*totals, F.bitwise_not(favourite["inverted"]).alias("top_appid"))
+
+
 def activity_summary(users: DataFrame, promotions: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row for every user who appears anywhere, with profile, spending and vouchers.
 
-    Each source is reduced on its own and the parts meet in one aggregation, with no join.
+    Each source is reduced on its own and the parts meet in one aggregation, with no join. That aggregation has only
+    numbers and times to keep, so it holds one entry per user and never sorts the parts' rows.
     """
     parts = [
         users.select("userid", "profilelevel", F.lit(True).alias("profile")),
         promotions.groupBy("userid", "campaignid").agg(F.count("*").alias("vouchers")),
-        transactions.select("userid", day_of("transactiontime").alias("day")).distinct(),
-        transactions.groupBy("userid", "appid").agg(
-            F.count("*").alias("transactions"),
-            F.sum("amount").alias("amount"),
-            F.min("transactiontime").alias("first_time"),
-            F.max("transactiontime").alias("last_time"),
-        ),
+        _active_days(transactions),
+        _spending(transactions),
     ]
-    # Inverting the bits reverses the order of the ids, so a tie goes to the smallest.
-    favourite = F.max(F.struct("transactions", F.bitwise_not("appid").alias("inverted")))
     return (
         stack(parts)
         .groupBy("userid")
@@ -48,10 +65,10 @@ def activity_summary(users: DataFrame, promotions: DataFrame, transactions: Data
             F.max("profilelevel").alias("profilelevel"),
             _count("transactions").alias("transaction_count"),
             as_total(F.sum("amount")).alias("total_amount"),
-            F.count("day").alias("active_days"),
+            _count("days").alias("active_days"),
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
-            F.bitwise_not(favourite["inverted"]).alias("top_appid"),
+            F.max("top_appid").alias("top_appid"),
             _count("vouchers").alias("voucher_count"),
             F.count("campaignid").alias("campaign_count"),
         )
