@@ -1,12 +1,18 @@
 """Rewriting a table leaves few files, without drawing the work that precedes the write into few tasks."""
 
+import re
+from datetime import timedelta
 from pathlib import Path
+from uuid import uuid4
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LOAD_TIME, bag
+from tests.support import LOAD_TIME, bag, day, plan_of, write_export
 from tillhouse.operators.conform import conform
+from tillhouse.plans import queries
 from tillhouse.schema import USERS
+from tillhouse.sources.warehouse import Change
 
 TASK = "java_method('org.apache.spark.TaskContext', 'getPartitionId')"
 
@@ -24,3 +30,36 @@ def test_rewritten_rows_are_computed_by_many_tasks_and_written_to_one_file(spark
         change.rewrite(USERS, folders, gone=rows, rows=rows)
     assert bag(lake.table(USERS).groupBy("gender").count().select("count")) == bag([(20_000,), *[(10_000,)] * 8])
     assert [len(list(Path(folder).glob("*.parquet"))) for folder in lake.folders(USERS)] == [1]
+
+
+@pytest.fixture(scope="module")
+def many_users(tmp_path_factory) -> str:
+    # Made-up voucher codes, random so that the table takes megabytes however it is compressed.
+    stored = [(user, None, None, "man", LOAD_TIME - timedelta(1, user), uuid4().hex, None) for user in range(150_000)]
+    updates = [(7, None, None, 1, LOAD_TIME, day(1)), (8, None, None, 2, LOAD_TIME, day(1))]
+    tables = {"gender_codes": [(1, "woman")], "stored_users": stored, "user_feed": updates}
+    return write_export(tmp_path_factory.mktemp("many_users"), tables)
+
+
+@pytest.fixture
+def writers_work(monkeypatch) -> list[str]:
+    """Gains, for each rewrite of the users, the part of its plan that runs in the tasks that write."""
+    plans, write = [], Change._write
+
+    def watched(change, table, rows):
+        if table == USERS and "Coalesce" in (plan := plan_of(rows)):
+            plans.append(plan.partition("Exchange")[0])
+        return write(change, table, rows)
+
+    monkeypatch.setattr(Change, "_write", watched)
+    return plans
+
+
+def only_write(plans: list[str]) -> bool:
+    return len(plans) == 1 and not re.search("Join|Aggregate|Union", plans[0])
+
+
+def test_a_load_of_named_tables_merges_users_outside_the_writing_tasks(spark, many_users, writers_work):
+    seen = queries.sql_warehouse(spark, many_users)
+    assert bag(seen) == bag([("users", None, 150_000, LOAD_TIME, None)])
+    assert only_write(writers_work)
