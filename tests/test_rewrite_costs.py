@@ -63,3 +63,8 @@ def test_a_load_of_named_tables_merges_users_outside_the_writing_tasks(spark, ma
     seen = queries.sql_warehouse(spark, many_users)
     assert bag(seen) == bag([("users", None, 150_000, LOAD_TIME, None)])
     assert only_write(writers_work)
+
+
+def test_a_load_that_sums_up_refusals_merges_users_outside_the_writing_tasks(spark, many_users, writers_work):
+    assert bag(queries.quarantine_summary(spark, many_users)) == bag([("users", day(1), "unknown_gender", 1, 1)])
+    assert only_write(writers_work)
