@@ -68,3 +68,8 @@ def test_a_load_of_named_tables_merges_users_outside_the_writing_tasks(spark, ma
 def test_a_load_that_sums_up_refusals_merges_users_outside_the_writing_tasks(spark, many_users, writers_work):
     assert bag(queries.quarantine_summary(spark, many_users)) == bag([("users", day(1), "unknown_gender", 1, 1)])
     assert only_write(writers_work)
+
+
+def test_a_load_of_all_feeds_merges_users_outside_the_writing_tasks(spark, many_users, writers_work):
+    assert bag(queries.transform_and_load(spark, many_users)) == bag([("users", day(1), 2, 1, 1)])
+    assert only_write(writers_work)
