@@ -14,6 +14,7 @@ from tests.test_deliveries import new_lake, voucher_file
 from tests.test_loading import NOON, stop_before_commit, vouchers
 from tillhouse.operators.bloom import SCREEN_ABOVE_BYTES
 from tillhouse.operators.constraints import mark_held
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.loading import load_batches
 from tillhouse.plans.maintenance import change_keys, compact, delete_rows
@@ -29,7 +30,8 @@ from tillhouse.schema import (
     USER_FEED,
     USERS,
 )
-from tillhouse.sources.key_index import KEY_BUCKETS, KeyIndex
+from tillhouse.sources import key_index
+from tillhouse.sources.key_index import KEY_BUCKETS, KeyIndex, stored_keys
 from tillhouse.sources.lake import Export, Lake, trial_lake
 from tillhouse.sources.ledger import Counts
 
@@ -142,6 +144,25 @@ def test_a_batch_of_any_size_reads_the_stored_keys_once_and_without_an_exchange(
     assert files_below(Path(long_history.root)) == written
 
 
+def test_a_batch_too_large_for_the_buckets_still_does_not_shuffle_the_history(spark, long_history):
+    index = KeyIndex(long_history.warehouse.snapshot(), PROMOTIONS)
+    index.update()
+    batch = codes(spark, HISTORY_ROWS - 70, HISTORY_ROWS + 30)
+    with measured(spark) as costs:
+        marked = mark_held(batch, "vouchercode", index, tasks=index.buckets + 1)
+        assert bag(marked.groupBy("held").count()) == bag([(True, 70), (False, 30)])
+    assert 0 < costs["shuffled"] < HISTORY_BYTES / 50
+
+
+def test_a_new_index_gets_buckets_for_its_table_and_then_keeps_them(spark, long_history, monkeypatch):
+    snapshot = long_history.warehouse.snapshot()
+    monkeypatch.setattr(key_index, "_TABLE_BYTES_PER_BUCKET", estimated_bytes(snapshot.read(PROMOTIONS)) // 11 + 1)
+    stored_keys(snapshot, PROMOTIONS).update()
+    monkeypatch.undo()
+    index = stored_keys(snapshot, PROMOTIONS)
+    assert (index.buckets, index.keys().count()) == (11, HISTORY_ROWS)
+
+
 def test_updating_one_user_rewrites_one_folder_and_a_stop_leaves_the_table_as_it_was(spark, sample, monkeypatch):
     data = Export(spark, sample)
     lake, user = trial_lake(data, *TABLES), data.table(USERS).dropna(subset="vouchercode").first()
