@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import LOAD_TIME, bag, day, settings, write_export
 from tillhouse.operators.admission import judge_keys
 from tillhouse.operators.bloom import SCREEN_ABOVE_BYTES
+from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.plans import loading, queries
 
 # Shuffle partitions are far too few for these tests' rows, as they are for a long backlog.
@@ -55,6 +56,15 @@ def task_sizes(spark, monkeypatch):
         yield sizes
 
 
+@pytest.mark.parametrize("hot_from", ["2", "1000"])
+def test_a_load_that_sums_up_refusals_judges_a_backlog_in_small_tasks(spark, backlog, task_sizes, hot_from):
+    with settings(spark, {HOT_KEY_ROWS: hot_from}):
+        refused = queries.quarantine_summary(spark, backlog).drop("feed")
+    expected = [(day(1), "already_stored", 500, 500), (day(1), "key_clash", 2, 2), (day(2), "already_stored", 1, 1)]
+    assert bag(refused) == bag(expected)
+    assert len(task_sizes) == 1 and task_sizes[0] <= MOST_ROWS
+
+
 def test_a_load_of_named_tables_judges_in_small_tasks_however_few_buckets_its_index_has(spark, backlog, task_sizes):
     with settings(spark, {SCREEN_ABOVE_BYTES: "0"}):
         seen = queries.sql_warehouse(spark, backlog).where("table_name = 'transactions'")
