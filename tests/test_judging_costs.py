@@ -56,6 +56,12 @@ def task_sizes(spark, monkeypatch):
         yield sizes
 
 
+def test_a_load_of_all_feeds_judges_a_backlog_in_small_tasks(spark, backlog, task_sizes):
+    ledger = queries.transform_and_load(spark, backlog)
+    assert bag(ledger) == bag([("transactions", day(1), 3_002, 3_002, 2_499), ("transactions", day(2), 1, 1, 0)])
+    assert len(task_sizes) == 1 and task_sizes[0] <= MOST_ROWS
+
+
 @pytest.mark.parametrize("hot_from", ["2", "1000"])
 def test_a_load_that_sums_up_refusals_judges_a_backlog_in_small_tasks(spark, backlog, task_sizes, hot_from):
     with settings(spark, {HOT_KEY_ROWS: hot_from}):
