load_changed_files: compare a changed day with its earlier editions once

Symptom: Loading a changed file hashed its day's rows and joined them with the loaded ones again for every step of the load.
Evidence: The comparison was a lazy frame, so key sketch, validation, quarantine, counts and the users' audit each ran it, and unreadable lines had a second join of their own.
Fix: One join now compares rows and unreadable lines. Its new rows go to scratch for the length of the load, and new lines are counted on the way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2318 -> 2162 s, shuffle 2.81 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.40 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 201 -> 237 MB; at 6 GB of input CPU 8107 -> 5830 s, shuffle 17.08 -> 12.13 GB, spill 0.00 -> 0.00 GB, read 29.34 -> 28.33 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2473 -> 1816 s, shuffle 2.81 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.39 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 201 -> 237 MB.

@@ -129,13 +129,21 @@ def _remember_loaded(lake: Lake, feed: Feed, days: Collection[date]) -> None:
         digests.write.partitionBy(BATCH_DATE).mode("append").parquet(_digests(lake, feed).path)
 
 
-def undelivered(lake: Lake, feed: Feed, days: Collection[date]) -> list[DataFrame]:
-    """Of days that were staged anew: the rows, and the unreadable lines, that equal none which a load has taken."""
-    known = _digests(lake, feed).read(days).distinct()
-    return [
-        skew_join(folders.read(days).select("*", digest), known, ["digest", BATCH_DATE], "left_anti").drop("digest")
-        for folders, digest in _digested(lake, feed).items()
-    ]
+@contextmanager
+def undelivered(lake: Lake, feed: Feed, days: Collection[date]) -> Iterator[tuple[DataFrame, dict[date, int]]]:
+    """Of days that were staged anew: the rows, and how many unreadable lines, that equal none which a load has taken.
+
+    One join compares both. A load reads its rows several times, so they are written down for the length of the block.
+    """
+    (staging, row_digest), (rejected, line_digest) = _digested(lake, feed).items()
+    rows = staging.read(days).select("*", row_digest)
+    lines = rejected.read(days).select(BATCH_DATE, "reason", line_digest)
+    known, seen = _digests(lake, feed).read(days).distinct(), Observation()
+    counts = [F.expr(f"count_if({BATCH_DATE} = DATE '{day}' AND reason IS NOT NULL) AS `{day}`") for day in days]
+    new = skew_join(stack([rows, lines]), known, ["digest", BATCH_DATE], "left_anti").observe(seen, *counts)
+    with materialized(new.where(F.col("reason").isNull()).select(*feed.staged.columns)) as new_rows:
+        unreadable = seen.get
+        yield new_rows, {day: unreadable.get(str(day), 0) for day in days}
 
 
 @contextmanager
