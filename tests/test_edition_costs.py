@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import bag, day, write_files
+from tests.support import bag, day, plan_of, write_files
 from tests.test_deliveries import codes, new_lake, voucher_file
 from tillhouse.plans import late
 from tillhouse.schema import PROMO_FEED, PROMOTIONS
+from tillhouse.sources.feed_files import parse_records
 from tillhouse.sources.ledger import Counts
 from tillhouse.sources.storage import Storage
 
@@ -41,3 +42,13 @@ def test_a_file_that_is_cut_down_to_its_header_brings_nothing_and_withdraws_noth
     write_files(tmp_path / "source", {FIRST: voucher_file()})
     assert late.load_new_files(lake) == {PROMO_FEED: {day(1): Counts(0, 0, 0)}}
     assert codes(lake.table(PROMOTIONS)) == ["a"] and lake.feed(PROMO_FEED).isEmpty()
+
+
+def test_looking_for_unreadable_lines_splits_each_line_once(spark, tmp_path):
+    lines = [*voucher_file("a", "a", ""), "", "\t\t\t\t", "cut", "x\tb\tUSED\t1\t"]
+    lake = new_lake(spark, tmp_path, {FIRST: lines, SECOND: ["odd", "c"]})
+    with lake.source.read(["promotions"]) as text:
+        unreadable = parse_records(text, PROMO_FEED).where("reason IS NOT NULL")
+        assert plan_of(unreadable).count("split(line_text") == 1
+        expected = [(7, "field_count", None), (8, "bad_value", "userid"), (2, "bad_header", None)]
+        assert bag(unreadable.select("line_no", "reason", "column_name")) == bag(expected)

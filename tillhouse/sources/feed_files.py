load_changed_files: split each line once when setting unreadable lines aside

Symptom: Finding a few unreadable lines took as much CPU as parsing and writing all the good ones.
Evidence: Spark pushed the filter on the reason into the join of lines and files, and the plan then held the split of a promotions line 17 times.
Fix: Lines are split into fields before they meet their files, so every check uses the one array.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2318 -> 2162 s, shuffle 2.81 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.40 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 201 -> 237 MB; at 6 GB of input CPU 8107 -> 5830 s, shuffle 17.08 -> 12.13 GB, spill 0.00 -> 0.00 GB, read 29.34 -> 28.33 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2473 -> 1816 s, shuffle 2.81 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.39 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 201 -> 237 MB.

@@ -96,7 +96,8 @@ def parse_records(text: Text, feed: Feed, *, by_position: bool = False) -> DataF
     places = {f"{name}_at": place_of(name) for name in feed.header}
     files = declared_files(text, feed, by_position=by_position).withColumns(places)
 
-    fields = text.records(files).withColumn("fields", tab_fields(F.col("line_text")))
+    # If lines were split after they meet their files, a filter on `reason` would repeat the split for every field.
+    fields = text.with_line_column("fields", tab_fields(F.col("line_text"))).records(files)
     texts = fields.withColumns({f"{name}_text": F.get("fields", f"{name}_at") for name in feed.header})
     values = texts.withColumns({name: parse(F.col(f"{name}_text"), feed.staged.types[name]) for name in feed.header})
     failures = [F.expr(f"IF({name}_text != '' AND {name} IS NULL, {name}_at, NULL)") for name in feed.header]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ class Text:
     _body: DataFrame
     _link: tuple[str, ...]
 
+    def with_line_column(self, name: str, value: Column) -> Text:
+        """The same text with a column that is computed from each `line_text` before the line meets its file."""
+        return replace(self, _body=self._body.withColumn(name, value))
+
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         """Each line's `line_no`, `line_text` and `is_header`, with the columns of its file.
 
